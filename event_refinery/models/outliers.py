@@ -1,8 +1,9 @@
 """Users whose behaviour departs from the usual, such as hoarders whose holds keep expiring.
 
-Each signal is a z-score. Rates are compared with the population's by a binomial test, so three
-expiries out of three weigh less than ninety out of a hundred. All signals are then centred and
-scaled by the quartiles over all users, which the outliers themselves cannot distort.
+Each signal is a z-score. A user's rates are compared with the usual ones by a likelihood-ratio test,
+which stays honest for the many users with few events: three expiries out of three weigh far less
+than ninety out of a hundred. Signals are scaled by their quartiles over all users, which the
+outliers themselves cannot distort.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -34,44 +35,49 @@ def _behaviour(events: DataFrame) -> DataFrame:
     )
 
 
-def _with_raw_signals(users: DataFrame) -> DataFrame:
-    # Every user counts once towards a usual rate, so one very busy account does not set it.
-    usual = users.agg(*(F.avg(F.try_divide(*share)) for share in _RATES.values())).first()
+def _surprise(outcomes: Column, trials: Column, rate: float) -> Column:
+    """The signed root of the binomial deviance; null without trials."""
 
-    def surprise(outcomes: str, trials: str, rate: float) -> Column:
-        excess = F.col(outcomes) - F.col(trials) * rate
-        return F.try_divide(excess, F.sqrt(F.col(trials) * rate * (1 - rate)))
+    def term(observed: Column, expected: Column) -> Column:
+        return F.coalesce(observed * F.log(F.try_divide(observed, expected)), F.lit(0.0))
 
-    rates = {name: surprise(*_RATES[name], rate or 0.0) for name, rate in zip(_RATES, usual)}
-    return users.withColumns(rates | {"volume": F.log2(F.col("attempts") + 1)})
+    deviance = 2 * (term(outcomes, trials * rate) + term(trials - outcomes, trials * (1 - rate)))
+    return F.when(trials > 0, F.signum(outcomes - trials * rate) * F.sqrt(F.abs(deviance)))
 
 
-def _standardized(users: DataFrame) -> DataFrame:
-    quartiles = users.approxQuantile(_SIGNALS, [0.25, 0.5, 0.75], 0.001)
+def _with_raw_signals(users: DataFrame) -> DataFrame:
+    # Every user counts once towards what is usual, so one very busy account does not set it.
+    volume = F.log2(F.col("attempts") + 1)
+    shares = (F.avg(F.try_divide(*share)).alias(name) for name, share in _RATES.items())
+    usual = users.agg(*shares, F.avg(volume).alias("volume")).fillna(0).first()
+    rates = {name: _surprise(*map(F.col, share), usual[name]) for name, share in _RATES.items()}
+    return users.withColumns(rates | {"volume": volume - usual["volume"]})
 
-    def standardize(signal: str, low: float = 0, median: float = 0, high: float = 0) -> Column:
-        # No signal is scaled up: chance alone gives a binomial z-score a spread of 1.
-        scale = max(1.0, (high - low) / _NORMAL_IQR)
-        return F.coalesce((F.col(signal) - median) / scale, F.lit(0.0))
 
+def _standardized(users: DataFrame) -> DataFrame:
+    def standardize(signal: str, low: float = 0, high: float = 0) -> Column:
+        # No signal is scaled up: chance alone gives a z-score a spread of 1.
+        return F.coalesce(F.col(signal) / max(1.0, (high - low) / _NORMAL_IQR), F.lit(0.0))
+
+    quartiles = users.approxQuantile(_SIGNALS, [0.25, 0.75], 0.001)
     scores = {f"{name}_z": standardize(name, *found) for name, found in zip(_SIGNALS, quartiles)}
     return users.withColumns(scores).drop(*_SIGNALS)
 
 
 def score_holders(events: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """One row per user: counts, a z-score per signal, ``outlier_score`` and the ``main_signal``.
+    """One row per user: counts, a z-score per signal, and the highest of them as ``outlier_score``.
 
-    The score is the length of the vector of z-scores above the usual; being quieter or more
-    reliable than others does not count. ``is_outlier`` compares it with ``threshold``.
+    Being quieter or more reliable than usual scores 0. ``main_signal`` names the signal behind the
+    score, and ``is_outlier`` compares the score with ``threshold``.
     """
     users = _standardized(_with_raw_signals(materialize(_behaviour(events))))
-    excess = {name: F.greatest(F.col(f"{name}_z"), F.lit(0.0)) for name in _SIGNALS}
     strongest = F.greatest(
-        *(F.struct(z.alias("z"), F.lit(name).alias("name")) for name, z in excess.items())
+        *(F.struct(F.col(f"{name}_z").alias("z"), F.lit(name).alias("name")) for name in _SIGNALS)
     )
-    return users.withColumn("outlier_score", F.sqrt(sum(z * z for z in excess.values()))).withColumns(
+    return users.withColumns(
         {
-            "main_signal": F.when(F.col("outlier_score") > 0, strongest["name"]),
-            "is_outlier": F.col("outlier_score") >= threshold,
+            "outlier_score": F.greatest(strongest["z"], F.lit(0.0)),
+            "main_signal": F.when(strongest["z"] > 0, strongest["name"]),
+            "is_outlier": strongest["z"] >= threshold,
         }
     )

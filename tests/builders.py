@@ -3,6 +3,8 @@
 import json
 import uuid
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -83,6 +85,11 @@ def publication(value, offset=0, **changes):
     return row | {"timestamp": NOON} | changes
 
 
+def record(value, offset=0, **changes):
+    """A record as the broker holds it."""
+    return publication(value, offset, key=RESOURCE.encode(), timestampType=0) | changes
+
+
 def stored_event(number, kind, occurred_at, **changes):
     """A row of the event table."""
     row = publication(None, number, timestamp=occurred_at) | {
@@ -122,6 +129,17 @@ def column_of(result, name, order="offset"):
     return [row[name] for row in rows_of(result, order)]
 
 
+def commit(table, rows):
+    """Append ``rows`` to ``table`` as one file."""
+    table.append(frame(table.spark, rows, table.schema).coalesce(1))
+
+
+def forget_commit(checkpoint, batch_id):
+    """Leave a test's checkpoint as a crash would between writing a batch and noting that it did."""
+    for name in (str(batch_id), f".{batch_id}.crc"):
+        Path(urlparse(checkpoint).path, "commits", name).unlink(missing_ok=name.endswith("crc"))
+
+
 def write_dataset(folder, topic=(), bronze=(), events=(), quarantine=()):
     """Write the four tables of a dataset into ``folder`` and return its path."""
     pq.write_table(_arrow(topic, schemas.TOPIC_RECORD), folder / "topic_records.parquet")
