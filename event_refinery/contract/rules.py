@@ -1,6 +1,5 @@
 """The building blocks of an event contract. Each turns itself into Column expressions."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
@@ -8,32 +7,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from event_refinery.functions import instants
-from event_refinery.functions.branches import let
-from event_refinery.functions.json_fields import (
-    INTEGER,
-    NULL,
-    OBJECT,
-    STRING,
-    USUAL_LAYOUT,
-    JsonField,
-    Step,
-)
+from event_refinery.functions.branches import first_match, let
+from event_refinery.functions.json_fields import INTEGER, OBJECT, READING, STRING, JsonField, Message
 from event_refinery.functions.periods import micros, micros_between
-from event_refinery.functions.text import in_quotes, is_white_space, json_string
+from event_refinery.functions.text import JsonParts, is_white_space, joined, json_string
 from event_refinery.functions.uuids import NORMAL_FORM, normalize_uuid
 
+# A condition, and the reason to report where it holds.
 Violation = tuple[Column, str]
 
 
-def first_violation(violations: Iterable[Violation]) -> Column:
-    """The reason of the first condition that holds, or null."""
-    (condition, reason), *others = violations
-    chain = F.when(condition, reason)
-    for condition, reason in others:
-        chain = chain.when(condition, reason)
-    return chain
-
-
 def _unless(condition: Column) -> Column:
     return ~condition.eqNullSafe(True)
 
@@ -47,30 +30,40 @@ class Field(JsonField):
     mistyped: str
     null_is_missing: bool = False
 
+    def read(self, message: Message) -> dict[str, Column]:
+        """This field's members of the ``READING`` struct, on which all the other expressions rest."""
+        aspects = {"defect": self._defect(message), **self._aspects(message)}
+        return {f"{self.path}:{aspect}": column for aspect, column in aspects.items()}
+
     @property
     def value(self) -> Column:
         """The typed, normalised value; null if the field cannot be read as its type."""
-        return F.col(self.column("value"))
+        return self._was_read("value")
 
     @property
-    def canonical_json(self) -> Column:
-        """The JSON text that stands for a valid value in the event's canonical content."""
-        return in_quotes(self.value)
+    def defect(self) -> Column:
+        """The reason if the field is not even of the right sort, such as absent or mistyped."""
+        return self._was_read("defect")
 
-    def typed_columns(self) -> Step:
-        """The working columns behind ``value``, computed from the field's text and kind."""
-        return {self.column("value"): F.when(self.has_expected_type, self._convert())}
+    @property
+    def canonical_json(self) -> JsonParts:
+        """The JSON text that stands for a valid value in the event's canonical content."""
+        return ['"', self.value, '"']
 
     def error(self) -> Column:
         """The reason of the first rule that this field breaks, or null."""
-        absent = self.kind.isNull()
-        if self.null_is_missing:
-            absent |= self.kind == NULL
-        shape = [(absent, self.missing), (_unless(self.has_expected_type), self.mistyped)]
-        return first_violation(shape + self._violations())
+        return F.coalesce(self.defect, *(F.when(*violation) for violation in self._violations()))
+
+    def _was_read(self, aspect: str) -> Column:
+        return F.col(f"{READING}.`{self.path}:{aspect}`")
+
+    def _defect(self, message: Message) -> Column:
+        absent = message.any_text(self).isNull() if self.null_is_missing else message.lacks(self)
+        defect = F.when(absent, self.missing)
+        return defect if message.usual else defect.when(message.text(self).isNull(), self.mistyped)
 
-    def _convert(self) -> Column:
-        return self.text
+    def _aspects(self, message: Message) -> dict[str, Column]:
+        return {"value": message.text(self)}
 
     def _violations(self) -> list[Violation]:
         return []
@@ -82,7 +75,7 @@ class Object(Field):
 
     expected: str = field(default=OBJECT, init=False)
 
-    def typed_columns(self) -> Step:
+    def _aspects(self, message: Message) -> dict[str, Column]:
         return {}
 
 
@@ -93,9 +86,12 @@ class Text(Field):
     blank: str
 
     @property
-    def canonical_json(self) -> Column:
-        unescaped = F.when(F.col(USUAL_LAYOUT), in_quotes(self.value))
-        return unescaped.otherwise(let(self.value, json_string))
+    def canonical_json(self) -> JsonParts:
+        return [self._was_read("json")]
+
+    def _aspects(self, message: Message) -> dict[str, Column]:
+        text = message.text(self)
+        return {"value": text, "json": joined(['"', text, '"']) if message.usual else json_string(text)}
 
     def _violations(self) -> list[Violation]:
         return [(is_white_space(self.value), self.blank)]
@@ -122,8 +118,9 @@ class Uuid(Field):
     def usual_text(self) -> str:
         return NORMAL_FORM
 
-    def _convert(self) -> Column:
-        return F.when(F.col(USUAL_LAYOUT), self.text).otherwise(let(self.text, normalize_uuid))
+    def _aspects(self, message: Message) -> dict[str, Column]:
+        text = message.text(self)
+        return {"value": text if message.usual else let(text, normalize_uuid)}
 
     def _violations(self) -> list[Violation]:
         return [(self.value.isNull(), self.malformed)]
@@ -138,11 +135,11 @@ class Integer(Field):
     sql_type: str = "bigint"
 
     @property
-    def canonical_json(self) -> Column:
-        return self.value.cast("string")
+    def canonical_json(self) -> JsonParts:
+        return [self.value.cast("string")]
 
-    def _convert(self) -> Column:
-        return self.text.try_cast(self.sql_type)
+    def _aspects(self, message: Message) -> dict[str, Column]:
+        return {"value": message.text(self).try_cast(self.sql_type)}
 
     def _violations(self) -> list[Violation]:
         return [(_unless(self.value.between(low, high)), why) for low, high, why in self.ranges]
@@ -162,31 +159,32 @@ class Instant(Field):
     @property
     def canonical_text(self) -> Column:
         """The one spelling of a valid instant, nanoseconds included."""
-        return instants.canonical_instant(self.text, F.col(self.column("digits")))
+        return instants.canonical_instant(self._was_read("padded"))
 
     @property
-    def canonical_json(self) -> Column:
-        return in_quotes(self.canonical_text)
+    def canonical_json(self) -> JsonParts:
+        return ['"', self.canonical_text, '"']
 
     @property
     def extra_nanos(self) -> Column:
         """The nanoseconds that were cut off a valid ``value``."""
-        return instants.extra_nanos(F.col(self.column("digits")))
+        return instants.extra_nanos(self._was_read("padded"))
 
-    def typed_columns(self) -> Step:
-        digits = {self.column("digits"): instants.nanosecond_digits(self.text)}
-        return super().typed_columns() | digits
+    def _defect(self, message: Message) -> Column:
+        defect = super()._defect(message)
+        if message.usual:
+            return defect
+        return defect.when(let(message.any_text(self), instants.is_outside_utc), self.not_utc)
 
-    def _convert(self) -> Column:
-        usual = F.when(F.col(USUAL_LAYOUT), self.text.try_cast("timestamp"))
-        return usual.otherwise(let(self.text, instants.parse_utc_instant))
+    def _aspects(self, message: Message) -> dict[str, Column]:
+        # No other JSON value looks like an instant, so its type needs no check here.
+        text = message.any_text(self)
+        if message.usual:
+            return {"value": text.try_cast("timestamp"), "padded": instants.pad_to_nanos(text)}
+        return {"value": let(text, instants.parse_utc_instant), "padded": instants.pad_to_nanos(instants.with_z(text))}
 
     def _violations(self) -> list[Violation]:
-        unread = self.value.isNull()
-        return [
-            (unread & let(self.text, instants.is_outside_utc), self.not_utc),
-            (unread, self.malformed),
-        ]
+        return [(self.value.isNull(), self.malformed)]
 
 
 @dataclass(frozen=True)
@@ -220,7 +218,7 @@ class ClockRule:
 
     def error(self) -> Column:
         rounded_up = self.ahead_micros() + (self.subject.extra_nanos > 0).cast("long")
-        return first_violation(
+        return first_match(
             [
                 (F.col("timestamp").isNull(), self.no_broker_time),
                 (rounded_up > micros(self.tolerance), self.too_far_ahead),

@@ -1,11 +1,20 @@
-"""A way to write the rarely taken branches of a large expression."""
+"""Helpers for expressions with many branches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def first_match(cases: Iterable[tuple[Column, Column | str]]) -> Column:
+    """The result of the first ``(condition, result)`` whose condition holds, or null."""
+    first, *others = cases
+    chain = F.when(*first)
+    for case in others:
+        chain = chain.when(*case)
+    return chain
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often ``body`` mentions it.
 

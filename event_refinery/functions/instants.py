@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 _DATE = r"\d{4}-\d\d-\d\d"
 _DATE_TIME = _DATE + r"T\d\d:\d\d:\d\d(?:\.\d{1,9})?"
 _SECONDS_WIDTH = len("2025-01-31T23:59:59")
+_MICROS_WIDTH = len("2025-01-31T23:59:59.123456")
+_NANOS_WIDTH = len("2025-01-31T23:59:59.123456789")
 
 # How producers usually write an instant. A plain cast reads this form exactly.
 USUAL_FORM = rf"(?!0000){_DATE_TIME}Z"
@@ -36,33 +38,39 @@ def parse_utc_instant(text: Column) -> Column:
 def is_outside_utc(text: Column) -> Column:
     """Whether ``text`` has the shape of an instant but no zone, or is a real one in another zone."""
     offset_minutes = text.substr(-5, 2).try_cast("int") * 60 + text.substr(-2, 2).try_cast("int")
-    return text.rlike(rf"\A{_DATE_TIME}\z") | (
+    has_no_zone = text.rlike(rf"\A{_DATE_TIME}\z")
+    is_elsewhere = (
         text.rlike(rf"\A{_DATE_TIME}[+-]\d\d:\d\d\z")
         & offset_minutes.between(1, 24 * 60 - 1)
         & _on_the_calendar(text.substr(1, _SECONDS_WIDTH)).isNotNull()
     )
+    return ~text.endswith("Z") & (has_no_zone | is_elsewhere)
 
 
-def nanosecond_digits(text: Column) -> Column:
-    """The fraction of a well-formed UTC instant, padded to nine digits."""
-    zone_width = F.when(text.endswith("Z"), len("Z")).otherwise(len("+00:00"))
-    width = F.octet_length(text) - zone_width - (_SECONDS_WIDTH + 1)
-    return F.rpad(F.substring(text, _SECONDS_WIDTH + 2, width), 9, "0")
+def with_z(text: Column) -> Column:
+    """A well-formed UTC instant with ``Z`` in place of a zero offset."""
+    return F.replace(F.replace(text, F.lit("+00:00"), F.lit("Z")), F.lit("-00:00"), F.lit("Z"))
 
 
-def extra_nanos(digits: Column) -> Column:
-    """The 0 to 999 nanoseconds that a timestamp loses, given the :func:`nanosecond_digits`."""
-    return digits.substr(7, 3).try_cast("int")
+def pad_to_nanos(text: Column) -> Column:
+    """A well-formed instant that ends in ``Z``, without the ``Z`` and with nine fraction digits."""
+    with_dot = F.concat(F.rtrim(text, F.lit("Z")), F.when(F.octet_length(text) == _SECONDS_WIDTH + 1, ".").otherwise(""))
+    return F.rpad(with_dot, _NANOS_WIDTH, "0")
 
 
-def canonical_instant(text: Column, digits: Column) -> Column:
-    """A well-formed UTC instant with ``Z`` and the fewest of 0, 6 or 9 digits that lose nothing."""
-    fraction = (
-        F.when(digits == "000000000", "")
-        .when(digits.endswith("000"), F.concat(F.lit("."), digits.substr(1, 6)))
-        .otherwise(F.concat(F.lit("."), digits))
+def extra_nanos(padded: Column) -> Column:
+    """The 0 to 999 nanoseconds that a timestamp loses, given the text from :func:`pad_to_nanos`."""
+    return padded.substr(_MICROS_WIDTH + 1, 3).try_cast("int")
+
+
+def canonical_instant(padded: Column) -> Column:
+    """The text from :func:`pad_to_nanos` with ``Z`` and the fewest of 0, 6 or 9 digits that lose nothing."""
+    width = (
+        F.when(~padded.endswith("000"), _NANOS_WIDTH)
+        .when(~padded.endswith(".000000000"), _MICROS_WIDTH)
+        .otherwise(_SECONDS_WIDTH)
     )
-    return F.concat(text.substr(1, _SECONDS_WIDTH), fraction, F.lit("Z"))
+    return F.concat(F.substring(padded, 1, width), F.lit("Z"))
 
 
 def parse_loose_instant(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Read named fields out of JSON text, together with the JSON type that each was sent as.
+"""Read named fields out of JSON text, knowing which JSON type each was sent as.
 
 Telling ``7`` from ``"7"``, null from absent, and one value from a value followed by more text takes
 three passes of Spark's JSON parser. Most messages need none: a serializer writes the expected
@@ -10,33 +10,32 @@ intermediate result keeps Catalyst from repeating a parse wherever its result is
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from event_refinery.functions.branches import let
 
 Step = dict[str, Column]
 
-# JSON types, under the names that schema_of_variant gives them.
-STRING = "STRING"
-INTEGER = "BIGINT"
-OBJECT = "OBJECT"
-NULL = "VOID"
+# The JSON types that a field can be expected to have.
+STRING = "string"
+INTEGER = "integer"
+OBJECT = "object"
 
-# Working columns: whether the message has the usual layout, and its JSON type (null if malformed).
-USUAL_LAYOUT = "_usual_layout"
-MESSAGE_KIND = "_kinds.message"
+# The working column, a struct, that holds what was read from each message.
+READING = "_reading"
 
 _UNLIMITED = str(2**31 - 1)
 
 
 @dataclass(frozen=True)
 class JsonField:
-    """A field to read, by its dotted path, and the JSON type that it normally has."""
+    """A field to read, by its dotted path, and the JSON type that it should have."""
 
     path: str
     expected: str
@@ -54,30 +53,29 @@ class JsonField:
         """A pattern, without groups, for this field's non-empty text in the usual layout."""
         return r"0|-?[1-9]\d*+" if self.expected == INTEGER else r'[^"\\\x00-\x1f]++'
 
-    def column(self, aspect: str) -> str:
-        """The name of the working column that holds one aspect of this field."""
-        return f"_{self.path.replace('.', '_')}_{aspect}"
 
-    @property
-    def kind(self) -> Column:
-        """The JSON type that the field was sent as; null if it is absent."""
-        return F.col(f"_kinds.{self.column('kind')}")
+class Message(ABC):
+    """Column expressions about one message. Of repeated names the last counts."""
 
-    @property
-    def text(self) -> Column:
-        """A string's content or another value's compact JSON; meaningful only with a ``kind``."""
-        return F.col(f"_texts.{self.path}")
+    # Whether the message has the usual layout, so that each text matches its field's pattern.
+    usual: bool
+    is_well_formed: Column
+    is_object: Column
 
-    @property
-    def has_expected_type(self) -> Column:
-        """Whether the field was sent as ``expected``. Integers may have any number of digits."""
-        matches = self.kind == self.expected
-        if self.expected == INTEGER:
-            return matches | ((self.kind != STRING) & self.text.rlike(r"\A-?\d+\z"))
-        return matches
+    @abstractmethod
+    def text(self, field: JsonField) -> Column:
+        """The field's text if it has its expected type, else null. An object's text is ``{}``."""
+
+    @abstractmethod
+    def any_text(self, field: JsonField) -> Column:
+        """A string's content or any other non-null value's compact JSON, for a field that is no object."""
 
+    @abstractmethod
+    def lacks(self, field: JsonField) -> Column:
+        """Whether the field is absent. One that is null is not."""
 
-def parse_json(message: Column, schema: StructType | str, strict: bool = True) -> Column:
+
+def parse_json(message: Column, schema: str, strict: bool = True) -> Column:
     """The first JSON value of ``message``. NaN never passes, single quotes unless ``strict``."""
     options = {
         "allowSingleQuotes": str(not strict).lower(),
@@ -99,11 +97,6 @@ def parse_single_value(message: Column) -> Column:
     return F.when(as_element.isNotNull(), F.try_variant_get(as_member, "$.v", "variant"))
 
 
-def kind_of(variant: Column) -> Column:
-    """The JSON type of a variant, without the types of its members."""
-    return F.substring_index(F.schema_of_variant(variant), "<", 1)
-
-
 def _members(fields: Sequence[JsonField], parent: str) -> list[JsonField]:
     return [field for field in fields if field.parent == parent]
 
@@ -114,20 +107,18 @@ def _leaves(fields: Sequence[JsonField], parent: str = "") -> Iterator[JsonField
         yield from _leaves(fields, field.path) if field.expected == OBJECT else [field]
 
 
-def _text_schema(fields: Sequence[JsonField], parent: str = "") -> StructType:
-    def type_of(field: JsonField) -> StructType | StringType:
-        return _text_schema(fields, field.path) if field.expected == OBJECT else StringType()
+def _schema(fields: Sequence[JsonField], leaf_type: str, parent: str = "") -> str:
+    """The type of a struct that nests like ``fields``, with all its leaves of ``leaf_type``."""
 
-    return StructType([StructField(field.name, type_of(field)) for field in _members(fields, parent)])
+    def type_of(field: JsonField) -> str:
+        return _schema(fields, leaf_type, field.path) if field.expected == OBJECT else leaf_type
 
+    members = ",".join(f"`{field.name}`:{type_of(field)}" for field in _members(fields, parent))
+    return f"struct<{members}>"
 
-def _nested(fields: Sequence[JsonField], texts: dict[JsonField, Column], parent: str = "") -> Column:
-    """The leaves' ``texts`` as a struct of the :func:`_text_schema`."""
 
-    def text_of(field: JsonField) -> Column:
-        return _nested(fields, texts, field.path) if field.expected == OBJECT else texts[field]
-
-    return F.struct(*(text_of(field).alias(field.name) for field in _members(fields, parent)))
+def _member(struct: Column, field: JsonField) -> Column:
+    return reduce(lambda parent, name: parent[name], field.path.split("."), struct)
 
 
 def _layout(fields: Sequence[JsonField], parent: str = "") -> str:
@@ -143,46 +134,84 @@ def _layout(fields: Sequence[JsonField], parent: str = "") -> str:
     return rf"\{{{pattern}\}}"
 
 
-def _cut(message: Column, fields: Sequence[JsonField]) -> Column:
-    """An array of each leaf's text, then ``}`` if the layout is the usual one, else ``''``."""
-    groups = range(1, len(list(_leaves(fields))) + 2)
-    pattern = rf"(?s)\A(?:{_layout(fields)}\z(?<=(.))|.*+)"
-    return F.split(F.regexp_replace(message, pattern, '"'.join(f"${n}" for n in groups)), '"')
+def _struct(members: dict[str, Column]) -> Column:
+    return F.named_struct(*(part for name, member in members.items() for part in (F.lit(name), member)))
+
+
+class _UsualMessage(Message):
+    """A message whose texts were cut out; an absent field's text is empty."""
+
+    usual = True
+
+    def __init__(self, texts: dict[JsonField, Column]):
+        self.is_well_formed = self.is_object = F.lit(True)
+        self._texts = texts
+
+    def text(self, field: JsonField) -> Column:
+        return F.lit("{}") if field.expected == OBJECT else self.any_text(field)
 
+    def any_text(self, field: JsonField) -> Column:
+        return F.when(self._texts[field] != "", self._texts[field])
 
-def json_field_steps(source: str, fields: Sequence[JsonField], strict: bool = True) -> list[Step]:
-    """Steps that add ``MESSAGE_KIND`` and each field's ``text`` and ``kind`` for column ``source``.
+    def lacks(self, field: JsonField) -> Column:
+        return F.lit(False) if field.expected == OBJECT else self._texts[field] == ""
 
-    A nested field needs its parent among ``fields``. Of repeated names the last counts. Unless
-    ``strict``, single quotes pass and text after the first value is ignored.
+
+class _ParsedMessage(Message):
+    """A message parsed as a ``document`` variant, and into structs of its ``values`` and ``texts``."""
+
+    usual = False
+
+    def __init__(self, document: Column, values: Column, texts: Column):
+        self.is_well_formed = document.isNotNull()
+        self.is_object = values.isNotNull()
+        self._document, self._values, self._texts = document, values, texts
+
+    def text(self, field: JsonField) -> Column:
+        value, text = _member(self._values, field), _member(self._texts, field)
+        if field.expected == OBJECT:
+            return F.when(value.isNotNull(), "{}")
+        is_string = F.schema_of_variant(value) == "STRING"
+        return F.when(is_string if field.expected == STRING else text.rlike(r"\A-?\d+\z") & ~is_string, text)
+
+    def any_text(self, field: JsonField) -> Column:
+        # The texts may hold a part of a malformed message, or of an object that a later name replaced.
+        return F.when(_member(self._values, field).isNotNull(), _member(self._texts, field))
+
+    def lacks(self, field: JsonField) -> Column:
+        if field.expected == OBJECT:
+            return F.try_variant_get(self._document, f"$.{field.path}", "variant").isNull()
+        return _member(self._values, field).isNull()
+
+
+def reading_steps(
+    source: str,
+    fields: Sequence[JsonField],
+    read: Callable[[Message], dict[str, Column]],
+    strict: bool = True,
+) -> list[Step]:
+    """Steps that put what ``read`` makes of the JSON in column ``source`` into the struct ``READING``.
+
+    ``fields`` lists the usual layout; a nested field needs its parent among them. Unless ``strict``,
+    single quotes pass and text after the first value is ignored.
     """
     message, leaves = F.col(source), list(_leaves(fields))
-    usual = F.get("_cut", len(leaves)).eqNullSafe("}")
-    cut = {field: F.get("_cut", position) for position, field in enumerate(leaves)}
-    present = {field: text != "" for field, text in cut.items()}
-
-    def kinds(of_message: Column, of_fields: Sequence[Column]) -> Column:
-        named = [kind.alias(field.column("kind")) for field, kind in zip(fields, of_fields)]
-        return F.struct(of_message.alias("message"), *named)
-
-    def kinds_in(document: Column) -> Column:
-        values = [F.try_variant_get(document, f"$.{field.path}", "variant") for field in fields]
-        return kinds(kind_of(document), [kind_of(value) for value in values])
-
-    usual_texts = _nested(fields, {field: F.when(present[field], cut[field]) for field in leaves})
-    usual_kinds = kinds(
-        F.lit(OBJECT), [F.when(present.get(field, F.lit(True)), field.expected) for field in fields]
-    )
-    parsed_texts = parse_json(message, _text_schema(fields), strict)
-    document = parse_single_value(message) if strict else parse_json(message, "variant", strict)
-    return [
-        {"_cut": _cut(message, fields)},
-        {
-            USUAL_LAYOUT: usual,
-            "_texts": F.when(usual, usual_texts).otherwise(parsed_texts),
-            "_kinds": F.when(usual, usual_kinds).otherwise(let(document, kinds_in)),
-        },
-    ]
+
+    # A message in another layout comes through the replacement unchanged.
+    texts_only = '"'.join(f"${group}" for group in range(1, len(leaves) + 1))
+    replaced = F.regexp_replace(message, rf"\A{_layout(fields)}\z", texts_only)
+    cut = F.when(F.col("_replaced") != message, F.split("_replaced", '"'))
+    usual = _UsualMessage({field: F.get("_cut", position) for position, field in enumerate(leaves)})
+
+    def read_parsed(parses: Column) -> Column:
+        document, texts = parses["document"], parses["texts"]
+        members = F.try_variant_get(document, "$", _schema(fields, "variant"))
+        return let(members, lambda values: _struct(read(_ParsedMessage(document, values, texts))))
+
+    whole = parse_single_value(message) if strict else parse_json(message, "variant", strict)
+    parses = _struct({"document": whole, "texts": parse_json(message, _schema(fields, "string"), strict)})
+    reading = F.when(F.isnotnull("_cut"), _struct(read(usual))).otherwise(let(parses, read_parsed))
+    return [{"_replaced": replaced}, {"_cut": cut}, {READING: reading}]
 
 
 def allow_repeated_names(spark: SparkSession) -> None:

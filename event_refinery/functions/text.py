@@ -1,8 +1,13 @@
 """Text that must come out the same on every run: decoded bytes, compact JSON and digests."""
 
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# JSON text in the making: fixed pieces and the columns between them.
+JsonParts = list[str | Column]
+
 # The control characters that JSON writes as \u00xx with a letter among the hex digits.
 _LETTERED_ESCAPES = (0x0B, 0x0E, 0x0F, 0x1A, 0x1B, 0x1C, 0x1D, 0x1E, 0x1F)
 
@@ -35,15 +40,20 @@ def json_string(text: Column) -> Column:
     return F.replace(quoted, parked, backslash)
 
 
-def in_quotes(text: Column) -> Column:
-    """The JSON string of text that is known to need no escapes."""
-    return F.concat(F.lit('"'), text, F.lit('"'))
+def json_object(members: dict[str, JsonParts]) -> JsonParts:
+    """The parts of a compact JSON object with ``members`` sorted by name."""
+    parts: JsonParts = ["{"]
+    for index, name in enumerate(sorted(members)):
+        parts += ["," if index else "", f'"{name}":', *members[name]]
+    return [*parts, "}"]
 
 
-def json_object(members: dict[str, Column]) -> Column:
-    """A compact JSON object of members given as JSON text, sorted by name; nulls are left out."""
-    pairs = [F.concat(F.lit(f'"{name}":'), members[name]) for name in sorted(members)]
-    return F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))
+def joined(parts: JsonParts) -> Column:
+    """``parts`` as one text, built with a single copy of each."""
+    columns = []
+    for is_fixed, run in groupby(parts, lambda part: isinstance(part, str)):
+        columns += [F.lit("".join(run))] if is_fixed else run
+    return F.concat(*columns)
 
 
 def digest(text: Column) -> Column:

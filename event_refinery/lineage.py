@@ -1,12 +1,15 @@
-"""Keep an intermediate result for reuse, in ways that survive the loss of an executor."""
+"""Keep an intermediate result for reuse, in a way that survives the loss of any executor."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+_temporary: ContextVar[list[DataFrame] | None] = ContextVar("temporary_checkpoints", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -25,16 +28,46 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, so every use sees the same rows."""
+    """Compute ``rows`` now and keep them in the shared folder, so that every use sees the same rows.
+
+    A cache would not do: Spark recomputes it when a table that it has read is written to.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    checkpoint = rows.checkpoint()
+    if (made := _temporary.get()) is not None:
+        made.append(checkpoint)
+    return checkpoint
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for the passes of a loop: the rows are written out and read back.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so in a loop they
+    grow until planning alone takes minutes. A written table has its true size.
+    """
+    path = f"{shared_folder(rows.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a ``with`` block. Lost blocks are recomputed."""
-    rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+def temporary_checkpoints() -> Iterator[None]:
+    """At the end of the block, remove what :func:`materialize` wrote within it.
+
+    Without this a stream would leave files in the shared folder for every batch.
+    """
+    made: list[DataFrame] = []
+    outer = _temporary.set(made)
     try:
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        _temporary.reset(outer)
+        for checkpoint in made:
+            _remove_files(checkpoint)
+
+
+def _remove_files(checkpoint: DataFrame) -> None:
+    """Remove the folder that Spark created for this one checkpoint."""
+    spark = checkpoint.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(checkpoint._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from event_refinery.functions.periods import DAY, micros
 from event_refinery.lineage import materialize
 from event_refinery.operators.holds import fold_holds
-from event_refinery.operators.joins import join_summaries, salt, summarize_by_key
+from event_refinery.operators.joins import join_salted, salt, salted_summaries
 
 # How many average holds each track record starts with. Resources differ less than holders do.
 _PRIOR_HOLDS = {"holderRef": 4, "resourceId": 15}
@@ -36,7 +36,7 @@ def _examples(events: DataFrame, cut: datetime) -> DataFrame:
 def _with_track_record(holds: DataFrame, source: DataFrame, key: str, base_rate: float) -> DataFrame:
     """Append the smoothed log-odds of confirmation among the *other* examples with the same ``key``."""
     spread = salt("holdId")
-    tallies = summarize_by_key(
+    tallies = salted_summaries(
         source,
         key,
         spread,
@@ -49,7 +49,7 @@ def _with_track_record(holds: DataFrame, source: DataFrame, key: str, base_rate:
         return F.col(tally) - own + _PRIOR_HOLDS[key] * rate
 
     log_odds = F.log(others("_yes", 1, base_rate) / others("_no", 0, 1 - base_rate))
-    joined = join_summaries(holds, tallies, key, spread)
+    joined = join_salted(holds, tallies, key, spread)
     return joined.withColumn(f"{key}_record", log_odds).drop("_yes", "_no")
 
 

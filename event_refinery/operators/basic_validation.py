@@ -22,59 +22,50 @@ from event_refinery.contract.reservations import (
     RESOURCE_ID,
     VERSION,
 )
-from event_refinery.contract.rules import first_violation
-from event_refinery.functions.branches import let
+from event_refinery.functions.branches import first_match, let
 from event_refinery.functions.instants import parse_loose_instant
-from event_refinery.functions.json_fields import (
-    MESSAGE_KIND,
-    OBJECT,
-    USUAL_LAYOUT,
-    JsonField,
-    Step,
-    apply_steps,
-    json_field_steps,
-)
+from event_refinery.functions.json_fields import READING, Message, Step, apply_steps, reading_steps
 from event_refinery.functions.text import is_blank
 from event_refinery.operators.messages import evaluate_once
 from event_refinery.schemas import INVALID_ROW
 
-_ENVELOPE = (EVENT_ID, EVENT_TYPE, EVENT_VERSION, OCCURRED_AT, RESOURCE_ID, HOLDER_REF)
+_ENVELOPE = ("eventId", "eventType", "eventVersion", "occurredAt", "resourceId", "holderRef")
 
 
-def _as_text(field: JsonField) -> Column:
-    return F.when(F.col(MESSAGE_KIND) == OBJECT, field.text)
+def _read(message: Message) -> dict[str, Column]:
+    texts = (EVENT_ID, EVENT_TYPE, RESOURCE_ID, HOLDER_REF, HOLD_ID)
+    time = message.any_text(OCCURRED_AT)
+    return {field.name: message.any_text(field) for field in texts} | {
+        "eventVersion": message.text(EVENT_VERSION).try_cast("int"),
+        "occurredAt": time.try_cast("timestamp") if message.usual else let(time, parse_loose_instant),
+        "has_payload": message.text(PAYLOAD).isNotNull(),
+        "is_well_formed": message.is_well_formed,
+    }
 
 
-def _first_error() -> Column:
-    event_type = F.col("eventType")
+def _first_error(read: Column) -> Column:
     # The ten basic reason codes, in order of precedence.
-    return first_violation(
+    return first_match(
         [
-            (F.col(MESSAGE_KIND).isNull(), "invalid_json"),
-            (is_blank(F.col("eventId")), "missing_event_id"),
-            (is_blank(event_type), "missing_event_type"),
-            (~event_type.isin(*EVENT_TYPES), "unsupported_event_type"),
-            (~F.col("eventVersion").eqNullSafe(VERSION), "unsupported_event_version"),
-            (F.col("occurredAt").isNull(), "invalid_occurred_at"),
-            (is_blank(F.col("resourceId")), "missing_resource_id"),
-            (is_blank(F.col("holderRef")), "missing_holder_ref"),
-            (~PAYLOAD.kind.eqNullSafe(OBJECT), "missing_payload"),
-            ((event_type != REJECTED) & is_blank(HOLD_ID.text), "missing_hold_id"),
+            (~read.is_well_formed, "invalid_json"),
+            (is_blank(read.eventId), "missing_event_id"),
+            (is_blank(read.eventType), "missing_event_type"),
+            (~read.eventType.isin(*EVENT_TYPES), "unsupported_event_type"),
+            (~read.eventVersion.eqNullSafe(VERSION), "unsupported_event_version"),
+            (read.occurredAt.isNull(), "invalid_occurred_at"),
+            (is_blank(read.resourceId), "missing_resource_id"),
+            (is_blank(read.holderRef), "missing_holder_ref"),
+            (~read.has_payload, "missing_payload"),
+            ((read.eventType != REJECTED) & is_blank(read.holdId), "missing_hold_id"),
         ]
     )
 
 
 @cache
 def _validation_steps() -> list[Step]:
-    event_time = F.when(F.col(USUAL_LAYOUT), OCCURRED_AT.text.try_cast("timestamp")).when(
-        F.col(MESSAGE_KIND) == OBJECT, let(OCCURRED_AT.text, parse_loose_instant)
-    )
-    envelope = {field.name: _as_text(field) for field in _ENVELOPE} | {
-        "eventVersion": F.when(EVENT_VERSION.has_expected_type, EVENT_VERSION.text.try_cast("int")),
-        "occurredAt": event_time,
-    }
-    reading = json_field_steps("value", RESERVATIONS.fields, strict=False)
-    return [*reading, envelope, {"validation_error": _first_error()}]
+    read = F.col(READING)
+    results = {name: read[name] for name in _ENVELOPE} | {"validation_error": _first_error(read)}
+    return [*reading_steps("value", RESERVATIONS.fields, _read, strict=False), results]
 
 
 def validate_leniently(bronze: DataFrame) -> DataFrame:
@@ -82,7 +73,7 @@ def validate_leniently(bronze: DataFrame) -> DataFrame:
 
     Invalid rows keep whatever fields could be read. Works on tables and streams.
     """
-    added = [*(field.name for field in _ENVELOPE), "validation_error"]
+    added = [*_ENVELOPE, "validation_error"]
     judged = apply_steps(bronze, _validation_steps()).select(*bronze.columns, *added)
     return evaluate_once(judged, *added).withColumn("valid", F.col("validation_error").isNull())
 

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from event_refinery.lineage import materialize
-from event_refinery.operators.joins import join_summaries, salt, summarize_by_key
+from event_refinery.lineage import materialize, materialize_as_table
+from event_refinery.operators.joins import join_salted, salt, salted_summaries
 
 
 def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
     """Append ``lowest``: the least of each edge's ``node`` and all that node's neighbours."""
     spread = salt("neighbour")
     lowest = F.least(F.min("neighbour"), F.col("node")).alias("lowest")
-    return join_summaries(edges, summarize_by_key(edges, "node", spread, lowest), "node", spread)
+    return join_salted(edges, salted_summaries(edges, "node", spread, lowest), "node", spread)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -49,9 +49,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     al. (2014) are alternated, which takes a logarithmic number of passes on long chains and never
     increases the number of edges.
     """
-    edges = materialize(edges.distinct())
+    edges = materialize_as_table(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize_as_table(_small_star(_large_star(edges)))
     members = edges.select("node", F.col("neighbour").alias("component"))
     return members.union(members.select("component", "component").distinct())
 
@@ -60,17 +60,17 @@ def cluster_entangled_holds(claims: DataFrame) -> DataFrame:
     """Each hold that shares an ``eventId`` with another in ``claims``, with its cluster and size."""
     pairs = materialize(claims.select("eventId", "holdId").dropna().distinct())
     spread = salt("holdId")
-    contested = summarize_by_key(
+    contested = salted_summaries(
         pairs, "eventId", spread, F.min("holdId").alias("neighbour"), F.count("*").alias("holds")
     ).filter(F.col("holds") > 1)
     # Linking each hold to the event's least one connects them all without listing their pairs.
     links = (
-        join_summaries(pairs, contested, "eventId", spread)
+        join_salted(pairs, contested, "eventId", spread)
         .filter(F.col("holdId") != F.col("neighbour"))
         .select(F.col("holdId").alias("node"), "neighbour")
     )
     holds = connected_components(links).toDF("holdId", "cluster_id")
-    sizes = summarize_by_key(holds, "cluster_id", spread, F.count("*").alias("cluster_size"))
-    return join_summaries(holds, sizes, "cluster_id", spread).select(
+    sizes = salted_summaries(holds, "cluster_id", spread, F.count("*").alias("cluster_size"))
+    return join_salted(holds, sizes, "cluster_id", spread).select(
         "holdId", "cluster_id", "cluster_size"
     )

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from event_refinery.contract.reservations import CONFLICT
 from event_refinery.functions.text import digest
-from event_refinery.operators.joins import join_summaries, salt, summarize_by_key
+from event_refinery.operators.joins import (
+    SALT,
+    broadcast_if_small,
+    join_salted,
+    likely_matches,
+    salt,
+    salted_summaries,
+)
 from event_refinery.schemas import EVENT, POSITION, PUBLICATION_ORDER, QUARANTINE
 
 INVALID = "invalid"
@@ -50,33 +57,42 @@ def classify_publications(
     """Append each publication's ``outcome`` and the ``kept_content`` of its event id.
 
     Both inputs have ``eventId`` and ``content``; an invalid publication has a null id. ``order``
-    must tell all publications apart. They are read twice, so they should be cached or stored.
+    must tell all publications apart, and they should be materialized, as they are read repeatedly.
+    History is read during this call only, so later writes to it do not change the result.
     """
-    spread = salt(*order)
-    firsts = summarize_by_key(
-        publications.dropna(subset=["eventId"]),
+    valid, spread, rank = publications.dropna(subset=["eventId"]), salt(*order), F.struct(*order)
+    firsts = salted_summaries(
+        valid,
         "eventId",
         spread,
-        F.min(F.struct(F.struct(*order).alias("rank"), "content")).alias("_first"),
+        F.min(F.struct(rank.alias("rank"), "content")).alias("first"),
+        F.count("*").alias("copies"),
     )
-    stored = history.select("eventId", F.col("content").alias("_stored"))
-    verdicts = firsts.join(stored, "eventId", "left").withColumns(
-        {
-            "kept_content": F.coalesce("_stored", "_first.content"),
-            "_winner": F.when(F.col("_stored").isNull(), F.col("_first.rank")),
-        }
+    stored = likely_matches(history, valid, ["eventId"]).select("eventId", F.col("content").alias("stored"))
+    # Most ids are new and come once. They need no ruling, which usually leaves few enough to broadcast.
+    rulings = (
+        firsts.join(stored, "eventId", "left")
+        .filter((F.col("copies") > 1) | F.col("stored").isNotNull())
+        .select(
+            "eventId",
+            SALT,
+            F.coalesce("stored", "first.content").alias("_kept"),
+            F.when(F.col("stored").isNull(), F.col("first.rank")).alias("_winner"),
+        )
     )
-    agrees = F.col("content") == F.col("kept_content")
+    kept, winner = F.col("_kept"), F.col("_winner")
+    agrees = F.col("content") == kept
     outcome = (
         F.when(F.col("eventId").isNull(), INVALID)
-        .when(F.col("_winner").isNull() & agrees, HISTORY_DUPLICATE)
-        .when(F.col("_winner").isNull(), HISTORY_CONFLICT)
-        .when(F.col("_winner") == F.struct(*order), ACCEPTED)
+        .when(kept.isNull() | (winner == rank), ACCEPTED)
+        .when(winner.isNull() & agrees, HISTORY_DUPLICATE)
+        .when(winner.isNull(), HISTORY_CONFLICT)
         .when(agrees, BATCH_DUPLICATE)
         .otherwise(BATCH_CONFLICT)
     )
-    judged = join_summaries(publications, verdicts, "eventId", spread, "left")
-    return judged.select(*publications.columns, "kept_content", outcome.alias("outcome"))
+    return join_salted(publications, broadcast_if_small(rulings), "eventId", spread, "left").select(
+        *publications.columns, F.coalesce(kept, "content").alias("kept_content"), outcome.alias("outcome")
+    )
 
 
 def accepted_events(classified: DataFrame) -> DataFrame:

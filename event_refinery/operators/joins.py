@@ -7,34 +7,38 @@ from pyspark.sql import functions as F
 
 from event_refinery.lineage import materialize
 
-# The most rows of a few short columns that are broadcast: some tens of megabytes.
-BROADCAST_ROWS = 500_000
+# Nothing larger is ever marked for broadcast.
+BROADCAST_BYTES = 48 * 2**20
+_ROW_OVERHEAD_BYTES = 48
 
 SALT = "_salt"
 _SALTS_PER_KEY = 1024
 
 
-def broadcast_if_small(side: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Count ``side`` and mark it for broadcast if it is small; otherwise it is shuffled.
+def fits_broadcast(side: DataFrame) -> bool:
+    """Measure ``side``, in one pass over it, and tell whether every executor can hold a copy."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    return (side.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Compute ``side`` now, and mark it for broadcast if it is small; otherwise it is shuffled.
 
     Deciding before the join starts spares the other side a shuffle that adaptive execution would
     already have begun.
     """
     side = materialize(side)
-    return F.broadcast(side) if side.count() <= limit else side
+    return F.broadcast(side) if fits_broadcast(side) else side
 
 
-def likely_matches(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int
-) -> DataFrame:
-    """A part of ``stored`` that has all its rows with a key of ``batch``, which has ``batch_rows``.
+def likely_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A part of ``stored`` that has all its rows with a key of ``batch``.
 
     A small batch's keys are broadcast and applied during the scan, so a huge table is not shuffled
     for the sake of a few rows. For a large batch that would save little and the table stays whole.
     """
-    if batch_rows > BROADCAST_ROWS:
-        return stored
-    return stored.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
+    wanted = batch.select(*keys)
+    return stored.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else stored
 
 
 def salt(*columns: Column | str, buckets: int = _SALTS_PER_KEY) -> Column:
@@ -42,18 +46,15 @@ def salt(*columns: Column | str, buckets: int = _SALTS_PER_KEY) -> Column:
     return F.pmod(F.hash(*columns), F.lit(buckets))
 
 
-def summarize_by_key(rows: DataFrame, key: str, spread: Column, *summaries: Column) -> DataFrame:
-    """One row of ``summaries`` per key, ready for :func:`join_summaries` with the same ``spread``."""
-    return rows.groupBy(key).agg(*summaries, F.collect_set(spread).alias(SALT))
+def salted_summaries(rows: DataFrame, key: str, spread: Column, *summaries: Column) -> DataFrame:
+    """Each key's ``summaries``, repeated for every value of the salt ``spread`` that its rows have.
 
+    A key with a single row thus gets a single copy, and only a hot key gets many.
+    """
+    per_key = rows.groupBy(key).agg(*summaries, F.collect_set(spread).alias(SALT))
+    return per_key.withColumn(SALT, F.explode(SALT))
 
-def join_summaries(
-    rows: DataFrame, summaries: DataFrame, key: str, spread: Column, how: str = "inner"
-) -> DataFrame:
-    """Give each row its key's summary without bringing the key's rows together.
 
-    A summary is copied once for each salt that its key's rows really have, so a hot key is split
-    over many tasks while a key with a single row costs nothing extra.
-    """
-    copies = summaries.withColumn(SALT, F.explode(SALT))
-    return rows.withColumn(SALT, spread).join(copies, [key, SALT], how).drop(SALT)
+def join_salted(rows: DataFrame, summaries: DataFrame, key: str, spread: Column, how: str = "inner") -> DataFrame:
+    """Give each row its key's :func:`salted_summaries` without bringing the key's rows together."""
+    return rows.withColumn(SALT, spread).join(summaries, [key, SALT], how).drop(SALT)

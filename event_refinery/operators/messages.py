@@ -2,25 +2,54 @@
 
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from event_refinery.contract.reservations import RESERVATIONS
-from event_refinery.contract.rules import EventContract
-from event_refinery.functions.json_fields import Step, apply_steps, json_field_steps
+from event_refinery.contract.rules import EventContract, Field
+from event_refinery.functions.branches import first_match
+from event_refinery.functions.json_fields import READING, Message, Step, apply_steps, reading_steps
 
 
 @cache
-def _field_steps(contract: EventContract) -> list[Step]:
-    typed = {}
-    for field in contract.fields:
-        typed |= field.typed_columns()
-    return [*json_field_steps("value", contract.fields), typed]
+def _field_steps(contract: EventContract, fields: tuple[Field, ...]) -> list[Step]:
+    def read(message: Message) -> dict[str, Column]:
+        shape = [
+            (F.col("value").isNull(), contract.no_message),
+            (~message.is_well_formed, contract.malformed),
+            (~message.is_object, contract.not_an_object),
+        ]
+        members = {"shape_error": first_match(shape), "usual": F.lit(message.usual)}
+        for field in fields:
+            members |= field.read(message)
+        return members
 
+    return reading_steps("value", contract.fields, read)
 
-def with_fields(rows: DataFrame, contract: EventContract = RESERVATIONS) -> DataFrame:
-    """Parse ``value`` strictly, so that each field's ``value`` and ``error()`` can be selected."""
-    return apply_steps(rows, _field_steps(contract))
+
+def with_fields(rows: DataFrame, *fields: Field, contract: EventContract = RESERVATIONS) -> DataFrame:
+    """Parse ``value`` strictly, so that the ``value`` and ``error()`` of these fields can be selected."""
+    return apply_steps(rows, _field_steps(contract, fields))
+
+
+def shape_error() -> Column:
+    """After :func:`with_fields`, the reason if the message is not exactly one JSON object."""
+    return F.col(f"{READING}.shape_error")
+
+
+def has_usual_layout() -> Column:
+    """After :func:`with_fields`, whether the message is contract fields only, plainly written."""
+    return F.col(f"{READING}.usual")
+
+
+def over_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal out freshly read ``rows`` if they come in too few splits for parsing to occupy the cluster.
+
+    Any large input is left as it is. For a stream, pass a batch ``scan`` of its table to judge by.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if 2 * splits <= cores else rows
 
 
 def evaluate_once(rows: DataFrame, *names: str) -> DataFrame:

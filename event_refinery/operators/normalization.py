@@ -25,7 +25,7 @@ _INSTANTS = {
 
 def normalize_uuids(bronze: DataFrame) -> DataFrame:
     """Each row's key and its three ids in normal form; null where one is absent or no UUID."""
-    return with_fields(bronze).select(
+    return with_fields(bronze, EVENT_ID, RESOURCE_ID, HOLD_ID).select(
         *POSITION,
         normalize_uuid(F.col("key")).alias("key_uuid"),
         EVENT_ID.value.alias("event_uuid"),
@@ -36,7 +36,7 @@ def normalize_uuids(bronze: DataFrame) -> DataFrame:
 
 def claimed_event_ids(rows: DataFrame, *kept: str) -> DataFrame:
     """The normalised ``eventId`` and the ``kept`` columns of each row that has one, valid or not."""
-    claims = with_fields(rows).select(EVENT_ID.value.alias("eventId"), *kept)
+    claims = with_fields(rows, EVENT_ID).select(EVENT_ID.value.alias("eventId"), *kept)
     return evaluate_once(claims, "eventId").dropna(subset=["eventId"])
 
 
@@ -49,10 +49,11 @@ def _reading(label: str, field: Instant) -> Column:
         F.when(readable, field.canonical_text).alias("canonical_text"),
         field.error().alias("error"),
     )
-    return F.when(field.kind.isNotNull(), reading)
+    return F.when(~field.defect.eqNullSafe(field.missing), reading)
 
 
 def normalize_instants(bronze: DataFrame) -> DataFrame:
     """One row per instant field present: timestamp, lost nanoseconds and canonical text, or error."""
-    readings = F.array_compact(F.array(*(_reading(*instant) for instant in _INSTANTS.items())))
-    return with_fields(bronze).select(*POSITION, F.inline(readings))
+    readings = F.array(*(_reading(*instant) for instant in _INSTANTS.items()))
+    parsed = with_fields(bronze, *_INSTANTS.values())
+    return parsed.select(*POSITION, F.inline(readings)).dropna(subset=["field"])

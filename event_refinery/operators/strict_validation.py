@@ -4,62 +4,58 @@ Every operator here is a projection: it needs no shuffle, works on tables and st
 judges a row by that row alone. No input makes one fail.
 """
 
+from collections import defaultdict
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from event_refinery.contract.reservations import PRODUCER_CLOCK, RESERVATIONS, RESOURCE_KEY
-from event_refinery.contract.rules import EventContract, Object, first_violation
-from event_refinery.functions.json_fields import MESSAGE_KIND, OBJECT
-from event_refinery.functions.text import json_object
-from event_refinery.operators.messages import evaluate_once, with_fields
+from event_refinery.contract.rules import EventContract, Field, Object
+from event_refinery.functions.branches import first_match
+from event_refinery.functions.text import joined, json_object
+from event_refinery.operators.messages import evaluate_once, shape_error, with_fields
 from event_refinery.schemas import POSITION
 
 
-def _shape_error(contract: EventContract) -> Column:
-    kind = F.col(MESSAGE_KIND)
-    return first_violation(
-        [
-            (F.col("value").isNull(), contract.no_message),
-            (kind.isNull(), contract.malformed),
-            (kind != OBJECT, contract.not_an_object),
-        ]
-    )
+def _by_type(contract: EventContract, of_payload: Callable[[tuple[Field, ...]], Column]) -> Column:
+    """``of_payload`` applied to the payload fields of the message's type."""
+    types = defaultdict(list)
+    for event_type, members in contract.payloads:
+        types[members].append(event_type)
+    sent = contract.type_field.value
+    return first_match((sent.isin(names), of_payload(members)) for members, names in types.items())
 
 
 @cache
 def _envelope_error(contract: EventContract) -> Column:
-    errors = [field.error() for field in contract.envelope_fields]
-    return F.coalesce(_shape_error(contract), *errors)
+    return F.coalesce(shape_error(), *(field.error() for field in contract.envelope_fields))
 
 
 @cache
 def _payload_error(contract: EventContract) -> Column:
-    return F.coalesce(
-        *(F.when(contract.applies(field), field.error()) for field in contract.payload_fields)
-    )
+    return _by_type(contract, lambda members: F.coalesce(*(field.error() for field in members)))
 
 
 @cache
 def _first_error(contract: EventContract) -> Column:
     errors = [rule.error() for rule in contract.envelope]
-    return F.coalesce(_shape_error(contract), *errors, _payload_error(contract))
+    return F.coalesce(shape_error(), *errors, _payload_error(contract))
 
 
 @cache
 def _content(contract: EventContract) -> Column:
     """The contract fields of a valid message as JSON that ignores how the producer spelled them."""
-    payload = {
-        field.name: F.when(contract.applies(field), field.canonical_json)
-        for field in contract.payload_fields
-    }
-    return json_object(
-        {
-            field.name: json_object(payload) if isinstance(field, Object) else field.canonical_json
-            for field in contract.envelope_fields
+
+    def object_of(members: tuple[Field, ...]) -> Column:
+        parts = {
+            field.name: [_by_type(contract, object_of)] if isinstance(field, Object) else field.canonical_json
+            for field in members
         }
-    )
+        return joined(json_object(parts))
+
+    return object_of(contract.envelope_fields)
 
 
 def _payload_columns(contract: EventContract, sound: Column) -> list[Column]:
@@ -90,7 +86,7 @@ def validate_strictly(
     are all null. ``extra`` columns are appended last and may use any contract field's ``value``,
     valid row or not, without a second parse.
     """
-    judged = with_fields(bronze, contract).withColumns(
+    judged = with_fields(bronze, *contract.fields, contract=contract).withColumns(
         {"validation_error": _first_error(contract), "_content": _content(contract)}
     )
     return (
@@ -113,14 +109,14 @@ def valid_publications(bronze: DataFrame, contract: EventContract = RESERVATIONS
 
 def check_envelopes(bronze: DataFrame, contract: EventContract = RESERVATIONS) -> DataFrame:
     """Each row's first defect of JSON shape or envelope fields, ignoring key and broker time."""
-    return with_fields(bronze, contract).select(
+    return with_fields(bronze, *contract.envelope_fields, contract=contract).select(
         *POSITION, _envelope_error(contract).alias("envelope_error")
     )
 
 
 def check_payloads(bronze: DataFrame, contract: EventContract = RESERVATIONS) -> DataFrame:
     """For each row with a sound envelope, its payload as typed columns or its first defect."""
-    judged = with_fields(bronze, contract).withColumns(
+    judged = with_fields(bronze, *contract.fields, contract=contract).withColumns(
         {"envelope_error": _envelope_error(contract), "payload_error": _payload_error(contract)}
     )
     return (
@@ -138,7 +134,7 @@ def check_payloads(bronze: DataFrame, contract: EventContract = RESERVATIONS) ->
 def check_keys(bronze: DataFrame) -> DataFrame:
     """For each row that names a resource, whether the record's key is that resource."""
     resource = RESOURCE_KEY.subject
-    checked = with_fields(bronze).select(
+    checked = with_fields(bronze, resource).select(
         *POSITION,
         "key",
         resource.value.alias(resource.name),
@@ -150,7 +146,7 @@ def check_keys(bronze: DataFrame) -> DataFrame:
 def check_clocks(bronze: DataFrame) -> DataFrame:
     """For each row with a sound event time, how far it is ahead of broker time and if too far."""
     event_time = PRODUCER_CLOCK.subject
-    checked = with_fields(bronze).select(
+    checked = with_fields(bronze, event_time).select(
         *POSITION,
         "timestamp",
         event_time.value.alias(event_time.name),

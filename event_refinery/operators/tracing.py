@@ -53,7 +53,7 @@ def find_lost_events(bronze: DataFrame, events: DataFrame, quarantine: DataFrame
         )
     )
     details = [*PUBLICATION_ORDER, "quarantine_key", "quarantine_reason"]
-    stored = with_fields(quarantine).select(
+    stored = with_fields(quarantine, EVENT_ID).select(
         F.lit(0).alias("precedence"), *details, EVENT_ID.value.alias("eventId")
     )
     fresh = (

@@ -1,20 +1,49 @@
-"""The four tables of one installation, as the reports and one-off runs read them."""
+"""The four tables of one installation, as a deployment writes them and the reports read them."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from event_refinery import schemas
-from event_refinery.sources.tables import Table
+from event_refinery.operators.messages import over_all_cores
+from event_refinery.sources.locations import Location
+from event_refinery.sources.tables import FORMATS, Table
 
 
+@dataclass(frozen=True)
 class Dataset:
-    """A folder with one ``NAME.parquet`` file or folder per table. It is never written to."""
+    """A folder with one file or folder ``NAME.FORMAT`` per table. New tables get ``table_format``."""
+
+    spark: SparkSession
+    folder: str
+    table_format: str = "parquet"
+
+    @property
+    def topic(self) -> Table:
+        """An export of the records that the broker still holds."""
+        return self.table("topic_records", schemas.TOPIC_RECORD)
+
+    @property
+    def bronze(self) -> Table:
+        return self.table("bronze_records", schemas.BRONZE)
+
+    @property
+    def events(self) -> Table:
+        return self.table("event_history", schemas.EVENT)
+
+    @property
+    def quarantine(self) -> Table:
+        return self.table("quarantine_history", schemas.QUARANTINE)
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.topic = Table(spark, f"{folder}/topic_records.parquet", schemas.TOPIC_RECORD)
-        self.bronze = Table(spark, f"{folder}/bronze_records.parquet", schemas.BRONZE)
-        self.events = Table(spark, f"{folder}/event_history.parquet", schemas.EVENT)
-        self.quarantine = Table(spark, f"{folder}/quarantine_history.parquet", schemas.QUARANTINE)
+    def table(self, name: str, schema: StructType) -> Table:
+        """The table ``name`` in whichever format it exists."""
+        candidates = [
+            Table(self.spark, f"{self.folder}/{name}.{table_format}", schema, table_format)
+            for table_format in dict.fromkeys((self.table_format, *FORMATS))
+        ]
+        return next((table for table in candidates if Location(self.spark, table.path).exists()), candidates[0])
 
     def bronze_to_parse(self) -> DataFrame:
         """Bronze, divided so that parsing its messages occupies every core."""
-        return self.bronze.over_all_cores(self.bronze.read())
+        return over_all_cores(self.bronze.read())

@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from event_refinery.lineage import cached
+from event_refinery.lineage import materialize, temporary_checkpoints
 from event_refinery.operators.joins import likely_matches
 from event_refinery.sources.locations import Location
 
-# Folders in which Delta Lake and Spark's file sink list their commits.
-_COMMIT_LOGS = ("_delta_log", "_spark_metadata")
+# Delta needs the Delta Lake package in the session.
+FORMATS = ("parquet", "orc", "delta")
+
+# The folders in which Spark's file sink and Delta Lake list their commits.
+_SINK_LOG = "_spark_metadata"
+_DELTA_LOG = "_delta_log"
+
 _MIN_ROWS_PER_FILE = 20_000
 
 
@@ -22,12 +27,21 @@ class TableNotReadyError(RuntimeError):
     """A job was pointed at a table that no writer has committed to yet."""
 
 
+class WrongWriterError(RuntimeError):
+    """A write was refused because its rows would be skipped, hidden or counted twice."""
+
+
+def is_new_checkpoint(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether no batch has ever been begun on ``checkpoint``."""
+    return not Location(spark, f"{checkpoint}/offsets").has_visible_entry()
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder (or single file) of data with a declared schema.
 
-    A table has one writer, which uses either :meth:`stream_writer` or the batch methods: readers
-    of a streamed table see only the files that its commit log lists.
+    A table has one writer. Unless the format is Delta, that writer uses either :meth:`stream_writer`
+    or the batch methods: readers of a streamed table see only the files that its commit log lists.
     """
 
     spark: SparkSession
@@ -37,11 +51,14 @@ class Table:
 
     def is_committed(self) -> bool:
         """Whether a write has completed here. An empty folder or an empty commit log is not enough."""
-        for name in _COMMIT_LOGS:
+        location = Location(self.spark, self.path)
+        if location.is_file():
+            return True
+        for name in (_SINK_LOG, _DELTA_LOG):
             log = Location(self.spark, f"{self.path}/{name}")
             if log.exists():
                 return log.has_visible_entry()
-        return Location(self.spark, self.path).has_visible_entry()
+        return location.has_visible_entry()
 
     def read(self) -> DataFrame:
         """The rows stored at this moment; later writes do not show in the returned DataFrame."""
@@ -71,17 +88,10 @@ class Table:
             return self._load(reader, f"{folder}{separator}{{{name}}}")
         return self._load(reader, self.path)
 
-    def over_all_cores(self, rows: DataFrame) -> DataFrame:
-        """Deal out ``rows`` read from this table if it has too few splits to occupy the cluster.
-
-        This pays before work that is costly per row, and leaves any large table as it is.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        splits = self.read().rdd.getNumPartitions()
-        return rows.repartition(cores) if 2 * splits <= cores else rows
-
     def stream_writer(self, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that appends each batch of the stream ``rows`` once, however often it is tried."""
+        if self.format != "delta" and self.is_committed() and is_new_checkpoint(self.spark, checkpoint):
+            raise WrongWriterError(f"{self.path} has rows, but not from the checkpoint {checkpoint}")
         return (
             rows.select(*self.schema.names)
             .writeStream.format(self.format)
@@ -90,24 +100,28 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, creating the table if need be."""
-        rows.select(*self.schema.names).write.format(self.format).mode("append").save(self.path)
+        if Location(self.spark, f"{self.path}/{_SINK_LOG}").exists():
+            raise WrongWriterError(f"{self.path} belongs to a stream, whose readers would not see these rows")
+        conformed = rows.select(*self.schema.names).to(self.schema)
+        conformed.write.format(self.format).mode("append").save(self.path)
 
     def append_if_any(self, rows: DataFrame) -> int:
         """Add ``rows`` in few files and return their number. No rows leave no trace, not even a table.
 
-        ``rows`` are evaluated twice, so they should be cached or stored.
+        ``rows`` are evaluated twice, so whatever is costly in them should be materialized.
         """
         count = rows.count()
         if count:
             self.append(rows.coalesce(math.ceil(count / _MIN_ROWS_PER_FILE)))
         return count
 
-    def absent(self, rows: DataFrame, keys: Sequence[str], at_most: int) -> DataFrame:
-        """Those of ``rows``, which number ``at_most``, whose key is not stored at this moment."""
+    def absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose key is not stored at this moment, materialized."""
+        offered = materialize(rows)
         if not self.is_committed():
-            return rows
-        stored = likely_matches(self.read().select(*keys), rows, keys, at_most)
-        return rows.join(stored.distinct(), list(keys), "left_anti")
+            return offered
+        stored = likely_matches(self.read().select(*keys), offered, keys)
+        return materialize(offered.join(stored.distinct(), list(keys), "left_anti"))
 
     def insert_absent(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Insert the rows whose key is not stored yet and return their number.
@@ -115,11 +129,8 @@ class Table:
         Stored rows never change, so repeating a call, even one that failed halfway, ends in the
         same table. ``rows`` should hold each key once.
         """
-        with cached(rows.select(*self.schema.names)) as offered:
-            if not self.is_committed():
-                return self.append_if_any(offered)
-            with cached(self.absent(offered, keys, offered.count())) as new:
-                return self.append_if_any(new)
+        with temporary_checkpoints():
+            return self.append_if_any(self.absent(rows.select(*self.schema.names), keys))
 
     def _load(self, reader, path: str) -> DataFrame:
         # Delta tables carry their own schema and refuse another.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from event_refinery.contract.reservations import TOPIC
-from event_refinery.operators.joins import BROADCAST_ROWS
+from event_refinery.operators.joins import fits_broadcast
 from event_refinery.schemas import schema_of
 from event_refinery.sources.locations import Location
 from event_refinery.sources.tables import Table
@@ -72,7 +72,7 @@ class FileTopic:
         if self.starting_offsets == "earliest":
             return records
         skipped = self._skipped_at_first_start(checkpoint)
-        if skipped.count() <= BROADCAST_ROWS:
+        if fits_broadcast(skipped):
             skipped = F.broadcast(skipped)
         is_new = F.col("last_skipped").isNull() | (F.col("offset") > F.col("last_skipped"))
         return records.join(skipped, "partition", "left").filter(is_new).select(*records.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from event_refinery.lineage import cached
+from event_refinery.lineage import materialize, temporary_checkpoints
 from event_refinery.operators.joins import likely_matches
 from event_refinery.sources.tables import Table
 
@@ -35,6 +35,10 @@ class UpsertTable:
         """The current row of every key."""
         return self._current(self.table.read_or_empty())
 
+    def has_streamed_rows(self) -> bool:
+        """Whether a stream has written here. Initial contents go in under negative batch numbers."""
+        return self.table.is_committed() and not self.table.read().filter(F.col(BATCH_ID) >= 0).isEmpty()
+
     def upsert(
         self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
@@ -43,17 +47,15 @@ class UpsertTable:
         ``combine`` reduces the rows of each key to one. A batch builds only on the batches before
         it, so a replay computes the same rows again and stores just those that are missing.
         """
-        with cached(changes):
-            count = changes.count()
-            stored = likely_matches(self.table.read_or_empty(), changes, self.keys, count)
-            before = self._current(stored.filter(F.col(BATCH_ID) < batch_id))
-            touched = before.join(changes, list(self.keys), "left_semi")
-            updated = combine(changes.unionByName(touched)).withColumn(
-                BATCH_ID, F.lit(batch_id).cast("long")
-            )
-            written = stored.filter(F.col(BATCH_ID) == batch_id)
-            with cached(updated.join(written, list(self.keys), "left_anti")) as missing:
-                self.table.append_if_any(missing)
+        with temporary_checkpoints():
+            updated = materialize(changes)
+            if self.table.is_committed():
+                keys = list(self.keys)
+                stored = likely_matches(self.table.read(), updated, keys)
+                before = self._current(stored.filter(F.col(BATCH_ID) < batch_id))
+                merged = combine(updated.unionByName(before.join(updated, keys, "left_semi")))
+                updated = materialize(merged.join(stored.filter(F.col(BATCH_ID) == batch_id), keys, "left_anti"))
+            self.table.append_if_any(updated.withColumn(BATCH_ID, F.lit(batch_id)))
 
     def _current(self, stored: DataFrame) -> DataFrame:
         columns = [name for name in self.table.schema.names if name != BATCH_ID]

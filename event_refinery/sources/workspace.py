@@ -1,8 +1,6 @@
 """Fresh folders in the cluster's shared space, for the tables and checkpoints of one run."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -37,13 +35,3 @@ class Workspace:
     def discard(self) -> None:
         """Remove the workspace with all that was written to it."""
         self._folder.remove_created_folder()
-
-
-@contextmanager
-def temporary_workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
-    """A workspace that lasts for one ``with`` block, so that a long-lived stream leaves none behind."""
-    workspace = Workspace(spark, purpose)
-    try:
-        yield workspace
-    finally:
-        workspace.discard()

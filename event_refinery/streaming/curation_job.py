@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from event_refinery.contract.reservations import RESERVATIONS
 from event_refinery.contract.rules import EventContract
-from event_refinery.lineage import cached, materialize
+from event_refinery.lineage import materialize, temporary_checkpoints
 from event_refinery.operators.curation import (
     CONFLICTS,
     DUPLICATES,
@@ -17,11 +17,11 @@ from event_refinery.operators.curation import (
     rejected_publications,
     with_content,
 )
-from event_refinery.operators.joins import likely_matches
+from event_refinery.operators.messages import over_all_cores
 from event_refinery.operators.quarantine import reclassify
 from event_refinery.operators.strict_validation import validate_strictly
+from event_refinery.schemas import PUBLICATION_ORDER
 from event_refinery.sources.tables import Table
-from event_refinery.sources.workspace import temporary_workspace
 from event_refinery.streaming.job import BatchwiseJob
 
 logger = logging.getLogger(__name__)
@@ -42,25 +42,17 @@ class CurationJob(BatchwiseJob):
     contract: EventContract = RESERVATIONS
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        judged = with_content(validate_strictly(batch.distinct(), self.contract))
-        with cached(judged), temporary_workspace(self.spark, "curation-batch") as scratch:
-            size = judged.count()
-            history = likely_matches(self.events.read_or_empty(), judged, ["eventId"], size)
-            classified = classify_publications(judged, with_content(history))
-            with cached(classified.filter(~F.col("outcome").isin(*DUPLICATES))) as kept:
-                # Writing events clears every cache that has read them, so the other half of the
-                # verdict is put aside first. Both halves then stem from one view of history.
-                rejected = self.quarantine.absent(rejected_publications(kept), ["quarantine_key"], size)
-                set_aside = scratch.store("rejected", rejected)
-                accepted = self.events.append_if_any(accepted_events(kept))
-            quarantined = self.quarantine.append_if_any(set_aside.read())
-        logger.info(
-            "Batch %d: %d publications, %d new events, %d newly quarantined",
-            batch_id,
-            size,
-            accepted,
-            quarantined,
-        )
+        judged = with_content(validate_strictly(over_all_cores(batch), self.contract))
+        with temporary_checkpoints():
+            # Numbering the rows makes an exact repeat of a winner one more duplicate.
+            numbered = materialize(judged.withColumn("row", F.monotonically_increasing_id()))
+            history = with_content(self.events.read_or_empty())
+            classified = classify_publications(numbered, history, order=(*PUBLICATION_ORDER, "row"))
+
+            accepted = self.events.append_if_any(accepted_events(classified))
+            rejected = rejected_publications(classified).distinct()
+            quarantined = self.quarantine.insert_absent(rejected, ["quarantine_key"])
+        logger.info("Batch %d added %d events and quarantined %d records", batch_id, accepted, quarantined)
 
 
 def redrive(quarantine: Table, events: Table, contract: EventContract) -> DataFrame:
@@ -69,8 +61,7 @@ def redrive(quarantine: Table, events: Table, contract: EventContract) -> DataFr
     The quarantine is left as it is, and a second call inserts nothing. Stop the curation job first:
     the event table has one writer at a time.
     """
-    records = quarantine.over_all_cores(quarantine.read())
-    classified = materialize(reclassify(records, events.read_or_empty(), contract))
+    classified = reclassify(over_all_cores(quarantine.read()), events.read_or_empty(), contract)
     events.append_if_any(accepted_events(classified))
     outcome = F.col("outcome")
     summary = (

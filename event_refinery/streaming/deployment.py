@@ -7,11 +7,9 @@ from threading import Event
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from event_refinery import schemas
-from event_refinery.schemas import POSITION
-from event_refinery.sources.tables import Table
+from event_refinery.schemas import INVALID_ROW, POSITION, WINDOW_METRICS
+from event_refinery.sources.dataset import Dataset
 from event_refinery.sources.topics import FileTopic, KafkaTopic
 from event_refinery.streaming.curation_job import CurationJob
 from event_refinery.streaming.job import StreamJob
@@ -27,6 +25,7 @@ class Deployment:
     """Ingestion, curation and window metrics, with all tables and checkpoints under ``root``.
 
     The jobs share nothing but the stored Bronze table, so each can also be run on its own.
+    ``root`` becomes a dataset folder that the reports can read.
     """
 
     def __init__(
@@ -36,24 +35,22 @@ class Deployment:
         table_format: str = "parquet",
         small_state: bool = False,
     ):
-        def table(name: str, schema: StructType) -> Table:
-            return Table(topic.spark, f"{root}/{name}", schema, table_format)
-
-        bronze = table("bronze", schemas.BRONZE)
+        tables = Dataset(topic.spark, root, table_format)
+        bronze = tables.bronze
         self.ingestion = RawIngestJob(
             source=topic, bronze=bronze, checkpoint=f"{root}/checkpoints/ingestion"
         )
         self.curation = CurationJob(
             source=bronze,
-            events=table("events", schemas.EVENT),
-            quarantine=table("quarantine", schemas.QUARANTINE),
+            events=tables.events,
+            quarantine=tables.quarantine,
             checkpoint=f"{root}/checkpoints/curation",
             small_state=small_state,
         )
         self.metrics = WindowMetricsJob(
             source=bronze,
-            windows=table("windows", schemas.WINDOW_METRICS),
-            invalid=table("invalid_rows", schemas.INVALID_ROW),
+            windows=tables.table("window_metrics", WINDOW_METRICS),
+            invalid=tables.table("invalid_rows", INVALID_ROW),
             checkpoint=f"{root}/checkpoints/metrics",
             small_state=small_state,
         )

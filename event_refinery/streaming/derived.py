@@ -34,8 +34,8 @@ class DerivedTableJob(StreamJob):
 
     @cached_property
     def _derived(self) -> DataFrame:
-        rows = self.source.read_stream(self.max_per_trigger)
-        return self.derive(self.source.over_all_cores(rows) if self.source.schema == BRONZE else rows)
+        is_raw = self.source.schema == BRONZE
+        return self.derive(self.messages() if is_raw else self.source.read_stream(self.max_per_trigger))
 
     @property
     def table(self) -> Table:

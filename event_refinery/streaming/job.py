@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import ClassVar
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from event_refinery.functions.json_fields import allow_repeated_names
 from event_refinery.functions.periods import MINUTE
+from event_refinery.operators.messages import over_all_cores
 from event_refinery.sources.tables import Table, TableNotReadyError
 from event_refinery.streaming.settings import defaults, preferred_settings
 
@@ -49,6 +51,10 @@ class StreamJob(ABC):
     def writers(self) -> list[DataStreamWriter]:
         """The job's queries, ready to start."""
 
+    def messages(self) -> DataFrame:
+        """The source as a stream, divided so that parsing its messages occupies every core."""
+        return over_all_cores(self.source.read_stream(self.max_per_trigger), self.source.read())
+
     def wait_for_source(self, patience: timedelta | None = None) -> None:
         """Block until the source has a commit, for at most ``patience`` if that is given."""
         began = time.monotonic()
@@ -99,12 +105,15 @@ class StreamJob(ABC):
 class BatchwiseJob(StreamJob):
     """A job that handles each micro-batch as a table. Spark replays a batch that did not finish."""
 
+    # The source columns to read. Spark cannot see into ``process`` to prune the others.
+    columns: ClassVar[tuple[str, ...]] = ("*",)
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. Applying it again, after any failure, must give the same tables."""
 
     def writers(self) -> list[DataStreamWriter]:
-        stream = self.source.read_stream(self.max_per_trigger)
+        stream = self.source.read_stream(self.max_per_trigger).select(*self.columns)
         writer = stream.writeStream.foreachBatch(self.process)
         return [writer.option("checkpointLocation", self.checkpoint)]
 

@@ -9,8 +9,8 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from event_refinery.contract.reservations import ENDINGS, HOLD_CREATED
 from event_refinery.functions.periods import MINUTE, shifted
-from event_refinery.lineage import cached
-from event_refinery.operators.joins import join_summaries, likely_matches, salt, summarize_by_key
+from event_refinery.lineage import materialize, temporary_checkpoints
+from event_refinery.operators.joins import join_salted, likely_matches, salt, salted_summaries
 from event_refinery.schemas import schema_of
 from event_refinery.sources.tables import Table
 from event_refinery.streaming.job import BatchwiseJob
@@ -38,6 +38,8 @@ class OverdueHoldsJob(BatchwiseJob):
     A replayed batch appends its rows to those tables again, which changes no minimum or maximum.
     """
 
+    columns = ("eventId", "eventType", "occurredAt", "holdId", "resourceId", "holderRef", "expiresAt")
+
     location: str
     grace: timedelta = 5 * MINUTE
     lateness: timedelta = 5 * MINUTE
@@ -48,21 +50,24 @@ class OverdueHoldsJob(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         waiting, endings = self._state("waiting", DEADLINE), self._state("endings", _ENDING)
-        needed = ["eventType", "occurredAt", "eventId", "holdId", "resourceId", "holderRef"]
+        before, now = self._advance_clock(batch, batch_id)
+        deadlines = (
+            batch.filter((F.col("eventType") == HOLD_CREATED) & F.col("holdId").isNotNull())
+            .withColumn("due_at", shifted("expiresAt", self.grace))
+            .select(*DEADLINE.names)
+        )
         due_at = F.col("due_at")
-        with cached(batch.select(*needed, shifted("expiresAt", self.grace).alias("due_at"))) as events:
-            before, now = self._advance_clock(events, batch_id)
-            creations = events.filter(F.col("eventType") == HOLD_CREATED).dropna(subset=["holdId"])
-            waiting.append_if_any(creations.filter(due_at >= now))
-            endings.append(
-                events.filter(F.col("eventType").isin(*ENDINGS))
-                .groupBy("holdId")
-                .agg(F.min("occurredAt").alias("ended_at"))
-            )
-            unjudged = waiting.read_or_empty().filter(due_at >= before)
-            due = creations.select(*DEADLINE.names).union(unjudged).filter(due_at < now).distinct()
-            with cached(due):
-                self.table.insert_absent(_never_ended(due, endings.read()), ["eventId"])
+        unjudged = deadlines.union(waiting.read_or_empty().filter(due_at >= before))
+
+        waiting.append_if_any(deadlines.filter(due_at >= now))
+        endings.append(
+            batch.filter(F.col("eventType").isin(*ENDINGS))
+            .groupBy("holdId")
+            .agg(F.min("occurredAt").alias("ended_at"))
+        )
+        with temporary_checkpoints():
+            due = materialize(unjudged.filter(due_at < now))
+            self.table.insert_absent(_never_ended(due, endings.read()).distinct(), ["eventId"])
 
     def _state(self, name: str, schema: StructType) -> Table:
         return Table(self.spark, f"{self.checkpoint}/{name}", schema)
@@ -87,11 +92,11 @@ class OverdueHoldsJob(BatchwiseJob):
 def _never_ended(due: DataFrame, endings: DataFrame) -> DataFrame:
     """The ``due`` creations whose hold has no ending at or before their deadline."""
     earliest = (
-        likely_matches(endings, due, ["holdId"], due.count())
+        likely_matches(endings, due, ["holdId"])
         .groupBy("holdId")
         .agg(F.min("ended_at").alias("ended_at"))
     )
     spread = salt("eventId")
-    ended = summarize_by_key(due, "holdId", spread).join(earliest, "holdId")
+    ended = salted_summaries(due, "holdId", spread).join(earliest, "holdId")
     in_time = F.col("ended_at") <= F.col("due_at")
-    return join_summaries(due, ended, "holdId", spread, "left").filter(~in_time.eqNullSafe(True))
+    return join_salted(due, ended, "holdId", spread, "left").filter(~in_time.eqNullSafe(True))

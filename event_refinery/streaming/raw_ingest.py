@@ -2,9 +2,11 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from event_refinery.operators.landing import as_bronze
+from event_refinery.schemas import POSITION
 from event_refinery.sources.tables import Table
 from event_refinery.sources.topics import FileTopic, KafkaTopic
 from event_refinery.streaming.job import StreamJob
@@ -12,11 +14,21 @@ from event_refinery.streaming.job import StreamJob
 
 @dataclass(frozen=True, kw_only=True)
 class RawIngestJob(StreamJob):
-    """Append every record of the topic to ``bronze`` once, garbage and republications included."""
+    """Append every record of the topic to ``bronze`` once, garbage and republications included.
+
+    With ``merge`` a record is inserted only if its position is absent. That costs a lookup per
+    batch, and lets a new checkpoint continue a Bronze table that already has some of the records.
+    """
 
     source: KafkaTopic | FileTopic
     bronze: Table
+    merge: bool = False
 
     def writers(self) -> list[DataStreamWriter]:
-        records = self.source.records(self.checkpoint, self.max_per_trigger)
-        return [self.bronze.stream_writer(as_bronze(records), self.checkpoint)]
+        rows = as_bronze(self.source.records(self.checkpoint, self.max_per_trigger))
+        if self.merge:
+            return [rows.writeStream.foreachBatch(self._insert).option("checkpointLocation", self.checkpoint)]
+        return [self.bronze.stream_writer(rows, self.checkpoint)]
+
+    def _insert(self, batch: DataFrame, batch_id: int) -> None:
+        self.bronze.insert_absent(batch, POSITION)

@@ -19,6 +19,7 @@ def preferred_settings(spark: SparkSession, checkpoint: str, small_state: bool)
     settings = {
         # Each task merges a user's events into sessions first, so no user is shuffled whole.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }
     if small_state:
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

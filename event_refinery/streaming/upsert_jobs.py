@@ -1,17 +1,20 @@
 """Tables that stay right however late an event comes, because rows are updated, never closed."""
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, TimestampType
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
-from event_refinery.lineage import cached
+from event_refinery.lineage import temporary_checkpoints
 from event_refinery.operators.curation import first_publications
+from event_refinery.operators.messages import over_all_cores
 from event_refinery.operators.strict_validation import valid_publications
 from event_refinery.operators.window_metrics import FIVE_MINUTES, Windowing, count_events
 from event_refinery.schemas import schema_of
-from event_refinery.sources.tables import Table
+from event_refinery.sources.tables import Table, WrongWriterError, is_new_checkpoint
 from event_refinery.sources.upserts import UpsertTable, with_batch_id
 from event_refinery.streaming.job import BatchwiseJob
 
@@ -35,6 +38,25 @@ HOLD_STATE = schema_of(
 _BEFORE_THE_STREAM = -1
 
 
+@dataclass(frozen=True, kw_only=True)
+class UpsertJob(BatchwiseJob):
+    """A job that keeps one row of ``schema`` per value of ``keys`` in the table at ``location``."""
+
+    schema: ClassVar[StructType]
+    keys: ClassVar[tuple[str, ...]]
+
+    location: str
+
+    @property
+    def table(self) -> UpsertTable:
+        return UpsertTable(Table(self.spark, self.location, with_batch_id(self.schema), self.source.format), self.keys)
+
+    def writers(self) -> list[DataStreamWriter]:
+        if is_new_checkpoint(self.spark, self.checkpoint) and self.table.has_streamed_rows():
+            raise WrongWriterError(f"{self.location} has rows, but not from the checkpoint {self.checkpoint}")
+        return super().writers()
+
+
 def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("window_start", "event_type").agg(
         F.sum("event_count").alias("event_count"), F.sum("added_events").alias("added_events")
@@ -42,20 +64,17 @@ def _add_up(counts: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True, kw_only=True)
-class WindowCountJob(BatchwiseJob):
+class WindowCountJob(UpsertJob):
     """Keep exact counts per window and type of the events that curation accepts from Bronze.
 
     The ids already counted are a table in the checkpoint, so the job does not depend on how far
     the curation job has come.
     """
 
-    location: str
-    windowing: Windowing = FIVE_MINUTES
+    schema = WINDOW_COUNT
+    keys = ("window_start", "event_type")
 
-    @property
-    def table(self) -> UpsertTable:
-        stored = Table(self.spark, self.location, with_batch_id(WINDOW_COUNT), self.source.format)
-        return UpsertTable(stored, ("window_start", "event_type"))
+    windowing: Windowing = FIVE_MINUTES
 
     @property
     def _counted(self) -> Table:
@@ -68,11 +87,9 @@ class WindowCountJob(BatchwiseJob):
         self._counted.insert_absent(events, ["eventId"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        valid = valid_publications(self.source.over_all_cores(batch))
-        with (
-            cached(first_publications(valid, "occurredAt", "eventType")) as events,
-            cached(self._counted.absent(events, ["eventId"], events.count())) as new,
-        ):
+        valid = valid_publications(over_all_cores(batch))
+        with temporary_checkpoints():
+            new = self._counted.absent(first_publications(valid, "occurredAt", "eventType"), ["eventId"])
             counts = count_events(new, self.windowing).withColumn("added_events", F.col("event_count"))
             # Counts go first. If noting the ids then fails, the replay finds its windows written.
             self.table.upsert(counts, batch_id, _add_up)
@@ -89,15 +106,12 @@ def _latest_per_hold(states: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True, kw_only=True)
-class HoldStateJob(BatchwiseJob):
+class HoldStateJob(UpsertJob):
     """Keep each hold's latest event and its number of events. An older event never overwrites."""
 
-    location: str
-
-    @property
-    def table(self) -> UpsertTable:
-        stored = Table(self.spark, self.location, with_batch_id(HOLD_STATE), self.source.format)
-        return UpsertTable(stored, ("holdId",))
+    columns = ("holdId", "eventId", "eventType", "occurredAt", "resourceId", "holderRef")
+    schema = HOLD_STATE
+    keys = ("holdId",)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         states = batch.dropna(subset=["holdId"]).select(

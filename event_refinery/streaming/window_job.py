@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from event_refinery.lineage import materialize
 from event_refinery.operators.basic_validation import countable_events, invalid_rows
+from event_refinery.operators.messages import over_all_cores
 from event_refinery.operators.window_metrics import FIVE_MINUTES, Windowing, stream_window_metrics
 from event_refinery.schemas import BRONZE
 from event_refinery.sources.tables import Table
@@ -38,7 +39,7 @@ class WindowMetricsJob(StreamJob):
     windowing: Windowing = FIVE_MINUTES
 
     def writers(self) -> list[DataStreamWriter]:
-        bronze = self.source.over_all_cores(self.source.read_stream(self.max_per_trigger))
+        bronze = self.messages()
         return [self._metrics_writer(bronze), self._side_writer(invalid_rows(bronze))]
 
     def _metrics_writer(self, bronze: DataFrame) -> DataStreamWriter:
@@ -75,7 +76,7 @@ class BackfillingWindowJob(WindowMetricsJob):
         return super().writers()
 
     def _read_snapshot(self) -> None:
-        snapshot = countable_events(self.source.over_all_cores(self.source.read()))
+        snapshot = countable_events(over_all_cores(self.source.read()))
         newest = materialize(snapshot.orderBy(F.desc("occurredAt")).limit(1))
         # The table must be a source of the query from its first batch, if an empty one.
         self._repeated.append(newest.limit(0))

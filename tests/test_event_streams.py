@@ -1,11 +1,13 @@
 """The jobs beyond the core three, over several batches with a restart before each."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 
 from event_refinery.contract.reservations import CONFIRMED, HOLD_CREATED, REJECTED, RELEASED
 from event_refinery.schemas import BRONZE, EVENT
+from event_refinery.sources.tables import WrongWriterError
 from event_refinery.streaming import derived
 from event_refinery.streaming.overdue_job import OverdueHoldsJob
 from event_refinery.streaming.upsert_jobs import HoldStateJob, WindowCountJob
@@ -91,6 +93,9 @@ def test_an_older_event_never_overwrites_a_newer_one_and_replays_change_nothing(
     replay(job, 1)
     assert table_of(job, "last_event_id", "last_event_type", "event_count") == [(uid(2), CONFIRMED, 3)]
 
+    with pytest.raises(WrongWriterError):
+        replace(job, checkpoint=f"{job.checkpoint}-new").run_available()
+
 
 def test_window_counts_take_each_new_event_once_however_late(spark, job_on):
     job = job_on(WindowCountJob, BRONZE)

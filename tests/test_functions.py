@@ -52,11 +52,11 @@ def test_utc_instants_keep_every_nanosecond(spark, cases):
         wanted.append({"at": instant.replace(tzinfo=UTC), "nanos": nanos % 1000, "text": text + "Z"})
 
     def read(text):
-        digits = instants.nanosecond_digits(text)
+        padded = instants.pad_to_nanos(instants.with_z(text))
         return F.struct(
             instants.parse_utc_instant(text).alias("at"),
-            instants.extra_nanos(digits).alias("nanos"),
-            instants.canonical_instant(text, digits).alias("text"),
+            instants.extra_nanos(padded).alias("nanos"),
+            instants.canonical_instant(padded).alias("text"),
         )
 
     assert evaluate(spark, read, texts) == wanted

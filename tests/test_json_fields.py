@@ -6,8 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from event_refinery.contract.reservations import EVENT_TYPES, RESERVATIONS
-from event_refinery.functions.json_fields import INTEGER, MESSAGE_KIND, OBJECT, STRING, USUAL_LAYOUT
-from event_refinery.operators.messages import with_fields
+from event_refinery.functions.json_fields import INTEGER, OBJECT, READING, STRING, apply_steps, reading_steps
 from tests.builders import bronze_of, message, rows_of
 
 _PYTHON_TYPES = {STRING: str, INTEGER: int, OBJECT: dict}
@@ -44,18 +43,21 @@ def _as_python_reads(text):
         elif type(holder[field.name]) is not _PYTHON_TYPES[field.expected]:
             readings[field.name] = "<mistyped>"
         else:
-            readings[field.name] = "<object>" if field.expected == OBJECT else str(holder[field.name])
+            readings[field.name] = "{}" if field.expected == OBJECT else str(holder[field.name])
     return readings
 
 
-def _as_spark_reads(spark, texts):
-    def reading(field):
-        text = F.lit("<object>") if field.expected == OBJECT else field.text
-        return F.when(field.has_expected_type, text).when(field.kind.isNotNull(), "<mistyped>").alias(field.name)
+def _read(parsed):
+    readings = [
+        F.when(~parsed.lacks(field), F.coalesce(parsed.text(field), F.lit("<mistyped>"))).alias(field.name)
+        for field in RESERVATIONS.fields
+    ]
+    return {"readings": F.when(parsed.is_well_formed, F.struct(*readings)), "usual": F.lit(parsed.usual)}
+
 
-    readings = F.when(F.col(MESSAGE_KIND).isNotNull(), F.struct(*map(reading, RESERVATIONS.fields)))
-    parsed = with_fields(bronze_of(spark, texts))
-    return rows_of(parsed.select("offset", readings.alias("readings"), F.col(USUAL_LAYOUT).alias("usual")), "offset")
+def _as_spark_reads(spark, texts):
+    parsed = apply_steps(bronze_of(spark, texts), reading_steps("value", RESERVATIONS.fields, _read))
+    return rows_of(parsed.select("offset", f"{READING}.*"), "offset")
 
 
 def test_mutated_messages(spark):

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from event_refinery.contract.reservations import TOPIC
 from event_refinery.schemas import BRONZE, TOPIC_RECORD
-from event_refinery.sources.tables import Table
+from event_refinery.sources.tables import Table, WrongWriterError
 from event_refinery.sources.topics import FileTopic, KafkaTopic
 from event_refinery.streaming.raw_ingest import RawIngestJob
 from tests.builders import forget_commit, frame, publication, record, rows_of
@@ -64,6 +64,20 @@ def test_latest_skips_the_backlog_of_the_first_start_only(job):
     assert landed_positions(job) == [(0, 6), (1, 0)]
 
 
+def test_after_a_lost_checkpoint_ingestion_continues_by_merging_into_a_copy(job, workspace):
+    publish(job, record(b"landed", 0))
+    job.run_available()
+    publish(job, record(b"pending", 1))
+
+    lost = replace(job, checkpoint=workspace.path("checkpoint"))
+    with pytest.raises(WrongWriterError):
+        lost.run_available()
+    with pytest.raises(WrongWriterError):
+        job.bronze.append(job.bronze.read())
+    copy = workspace.store("bronze", job.bronze.read())
+    assert landed_positions(replace(lost, bronze=copy, merge=True)) == [(0, 0), (0, 1)]
+
+
 def test_a_failure_is_logged_and_raised(job, caplog):
     Path(job.source.table.path).mkdir()
     Path(job.source.table.path, "part-0.parquet").write_text("damaged on purpose for this test")

@@ -1,6 +1,7 @@
 """What has to hold on a large cluster: hot keys are split, parses are not repeated, scans are narrow."""
 
 import random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from event_refinery.operators import clusters
 from event_refinery.operators.basic_validation import countable_events
-from event_refinery.operators.joins import broadcast_if_small, join_summaries, salt, summarize_by_key
+from event_refinery.operators.joins import BROADCAST_BYTES, broadcast_if_small, join_salted, salt, salted_summaries
 from event_refinery.operators.normalization import claimed_event_ids
 from event_refinery.operators.ordering import CHUNK, in_even_chunks, with_max_before, with_min_after
 from event_refinery.operators.strict_validation import check_keys, check_payloads, valid_publications
@@ -53,8 +54,8 @@ def largest_group(rows, group):
 
 
 def test_a_hot_key_is_spread_when_it_is_joined_to_its_summary(skewed, always_shuffling):
-    sizes = summarize_by_key(skewed, "key", salt("id"), F.count("*").alias("size"))
-    joined = join_summaries(skewed, sizes, "key", salt("id"))
+    sizes = salted_summaries(skewed, "key", salt("id"), F.count("*").alias("size"))
+    joined = join_salted(skewed, sizes, "key", salt("id"))
     wanted = skewed.withColumn("size", F.count("*").over(Window.partitionBy("key")))
     assert rows_of(joined, "id") == rows_of(wanted, "id")
     assert largest_group(joined, F.spark_partition_id()) < 1_400
@@ -76,26 +77,27 @@ def test_chunked_scans_equal_whole_key_windows(skewed, always_shuffling):
     assert rows_of(found.drop(CHUNK), "id") == rows_of(wanted, "id")
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast"), [(10, True), (9, False)])
-def test_a_side_is_broadcast_only_up_to_the_limit(spark, skewed, always_shuffling, plan_of, limit, is_broadcast):
-    joined = skewed.join(broadcast_if_small(spark.range(10), limit), "id")
+@pytest.mark.parametrize(("row_bytes", "is_broadcast"), [(100, True), (BROADCAST_BYTES // 10, False)])
+def test_a_side_is_broadcast_by_its_measured_size(spark, skewed, always_shuffling, plan_of, row_bytes, is_broadcast):
+    side = spark.range(10).withColumn("text", F.repeat(F.col("id").cast("string"), row_bytes))
+    joined = skewed.join(broadcast_if_small(side), "id")
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
     assert joined.count() == 10
 
 
 def test_long_chains_and_huge_hubs_are_clustered_in_few_passes(spark, monkeypatch):
-    chain = [f"chain-{number:04d}" for number in random.Random(1).sample(range(600), 600)]
-    claims = [(f"link-{index}", hold) for index in range(599) for hold in chain[index : index + 2]]
+    length = 20_000
+    chain = [f"chain-{number:05d}" for number in random.Random(1).sample(range(length), length)]
+    claims = [(f"link-{index}", hold) for index in range(length - 1) for hold in chain[index : index + 2]]
     claims += [("hub", f"spoke-{number:04d}") for number in range(3_000)] + [("alone", "x"), ("alone", None)]
 
-    cuts = []
-    materialize = clusters.materialize
-    monkeypatch.setattr(clusters, "materialize", lambda rows: cuts.append(rows) or materialize(rows))
+    passes = Mock(wraps=clusters.materialize_as_table)
+    monkeypatch.setattr(clusters, "materialize_as_table", passes)
     found = clusters.cluster_entangled_holds(spark.createDataFrame(claims * 2, "eventId string, holdId string"))
 
     sizes = rows_of(found.groupBy("cluster_id", "cluster_size").count(), "cluster_id")
-    assert [tuple(row.values()) for row in sizes] == [("chain-0000", 600, 600), ("spoke-0000", 3_000, 3_000)]
-    assert len(cuts) < 16
+    assert [tuple(row.values()) for row in sizes] == [("chain-00000", length, length), ("spoke-0000", 3_000, 3_000)]
+    assert passes.call_count < 16
 
 
 @pytest.mark.parametrize("operator", [valid_publications, countable_events, check_payloads, check_keys, claimed_event_ids])

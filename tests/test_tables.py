@@ -1,16 +1,16 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from event_refinery.lineage import shared_folder
+from event_refinery.lineage import materialize, shared_folder, temporary_checkpoints
 from event_refinery.schemas import BRONZE, POSITION, schema_of
 from event_refinery.sources.locations import Location
 from event_refinery.sources.tables import Table, TableNotReadyError
 from event_refinery.sources.upserts import UpsertTable, with_batch_id
-from event_refinery.sources.workspace import temporary_workspace
 from tests.builders import bronze_of, frame, publication, rows_of
 
 TOTAL = schema_of(name=StringType(), total=LongType())
@@ -85,11 +85,19 @@ def test_upserts_count_a_batch_once_however_it_is_replayed(spark, workspace):
     assert totals.table.read().count() == 6
 
 
-def test_a_temporary_workspace_lies_in_the_shared_folder_and_is_removed(spark):
-    with temporary_workspace(spark, "test") as workspace:
-        workspace.store("rows", bronze_of(spark, ["a"]))
-        assert workspace.root.startswith(shared_folder(spark))
-    assert not Location(spark, workspace.root).exists()
+def test_a_workspace_lies_in_the_shared_folder(spark, workspace):
+    assert workspace.root.startswith(shared_folder(spark))
+
+
+def test_only_the_checkpoints_made_within_a_temporary_block_are_removed(spark):
+    lasting = materialize(spark.range(3))
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.iterdir())
+    with temporary_checkpoints():
+        materialize(lasting.filter("id > 0"))
+        assert set(folder.iterdir()) > before
+    assert set(folder.iterdir()) == before
+    assert lasting.count() == 3
 
 
 def test_a_folder_made_by_someone_else_is_never_removed(spark, tmp_path):
