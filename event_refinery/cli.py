@@ -120,7 +120,12 @@ class Commands:
         return KafkaTopic(self.spark, self.given.bootstrap_servers, *start)
 
     def _run(self, job_type: Callable[..., StreamJob], **arguments) -> None:
-        job = job_type(checkpoint=self.given.checkpoint, max_per_trigger=self.given.max_per_trigger, **arguments)
+        job = job_type(
+            checkpoint=self.given.checkpoint,
+            max_per_trigger=self.given.max_per_trigger,
+            batch_interval=self.given.batch_minutes,
+            **arguments,
+        )
         if self.given.available_now:
             job.run_available()
         else:
@@ -178,6 +183,7 @@ def _parser() -> ArgumentParser:
         reader.add_argument("--starting-offsets", choices=("latest", "earliest"), default="latest")
     for job in (ingest, windows, curate, derive):
         job.add_argument("--max-per-trigger", type=int, metavar="N", help="files, or Kafka records, per batch")
+        job.add_argument("--batch-minutes", type=minutes, default="0", help="the least time between batches")
     for job in (ingest, windows, curate, derive, deploy):
         job.add_argument("--available-now", action="store_true", help="catch up and exit")
     return parser

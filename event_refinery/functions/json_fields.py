@@ -139,22 +139,29 @@ def _struct(members: dict[str, Column]) -> Column:
 
 
 class _UsualMessage(Message):
-    """A message whose texts were cut out; an absent field's text is empty."""
+    """A message whose texts are cut out, into an array of just those that were ``asked`` for."""
 
     usual = True
 
-    def __init__(self, texts: dict[JsonField, Column]):
+    def __init__(self, cut: Column):
         self.is_well_formed = self.is_object = F.lit(True)
-        self._texts = texts
+        self.asked: list[JsonField] = []
+        self._cut = cut
 
     def text(self, field: JsonField) -> Column:
         return F.lit("{}") if field.expected == OBJECT else self.any_text(field)
 
     def any_text(self, field: JsonField) -> Column:
-        return F.when(self._texts[field] != "", self._texts[field])
+        text = self._text_or_empty(field)
+        return F.when(text != "", text)
 
     def lacks(self, field: JsonField) -> Column:
-        return F.lit(False) if field.expected == OBJECT else self._texts[field] == ""
+        return F.lit(False) if field.expected == OBJECT else self._text_or_empty(field) == ""
+
+    def _text_or_empty(self, field: JsonField) -> Column:
+        if field not in self.asked:
+            self.asked.append(field)
+        return F.get(self._cut, self.asked.index(field))
 
 
 class _ParsedMessage(Message):
@@ -196,12 +203,13 @@ def reading_steps(
     single quotes pass and text after the first value is ignored.
     """
     message, leaves = F.col(source), list(_leaves(fields))
+    usual = _UsualMessage(F.col("_cut"))
+    usual_reading = _struct(read(usual))
 
     # A message in another layout comes through the replacement unchanged.
-    texts_only = '"'.join(f"${group}" for group in range(1, len(leaves) + 1))
+    texts_only = '"'.join(f"${leaves.index(field) + 1}" for field in usual.asked)
     replaced = F.regexp_replace(message, rf"\A{_layout(fields)}\z", texts_only)
     cut = F.when(F.col("_replaced") != message, F.split("_replaced", '"'))
-    usual = _UsualMessage({field: F.get("_cut", position) for position, field in enumerate(leaves)})
 
     def read_parsed(parses: Column) -> Column:
         document, texts = parses["document"], parses["texts"]
@@ -210,7 +218,7 @@ def reading_steps(
 
     whole = parse_single_value(message) if strict else parse_json(message, "variant", strict)
     parses = _struct({"document": whole, "texts": parse_json(message, _schema(fields, "string"), strict)})
-    reading = F.when(F.isnotnull("_cut"), _struct(read(usual))).otherwise(let(parses, read_parsed))
+    reading = F.when(F.isnotnull("_cut"), usual_reading).otherwise(let(parses, read_parsed))
     return [{"_replaced": replaced}, {"_cut": cut}, {READING: reading}]
 
 

@@ -86,3 +86,9 @@ def countable_events(bronze: DataFrame) -> DataFrame:
 def invalid_rows(bronze: DataFrame) -> DataFrame:
     """The id, reason and whole raw text of each row that fails :func:`validate_leniently`."""
     return validate_leniently(bronze).filter(~F.col("valid")).select(*INVALID_ROW.names)
+
+
+def with_spelled_event_id(bronze: DataFrame) -> DataFrame:
+    """Append ``eventId`` alone, as :func:`validate_leniently` reads it: neither trimmed nor checked."""
+    steps = reading_steps("value", RESERVATIONS.fields, lambda sent: {"eventId": sent.any_text(EVENT_ID)}, strict=False)
+    return apply_steps(bronze, steps).select(*bronze.columns, f"{READING}.eventId")

@@ -101,12 +101,13 @@ def accepted_events(classified: DataFrame) -> DataFrame:
 
 
 def rejected_publications(classified: DataFrame) -> DataFrame:
-    """The quarantine rows of the invalid and the conflicting publications."""
+    """One quarantine row for each position that holds an invalid or a conflicting publication."""
     return (
         classified.filter(F.col("outcome").isin(INVALID, *CONFLICTS))
         .withColumn("quarantine_key", quarantine_key())
         .withColumn("quarantine_reason", F.coalesce("validation_error", F.lit(CONFLICT)))
         .select(*QUARANTINE.names)
+        .dropDuplicates(["quarantine_key"])
     )
 
 

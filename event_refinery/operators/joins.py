@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from event_refinery.lineage import materialize
 
@@ -15,10 +16,14 @@ SALT = "_salt"
 _SALTS_PER_KEY = 1024
 
 
+def _fits() -> Column:
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    return F.coalesce(F.sum(row_bytes), F.lit(0)) <= BROADCAST_BYTES
+
+
 def fits_broadcast(side: DataFrame) -> bool:
     """Measure ``side``, in one pass over it, and tell whether every executor can hold a copy."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    return (side.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    return side.agg(_fits()).first()[0]
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
@@ -34,11 +39,16 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
 def likely_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A part of ``stored`` that has all its rows with a key of ``batch``.
 
-    A small batch's keys are broadcast and applied during the scan, so a huge table is not shuffled
-    for the sake of a few rows. For a large batch that would save little and the table stays whole.
+    The batch's range of each numeric key, such as an offset, lets the scan skip whole files. A
+    small batch's keys are also broadcast and applied during the scan, so a huge table is not
+    shuffled for the sake of a few rows. For a large batch that would save little.
     """
     wanted = batch.select(*keys)
-    return stored.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else stored
+    numeric = [field.name for field in wanted.schema if isinstance(field.dataType, IntegralType)]
+    is_small, *ranges = wanted.agg(_fits(), *(F.array(F.min(key), F.max(key)) for key in numeric)).first()
+    for key, (lowest, highest) in zip(numeric, ranges):
+        stored = stored.filter(F.col(key).between(lowest, highest))
+    return stored.join(F.broadcast(wanted), list(keys), "left_semi") if is_small else stored
 
 
 def salt(*columns: Column | str, buckets: int = _SALTS_PER_KEY) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from event_refinery.contract.reservations import TOPIC
 from event_refinery.functions.text import utf8_text
-from event_refinery.operators.basic_validation import validate_leniently
+from event_refinery.operators.basic_validation import with_spelled_event_id
 from event_refinery.schemas import BRONZE, POSITION
 
 
@@ -26,6 +26,6 @@ def list_in_log_order(bronze: DataFrame) -> DataFrame:
     Ids are read after the sort, which keeps the order and spares its sampling pass the parsing.
     """
     ordered = bronze.select(*POSITION, "key", "value").orderBy("partition", "offset")
-    return validate_leniently(ordered).select(
+    return with_spelled_event_id(ordered).select(
         *POSITION, "key", F.col("eventId").alias("event_id"), "value"
     )

@@ -16,6 +16,7 @@ from event_refinery.functions.periods import (
 )
 from event_refinery.operators.joins import broadcast_if_small
 from event_refinery.operators.ordering import CHUNK, with_max_before
+from event_refinery.operators.sketches import merge_group
 
 # A KLL sketch of this size misplaces a quantile by about 0.02% of the rows.
 _SKETCH_SIZE = 16_384
@@ -29,15 +30,20 @@ def delay_quantiles(events: DataFrame) -> DataFrame:
     """
     delay = micros_between("occurredAt", "timestamp")
     ranks = F.array(*map(F.lit, _QUANTILES.values()))
-    sketch = F.kll_sketch_agg_bigint(delay, _SKETCH_SIZE)
-    groups = events.groupBy(
-        utc_date("timestamp").alias("day"), F.col("eventType").alias("event_type")
-    ).agg(
+    keys = [utc_date("timestamp").alias("day"), F.col("eventType").alias("event_type")]
+    partial = events.groupBy(*keys, merge_group()).agg(
         F.count("*").alias("events"),
         F.min(delay).alias("min_micros"),
-        F.kll_sketch_get_quantile_bigint(sketch, ranks).alias("estimates"),
+        F.kll_sketch_agg_bigint(delay, _SKETCH_SIZE).alias("sketch"),
         F.max(delay).alias("max_micros"),
     )
+    merged = F.kll_merge_agg_bigint("sketch", _SKETCH_SIZE)
+    groups = partial.groupBy("day", "event_type").agg(
+        F.sum("events").alias("events"),
+        F.min("min_micros").alias("min_micros"),
+        F.kll_sketch_get_quantile_bigint(merged, ranks).alias("estimates"),
+        F.max("max_micros").alias("max_micros"),
+    )
     estimates = [F.col("estimates")[index].alias(name) for index, name in enumerate(_QUANTILES)]
     return groups.select("day", "event_type", "events", "min_micros", *estimates, "max_micros")
 

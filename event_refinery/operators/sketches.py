@@ -15,6 +15,11 @@ _TRACKED_KEYS = 10_000
 _MERGE_GROUPS = 512
 
 
+def merge_group() -> Column:
+    """A grouping key for merging sketches in two tiers, so that no task gets those of a whole scan."""
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
 def summarize_users_hourly(events: DataFrame) -> DataFrame:
     """Per hour and event type, the event count and a HyperLogLog sketch of the users."""
     # The sketch would skip an empty string, but not its hash.
@@ -47,16 +52,12 @@ def roll_up_users(hourly: DataFrame) -> DataFrame:
 
 
 def find_heavy_keys(rows: DataFrame, share: float = 0.01) -> DataFrame:
-    """Every non-null ``key`` on at least ``share`` of such rows, and perhaps some just below it.
-
-    Each task keeps one sketch. The sketches are merged in two tiers, so that no task receives
-    those of a whole large scan.
-    """
+    """Every non-null ``key`` on at least ``share`` of such rows, and perhaps some just below it."""
     threshold = 0.9 * share
     tracked = F.lit(max(_TRACKED_KEYS, math.ceil(100 / share)))
     sketches = (
         rows.dropna(subset=["key"])
-        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(merge_group())
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("key"), tracked).alias("sketch"),
             F.count("*").alias("records"),

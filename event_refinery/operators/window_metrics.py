@@ -6,14 +6,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from event_refinery.functions.periods import interval, period_start
+from event_refinery.functions.periods import interval, period_start, shifted
 from event_refinery.operators.curation import first_publications
 from event_refinery.operators.deduplication import once_per_event_id
-from event_refinery.schemas import WINDOW_METRICS
 
 # The relative standard error of the distinct user estimates.
 USER_COUNT_ERROR = 0.05
 
+_CLOCK = "_clock"
+
 
 @dataclass(frozen=True)
 class Windowing:
@@ -22,48 +23,55 @@ class Windowing:
     length: timedelta = timedelta(minutes=5)
     lateness: timedelta = timedelta(minutes=5)
 
+    def start(self, time: str = "occurredAt") -> Column:
+        """The ``window_start`` of the window that holds ``time``."""
+        return period_start(time, self.length).alias("window_start")
+
     def watermarked(self, rows: DataFrame, time: str = "occurredAt") -> DataFrame:
-        return rows.withWatermark(time, interval(self.lateness))
+        """The stream ``rows`` with their ``window_start`` and a watermark on ``time``.
 
-    def of(self, time: str = "occurredAt") -> Column:
-        """The ``window`` struct that holds ``time``."""
-        return F.window(time, interval(self.length))
+        A watermark starts at the epoch. So that an unset clock or an earlier date is not late from
+        the outset, the watermark sees such times as just after the epoch.
+        """
+        placed = rows.select("*", self.start(time), F.greatest(time, F.timestamp_millis(F.lit(1))).alias(_CLOCK))
+        return placed.withWatermark(_CLOCK, interval(self.lateness))
 
+    def stream_keys(self) -> list[Column | str]:
+        """What to group :meth:`watermarked` rows by, so that each window is emitted when it closes."""
+        return [F.window(_CLOCK, interval(self.length)), "window_start"]
 
-FIVE_MINUTES = Windowing()
+    def with_bounds(self, windows: DataFrame) -> DataFrame:
+        """Aggregated ``windows``, led by ``window_start`` and ``window_end``."""
+        others = [name for name in windows.columns if name not in ("window", "window_start")]
+        return windows.select("window_start", shifted("window_start", self.length).alias("window_end"), *others)
 
 
-def with_window_bounds(windows: DataFrame) -> DataFrame:
-    """Replace the ``window`` struct with leading ``window_start`` and ``window_end`` columns."""
-    bounds = (F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
-    return windows.select(*bounds, "*").drop("window")
+FIVE_MINUTES = Windowing()
 
 
-def _count_per_window(events: DataFrame, windowing: Windowing) -> DataFrame:
-    counts = events.groupBy(windowing.of(), F.col("eventType").alias("event_type")).agg(
+def _count_per_window(events: DataFrame, *window: Column | str) -> DataFrame:
+    return events.groupBy(*window, F.col("eventType").alias("event_type")).agg(
         F.count("*").alias("event_count"),
         F.approx_count_distinct("holderRef", USER_COUNT_ERROR).alias("distinct_users"),
     )
-    return with_window_bounds(counts).select(*WINDOW_METRICS.names)
 
 
 def table_window_metrics(events: DataFrame, windowing: Windowing = FIVE_MINUTES) -> DataFrame:
     """Metrics of all windows. The first publication stands for an id, so reruns agree."""
     firsts = first_publications(events, "occurredAt", "eventType", "holderRef")
-    return _count_per_window(firsts, windowing)
+    return windowing.with_bounds(_count_per_window(firsts, windowing.start()))
 
 
 def stream_window_metrics(events: DataFrame, windowing: Windowing = FIVE_MINUTES) -> DataFrame:
     """Metrics of each window once it closes. Rows at or before the watermark are not counted."""
-    return _count_per_window(once_per_event_id(windowing.watermarked(events)), windowing)
+    distinct = once_per_event_id(windowing.watermarked(events))
+    return windowing.with_bounds(_count_per_window(distinct, *windowing.stream_keys()))
 
 
 def count_events(events: DataFrame, windowing: Windowing = FIVE_MINUTES) -> DataFrame:
     """The ``event_count`` per ``window_start`` and ``event_type`` of a table of distinct events."""
-    return events.groupBy(
-        period_start("occurredAt", windowing.length).alias("window_start"),
-        F.col("eventType").alias("event_type"),
-    ).agg(F.count("*").alias("event_count"))
+    groups = events.groupBy(windowing.start(), F.col("eventType").alias("event_type"))
+    return groups.agg(F.count("*").alias("event_count"))
 
 
 def reconcile_counts(

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from event_refinery.lineage import materialize, temporary_checkpoints
-from event_refinery.operators.joins import likely_matches
+from event_refinery.operators.joins import fits_broadcast, likely_matches
 from event_refinery.sources.locations import Location
 
 # Delta needs the Delta Lake package in the session.
@@ -22,6 +22,10 @@ _DELTA_LOG = "_delta_log"
 
 _MIN_ROWS_PER_FILE = 20_000
 
+# A table is simply read whole if that takes no more waves of tasks, or a lookup hits more files.
+_SCAN_WAVES = 4
+_MAX_LISTED_FILES = 2_000
+
 
 class TableNotReadyError(RuntimeError):
     """A job was pointed at a table that no writer has committed to yet."""
@@ -75,6 +79,21 @@ class Table:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(0).select(*nulls).limit(0)
 
+    def read_files_with(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """A part of the table that has all its rows with a key of ``batch``.
+
+        In a large table the keys are looked up first, which reads no other column. Republished
+        events are mostly recent ones, so few files remain to be read in full.
+        """
+        stored, wanted = self.read_or_empty(), batch.select(*keys)
+        few_splits = _SCAN_WAVES * self.spark.sparkContext.defaultParallelism
+        if stored.rdd.getNumPartitions() <= few_splits or not fits_broadcast(wanted):
+            return stored
+        file = F.col("_metadata.file_path")
+        hits = stored.select(*keys, file).join(F.broadcast(wanted), list(keys), "left_semi")
+        files = [row.file_path for row in hits.select("file_path").distinct().head(_MAX_LISTED_FILES + 1)]
+        return stored.filter(file.isin(files)) if len(files) <= _MAX_LISTED_FILES else stored
+
     def read_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """The stored rows and then each later commit, at most so many files in one batch."""
         if not self.is_committed():

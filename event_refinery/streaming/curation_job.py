@@ -46,11 +46,11 @@ class CurationJob(BatchwiseJob):
         with temporary_checkpoints():
             # Numbering the rows makes an exact repeat of a winner one more duplicate.
             numbered = materialize(judged.withColumn("row", F.monotonically_increasing_id()))
-            history = with_content(self.events.read_or_empty())
+            history = with_content(self.events.read_files_with(numbered, ["eventId"]))
             classified = classify_publications(numbered, history, order=(*PUBLICATION_ORDER, "row"))
 
             accepted = self.events.append_if_any(accepted_events(classified))
-            rejected = rejected_publications(classified).distinct()
+            rejected = rejected_publications(classified)
             quarantined = self.quarantine.insert_absent(rejected, ["quarantine_key"])
         logger.info("Batch %d added %d events and quarantined %d records", batch_id, accepted, quarantined)
 

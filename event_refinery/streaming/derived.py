@@ -19,7 +19,7 @@ from event_refinery.operators.basic_validation import countable_events
 from event_refinery.operators.deduplication import once_per_event_id, once_per_event_id_within
 from event_refinery.operators.demand import attempts
 from event_refinery.operators.strict_validation import valid_publications, validate_strictly
-from event_refinery.operators.window_metrics import FIVE_MINUTES, Windowing, with_window_bounds
+from event_refinery.operators.window_metrics import FIVE_MINUTES, Windowing
 from event_refinery.schemas import BRONZE, PUBLICATION_ORDER
 from event_refinery.sources.tables import Table
 from event_refinery.streaming.job import StreamJob
@@ -53,11 +53,11 @@ def resource_window_metrics(events: DataFrame, windowing: Windowing = FIVE_MINUT
     keys = ["resourceId", "event_type"]
     per_user = (
         windowing.watermarked(events.withColumnRenamed("eventType", "event_type"))
-        .groupBy(windowing.of(), *keys, "holderRef")
+        .groupBy(*windowing.stream_keys(), *keys, "holderRef")
         .agg(F.count("*").alias("events"))
     )
-    return with_window_bounds(
-        per_user.groupBy("window", *keys).agg(
+    return windowing.with_bounds(
+        per_user.groupBy("window", "window_start", *keys).agg(
             F.sum("events").alias("event_count"), F.count("*").alias("distinct_users")
         )
     )
@@ -69,17 +69,18 @@ def rejection_rates(
     """Each resource's share of rejected attempts over the last ``span``, once per ``refresh``."""
     window = F.window("occurredAt", interval(span), interval(refresh.length))
     counts = (
-        refresh.watermarked(attempts(events))
+        attempts(events)
+        .withWatermark("occurredAt", interval(refresh.lateness))
         .groupBy("resourceId", window)
         .agg(
             F.count("*").alias("attempts"),
             F.count_if(F.col("eventType") == REJECTED).alias("rejections"),
         )
     )
-    return with_window_bounds(counts).select(
+    return counts.select(
         "resourceId",
-        "window_start",
-        "window_end",
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
         "attempts",
         "rejections",
         (F.col("rejections") / F.col("attempts")).alias("rejection_rate"),
@@ -155,14 +156,14 @@ def violation_rates(bronze: DataFrame, windowing: Windowing = FIVE_MINUTES) -> D
     judged = validate_strictly(bronze.dropna(subset=["timestamp"]))
     counts = (
         windowing.watermarked(judged, "timestamp")
-        .groupBy(windowing.of("timestamp"), "topic")
+        .groupBy(*windowing.stream_keys(), "topic")
         .agg(
             F.count("*").alias("records"),
             F.count("validation_error").alias("invalid"),
             F.count_if(F.col("validation_error") == RESERVATIONS.malformed).alias("malformed"),
         )
     )
-    return with_window_bounds(counts).withColumn("invalid_rate", F.col("invalid") / F.col("records"))
+    return windowing.with_bounds(counts).withColumn("invalid_rate", F.col("invalid") / F.col("records"))
 
 
 def first_sightings(bronze: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from event_refinery.functions.json_fields import allow_repeated_names
-from event_refinery.functions.periods import MINUTE
+from event_refinery.functions.periods import MINUTE, interval
 from event_refinery.operators.messages import over_all_cores
 from event_refinery.sources.tables import Table, TableNotReadyError
 from event_refinery.streaming.settings import defaults, preferred_settings
@@ -30,13 +30,15 @@ class StreamJob(ABC):
     """One or more streaming queries over ``source`` that start, stop and fail together.
 
     ``checkpoint`` holds the job's progress and state and has to stay with the tables it writes.
-    ``max_per_trigger`` limits a batch to so many files, or records for a Kafka source. State is
-    kept in RocksDB unless ``small_state`` promises that it fits in the executors' memory.
+    ``max_per_trigger`` limits a batch to so many files, or records for a Kafka source, and
+    ``batch_interval`` is the least time between the starts of two. State is kept in RocksDB unless
+    ``small_state`` promises that it fits in the executors' memory.
     """
 
     source: Table
     checkpoint: str
     max_per_trigger: int | None = None
+    batch_interval: timedelta = timedelta(0)
     small_state: bool = False
 
     @property
@@ -70,6 +72,7 @@ class StreamJob(ABC):
 
         With ``available_now`` they end by themselves after what the source holds at the start.
         """
+        trigger = {"availableNow": True} if available_now else {"processingTime": interval(self.batch_interval)}
         queries = []
         try:
             allow_repeated_names(self.spark)
@@ -77,8 +80,7 @@ class StreamJob(ABC):
             settings = preferred_settings(self.spark, self.checkpoint, self.small_state)
             with defaults(self.spark, settings):
                 for writer in writers:
-                    paced = writer.trigger(availableNow=True) if available_now else writer
-                    queries.append(paced.start())
+                    queries.append(writer.trigger(**trigger).start())
             logger.info("%s started on checkpoint %s", self.name, self.checkpoint)
             yield queries
         except Exception:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from event_refinery.operators import clusters
 from event_refinery.operators.basic_validation import countable_events
-from event_refinery.operators.joins import BROADCAST_BYTES, broadcast_if_small, join_salted, salt, salted_summaries
+from event_refinery.operators.joins import BROADCAST_BYTES, broadcast_if_small, join_salted, likely_matches, salt, salted_summaries
 from event_refinery.operators.normalization import claimed_event_ids
 from event_refinery.operators.ordering import CHUNK, in_even_chunks, with_max_before, with_min_after
 from event_refinery.operators.strict_validation import check_keys, check_payloads, valid_publications
 from event_refinery.plans import curation, log_health, reservations
+from event_refinery.schemas import POSITION
 from event_refinery.sources.dataset import Dataset
-from tests.builders import rows_of
+from tests.builders import bronze_of, rows_of
 
 
 @pytest.fixture
@@ -118,3 +119,10 @@ def test_scans_read_only_the_columns_and_rows_needed(spark, sample_data, plan_of
     plan = plan_of(reservations.top_resources_per_hour(spark, sample_data))
     assert "canonical_json" not in plan
     assert "PushedFilters: [In(eventType" in plan
+
+
+def test_lookups_by_position_skip_the_files_outside_their_offsets(spark, sample_data, plan_of):
+    bronze = Dataset(spark, sample_data).bronze.read()
+    plan = plan_of(likely_matches(bronze, bronze_of(spark, "abc"), POSITION))
+    assert "GreaterThanOrEqual(offset,0), LessThanOrEqual(offset,2)" in plan
+    assert "GreaterThanOrEqual(offset," in plan_of(log_health.landing_audit(spark, sample_data))

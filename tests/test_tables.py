@@ -8,10 +8,11 @@ from pyspark.sql.types import LongType, StringType
 
 from event_refinery.lineage import materialize, shared_folder, temporary_checkpoints
 from event_refinery.schemas import BRONZE, POSITION, schema_of
+from event_refinery.sources import tables
 from event_refinery.sources.locations import Location
 from event_refinery.sources.tables import Table, TableNotReadyError
 from event_refinery.sources.upserts import UpsertTable, with_batch_id
-from tests.builders import bronze_of, frame, publication, rows_of
+from tests.builders import bronze_of, column_of, commit, frame, publication, rows_of
 
 TOTAL = schema_of(name=StringType(), total=LongType())
 
@@ -65,6 +66,20 @@ def test_a_read_is_a_snapshot(spark, table):
     assert (snapshot.count(), table.read().count()) == (1, 2)
 
 
+@pytest.mark.parametrize(("listed_files", "rows_read"), [(2, 4), (1, 12)])
+def test_a_lookup_in_a_large_table_reads_only_the_files_with_a_key(spark, tmp_path, monkeypatch, listed_files, rows_read):
+    monkeypatch.setattr(tables, "_SCAN_WAVES", 0)
+    monkeypatch.setattr(tables, "_MAX_LISTED_FILES", listed_files)
+    table = Table(spark, str(tmp_path / "a table, 100% odd"), BRONZE)
+    for first in range(0, 12, 2):
+        commit(table, [publication("stored", first), publication("stored", first + 1)])
+
+    batch = frame(spark, [publication("offered", offset) for offset in (3, 8, 99)])
+    found = column_of(table.read_files_with(batch, POSITION), "offset")
+    assert {3, 8} <= set(found)
+    assert len(found) == rows_read
+
+
 def add_up(rows):
     return rows.groupBy("name").agg(F.sum("total").alias("total"))
 

@@ -64,6 +64,13 @@ def test_a_snapshot_gives_every_closed_window(spark, dataset):
     assert_streamed_windows(rows_of(window_metrics_job(spark, dataset)), [valid])
 
 
+def test_an_unset_clock_is_not_late_in_the_first_batch(job):
+    times = ["0001-01-02", "1969-12-31T23:59:59Z", "1970-01-01T00:00:00Z", "9999-12-31"]
+    commit(job.source, [publication(message(number, occurredAt=time), number) for number, time in enumerate(times)])
+    job.run_available()
+    assert [row["window_start"].year for row in rows_of(job.windows.read(), "window_start")] == [1, 1969, 1970]
+
+
 def test_late_rows_count_only_inside_the_watermark_and_invalid_ones_do_not_move_it(job):
     batches = [
         [sent(2, 8), sent(9, 600, eventVersion=2)],
