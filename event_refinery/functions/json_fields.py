@@ -1,9 +1,10 @@
 """Read named fields out of JSON text, knowing which JSON type each was sent as.
 
 Telling ``7`` from ``"7"``, null from absent, and one value from a value followed by more text takes
-three passes of Spark's JSON parser. Most messages need none: a serializer writes the expected
-fields in order, compactly and without escapes, and one regular expression both proves that *usual
-layout* and cuts the texts out. Every other message takes the full parse, with the same result.
+three passes of Spark's JSON parser. Most messages need none: they are on one line, have no escapes,
+and hold just the expected objects, strings and integers, in any order. One regular expression both
+proves that *usual layout* and cuts the texts out. Every other message takes the full parse, with
+the same result.
 
 The work is returned as *steps*: mappings for successive ``withColumns`` calls. Naming each
 intermediate result keeps Catalyst from repeating a parse wherever its result is used.
@@ -11,7 +12,7 @@ intermediate result keeps Catalyst from repeating a parse wherever its result is
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -30,6 +31,8 @@ OBJECT = "object"
 # The working column, a struct, that holds what was read from each message.
 READING = "_reading"
 
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]++'
+_PLAIN_INTEGER = r"0|-?[1-9]\d*+"
 _UNLIMITED = str(2**31 - 1)
 
 
@@ -51,7 +54,7 @@ class JsonField:
     @property
     def usual_text(self) -> str:
         """A pattern, without groups, for this field's non-empty text in the usual layout."""
-        return r"0|-?[1-9]\d*+" if self.expected == INTEGER else r'[^"\\\x00-\x1f]++'
+        return _PLAIN_INTEGER if self.expected == INTEGER else _PLAIN_TEXT
 
 
 class Message(ABC):
@@ -74,6 +77,10 @@ class Message(ABC):
     def lacks(self, field: JsonField) -> Column:
         """Whether the field is absent. One that is null is not."""
 
+    def may_have_other_fields(self) -> Column:
+        """False only if the message is known to have none but the expected fields."""
+        return F.lit(True)
+
 
 def parse_json(message: Column, schema: str, strict: bool = True) -> Column:
     """The first JSON value of ``message``. NaN never passes, single quotes unless ``strict``."""
@@ -101,12 +108,6 @@ def _members(fields: Sequence[JsonField], parent: str) -> list[JsonField]:
     return [field for field in fields if field.parent == parent]
 
 
-def _leaves(fields: Sequence[JsonField], parent: str = "") -> Iterator[JsonField]:
-    """The fields that are not objects, in the order of the usual layout."""
-    for field in _members(fields, parent):
-        yield from _leaves(fields, field.path) if field.expected == OBJECT else [field]
-
-
 def _schema(fields: Sequence[JsonField], leaf_type: str, parent: str = "") -> str:
     """The type of a struct that nests like ``fields``, with all its leaves of ``leaf_type``."""
 
@@ -121,17 +122,27 @@ def _member(struct: Column, field: JsonField) -> Column:
     return reduce(lambda parent, name: parent[name], field.path.split("."), struct)
 
 
-def _layout(fields: Sequence[JsonField], parent: str = "") -> str:
-    """A pattern for an object in the usual layout, with one optional group for each leaf."""
-    pattern, separator = "", r'(?:,(?=")|(?=\}))'
-    for field in _members(fields, parent):
-        name = f'"{re.escape(field.name)}":'
+def _layout(fields: Sequence[JsonField], parent: str = "") -> tuple[str, list[str]]:
+    """A pattern for an object in the usual layout, and the path that each of its groups captures.
+
+    An object's group captures its opening brace. The path ``PARENT.*`` stands for unexpected members.
+    """
+    members, choices, paths = _members(fields, parent), [], []
+    for field in members:
+        name = re.escape(field.name)
+        paths.append(field.path)
         if field.expected == OBJECT:
-            pattern += name + _layout(fields, field.path) + separator
+            inner, inner_paths = _layout(fields, field.path)
+            # A repeated object would leave the groups of the first one set.
+            choices.append(rf'{name}": ?(?=(.)){inner}(?!.*"{name}")')
+            paths += inner_paths
         else:
             quote = '"' if field.expected == STRING else ""
-            pattern += f"(?:{name}{quote}({field.usual_text}){quote}{separator})?+"
-    return rf"\{{{pattern}\}}"
+            choices.append(f'{name}": ?{quote}({field.usual_text}){quote}')
+    expected = "|".join(re.escape(field.name) for field in members)
+    choices.append(f'(?!(?:{expected})")({_PLAIN_TEXT})": ?(?:"{_PLAIN_TEXT}"|{_PLAIN_INTEGER}|true|false|null)')
+    any_member = "|".join(choices)
+    return rf'\{{(?:"(?:{any_member})(?:, ?(?=")|(?=\}})))*+\}}', [*paths, f"{parent}.*"]
 
 
 def _struct(members: dict[str, Column]) -> Column:
@@ -139,29 +150,32 @@ def _struct(members: dict[str, Column]) -> Column:
 
 
 class _UsualMessage(Message):
-    """A message whose texts are cut out, into an array of just those that were ``asked`` for."""
+    """A message whose texts are cut out, into an array of just the paths that were ``asked`` for."""
 
     usual = True
 
-    def __init__(self, cut: Column):
+    def __init__(self, cut: Column, paths: Sequence[str]):
         self.is_well_formed = self.is_object = F.lit(True)
-        self.asked: list[JsonField] = []
-        self._cut = cut
+        self.asked: list[str] = []
+        self._cut, self._paths = cut, paths
 
     def text(self, field: JsonField) -> Column:
-        return F.lit("{}") if field.expected == OBJECT else self.any_text(field)
+        return F.when(~self.lacks(field), "{}") if field.expected == OBJECT else self.any_text(field)
 
     def any_text(self, field: JsonField) -> Column:
-        text = self._text_or_empty(field)
+        text = self._text_or_empty(field.path)
         return F.when(text != "", text)
 
     def lacks(self, field: JsonField) -> Column:
-        return F.lit(False) if field.expected == OBJECT else self._text_or_empty(field) == ""
+        return self._text_or_empty(field.path) == ""
+
+    def may_have_other_fields(self) -> Column:
+        return F.concat(*(self._text_or_empty(path) for path in self._paths if path.endswith(".*"))) != ""
 
-    def _text_or_empty(self, field: JsonField) -> Column:
-        if field not in self.asked:
-            self.asked.append(field)
-        return F.get(self._cut, self.asked.index(field))
+    def _text_or_empty(self, path: str) -> Column:
+        if path not in self.asked:
+            self.asked.append(path)
+        return F.get(self._cut, self.asked.index(path))
 
 
 class _ParsedMessage(Message):
@@ -199,16 +213,16 @@ def reading_steps(
 ) -> list[Step]:
     """Steps that put what ``read`` makes of the JSON in column ``source`` into the struct ``READING``.
 
-    ``fields`` lists the usual layout; a nested field needs its parent among them. Unless ``strict``,
+    ``fields`` are all that are expected; a nested one needs its parent among them. Unless ``strict``,
     single quotes pass and text after the first value is ignored.
     """
-    message, leaves = F.col(source), list(_leaves(fields))
-    usual = _UsualMessage(F.col("_cut"))
+    message, (layout, paths) = F.col(source), _layout(fields)
+    usual = _UsualMessage(F.col("_cut"), paths)
     usual_reading = _struct(read(usual))
 
     # A message in another layout comes through the replacement unchanged.
-    texts_only = '"'.join(f"${leaves.index(field) + 1}" for field in usual.asked)
-    replaced = F.regexp_replace(message, rf"\A{_layout(fields)}\z", texts_only)
+    texts_only = '"'.join(f"${paths.index(path) + 1}" for path in usual.asked)
+    replaced = F.regexp_replace(message, rf"(?s)\A{layout}\z", texts_only)
     cut = F.when(F.col("_replaced") != message, F.split("_replaced", '"'))
 
     def read_parsed(parses: Column) -> Column:

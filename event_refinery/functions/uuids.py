@@ -3,7 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NORMAL_FORM = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
+# Java tests a list of characters with one lookup, which is faster than testing two ranges.
+_HEX = "[0123456789abcdef]"
+NORMAL_FORM = "-".join(f"{_HEX}{{{digits}}}" for digits in (8, 4, 4, 4, 12))
 
 
 def normalize_uuid(text: Column) -> Column:

@@ -19,7 +19,7 @@ def _field_steps(contract: EventContract, fields: tuple[Field, ...]) -> list[Ste
             (~message.is_well_formed, contract.malformed),
             (~message.is_object, contract.not_an_object),
         ]
-        members = {"shape_error": first_match(shape), "usual": F.lit(message.usual)}
+        members = {"shape_error": first_match(shape), "may_have_other_fields": message.may_have_other_fields()}
         for field in fields:
             members |= field.read(message)
         return members
@@ -37,9 +37,9 @@ def shape_error() -> Column:
     return F.col(f"{READING}.shape_error")
 
 
-def has_usual_layout() -> Column:
-    """After :func:`with_fields`, whether the message is contract fields only, plainly written."""
-    return F.col(f"{READING}.usual")
+def may_have_other_fields() -> Column:
+    """After :func:`with_fields`, false only if the message has none but the contract's fields."""
+    return F.col(f"{READING}.may_have_other_fields")
 
 
 def over_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from event_refinery.contract.reservations import EVENT_TYPES, RESERVATIONS
 from event_refinery.functions.json_fields import INTEGER, OBJECT, READING, STRING, apply_steps, reading_steps
-from tests.builders import bronze_of, message, rows_of
+from tests.builders import ABSENT, bronze_of, compact, event, message, rows_of
 
 _PYTHON_TYPES = {STRING: str, INTEGER: int, OBJECT: dict}
 _SPLICES = [*'{}[],:" \\\n\t01-.e\'é', "null", "NaN", '""', "\\u0041", ',"payload":{}', ',"eventId":7', ',"v":1']
@@ -17,7 +17,8 @@ def _mutants(count):
     """Valid messages with a few characters inserted, replaced or cut: corruption made up for the test."""
     rng = random.Random(1)
     for _ in range(count):
-        text = message(kind=rng.choice(EVENT_TYPES))
+        sent = event(kind=rng.choice(EVENT_TYPES), attempt=rng.choice([ABSENT, 2, "x", None]))
+        text = rng.choice([compact, json.dumps])(dict(rng.sample(list(sent.items()), len(sent))))
         for _ in range(rng.choice([0, 1, 1, 1, 2])):
             seams = [index + rng.randrange(2) for index, char in enumerate(text) if char in '{}:,"']
             cut = rng.choice(seams) if rng.random() < 0.7 else rng.randrange(len(text))
@@ -76,5 +77,6 @@ def test_text_after_the_value_cannot_pose_as_part_of_it(spark):
 
 def test_the_last_of_repeated_names_counts_whatever_its_type(spark):
     repeats = ['"eventId":null', '"eventVersion":"1"', '"eventVersion":1.0', '"payload":3', '"payload":{"a":1,"a":2}']
+    repeats += ['"holderRef":"bo"', '"holderRef":""', '"payload":{}']
     texts = [f"{message()[:-1]},{member}}}" for member in repeats] + [f"{{{member},{message()[1:]}" for member in repeats]
     assert [row["readings"] for row in _as_spark_reads(spark, texts)] == [_as_python_reads(text) for text in texts]
