@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from event_refinery.lineage import materialize, materialize_as_table
-from event_refinery.operators.joins import join_salted, salt, salted_summaries
+from event_refinery.operators.joins import broadcast_if_small, join_salted, salt, salted_summaries
 
 
 def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def cluster_entangled_holds(claims: DataFrame) -> DataFrame:
     ).filter(F.col("holds") > 1)
     # Linking each hold to the event's least one connects them all without listing their pairs.
     links = (
-        join_salted(pairs, contested, "eventId", spread)
+        join_salted(pairs, broadcast_if_small(contested), "eventId", spread)
         .filter(F.col("holdId") != F.col("neighbour"))
         .select(F.col("holdId").alias("node"), "neighbour")
     )

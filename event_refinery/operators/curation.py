@@ -11,14 +11,8 @@ from pyspark.sql import functions as F
 
 from event_refinery.contract.reservations import CONFLICT
 from event_refinery.functions.text import digest
-from event_refinery.operators.joins import (
-    SALT,
-    broadcast_if_small,
-    join_salted,
-    likely_matches,
-    salt,
-    salted_summaries,
-)
+from event_refinery.lineage import materialize
+from event_refinery.operators.joins import SALT, broadcast_if_small, join_salted, likely_matches, salt
 from event_refinery.schemas import EVENT, POSITION, PUBLICATION_ORDER, QUARANTINE
 
 INVALID = "invalid"
@@ -51,64 +45,86 @@ def first_publications(publications: DataFrame, *carried: str) -> DataFrame:
     return publications.groupBy("eventId").agg(first).select("eventId", "first.*")
 
 
+def _rulings(
+    publications: DataFrame, history: DataFrame, order: Sequence[str], spread: Column, *carried: str
+) -> DataFrame:
+    """One row per valid event id, with what decides the fate of all its publications.
+
+    ``first`` is its first publication by ``order``, ``known`` whether history has the id, and
+    ``kept`` the content that stands. ``SALT`` lists the values of ``spread`` among its rows.
+    """
+    valid = publications.dropna(subset=["eventId"])
+    per_id = valid.groupBy("eventId").agg(
+        F.min(F.struct(F.struct(*order).alias("rank"), "content", *carried)).alias("first"),
+        F.count("*").alias("copies"),
+        (F.min("content") != F.max("content")).alias("mixed"),
+        F.collect_set(spread).alias(SALT),
+    )
+    stored = likely_matches(history, valid, ["eventId"]).select("eventId", F.col("content").alias("stored"))
+    return (
+        per_id.join(stored, "eventId", "left")
+        .withColumns({"known": F.col("stored").isNotNull(), "kept": F.coalesce("stored", "first.content")})
+        .drop("stored")
+    )
+
+
 def classify_publications(
     publications: DataFrame, history: DataFrame, order: Sequence[str] = PUBLICATION_ORDER
 ) -> DataFrame:
     """Append each publication's ``outcome`` and the ``kept_content`` of its event id.
 
     Both inputs have ``eventId`` and ``content``; an invalid publication has a null id. ``order``
-    must tell all publications apart, and they should be materialized, as they are read repeatedly.
-    History is read during this call only, so later writes to it do not change the result.
+    must tell all publications apart. History is read during this call only.
     """
-    valid, spread, rank = publications.dropna(subset=["eventId"]), salt(*order), F.struct(*order)
-    firsts = salted_summaries(
-        valid,
-        "eventId",
-        spread,
-        F.min(F.struct(rank.alias("rank"), "content")).alias("first"),
-        F.count("*").alias("copies"),
-    )
-    stored = likely_matches(history, valid, ["eventId"]).select("eventId", F.col("content").alias("stored"))
-    # Most ids are new and come once. They need no ruling, which usually leaves few enough to broadcast.
+    publications, spread = materialize(publications), salt(*order)
+    # Most ids are new and come once. Leaving them out usually leaves few enough to broadcast.
     rulings = (
-        firsts.join(stored, "eventId", "left")
-        .filter((F.col("copies") > 1) | F.col("stored").isNotNull())
-        .select(
-            "eventId",
-            SALT,
-            F.coalesce("stored", "first.content").alias("_kept"),
-            F.when(F.col("stored").isNull(), F.col("first.rank")).alias("_winner"),
-        )
+        _rulings(publications, history, order, spread)
+        .filter((F.col("copies") > 1) | F.col("known"))
+        .select("eventId", F.explode(SALT).alias(SALT), "known", "kept", "first.rank")
     )
-    kept, winner = F.col("_kept"), F.col("_winner")
-    agrees = F.col("content") == kept
+    known, agrees = F.col("known"), F.col("content") == F.col("kept")
     outcome = (
         F.when(F.col("eventId").isNull(), INVALID)
-        .when(kept.isNull() | (winner == rank), ACCEPTED)
-        .when(winner.isNull() & agrees, HISTORY_DUPLICATE)
-        .when(winner.isNull(), HISTORY_CONFLICT)
+        .when(known & agrees, HISTORY_DUPLICATE)
+        .when(known, HISTORY_CONFLICT)
+        .when(known.isNull() | (F.col("rank") == F.struct(*order)), ACCEPTED)
         .when(agrees, BATCH_DUPLICATE)
         .otherwise(BATCH_CONFLICT)
     )
     return join_salted(publications, broadcast_if_small(rulings), "eventId", spread, "left").select(
-        *publications.columns, F.coalesce(kept, "content").alias("kept_content"), outcome.alias("outcome")
+        *publications.columns, F.coalesce("kept", "content").alias("kept_content"), outcome.alias("outcome")
     )
 
 
-def accepted_events(classified: DataFrame) -> DataFrame:
-    """The new rows of the event table."""
-    return classified.filter(F.col("outcome") == ACCEPTED).select(*EVENT.names)
-
-
-def rejected_publications(classified: DataFrame) -> DataFrame:
-    """One quarantine row for each position that holds an invalid or a conflicting publication."""
-    return (
-        classified.filter(F.col("outcome").isin(INVALID, *CONFLICTS))
-        .withColumn("quarantine_key", quarantine_key())
-        .withColumn("quarantine_reason", F.coalesce("validation_error", F.lit(CONFLICT)))
-        .select(*QUARANTINE.names)
-        .dropDuplicates(["quarantine_key"])
-    )
+class Batch:
+    """Strictly validated rows, fixed so that they can be curated against a history."""
+
+    def __init__(self, validated: DataFrame):
+        # Salting by row number also spreads the exact repeats of one row.
+        numbered = with_content(validated).withColumn(SALT, salt(F.monotonically_increasing_id()))
+        self.rows = materialize(numbered)
+
+    def curate(self, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The new rows of the event table, and one quarantine row per invalid or conflicting position.
+
+        History is read during this call only, so writing the first result does not change the second.
+        """
+        carried = [name for name in EVENT.names if name not in ("eventId", *PUBLICATION_ORDER)]
+        rulings = materialize(_rulings(self.rows, with_content(history), PUBLICATION_ORDER, F.col(SALT), *carried))
+        accepted = rulings.filter(~F.col("known")).select("eventId", "first.*", "first.rank.*")
+
+        contested = rulings.filter(F.col("mixed") | (F.col("kept") != F.col("first.content")))
+        standing = contested.select("eventId", F.explode(SALT).alias(SALT), "kept")
+        rejected = (
+            self.rows.join(broadcast_if_small(standing), ["eventId", SALT], "left")
+            .filter(~F.col("valid") | (F.col("content") != F.col("kept")))
+            .withColumn("quarantine_key", quarantine_key())
+            .withColumn("quarantine_reason", F.coalesce("validation_error", F.lit(CONFLICT)))
+            .select(*QUARANTINE.names)
+            .dropDuplicates(["quarantine_key"])
+        )
+        return accepted.select(*EVENT.names), rejected
 
 
 def count_republications(valid: DataFrame) -> DataFrame:

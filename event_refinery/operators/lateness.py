@@ -1,4 +1,4 @@
-"""How long events take to reach the log, and what that means for a watermark."""
+"""How long events take to reach the log, and what that means for the state of a stream."""
 
 from collections.abc import Sequence
 
@@ -74,3 +74,27 @@ def losses_per_watermark_delay(
         .select(F.inline("losses"))
         .withColumn("dropped_share", F.try_divide("dropped", "events"))
     )
+
+
+def repeats_per_dedup_memory(
+    valid: DataFrame, events: DataFrame, memory_minutes: Sequence[int] = (1, 15, 60, 360, 1440, 10080)
+) -> DataFrame:
+    """For each length of memory, the event ids that a bounded deduplication might pass twice.
+
+    Those are the ids whose ``valid`` publications and stored event span at least that much broker time.
+    """
+    seen = valid.select("eventId", "timestamp").union(events.select("eventId", "timestamp"))
+    spans = seen.groupBy("eventId").agg(micros_between(F.min("timestamp"), F.max("timestamp")).alias("span"))
+    counts = [
+        F.struct(
+            F.lit(memory).alias("memory_minutes"),
+            F.count("*").alias("events"),
+            F.count_if(F.col("span") >= micros(memory * MINUTE)).alias("at_risk"),
+        )
+        for memory in memory_minutes
+    ]
+    return (
+        spans.agg(F.array(*counts).alias("counts"))
+        .select(F.inline("counts"))
+        .withColumn("at_risk_share", F.try_divide("at_risk", "events"))
+    )

@@ -6,17 +6,15 @@ from pyspark.sql import functions as F
 from event_refinery.functions.text import digest
 from event_refinery.operators.joins import broadcast_if_small
 from event_refinery.operators.landing import as_bronze
-from event_refinery.operators.ordering import CHUNK, with_max_before
+from event_refinery.operators.ordering import CHUNK, CHUNK_BITS, with_max_before
 from event_refinery.schemas import POSITION
 
 _PARTITION = ["topic", "partition"]
 
-# Offsets are unique in a partition, so a chunk of 2**18 consecutive ones has no more rows than that.
-_CHUNK_BITS = 18
-
 
 def _in_offset_chunks(publications: DataFrame) -> DataFrame:
-    return publications.withColumn(CHUNK, F.shiftright("offset", _CHUNK_BITS))
+    """Offsets are unique in a partition, so a range of them bounds its rows without any sampling."""
+    return publications.withColumn(CHUNK, F.shiftright("offset", CHUNK_BITS))
 
 
 def _value_bytes() -> Column:
@@ -27,10 +25,30 @@ def _landed_offsets(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy("partition").agg(F.max("offset").alias("landed_offset"))
 
 
+def _offset_runs(bronze: DataFrame) -> DataFrame:
+    """Runs of present offsets, from ``offset`` to ``last``, each within one word of 64.
+
+    Offsets are gathered as bits before the shuffle, which makes it 64 times smaller.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("offset").bitwiseAND(63).cast("int"))
+    words = bronze.groupBy(*_PARTITION, F.col("offset").bitwiseAND(-64).alias("base")).agg(F.bit_or(bit).alias("bits"))
+
+    def without_neighbour(neighbours: Column) -> Column:
+        lone = F.col("bits").bitwiseAND(F.bitwise_not(neighbours))
+        return F.filter(F.sequence(F.lit(0), F.lit(63)), lambda index: F.getbit(lone, index) == 1)
+
+    def run(start: Column | int, end: Column | int) -> Column:
+        return F.struct((F.col("base") + start).alias("offset"), (F.col("base") + end).alias("last"))
+
+    starts, ends = without_neighbour(F.shiftleft("bits", 1)), without_neighbour(F.shiftrightunsigned("bits", 1))
+    runs = F.when(F.col("bits") == -1, F.array(run(0, 63))).otherwise(F.zip_with(starts, ends, run))
+    return words.select(*_PARTITION, F.inline(runs))
+
+
 def find_offset_gaps(bronze: DataFrame) -> DataFrame:
     """Each run of offsets that is missing between two that a partition has."""
-    offsets = _in_offset_chunks(bronze.select(*POSITION).distinct())
-    steps = with_max_before(offsets, _PARTITION, ["offset"], "previous", F.col("offset"))
+    runs = _in_offset_chunks(_offset_runs(bronze))
+    steps = with_max_before(runs, _PARTITION, ["offset"], "previous", F.col("last"))
     return steps.select(
         *_PARTITION,
         (F.col("previous") + 1).alias("first_missing"),
@@ -100,34 +118,28 @@ def measure_lag(records: DataFrame, bronze: DataFrame) -> DataFrame:
 
 def profile_partitions(bronze: DataFrame) -> DataFrame:
     """Per partition: its load, its busiest key and how often broker time runs backwards."""
-    publications = bronze.select(
-        *POSITION, "key", "timestamp", _value_bytes().alias("bytes")
-    ).distinct()
-
-    per_key = publications.groupBy(*_PARTITION, "key").agg(
-        F.count("*").alias("records"), F.sum("bytes").alias("bytes")
+    publications = bronze.select(*POSITION, "key", "timestamp", _value_bytes().alias("bytes")).distinct()
+    timed = F.when(F.col("timestamp").isNotNull(), F.struct("offset", "timestamp"))
+    per_key = (
+        with_max_before(_in_offset_chunks(publications), _PARTITION, ["offset"], "previous", timed)
+        .groupBy(*_PARTITION, "key")
+        .agg(
+            F.count("*").alias("records"),
+            F.sum("bytes").alias("value_bytes"),
+            F.count_if(F.col("timestamp") < F.col("previous.timestamp")).alias("time_reversals"),
+        )
     )
     busiest_first = F.struct((-F.col("records")).alias("rank"), "key")
-    load = per_key.groupBy(*_PARTITION).agg(
-        F.sum("records").alias("records"),
-        F.sum("bytes").alias("value_bytes"),
+    per_partition = per_key.groupBy(*_PARTITION).agg(
+        *(F.sum(name).alias(name) for name in ("records", "value_bytes", "time_reversals")),
         F.min(F.when(F.col("key").isNotNull(), busiest_first)).alias("top"),
     )
-
-    timed = _in_offset_chunks(bronze.select(*POSITION, "timestamp").dropna().distinct())
-    reversals = (
-        with_max_before(timed, _PARTITION, ["offset"], "previous", F.struct("offset", "timestamp"))
-        .groupBy(*_PARTITION)
-        .agg(F.count_if(F.col("timestamp") < F.col("previous.timestamp")).alias("time_reversals"))
-    )
-
-    topic_records = F.sum("records").over(Window.partitionBy("topic"))
-    return load.join(reversals, _PARTITION, "left").select(
+    return per_partition.select(
         *_PARTITION,
         "records",
-        (F.col("records") / topic_records).alias("topic_share"),
+        (F.col("records") / F.sum("records").over(Window.partitionBy("topic"))).alias("topic_share"),
         "value_bytes",
         F.col("top.key").alias("top_key"),
         F.coalesce(-F.col("top.rank"), F.lit(0)).alias("top_key_records"),
-        F.coalesce("time_reversals", F.lit(0)).alias("time_reversals"),
+        "time_reversals",
     )

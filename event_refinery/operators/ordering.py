@@ -14,15 +14,17 @@ from event_refinery.lineage import materialize
 
 # A number that never decreases along the order of a key's rows.
 CHUNK = "_chunk"
+CHUNK_BITS = 15
 
 
 def in_even_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Append a ``CHUNK`` such that all chunks are about equally large, however the rows cluster.
+    """Append a ``CHUNK`` of at most ``2**CHUNK_BITS`` consecutive rows, however the rows cluster.
 
-    The cuts come from a random sample, so the result is stored to make every use agree on them.
+    The cuts depend on a random sample, so the result is stored to make every use agree on them.
     """
-    ranges = rows.repartitionByRange(*keys, *order)
-    return materialize(ranges.withColumn(CHUNK, F.spark_partition_id()))
+    # After a sort these ids rise with the order: the task's number, then the row's within it.
+    position = F.monotonically_increasing_id()
+    return materialize(rows.orderBy(*keys, *order).withColumn(CHUNK, F.shiftright(position, CHUNK_BITS)))
 
 
 def with_max_before(

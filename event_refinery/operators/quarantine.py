@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from event_refinery.contract.rules import EventContract
 from event_refinery.functions.periods import HOUR, period_start, shifted
-from event_refinery.lineage import materialize
 from event_refinery.operators.curation import classify_publications, with_content
 from event_refinery.operators.strict_validation import validate_strictly
 from event_refinery.schemas import BRONZE, PUBLICATION_ORDER
@@ -49,6 +48,6 @@ def sample_per_reason(quarantine: DataFrame, size: int = 20) -> DataFrame:
 def reclassify(quarantine: DataFrame, history: DataFrame, contract: EventContract) -> DataFrame:
     """Curate the raw records of the quarantine again, under a ``contract`` that may have changed."""
     raw = quarantine.select(*BRONZE.names, "quarantine_key")
-    judged = materialize(with_content(validate_strictly(raw, contract)).drop("value"))
+    judged = with_content(validate_strictly(raw, contract)).drop("value")
     order = (*PUBLICATION_ORDER, "quarantine_key")
     return classify_publications(judged, with_content(history), order)

@@ -35,3 +35,9 @@ def publish_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def watermark_delay_sizing(spark: SparkSession, folder: str) -> DataFrame:
     """How many curated events each of five candidate watermark delays would drop."""
     return lateness.losses_per_watermark_delay(Dataset(spark, folder).events.read())
+
+
+def dedup_memory_sizing(spark: SparkSession, folder: str) -> DataFrame:
+    """How many events were republished too late for each of six candidate deduplication memories."""
+    data = Dataset(spark, folder)
+    return lateness.repeats_per_dedup_memory(valid_publications(data.bronze_to_parse()), data.events.read())

@@ -130,8 +130,10 @@ class Table:
         ``rows`` are evaluated twice, so whatever is costly in them should be materialized.
         """
         count = rows.count()
+        files = math.ceil(count / _MIN_ROWS_PER_FILE)
         if count:
-            self.append(rows.coalesce(math.ceil(count / _MIN_ROWS_PER_FILE)))
+            # Not coalesce: the few rows may be sifted from many, and that should stay parallel.
+            self.append(rows.repartition(files) if 2 * files <= self.spark.sparkContext.defaultParallelism else rows)
         return count
 
     def absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

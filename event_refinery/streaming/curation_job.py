@@ -8,19 +8,11 @@ from pyspark.sql import functions as F
 
 from event_refinery.contract.reservations import RESERVATIONS
 from event_refinery.contract.rules import EventContract
-from event_refinery.lineage import materialize, temporary_checkpoints
-from event_refinery.operators.curation import (
-    CONFLICTS,
-    DUPLICATES,
-    accepted_events,
-    classify_publications,
-    rejected_publications,
-    with_content,
-)
+from event_refinery.lineage import temporary_checkpoints
+from event_refinery.operators.curation import ACCEPTED, CONFLICTS, DUPLICATES, Batch
 from event_refinery.operators.messages import over_all_cores
 from event_refinery.operators.quarantine import reclassify
 from event_refinery.operators.strict_validation import validate_strictly
-from event_refinery.schemas import PUBLICATION_ORDER
 from event_refinery.sources.tables import Table
 from event_refinery.streaming.job import BatchwiseJob
 
@@ -42,17 +34,12 @@ class CurationJob(BatchwiseJob):
     contract: EventContract = RESERVATIONS
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        judged = with_content(validate_strictly(over_all_cores(batch), self.contract))
         with temporary_checkpoints():
-            # Numbering the rows makes an exact repeat of a winner one more duplicate.
-            numbered = materialize(judged.withColumn("row", F.monotonically_increasing_id()))
-            history = with_content(self.events.read_files_with(numbered, ["eventId"]))
-            classified = classify_publications(numbered, history, order=(*PUBLICATION_ORDER, "row"))
-
-            accepted = self.events.append_if_any(accepted_events(classified))
-            rejected = rejected_publications(classified)
+            validated = Batch(validate_strictly(over_all_cores(batch), self.contract))
+            accepted, rejected = validated.curate(self.events.read_files_with(validated.rows, ["eventId"]))
+            added = self.events.append_if_any(accepted)
             quarantined = self.quarantine.insert_absent(rejected, ["quarantine_key"])
-        logger.info("Batch %d added %d events and quarantined %d records", batch_id, accepted, quarantined)
+        logger.info("Batch %d added %d events and quarantined %d records", batch_id, added, quarantined)
 
 
 def redrive(quarantine: Table, events: Table, contract: EventContract) -> DataFrame:
@@ -62,8 +49,8 @@ def redrive(quarantine: Table, events: Table, contract: EventContract) -> DataFr
     the event table has one writer at a time.
     """
     classified = reclassify(over_all_cores(quarantine.read()), events.read_or_empty(), contract)
-    events.append_if_any(accepted_events(classified))
     outcome = F.col("outcome")
+    events.append_if_any(classified.filter(outcome == ACCEPTED))
     summary = (
         F.when(outcome.isin(*DUPLICATES), "duplicate")
         .when(outcome.isin(*CONFLICTS), "conflict")

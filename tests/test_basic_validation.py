@@ -49,7 +49,8 @@ def test_other_json_values_in_text_fields_become_compact_text(spark):
 
 
 def test_invalid_rows_keep_their_fields_unless_the_json_is_malformed(spark):
-    readable, cut_off = rows_of(validate_leniently(bronze_of(spark, [message(eventVersion=2), message()[:-9]])), "offset")
+    bronze = bronze_of(spark, [message(eventVersion=2), message()[:-9]])
+    readable, cut_off = rows_of(validate_leniently(bronze), "offset")
     assert (readable["eventId"], readable["eventVersion"], readable["occurredAt"]) == (uid(1), 2, NOON)
     assert (cut_off["eventId"], cut_off["eventVersion"], cut_off["occurredAt"]) == (None, None, None)
 

@@ -54,8 +54,10 @@ def test_users_of_an_open_window_are_counted_exactly_across_a_restart(job_on):
 def test_a_gap_of_exactly_the_idle_time_continues_a_session(job_on):
     job = job_on(derived.DerivedTableJob, derive=derived.holder_sessions)
     run(job, stored_event(1, HOLD_CREATED, at(0)))
-    run(job, stored_event(2, CONFIRMED, at(30)), stored_event(3, REJECTED, at(60, 1)), stored_event(4, REJECTED, at(200)))
-    assert table_of(job, "session_start", "session_end", "event_count") == [(at(0), at(60), 2), (at(60, 1), at(90, 1), 1)]
+    run(job, stored_event(2, CONFIRMED, at(30)), stored_event(3, REJECTED, at(60, 1)))
+    run(job, stored_event(4, REJECTED, at(200)))
+    sessions = table_of(job, "session_start", "session_end", "event_count")
+    assert sessions == [(at(0), at(60), 2), (at(60, 1), at(90, 1), 1)]
 
 
 def test_a_confirmation_may_arrive_first_and_unmatchable_events_are_forgotten(job_on):
@@ -70,7 +72,8 @@ def test_a_confirmation_may_arrive_first_and_unmatchable_events_are_forgotten(jo
 def test_seen_ids_are_remembered_for_good_and_compared_as_spelled(job_on):
     job = job_on(derived.DerivedTableJob, BRONZE, derive=derived.first_sightings)
     run(job, *(publication(message(1), offset) for offset in range(50)))
-    run(job, publication(message(1, holderRef="bo"), 60, timestamp=at(10**6)), publication(message(eventId=uid(1).upper()), 61))
+    much_later = publication(message(1, holderRef="bo"), 60, timestamp=at(10**6))
+    run(job, much_later, publication(message(eventId=uid(1).upper()), 61))
     assert table_of(job, "eventId") == [(uid(1).upper(),), (uid(1),)]
 
 
@@ -102,9 +105,11 @@ def test_window_counts_take_each_new_event_once_however_late(spark, job_on):
     job.start_from(frame(spark, [stored_event(1, CONFIRMED, at(0)), stored_event(2, CONFIRMED, at(-60))], EVENT))
     long_ago = at(0) - timedelta(days=900)
     run(job, publication(message(1), 0), publication(message(3), 1), publication("{", 2))
-    run(job, publication(message(3), 3), publication(message(4), 4), publication(message(5, occurredAt=iso(long_ago)), 5))
+    very_late = publication(message(5, occurredAt=iso(long_ago)), 5)
+    run(job, publication(message(3), 3), publication(message(4), 4), very_late)
     replay(job, 1)
-    assert table_of(job, "window_start", "event_count", "added_events") == [(long_ago, 1, 1), (at(-60), 1, 0), (at(0), 3, 2)]
+    windows = table_of(job, "window_start", "event_count", "added_events")
+    assert windows == [(long_ago, 1, 1), (at(-60), 1, 0), (at(0), 3, 2)]
 
 
 def test_waiting_holds_are_judged_once_their_deadline_is_behind_the_watermark(job_on):

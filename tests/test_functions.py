@@ -63,7 +63,12 @@ def test_utc_instants_keep_every_nanosecond(spark, cases):
 
 
 def test_unreadable_instants_are_told_from_those_in_other_zones(spark):
-    elsewhere = ["2025-05-10T12:00:00", "2025-02-30T12:00:00.5", "2025-05-10T12:00:00+23:59", "2025-05-10T12:00:00-00:01"]
+    elsewhere = [
+        "2025-05-10T12:00:00",
+        "2025-02-30T12:00:00.5",
+        "2025-05-10T12:00:00+23:59",
+        "2025-05-10T12:00:00-00:01",
+    ]
     unreadable = [
         "2025-05-10",
         "2025-05-10 12:00:00Z",

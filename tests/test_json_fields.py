@@ -78,5 +78,6 @@ def test_text_after_the_value_cannot_pose_as_part_of_it(spark):
 def test_the_last_of_repeated_names_counts_whatever_its_type(spark):
     repeats = ['"eventId":null', '"eventVersion":"1"', '"eventVersion":1.0', '"payload":3', '"payload":{"a":1,"a":2}']
     repeats += ['"holderRef":"bo"', '"holderRef":""', '"payload":{}']
-    texts = [f"{message()[:-1]},{member}}}" for member in repeats] + [f"{{{member},{message()[1:]}" for member in repeats]
+    texts = [f"{message()[:-1]},{member}}}" for member in repeats]
+    texts += [f"{{{member},{message()[1:]}" for member in repeats]
     assert [row["readings"] for row in _as_spark_reads(spark, texts)] == [_as_python_reads(text) for text in texts]

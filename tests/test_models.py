@@ -58,7 +58,9 @@ def test_every_recently_active_resource_gets_a_day_of_forecasts(spark, dataset):
     active = sorted({resource for resource, hour in attempts if -72 <= hour < 0})
     rows = rows_of(hourly_demand_forecast(spark, dataset), "resourceId", "hour_start")
     assert [(row["resourceId"], row["hour_start"], row["actual"]) for row in rows] == [
-        (resource, DEFAULT_CUT.replace(hour=hour), attempts[resource, hour]) for resource in active for hour in range(24)
+        (resource, DEFAULT_CUT.replace(hour=hour), attempts[resource, hour])
+        for resource in active
+        for hour in range(24)
     ]
     assert all(0 <= row["forecast"] < math.inf for row in rows)
 

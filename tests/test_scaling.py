@@ -1,22 +1,34 @@
 """What has to hold on a large cluster: hot keys are split, parses are not repeated, scans are narrow."""
 
 import random
+import re
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from event_refinery.operators import clusters
+from event_refinery.operators import clusters, ordering
 from event_refinery.operators.basic_validation import countable_events
-from event_refinery.operators.joins import BROADCAST_BYTES, broadcast_if_small, join_salted, likely_matches, salt, salted_summaries
+from event_refinery.operators.joins import (
+    BROADCAST_BYTES,
+    broadcast_if_small,
+    join_salted,
+    likely_matches,
+    salt,
+    salted_summaries,
+)
 from event_refinery.operators.normalization import claimed_event_ids
 from event_refinery.operators.ordering import CHUNK, in_even_chunks, with_max_before, with_min_after
 from event_refinery.operators.strict_validation import check_keys, check_payloads, valid_publications
 from event_refinery.plans import curation, log_health, reservations
+from event_refinery.plans.sql import statement
 from event_refinery.schemas import POSITION
 from event_refinery.sources.dataset import Dataset
 from tests.builders import bronze_of, rows_of
+from tests.comparison import assert_matches_sql
+
+PARSERS = [valid_publications, countable_events, check_payloads, check_keys, claimed_event_ids]
 
 
 @pytest.fixture
@@ -62,9 +74,10 @@ def test_a_hot_key_is_spread_when_it_is_joined_to_its_summary(skewed, always_shu
     assert largest_group(joined, F.spark_partition_id()) < 1_400
 
 
-def test_chunked_scans_equal_whole_key_windows(skewed, always_shuffling):
+def test_chunked_scans_equal_whole_key_windows(skewed, always_shuffling, monkeypatch):
+    monkeypatch.setattr(ordering, "CHUNK_BITS", 5)
     chunked = in_even_chunks(skewed, ["key"], ["id"])
-    assert largest_group(chunked, CHUNK) < 1_600
+    assert largest_group(chunked, CHUNK) == 2**5
 
     found = with_max_before(chunked, ["key"], ["id"], "before", F.col("value"))
     found = with_min_after(found, ["key"], ["id"], "after", F.col("value"))
@@ -78,6 +91,14 @@ def test_chunked_scans_equal_whole_key_windows(skewed, always_shuffling):
     assert rows_of(found.drop(CHUNK), "id") == rows_of(wanted, "id")
 
 
+@pytest.mark.parametrize(
+    "report", [reservations.peak_open_holds, reservations.sold_out_episodes, reservations.rejection_recovery]
+)
+def test_ordered_reports_do_not_depend_on_where_the_chunks_are_cut(spark, awkward_data, monkeypatch, report):
+    monkeypatch.setattr(ordering, "CHUNK_BITS", 1)
+    assert_matches_sql(report(spark, awkward_data), awkward_data, statement(report.__name__))
+
+
 @pytest.mark.parametrize(("row_bytes", "is_broadcast"), [(100, True), (BROADCAST_BYTES // 10, False)])
 def test_a_side_is_broadcast_by_its_measured_size(spark, skewed, always_shuffling, plan_of, row_bytes, is_broadcast):
     side = spark.range(10).withColumn("text", F.repeat(F.col("id").cast("string"), row_bytes))
@@ -101,7 +122,7 @@ def test_long_chains_and_huge_hubs_are_clustered_in_few_passes(spark, monkeypatc
     assert passes.call_count < 16
 
 
-@pytest.mark.parametrize("operator", [valid_publications, countable_events, check_payloads, check_keys, claimed_event_ids])
+@pytest.mark.parametrize("operator", PARSERS)
 def test_filtering_on_a_verdict_parses_each_message_once_and_in_the_jvm(spark, sample_data, plan_of, operator):
     plan = plan_of(operator(Dataset(spark, sample_data).bronze.read()))
     assert plan.count("regexp_replace(value") == 1
@@ -109,6 +130,12 @@ def test_filtering_on_a_verdict_parses_each_message_once_and_in_the_jvm(spark, s
     assert "Python" not in plan and "Exchange" not in plan
 
 
+@pytest.mark.parametrize("operator", PARSERS)
+def test_generated_methods_are_small_enough_for_the_jit(spark, sample_data, always_shuffling, capsys, operator):
+    operator(Dataset(spark, sample_data).bronze.read()).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
 @pytest.mark.parametrize("report", [reservations.top_resources_per_hour, curation.quarantine_review_sample])
 def test_rank_limits_apply_before_the_shuffle(spark, sample_data, plan_of, report):
     assert ", Partial" in plan_of(report(spark, sample_data))

@@ -138,7 +138,8 @@ def test_spelling_does_not_change_the_content_but_a_nanosecond_does(spark):
 
 
 def test_columns_hold_microseconds_and_only_the_fields_of_the_type(spark):
-    sent = message(1, REJECTED, {"availableUnits": -(2**31), "holdId": HOLD}, occurredAt="2025-05-10T12:00:00.123456999Z")
+    payload = {"availableUnits": -(2**31), "holdId": HOLD}
+    sent = message(1, REJECTED, payload, occurredAt="2025-05-10T12:00:00.123456999Z")
     (row,) = rows_of(validate_strictly(bronze_of(spark, [sent])))
     assert (row["occurredAt"], row["availableUnits"], row["holdId"]) == (at(0, 123456), -(2**31), None)
 

@@ -67,7 +67,7 @@ def test_a_read_is_a_snapshot(spark, table):
 
 
 @pytest.mark.parametrize(("listed_files", "rows_read"), [(2, 4), (1, 12)])
-def test_a_lookup_in_a_large_table_reads_only_the_files_with_a_key(spark, tmp_path, monkeypatch, listed_files, rows_read):
+def test_a_lookup_reads_only_the_files_with_a_key(spark, tmp_path, monkeypatch, listed_files, rows_read):
     monkeypatch.setattr(tables, "_SCAN_WAVES", 0)
     monkeypatch.setattr(tables, "_MAX_LISTED_FILES", listed_files)
     table = Table(spark, str(tmp_path / "a table, 100% odd"), BRONZE)

@@ -125,7 +125,8 @@ def test_the_job_waits_for_bronze_and_can_report_on_the_console(job, capsys):
 
 class BrokenSink(Table):
     def stream_writer(self, rows, checkpoint):
-        return super().stream_writer(rows.withColumn(rows.columns[0], F.raise_error("no room").cast("string")), checkpoint)
+        failing = rows.withColumn(rows.columns[0], F.raise_error("no room").cast("string"))
+        return super().stream_writer(failing, checkpoint)
 
 
 @pytest.mark.parametrize("sink", ["windows", "invalid"])
