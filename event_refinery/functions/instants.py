@@ -55,7 +55,7 @@ def with_z(text: Column) -> Column:
 def pad_to_nanos(text: Column) -> Column:
     """A well-formed instant that ends in ``Z``, without the ``Z`` and with nine fraction digits."""
     missing_dot = F.when(F.octet_length(text) == _SECONDS_WIDTH + len("Z"), ".").otherwise("")
-    return F.rpad(F.concat(F.rtrim(text, F.lit("Z")), missing_dot), _NANOS_WIDTH, "0")
+    return F.rpad(F.concat(F.btrim(text, F.lit("Z")), missing_dot), _NANOS_WIDTH, "0")
 
 
 def extra_nanos(padded: Column) -> Column:

@@ -3,8 +3,6 @@
 Ids are taken as spelled, any readable date will do, and neither key nor broker time is consulted.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +23,7 @@ from event_refinery.contract.reservations import (
 from event_refinery.functions.branches import first_match, let
 from event_refinery.functions.instants import parse_loose_instant
 from event_refinery.functions.json_fields import READING, Message, Step, apply_steps, reading_steps
+from event_refinery.functions.reuse import built_once
 from event_refinery.functions.text import is_blank
 from event_refinery.operators.messages import evaluate_once
 from event_refinery.schemas import INVALID_ROW
@@ -61,7 +60,7 @@ def _first_error(read: Column) -> Column:
     )
 
 
-@cache
+@built_once
 def _validation_steps() -> list[Step]:
     read = F.col(READING)
     results = {name: read[name] for name in _ENVELOPE} | {"validation_error": _first_error(read)}

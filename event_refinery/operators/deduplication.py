@@ -8,20 +8,26 @@ copies and lets at most one per salt through, then per id on the few that remain
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from event_refinery.functions.periods import HOUR, interval
 from event_refinery.operators.joins import SALT, salt
 from event_refinery.schemas import POSITION
 
 
-def _salted(publications: DataFrame) -> DataFrame:
-    return publications.withColumn(SALT, salt(*POSITION))
+def _thinned(publications: DataFrame, watermarked: bool) -> DataFrame:
+    """The first pass. It only sheds load, so where a watermark allows it forgets ids early."""
+    salted, keys = publications.withColumn(SALT, salt(*POSITION)), ["eventId", SALT]
+    thinned = salted.dropDuplicatesWithinWatermark(keys) if watermarked else salted.dropDuplicates(keys)
+    return thinned.drop(SALT)
 
 
-def once_per_event_id(publications: DataFrame) -> DataFrame:
-    """Pass each id once for the life of the checkpoint. State grows with the number of ids."""
-    thinned = _salted(publications).dropDuplicates(["eventId", SALT])
-    return thinned.drop(SALT).dropDuplicates(["eventId"])
+def once_per_event_id(publications: DataFrame, watermarked: bool = False) -> DataFrame:
+    """Pass each id once for the life of the checkpoint. State grows with the number of ids.
+
+    If the stream is ``watermarked``, its late rows are dropped before they can claim an id.
+    """
+    return _thinned(publications, watermarked).dropDuplicates(["eventId"])
 
 
 def once_per_event_id_within(publications: DataFrame, memory: timedelta = HOUR) -> DataFrame:
@@ -29,6 +35,13 @@ def once_per_event_id_within(publications: DataFrame, memory: timedelta = HOUR)
 
     State holds only recent ids. Rows that arrive more than ``memory`` out of order are dropped.
     """
-    recent = _salted(publications).withWatermark("timestamp", interval(memory))
-    thinned = recent.dropDuplicatesWithinWatermark(["eventId", SALT])
-    return thinned.drop(SALT).dropDuplicatesWithinWatermark(["eventId"])
+    recent = publications.withWatermark("timestamp", interval(memory))
+    return _thinned(recent, watermarked=True).dropDuplicatesWithinWatermark(["eventId"])
+
+
+def count_passes(offered: DataFrame, passed: DataFrame) -> DataFrame:
+    """Per event id, the ``copies`` that a deduplication was offered and how many of them it let through."""
+    both = offered.select("eventId", F.lit(False).alias("passed")).union(passed.select("eventId", F.lit(True)))
+    return both.groupBy("eventId").agg(
+        F.count_if(~F.col("passed")).alias("copies"), F.count_if("passed").alias("times_passed")
+    )

@@ -70,7 +70,7 @@ def audit_landing(records: DataFrame, bronze: DataFrame) -> DataFrame:
     retained = records.groupBy("partition").agg(F.min("offset").alias("first_retained"))
     bounds = broadcast_if_small(_landed_offsets(bronze).join(retained, "partition"))
     # The broker holds only the tail of the log, so most of Bronze is neither read nor shuffled.
-    (oldest_retained,) = bounds.agg(F.min("first_retained")).first()
+    (oldest_retained,) = records.agg(F.min("offset")).first()
     overlap = (
         bronze.filter(F.col("offset") >= oldest_retained)
         .join(bounds, "partition")

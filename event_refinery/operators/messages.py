@@ -1,7 +1,5 @@
 """Shared plumbing for operators that read contract fields out of the ``value`` column."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +7,13 @@ from event_refinery.contract.reservations import RESERVATIONS
 from event_refinery.contract.rules import EventContract, Field
 from event_refinery.functions.branches import first_match
 from event_refinery.functions.json_fields import READING, Message, Step, apply_steps, reading_steps
+from event_refinery.functions.reuse import built_once
+
+# The most tasks that one split is dealt out to; more would cost more to start than they save.
+_MAX_FAN_OUT = 8
 
 
-@cache
+@built_once
 def _field_steps(contract: EventContract, fields: tuple[Field, ...]) -> list[Step]:
     def read(message: Message) -> dict[str, Column]:
         shape = [
@@ -49,7 +51,7 @@ def over_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores) if 2 * splits <= cores else rows
+    return rows.repartition(min(cores, _MAX_FAN_OUT * splits)) if 0 < 2 * splits <= cores else rows
 
 
 def evaluate_once(rows: DataFrame, *names: str) -> DataFrame:

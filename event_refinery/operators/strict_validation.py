@@ -6,7 +6,6 @@ judges a row by that row alone. No input makes one fail.
 
 from collections import defaultdict
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from event_refinery.contract.reservations import PRODUCER_CLOCK, RESERVATIONS, RESOURCE_KEY
 from event_refinery.contract.rules import EventContract, Field, Object
 from event_refinery.functions.branches import first_match
+from event_refinery.functions.reuse import built_once
 from event_refinery.functions.text import joined, json_object
 from event_refinery.operators.messages import evaluate_once, shape_error, with_fields
 from event_refinery.schemas import POSITION
@@ -28,23 +28,23 @@ def _by_type(contract: EventContract, of_payload: Callable[[tuple[Field, ...]],
     return first_match((sent.isin(names), of_payload(members)) for members, names in types.items())
 
 
-@cache
+@built_once
 def _envelope_error(contract: EventContract) -> Column:
     return F.coalesce(shape_error(), *(field.error() for field in contract.envelope_fields))
 
 
-@cache
+@built_once
 def _payload_error(contract: EventContract) -> Column:
     return _by_type(contract, lambda members: F.coalesce(*(field.error() for field in members)))
 
 
-@cache
+@built_once
 def _first_error(contract: EventContract) -> Column:
     errors = [rule.error() for rule in contract.envelope]
     return F.coalesce(shape_error(), *errors, _payload_error(contract))
 
 
-@cache
+@built_once
 def _content(contract: EventContract) -> Column:
     """The contract fields of a valid message as JSON that ignores how the producer spelled them."""
 
@@ -65,7 +65,7 @@ def _payload_columns(contract: EventContract, sound: Column) -> list[Column]:
     ]
 
 
-@cache
+@built_once
 def _event_columns(contract: EventContract) -> list[Column]:
     valid = F.col("valid")
     envelope = [

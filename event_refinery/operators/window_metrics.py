@@ -64,7 +64,7 @@ def table_window_metrics(events: DataFrame, windowing: Windowing = FIVE_MINUTES)
 
 def stream_window_metrics(events: DataFrame, windowing: Windowing = FIVE_MINUTES) -> DataFrame:
     """Metrics of each window once it closes. Rows at or before the watermark are not counted."""
-    distinct = once_per_event_id(windowing.watermarked(events))
+    distinct = once_per_event_id(windowing.watermarked(events), watermarked=True)
     return windowing.with_bounds(_count_per_window(distinct, *windowing.stream_keys()))
 
 

@@ -13,6 +13,7 @@ from event_refinery.operators.curation import ACCEPTED, CONFLICTS, DUPLICATES, B
 from event_refinery.operators.messages import over_all_cores
 from event_refinery.operators.quarantine import reclassify
 from event_refinery.operators.strict_validation import validate_strictly
+from event_refinery.schemas import POSITION
 from event_refinery.sources.tables import Table
 from event_refinery.streaming.job import BatchwiseJob
 
@@ -41,6 +42,19 @@ class CurationJob(BatchwiseJob):
             quarantined = self.quarantine.insert_absent(rejected, ["quarantine_key"])
         logger.info("Batch %d added %d events and quarantined %d records", batch_id, added, quarantined)
 
+    def inventory(self) -> DataFrame:
+        """The key and position of every row in the two tables, for comparing one run with another."""
+        events = self.events.read_or_empty().select(
+            F.lit("events").alias("table_name"), F.col("eventId").alias("row_key"), *POSITION
+        )
+        quarantine = self.quarantine.read_or_empty().select(
+            F.lit("quarantine").alias("table_name"),
+            F.col("quarantine_key").alias("row_key"),
+            *POSITION,
+            "quarantine_reason",
+        )
+        return events.unionByName(quarantine, allowMissingColumns=True)
+
 
 def redrive(quarantine: Table, events: Table, contract: EventContract) -> DataFrame:
     """Insert the quarantined events that pass ``contract``, and return each record's ``outcome``.

@@ -1,8 +1,8 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
+from event_refinery.session import session_builder
 from event_refinery.sources.workspace import Workspace
 from tests import awkward
 from tests.builders import write_dataset
@@ -13,7 +13,8 @@ pytest.register_assert_rewrite("tests.comparison")
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
