@@ -1,6 +1,7 @@
 """Stored tables that are read as a batch or a stream and only ever grow."""
 
 import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -121,8 +122,10 @@ class Table:
         """Add ``rows``, creating the table if need be."""
         if Location(self.spark, f"{self.path}/{_SINK_LOG}").exists():
             raise WrongWriterError(f"{self.path} belongs to a stream, whose readers would not see these rows")
-        conformed = rows.select(*self.schema.names).to(self.schema)
-        conformed.write.format(self.format).mode("append").save(self.path)
+        writer = rows.select(*self.schema.names).to(self.schema).write.format(self.format).mode("append")
+        # Writes normally share one staging folder, so this one would also publish what a killed one left there.
+        own_staging_folder = 1 + uuid.uuid4().int % 2**30
+        writer.option("mapreduce.job.application.attempt.id", own_staging_folder).save(self.path)
 
     def append_if_any(self, rows: DataFrame) -> int:
         """Add ``rows`` in few files and return their number. No rows leave no trace, not even a table.

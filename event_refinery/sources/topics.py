@@ -11,7 +11,7 @@ from event_refinery.contract.reservations import TOPIC
 from event_refinery.operators.joins import fits_broadcast
 from event_refinery.schemas import schema_of
 from event_refinery.sources.locations import Location
-from event_refinery.sources.tables import Table
+from event_refinery.sources.tables import Table, is_new_checkpoint
 
 # Where a new checkpoint starts. An existing checkpoint always resumes where it stopped.
 StartingOffsets = Literal["latest", "earliest"]
@@ -32,6 +32,9 @@ class KafkaTopic:
         """Always true: the connector itself waits for the broker."""
         return True
 
+    def attach(self, checkpoint: str) -> None:
+        """Nothing to do: the connector notes its starting offsets in the query's checkpoint by itself."""
+
     def reader_options(self, max_per_trigger: int | None = None) -> dict[str, str]:
         options = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
@@ -43,10 +46,7 @@ class KafkaTopic:
         return options
 
     def records(self, checkpoint: str, max_per_trigger: int | None = None) -> DataFrame:
-        """The topic as a stream, at most ``max_per_trigger`` records in a batch.
-
-        The connector keeps its starting offsets in the query's ``checkpoint`` by itself.
-        """
+        """The topic as a stream, at most ``max_per_trigger`` records in a batch."""
         options = self.reader_options(max_per_trigger)
         return self.spark.readStream.format("kafka").options(**options).load()
 
@@ -66,22 +66,26 @@ class FileTopic:
     def is_committed(self) -> bool:
         return self.table.is_committed()
 
+    def attach(self, checkpoint: str) -> None:
+        """At the first start on ``checkpoint``, note there the end of each partition that is to be skipped."""
+        skipped = self._skipped(checkpoint)
+        is_noted = Location(self.spark, f"{skipped.path}/_SUCCESS").exists()
+        if self.starting_offsets == "latest" and not is_noted and is_new_checkpoint(self.spark, checkpoint):
+            backlog = self.table.read_or_empty().filter(F.col("topic") == self.name)
+            skipped.append(backlog.groupBy("partition").agg(F.max("offset").alias("last_skipped")))
+
     def records(self, checkpoint: str, max_per_trigger: int | None = None) -> DataFrame:
         """The topic as a stream, at most ``max_per_trigger`` files in a batch."""
+        self.attach(checkpoint)
         records = self.table.read_stream(max_per_trigger).filter(F.col("topic") == self.name)
-        if self.starting_offsets == "earliest":
+        skipped = self._skipped(checkpoint)
+        if not skipped.is_committed():
             return records
-        skipped = self._skipped_at_first_start(checkpoint)
-        if fits_broadcast(skipped):
-            skipped = F.broadcast(skipped)
-        is_new = F.col("last_skipped").isNull() | (F.col("offset") > F.col("last_skipped"))
-        return records.join(skipped, "partition", "left").filter(is_new).select(*records.columns)
-
-    def _skipped_at_first_start(self, checkpoint: str) -> DataFrame:
-        """Each partition's end when ``checkpoint`` was new. It is noted once and kept there."""
-        noted = Table(self.spark, f"{checkpoint}/starting_offsets", _SKIPPED)
-        if not Location(self.spark, f"{noted.path}/_SUCCESS").exists():
-            backlog = self.table.read().filter(F.col("topic") == self.name)
-            noted.append(backlog.groupBy("partition").agg(F.max("offset").alias("last_skipped")))
         # If a first attempt died while noting them, the earlier end is the one that loses nothing.
-        return noted.read().groupBy("partition").agg(F.min("last_skipped").alias("last_skipped"))
+        ends = skipped.read().groupBy("partition").agg(F.min("last_skipped").alias("last_skipped"))
+        is_new = F.col("last_skipped").isNull() | (F.col("offset") > F.col("last_skipped"))
+        joined = records.join(F.broadcast(ends) if fits_broadcast(ends) else ends, "partition", "left")
+        return joined.filter(is_new).select(*records.columns)
+
+    def _skipped(self, checkpoint: str) -> Table:
+        return Table(self.spark, f"{checkpoint}/starting_offsets", _SKIPPED)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from event_refinery.functions.json_fields import allow_repeated_names
 from event_refinery.functions.periods import MINUTE, interval
 from event_refinery.operators.messages import over_all_cores
-from event_refinery.sources.tables import Table, TableNotReadyError
+from event_refinery.sources.tables import Table
 from event_refinery.streaming.settings import defaults, preferred_settings
 
 logger = logging.getLogger(__name__)
@@ -57,14 +57,14 @@ class StreamJob(ABC):
         """The source as a stream, divided so that parsing its messages occupies every core."""
         return over_all_cores(self.source.read_stream(self.max_per_trigger), self.source.read())
 
-    def wait_for_source(self, patience: timedelta | None = None) -> None:
-        """Block until the source has a commit, for at most ``patience`` if that is given."""
-        began = time.monotonic()
+    def wait_for_source(self, keep_waiting: Callable[[], bool]) -> bool:
+        """Block until the source has a commit, or ``keep_waiting`` says no. Returns whether it has one."""
         while not self.source.is_committed():
-            if patience is not None and time.monotonic() - began >= patience.total_seconds():
-                raise TableNotReadyError(f"The source of {self.name} has no commit after {patience}")
+            if not keep_waiting():
+                return False
             logger.info("%s is waiting for the first commit to its source", self.name)
             time.sleep(_SOURCE_POLL_SECONDS)
+        return True
 
     @contextmanager
     def running(self, available_now: bool = False) -> Iterator[list[StreamingQuery]]:
@@ -92,13 +92,14 @@ class StreamJob(ABC):
 
     def run(self, keep_going: Callable[[], bool] = lambda: True) -> None:
         """Wait for the source, then process it until a query stops or ``keep_going`` says no."""
-        self.wait_for_source()
-        with self.running() as queries:
-            _watch(queries, lambda: keep_going() and all(query.isActive for query in queries))
-
-    def run_available(self, patience: timedelta | None = MINUTE) -> None:
-        """Wait for the source, process what it holds beyond the checkpoint, and return."""
-        self.wait_for_source(patience)
+        if self.wait_for_source(keep_going):
+            with self.running() as queries:
+                _watch(queries, lambda: keep_going() and all(query.isActive for query in queries))
+
+    def run_available(self, patience: timedelta = MINUTE) -> None:
+        """Wait up to ``patience`` for the source, process what it holds beyond the checkpoint, and return."""
+        deadline = time.monotonic() + patience.total_seconds()
+        self.wait_for_source(lambda: time.monotonic() < deadline)
         with self.running(available_now=True) as queries:
             _watch(queries, lambda: any(query.isActive for query in queries))
 

@@ -1,5 +1,6 @@
 """The first job: copy a topic into Bronze, judging nothing."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,11 @@ class RawIngestJob(StreamJob):
     bronze: Table
     merge: bool = False
 
+    def wait_for_source(self, keep_waiting: Callable[[], bool]) -> bool:
+        # What arrives during the wait comes after the start, and must not pass for backlog.
+        self.source.attach(self.checkpoint)
+        return super().wait_for_source(keep_waiting)
+
     def writers(self) -> list[DataStreamWriter]:
         rows = as_bronze(self.source.records(self.checkpoint, self.max_per_trigger))
         if self.merge:

@@ -26,6 +26,10 @@ def publish(job, *records):
     job.source.table.append(frame(job.spark, records, TOPIC_RECORD))
 
 
+def starting_at(job, offsets):
+    return replace(job, source=replace(job.source, starting_offsets=offsets))
+
+
 def landed_positions(job):
     job.run_available()
     return [(row["partition"], row["offset"]) for row in rows_of(job.bronze.read(), "partition", "offset")]
@@ -56,7 +60,7 @@ def test_a_retried_batch_adds_nothing_but_a_republication_does(job):
 
 
 def test_latest_skips_the_backlog_of_the_first_start_only(job):
-    job = replace(job, source=replace(job.source, starting_offsets="latest"))
+    job = starting_at(job, "latest")
     publish(job, record(b"old", 5), record(b"other topic", 99, topic="payments"))
     assert landed_positions(job) == []
 
@@ -64,6 +68,20 @@ def test_latest_skips_the_backlog_of_the_first_start_only(job):
     assert landed_positions(job) == [(0, 6), (1, 0)]
 
 
+def test_the_first_records_of_a_topic_that_was_empty_at_the_start_are_not_skipped(job):
+    job = starting_at(job, "latest")
+    assert not job.wait_for_source(keep_waiting=lambda: False)
+    publish(job, record(b"first", 0))
+    assert landed_positions(job) == [(0, 0)]
+
+
+def test_an_existing_checkpoint_ignores_the_starting_offsets(job):
+    publish(job, record(b"landed", 0))
+    job.run_available()
+    publish(job, record(b"while stopped", 1))
+    assert landed_positions(starting_at(job, "latest")) == [(0, 0), (0, 1)]
+
+
 def test_after_a_lost_checkpoint_ingestion_continues_by_merging_into_a_copy(job, workspace):
     publish(job, record(b"landed", 0))
     job.run_available()

@@ -59,6 +59,13 @@ def test_only_absent_composite_keys_are_inserted(spark, tmp_path, table_format):
     assert [row["value"] for row in rows_of(table.read(), "partition")] == ["stored", "other partition"]
 
 
+def test_the_finished_tasks_of_a_killed_write_are_not_published_by_the_next(spark, table):
+    rows = bronze_of(spark, ["a"])
+    rows.write.parquet(f"{table.path}/_temporary/0/task_202505101200_0001_m_000000")
+    table.insert_absent(rows, POSITION)
+    assert table.read().count() == 1
+
+
 def test_a_read_is_a_snapshot(spark, table):
     table.append(bronze_of(spark, ["a"]))
     snapshot = table.read()
