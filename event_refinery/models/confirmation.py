@@ -28,7 +28,7 @@ def _is_confirmed() -> Column:
 
 def _examples(events: DataFrame, cut: datetime) -> DataFrame:
     """The holds whose outcome was known at ``cut``: ended by then, or past their deadline."""
-    holds = fold_holds(events.filter(F.col("occurredAt") < cut)).dropna(subset=["created_at"])
+    holds = fold_holds(events.filter(F.col("occurredAt") < cut)).filter(F.isnotnull("created_at"))
     decided = F.col("ended_at").isNotNull() | (F.col("expires_at") < cut)
     return holds.filter(decided).withColumn("label", _is_confirmed().cast("int"))
 
@@ -87,7 +87,7 @@ def score_new_holds(events: DataFrame, cut: datetime) -> DataFrame:
     probability = F.lit(base_rate)
     if 0 < confirmations < examples:
         holds = materialize(_with_features(holds, base_rate).drop(*_PRIOR_HOLDS))
-        probability = 1 / (1 + F.exp(-_fit_log_odds(holds.dropna(subset=["label"]))))
-    return holds.dropna(subset=["confirmed"]).select(
+        probability = 1 / (1 + F.exp(-_fit_log_odds(holds.filter(F.isnotnull("label")))))
+    return holds.filter(F.isnotnull("confirmed")).select(
         "holdId", "confirmed", probability.alias("probability")
     )

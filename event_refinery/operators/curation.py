@@ -4,7 +4,7 @@ An id that history already has keeps its stored content. A new id takes the cont
 publication. Every other publication of the id is a duplicate or a conflict by its content.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +26,9 @@ DUPLICATES = (BATCH_DUPLICATE, HISTORY_DUPLICATE)
 CONFLICTS = (BATCH_CONFLICT, HISTORY_CONFLICT)
 
 
-def with_content(events: DataFrame, identity: Callable[[Column], Column] = digest) -> DataFrame:
-    """Append ``content``, which is equal where ``canonical_json`` is. By default it is a digest."""
-    return events.withColumn("content", identity(F.col("canonical_json")))
+def with_content(events: DataFrame) -> DataFrame:
+    """Append ``content``, a digest that is equal where ``canonical_json`` is and a tenth of its size."""
+    return events.withColumn("content", digest(F.col("canonical_json")))
 
 
 def quarantine_key() -> Column:
@@ -53,7 +53,7 @@ def _rulings(
     ``first`` is its first publication by ``order``, ``known`` whether history has the id, and
     ``kept`` the content that stands. ``SALT`` lists the values of ``spread`` among its rows.
     """
-    valid = publications.dropna(subset=["eventId"])
+    valid = publications.filter(F.isnotnull("eventId"))
     per_id = valid.groupBy("eventId").agg(
         F.min(F.struct(F.struct(*order).alias("rank"), "content", *carried)).alias("first"),
         F.count("*").alias("copies"),

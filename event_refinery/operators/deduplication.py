@@ -17,7 +17,7 @@ from event_refinery.schemas import POSITION
 
 def _thinned(publications: DataFrame, watermarked: bool) -> DataFrame:
     """The first pass. It only sheds load, so where a watermark allows it forgets ids early."""
-    salted, keys = publications.withColumn(SALT, salt(*POSITION)), ["eventId", SALT]
+    salted, keys = publications.withColumn(SALT, salt(*POSITION, F.spark_partition_id())), ["eventId", SALT]
     thinned = salted.dropDuplicatesWithinWatermark(keys) if watermarked else salted.dropDuplicates(keys)
     return thinned.drop(SALT)
 

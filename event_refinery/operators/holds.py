@@ -36,7 +36,7 @@ def _fold(events: DataFrame, **summaries: Column) -> DataFrame:
     )
     ending = F.when(_is_ending(), F.struct("occurredAt", "eventId", "eventType"))
     holds = (
-        events.dropna(subset=["holdId"])
+        events.filter(F.isnotnull("holdId"))
         .groupBy("holdId")
         .agg(
             F.min(opening).alias("opening"),
@@ -97,7 +97,7 @@ def find_anomalies(events: DataFrame) -> DataFrame:
     found = F.array(*(F.when(applies, name) for name, applies in anomalies.items()))
     return holds.select(
         "holdId", F.explode(found).alias("anomaly"), "resourceId", "event_count"
-    ).dropna(subset=["anomaly"])
+    ).filter(F.isnotnull("anomaly"))
 
 
 def daily_funnel(events: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def daily_funnel(events: DataFrame) -> DataFrame:
     )
     status = F.col("status")
     counts = (
-        held.dropna(subset=["day"])
+        held.filter(F.isnotnull("day"))
         .unionByName(rejected)
         .groupBy("resourceId", "day")
         .agg(

@@ -25,7 +25,8 @@ def list_in_log_order(bronze: DataFrame) -> DataFrame:
 
     Ids are read after the sort, which keeps the order and spares its sampling pass the parsing.
     """
-    ordered = bronze.select(*POSITION, "key", "value").orderBy("partition", "offset")
+    # The last key lets the sort split even the copies of a single, endlessly repeated row.
+    ordered = bronze.select(*POSITION, "key", "value").orderBy("partition", "offset", F.spark_partition_id())
     return with_spelled_event_id(ordered).select(
         *POSITION, "key", F.col("eventId").alias("event_id"), "value"
     )

@@ -37,7 +37,7 @@ def normalize_uuids(bronze: DataFrame) -> DataFrame:
 def claimed_event_ids(rows: DataFrame, *kept: str) -> DataFrame:
     """The normalised ``eventId`` and the ``kept`` columns of each row that has one, valid or not."""
     claims = with_fields(rows, EVENT_ID).select(EVENT_ID.value.alias("eventId"), *kept)
-    return evaluate_once(claims, "eventId").dropna(subset=["eventId"])
+    return evaluate_once(claims, "eventId").filter(F.isnotnull("eventId"))
 
 
 def _reading(label: str, field: Instant) -> Column:
@@ -56,4 +56,4 @@ def normalize_instants(bronze: DataFrame) -> DataFrame:
     """One row per instant field present: timestamp, lost nanoseconds and canonical text, or error."""
     readings = F.array(*(_reading(*instant) for instant in _INSTANTS.items()))
     parsed = with_fields(bronze, *_INSTANTS.values())
-    return parsed.select(*POSITION, F.inline(readings)).dropna(subset=["field"])
+    return parsed.select(*POSITION, F.inline(readings)).filter(F.isnotnull("field"))

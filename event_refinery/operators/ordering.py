@@ -60,7 +60,7 @@ def _with_extreme(
         rows.groupBy(*chunk)
         .agg(of_rows(value).alias("_own"))
         .select(*chunk, of_rows(F.col("_own")).over(passed(keys, [CHUNK])).alias("_carried"))
-        .dropna(subset=["_carried"])
+        .filter(F.isnotnull("_carried"))
     )
     return (
         rows.withColumn(name, of_rows(value).over(passed(chunk, order)))

@@ -56,7 +56,7 @@ def find_heavy_keys(rows: DataFrame, share: float = 0.01) -> DataFrame:
     threshold = 0.9 * share
     tracked = F.lit(max(_TRACKED_KEYS, math.ceil(100 / share)))
     sketches = (
-        rows.dropna(subset=["key"])
+        rows.filter(F.isnotnull("key"))
         .groupBy(merge_group())
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("key"), tracked).alias("sketch"),

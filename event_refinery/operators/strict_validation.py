@@ -140,7 +140,7 @@ def check_keys(bronze: DataFrame) -> DataFrame:
         resource.value.alias(resource.name),
         RESOURCE_KEY.error().alias("key_error"),
     )
-    return evaluate_once(checked, resource.name, "key_error").dropna(subset=[resource.name])
+    return evaluate_once(checked, resource.name, "key_error").filter(F.isnotnull(resource.name))
 
 
 def check_clocks(bronze: DataFrame) -> DataFrame:
@@ -153,6 +153,4 @@ def check_clocks(bronze: DataFrame) -> DataFrame:
         PRODUCER_CLOCK.ahead_micros().alias("ahead_micros"),
         PRODUCER_CLOCK.error().alias("clock_error"),
     )
-    return evaluate_once(checked, event_time.name, "ahead_micros", "clock_error").dropna(
-        subset=[event_time.name]
-    )
+    return evaluate_once(checked, event_time.name, "ahead_micros", "clock_error").filter(F.isnotnull(event_time.name))

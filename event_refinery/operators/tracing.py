@@ -66,7 +66,7 @@ def find_lost_events(bronze: DataFrame, events: DataFrame, quarantine: DataFrame
         .groupBy("quarantine_key")
         .agg(F.min(F.struct(*stored.columns)).alias("publication"))
         .select("publication.*")
-        .dropna(subset=["eventId"])
+        .filter(F.isnotnull("eventId"))
     )
     broken = bad_publications.groupBy("eventId").agg(
         F.count("*").alias("bad_publications"), F.min(F.struct(*details)).alias("first")

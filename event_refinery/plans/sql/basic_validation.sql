@@ -1,8 +1,12 @@
--- Text after a first object is cut off. Single quotes are beyond DuckDB; unit tests cover them.
+-- Text after a first string or object is cut off. Single quotes are beyond DuckDB; unit tests cover them.
 WITH heads AS (
-    SELECT *, CASE WHEN json_valid(value) THEN value ELSE list_filter(
-        list_transform(range(1, len(split(value, '}'))), lambda n: array_to_string(split(value, '}')[:n], '}') || '}'),
-        lambda head: json_valid(head))[1]
+    SELECT *, CASE
+        WHEN json_valid(value) THEN value
+        WHEN regexp_matches(value, '^\s*"') THEN regexp_extract(value, '^\s*"([^"\\]|\\.)*"')
+        ELSE list_filter(
+            list_transform(
+                range(1, len(split(value, '}'))), lambda n: array_to_string(split(value, '}')[:n], '}') || '}'),
+            lambda head: json_valid(head))[1]
     END AS head
     FROM bronze_records
 ), documents AS (

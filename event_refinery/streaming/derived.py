@@ -153,7 +153,7 @@ def hold_confirmations(
 
 def violation_rates(bronze: DataFrame, windowing: Windowing = FIVE_MINUTES) -> DataFrame:
     """Per closed window of broker time and topic, the share of rows that break the contract."""
-    judged = validate_strictly(bronze.dropna(subset=["timestamp"]))
+    judged = validate_strictly(bronze.filter(F.isnotnull("timestamp")))
     counts = (
         windowing.watermarked(judged, "timestamp")
         .groupBy(*windowing.stream_keys(), "topic")

@@ -114,7 +114,7 @@ class HoldStateJob(UpsertJob):
     keys = ("holdId",)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        states = batch.dropna(subset=["holdId"]).select(
+        states = batch.filter(F.isnotnull("holdId")).select(
             "holdId",
             F.col("eventId").alias("last_event_id"),
             F.col("eventType").alias("last_event_type"),

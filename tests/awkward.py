@@ -11,7 +11,7 @@ from event_refinery.contract.reservations import CONFIRMED, EVENT_TYPES, HOLD_CR
 from tests.builders import ABSENT, compact, event, iso, publication, stored_event, uid
 
 _HOLDERS = ["ana", "ana", "ana", "Ana", "ana ", "bo", "é", "é", 'q"\\\x1f', "7", "🎟"]
-_JUNK = [None, "", " ", "{", "[]", "null", "7", '{"eventId":NaN}', "{}"]
+_JUNK = [None, "", " ", "{", "[]", "null", "7", '{"eventId":NaN}', "{}", '"eventId":1}']
 _ODD_VALUES = [ABSENT, None, "", 1, 1.0, "1", True, [], {}, "2025-05-10", "2025-05-10T10:00:00+02:00"]
 
 
