@@ -4,7 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -104,7 +104,8 @@ class Commands:
 
     def report(self) -> None:
         """Run a report over a dataset folder, such as the root of a deployment."""
-        result = REPORTS[self.given.name](self.spark, self.given.dataset)
+        options = {"cut": self.given.cut} if self.given.cut else {}
+        result = REPORTS[self.given.name](self.spark, self.given.dataset, **options)
         if self.given.output:
             result.write.format(self.given.format).save(self.given.output)
         else:
@@ -136,6 +137,10 @@ def minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
 
 
+def utc_midnight(text: str) -> datetime:
+    return datetime.combine(date.fromisoformat(text), time(), UTC)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="event-refinery", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True)
@@ -173,6 +178,7 @@ def _parser() -> ArgumentParser:
 
     report = command(Commands.report, "dataset")
     report.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="one of: %(choices)s")
+    report.add_argument("--cut", type=utc_midnight, metavar="DATE", help="the first day that a model predicts")
     report.add_argument("--output", metavar="PATH", help="a new table; otherwise the first rows are printed")
 
     for reader in (ingest, deploy):

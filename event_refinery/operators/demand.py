@@ -72,7 +72,7 @@ def most_demanded(events: DataFrame, top: int = 10) -> DataFrame:
     leaders = counts.withColumn("demand_rank", F.row_number().over(by_demand)).filter(
         F.col("demand_rank") <= top
     )
-    totals = counts.groupBy("hour_start").agg(F.sum("attempts").alias("total"))
+    totals = hourly.groupBy("hour_start").agg(F.count("*").alias("total"))
     return leaders.join(totals, "hour_start").select(
         "hour_start",
         "demand_rank",

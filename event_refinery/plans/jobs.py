@@ -20,13 +20,16 @@ from event_refinery.streaming.raw_ingest import RawIngestJob
 from event_refinery.streaming.upsert_jobs import WindowCountJob
 from event_refinery.streaming.window_job import WindowMetricsJob
 
-# A one-off run keeps at most a state row per input row. Up to this much input, that fits in memory.
-_SMALL_BYTES_PER_CORE = 32 * 2**20
+# A one-off run keeps up to two state rows per input row. On the heap they take about eight times the
+# input's stored size; the rest is room for the tasks.
+_HEAP_PER_STORED_BYTE = 24
 
 
 def _is_small(table: Table) -> bool:
-    cores = table.spark.sparkContext.defaultParallelism
-    return Location(table.spark, table.path).size_in_bytes() <= cores * _SMALL_BYTES_PER_CORE
+    """Whether the state of a single run over ``table`` fits in the memory of today's executors."""
+    executors = table.spark._jsc.sc().statusTracker().getExecutorInfos()
+    heap = sum(executor.totalOnHeapStorageMemory() for executor in executors)
+    return Location(table.spark, table.path).size_in_bytes() * _HEAP_PER_STORED_BYTE <= heap
 
 
 def one_off(source: Table, workspace: Workspace) -> dict[str, Any]:
