@@ -45,3 +45,12 @@ def shifted(instant: Column | str, duration: timedelta) -> Column:
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """The microseconds from ``start`` to ``end``; negative if ``end`` comes first."""
     return F.unix_micros(end) - F.unix_micros(start)
+
+
+def after_epoch(instant: Column | str) -> Column:
+    """``instant`` as a watermark should see it.
+
+    A watermark starts at the epoch, so an unset clock or an earlier date would be late from the
+    outset. Such times are moved to just after it.
+    """
+    return F.greatest(instant, F.timestamp_millis(F.lit(1)))

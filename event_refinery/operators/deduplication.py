@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from event_refinery.functions.periods import HOUR, interval
+from event_refinery.functions.periods import HOUR, after_epoch, interval
 from event_refinery.operators.joins import SALT, salt
 from event_refinery.schemas import POSITION
 
@@ -35,8 +35,8 @@ def once_per_event_id_within(publications: DataFrame, memory: timedelta = HOUR)
 
     State holds only recent ids. Rows that arrive more than ``memory`` out of order are dropped.
     """
-    recent = publications.withWatermark("timestamp", interval(memory))
-    return _thinned(recent, watermarked=True).dropDuplicatesWithinWatermark(["eventId"])
+    recent = publications.withColumn("_clock", after_epoch("timestamp")).withWatermark("_clock", interval(memory))
+    return _thinned(recent, watermarked=True).dropDuplicatesWithinWatermark(["eventId"]).drop("_clock")
 
 
 def count_passes(offered: DataFrame, passed: DataFrame) -> DataFrame:

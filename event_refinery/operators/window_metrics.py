@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from event_refinery.functions.periods import interval, period_start, shifted
+from event_refinery.functions.periods import after_epoch, interval, period_start, shifted
 from event_refinery.operators.curation import first_publications
 from event_refinery.operators.deduplication import once_per_event_id
 
@@ -28,12 +28,8 @@ class Windowing:
         return period_start(time, self.length).alias("window_start")
 
     def watermarked(self, rows: DataFrame, time: str = "occurredAt") -> DataFrame:
-        """The stream ``rows`` with their ``window_start`` and a watermark on ``time``.
-
-        A watermark starts at the epoch. So that an unset clock or an earlier date is not late from
-        the outset, the watermark sees such times as just after the epoch.
-        """
-        placed = rows.select("*", self.start(time), F.greatest(time, F.timestamp_millis(F.lit(1))).alias(_CLOCK))
+        """The stream ``rows`` with their ``window_start`` and a watermark on ``time``."""
+        placed = rows.select("*", self.start(time), after_epoch(time).alias(_CLOCK))
         return placed.withWatermark(_CLOCK, interval(self.lateness))
 
     def stream_keys(self) -> list[Column | str]:

@@ -9,12 +9,12 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from event_refinery.contract.reservations import CONFIRMED, HOLD_CREATED, REJECTED, RESERVATIONS
-from event_refinery.functions.periods import HOUR, MINUTE, interval, micros_between, period_index
+from event_refinery.functions.periods import HOUR, MINUTE, after_epoch, interval, micros, micros_between, period_index
 from event_refinery.operators.basic_validation import countable_events
 from event_refinery.operators.deduplication import once_per_event_id, once_per_event_id_within
 from event_refinery.operators.demand import attempts
@@ -119,35 +119,33 @@ def hold_confirmations(
     The time bound lets Spark forget both sides. The period is part of the join key, so an id that
     is used all day is spread over tasks, and only events close in time are ever compared.
     """
-    period = period_index("occurredAt", max_wait)
-    creations = events.filter(F.col("eventType") == HOLD_CREATED).select(
-        "holdId",
-        period.alias("period"),
-        F.col("eventId").alias("created_event_id"),
-        F.col("occurredAt").alias("created_at"),
-        "resourceId",
-        "expiresAt",
-    )
-    confirmations = events.filter(F.col("eventType") == CONFIRMED).select(
-        F.col("holdId").alias("confirmed_hold"),
-        F.explode(F.array(period - 1, period)).alias("creation_period"),
-        F.col("eventId").alias("confirmed_event_id"),
-        F.col("occurredAt").alias("confirmed_at"),
-    )
-    created_at, confirmed_at = F.col("created_at"), F.col("confirmed_at")
-    pairs = creations.withWatermark("created_at", interval(lateness)).join(
-        confirmations.withWatermark("confirmed_at", interval(lateness)),
-        (F.col("holdId") == F.col("confirmed_hold"))
-        & (F.col("period") == F.col("creation_period"))
-        & confirmed_at.between(created_at, created_at + F.lit(max_wait)),
-    )
-    return pairs.select(
-        "holdId",
-        "created_event_id",
-        "confirmed_event_id",
-        "resourceId",
-        micros_between(created_at, confirmed_at).alias("wait_micros"),
-        (confirmed_at <= F.col("expiresAt")).alias("on_time"),
+
+    def side(event_type: str, name: str, period: Column) -> DataFrame:
+        return (
+            events.filter(F.col("eventType") == event_type)
+            .select("*", period.alias("period"), after_epoch("occurredAt").alias("clock"))
+            .withWatermark("clock", interval(lateness))
+            .alias(name)
+        )
+
+    own_period = period_index("occurredAt", max_wait)
+    creations = side(HOLD_CREATED, "created", own_period)
+    confirmations = side(CONFIRMED, "confirmed", F.explode(F.array(own_period - 1, own_period)))
+
+    wait = micros_between("created.occurredAt", "confirmed.occurredAt")
+    matches = [
+        F.col("created.holdId") == F.col("confirmed.holdId"),
+        F.col("created.period") == F.col("confirmed.period"),
+        F.col("confirmed.clock").between(F.col("created.clock"), F.col("created.clock") + F.lit(max_wait)),
+        wait.between(0, micros(max_wait)),
+    ]
+    return creations.join(confirmations, matches).select(
+        "created.holdId",
+        F.col("created.eventId").alias("created_event_id"),
+        F.col("confirmed.eventId").alias("confirmed_event_id"),
+        "created.resourceId",
+        wait.alias("wait_micros"),
+        (F.col("confirmed.occurredAt") <= F.col("created.expiresAt")).alias("on_time"),
     )
 
 

@@ -1,7 +1,7 @@
 """The jobs beyond the core three, over several batches with a restart before each."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -69,6 +69,14 @@ def test_a_confirmation_may_arrive_first_and_unmatchable_events_are_forgotten(jo
     assert table_of(job, "created_event_id", "wait_micros", "on_time") == [(uid(2), 120_000_000, False)]
 
 
+def test_confirmations_are_matched_around_the_epoch_too(job_on):
+    job = job_on(derived.DerivedTableJob, derive=derived.hold_confirmations, small_state=True)
+    created_at = datetime(1969, 12, 31, 22, tzinfo=UTC)
+    confirmations = [stored_event(2 + hours, CONFIRMED, created_at + timedelta(hours=hours)) for hours in (-1, 1, 2)]
+    run(job, stored_event(0, HOLD_CREATED, created_at), *confirmations)
+    assert table_of(job, "confirmed_event_id") == [(uid(3),)]
+
+
 def test_seen_ids_are_remembered_for_good_and_compared_as_spelled(job_on):
     job = job_on(derived.DerivedTableJob, BRONZE, derive=derived.first_sightings)
     run(job, *(publication(message(1), offset) for offset in range(50)))

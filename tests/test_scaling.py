@@ -107,6 +107,18 @@ def test_a_side_is_broadcast_by_its_measured_size(spark, skewed, always_shufflin
     assert joined.count() == 10
 
 
+@pytest.mark.parametrize("report", [curation.publication_outcomes, reservations.rejection_recovery])
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, awkward_data, report):
+    result = report(spark, awkward_data)
+    rows_of(result)
+
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd in list(spark._jsc.getPersistentRDDs().values()):
+        rdd.unpersist(True)
+    assert_matches_sql(result, awkward_data, statement(report.__name__))
+
+
 def test_long_chains_and_huge_hubs_are_clustered_in_few_passes(spark, monkeypatch):
     length = 20_000
     chain = [f"chain-{number:05d}" for number in random.Random(1).sample(range(length), length)]
