@@ -1,4 +1,4 @@
-"""Run a streaming job, a redrive or a report from the command line."""
+"""Run a streaming job, a repair or a report from the command line."""
 
 import inspect
 import logging
@@ -102,6 +102,11 @@ class Commands:
         )
         outcomes.groupBy("outcome").count().show()
 
+    def copy(self) -> None:
+        """Copy a table to a new folder, merging its small files. Stop its writer first."""
+        schema = self.spark.read.format(self.given.format).load(self.given.source).schema
+        self._table(self.given.source, schema).copy_to(self.given.table)
+
     def report(self) -> None:
         """Run a report over a dataset folder, such as the root of a deployment."""
         options = {"cut": self.given.cut} if self.given.cut else {}
@@ -176,6 +181,8 @@ def _parser() -> ArgumentParser:
     again = command(Commands.redrive, "quarantine", "events")
     again.add_argument("--clock-tolerance-minutes", type=minutes, required=True)
 
+    command(Commands.copy, "source", "table")
+
     report = command(Commands.report, "dataset")
     report.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="one of: %(choices)s")
     report.add_argument("--cut", type=utc_midnight, metavar="DATE", help="the first day that a model predicts")

@@ -48,7 +48,7 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 
 def after_epoch(instant: Column | str) -> Column:
-    """``instant`` as a watermark should see it.
+    """A non-null ``instant`` as a watermark should see it.
 
     A watermark starts at the epoch, so an unset clock or an earlier date would be late from the
     outset. Such times are moved to just after it.

@@ -3,11 +3,11 @@
 import math
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from event_refinery.lineage import materialize, temporary_checkpoints
@@ -156,7 +156,12 @@ class Table:
         with temporary_checkpoints():
             return self.append_if_any(self.absent(rows.select(*self.schema.names), keys))
 
-    def _load(self, reader, path: str) -> DataFrame:
+    def copy_to(self, path: str) -> "Table":
+        """A new table with the same rows in few large files and no tie to any stream's checkpoint."""
+        self.read().hint("rebalance").write.format(self.format).save(path)
+        return replace(self, path=path)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         # Delta tables carry their own schema and refuse another.
         if self.format != "delta":
             reader = reader.schema(self.schema)

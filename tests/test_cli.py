@@ -29,6 +29,9 @@ def test_the_jobs_run_one_by_one(spark, workspace, run):
     run(f"derive hold-states --source @events --table @holds {once} @c4")
     assert [rows("events"), rows("holds")] == [3, 1]
 
+    run("copy --source @events --table @compact --format orc")
+    assert (rows("compact"), len(spark.read.orc(workspace.path("compact")).inputFiles())) == (3, 1)
+
 
 def test_reports_read_what_a_deployment_wrote(spark, workspace, run, capsys):
     run("deploy --records @topic --starting-offsets earliest --root @lake --format orc --available-now")

@@ -92,7 +92,7 @@ def test_after_a_lost_checkpoint_ingestion_continues_by_merging_into_a_copy(job,
         lost.run_available()
     with pytest.raises(WrongWriterError):
         job.bronze.append(job.bronze.read())
-    copy = workspace.store("bronze", job.bronze.read())
+    copy = job.bronze.copy_to(workspace.path("bronze"))
     assert landed_positions(replace(lost, bronze=copy, merge=True)) == [(0, 0), (0, 1)]
 
 
