@@ -204,7 +204,10 @@ def _parser() -> ArgumentParser:
 
 def main(command_line: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. A failed job raises, so that the process ends with an error."""
-    arguments = _parser().parse_args(command_line)
+    parser = _parser()
+    arguments = parser.parse_args(command_line)
+    if getattr(arguments, "cut", None) and "cut" not in inspect.signature(REPORTS[arguments.name]).parameters:
+        parser.error(f"{arguments.name} takes no --cut")
     logging.basicConfig(format="%(asctime)s [%(levelname)s] %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = spark or session_builder(f"event-refinery {arguments.command}").getOrCreate()

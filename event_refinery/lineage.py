@@ -1,7 +1,6 @@
 """Keep an intermediate result for reuse, in a way that survives the loss of any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -39,17 +38,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return checkpoint
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for the passes of a loop: the rows are written out and read back.
-
-    A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so in a loop they
-    grow until planning alone takes minutes. A written table has its true size.
-    """
-    path = f"{shared_folder(rows.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 @contextmanager
 def temporary_checkpoints() -> Iterator[None]:
     """At the end of the block, remove what :func:`materialize` wrote within it.

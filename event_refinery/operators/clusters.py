@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from event_refinery.lineage import materialize, materialize_as_table
+from event_refinery.lineage import materialize
 from event_refinery.operators.joins import broadcast_if_small, join_salted, salt, salted_summaries
+from event_refinery.sources.workspace import iterate
 
 
 def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
@@ -49,10 +50,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     al. (2014) are alternated, which takes a logarithmic number of passes on long chains and never
     increases the number of edges.
     """
-    edges = materialize_as_table(edges.distinct())
-    while not _are_stars(edges):
-        edges = materialize_as_table(_small_star(_large_star(edges)))
-    members = edges.select("node", F.col("neighbour").alias("component"))
+    stars = iterate(edges.distinct(), lambda current: _small_star(_large_star(current)), _are_stars)
+    members = stars.select("node", F.col("neighbour").alias("component"))
     return members.union(members.select("component", "component").distinct())
 
 

@@ -1,6 +1,7 @@
 """Fresh folders in the cluster's shared space, for the tables and checkpoints of one run."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -35,3 +36,22 @@ class Workspace:
     def discard(self) -> None:
         """Remove the workspace with all that was written to it."""
         self._folder.remove_created_folder()
+
+
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply ``step`` until ``is_done``. Each pass is written to a table, and only the last is kept.
+
+    Checkpoints would not do here. One inherits the size estimate of its plan and joins multiply
+    estimates, so over many passes they grow until planning alone takes minutes.
+    """
+    previous = None
+    while True:
+        workspace = Workspace(rows.sparkSession, "pass")
+        stored = workspace.store("rows", rows).read()
+        if previous is not None:
+            previous.discard()
+        if is_done(stored):
+            return stored
+        rows, previous = step(stored), workspace

@@ -3,7 +3,7 @@ import pytest
 from event_refinery.cli import main
 from event_refinery.schemas import TOPIC_RECORD
 from event_refinery.sources.tables import Table
-from tests.builders import at, commit, iso, message, record
+from tests.builders import at, commit, iso, message, record, rows_of
 
 
 @pytest.fixture
@@ -40,3 +40,10 @@ def test_reports_read_what_a_deployment_wrote(spark, workspace, run, capsys):
 
     run("report bronze_inspection --dataset @lake --output @listing")
     assert spark.read.parquet(workspace.path("listing")).count() == 4
+
+
+def test_only_the_models_take_a_cut(spark, workspace, run, awkward_data):
+    run(f"report hourly_demand_forecast --dataset {awkward_data} --cut 2025-05-10 --output @forecast")
+    assert {row["hour_start"].day for row in rows_of(spark.read.parquet(workspace.path("forecast")))} == {10}
+    with pytest.raises(SystemExit):
+        run(f"report offset_gaps --dataset {awkward_data} --cut 2025-05-10")

@@ -125,8 +125,8 @@ def test_long_chains_and_huge_hubs_are_clustered_in_few_passes(spark, monkeypatc
     claims = [(f"link-{index}", hold) for index in range(length - 1) for hold in chain[index : index + 2]]
     claims += [("hub", f"spoke-{number:04d}") for number in range(3_000)] + [("alone", "x"), ("alone", None)]
 
-    passes = Mock(wraps=clusters.materialize_as_table)
-    monkeypatch.setattr(clusters, "materialize_as_table", passes)
+    passes = Mock(wraps=clusters._are_stars)
+    monkeypatch.setattr(clusters, "_are_stars", passes)
     found = clusters.cluster_entangled_holds(spark.createDataFrame(claims * 2, "eventId string, holdId string"))
 
     sizes = rows_of(found.groupBy("cluster_id", "cluster_size").count(), "cluster_id")
