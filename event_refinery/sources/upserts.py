@@ -51,7 +51,7 @@ class UpsertTable:
             updated = materialize(changes)
             if self.table.is_committed():
                 keys = list(self.keys)
-                stored = likely_matches(self.table.read(), updated, keys)
+                stored = likely_matches(self.table.read_files_with(updated, keys), updated, keys)
                 before = self._current(stored.filter(F.col(BATCH_ID) < batch_id))
                 merged = combine(updated.unionByName(before.join(updated, keys, "left_semi")))
                 updated = materialize(merged.join(stored.filter(F.col(BATCH_ID) == batch_id), keys, "left_anti"))

@@ -91,7 +91,9 @@ def add_up(rows):
     return rows.groupBy("name").agg(F.sum("total").alias("total"))
 
 
-def test_upserts_count_a_batch_once_however_it_is_replayed(spark, workspace):
+@pytest.mark.parametrize("scan_waves", [0, 4])
+def test_upserts_count_a_batch_once_however_it_is_replayed(spark, workspace, monkeypatch, scan_waves):
+    monkeypatch.setattr(tables, "_SCAN_WAVES", scan_waves)
     totals = UpsertTable(workspace.table("totals", with_batch_id(TOTAL)), ("name",))
 
     def upsert(batch_id, **changes):
