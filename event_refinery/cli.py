@@ -25,7 +25,7 @@ from event_refinery.streaming.job import StreamJob
 from event_refinery.streaming.overdue_job import OverdueHoldsJob
 from event_refinery.streaming.raw_ingest import RawIngestJob
 from event_refinery.streaming.upsert_jobs import HoldStateJob, WindowCountJob
-from event_refinery.streaming.window_job import BackfillingWindowJob, WindowMetricsJob
+from event_refinery.streaming.window_job import WindowMetricsJob
 
 REPORTS = {
     name: function
@@ -63,7 +63,7 @@ class Commands:
     def windows(self) -> None:
         """Count the events of Bronze per window and type."""
         self._run(
-            BackfillingWindowJob if self.given.backfill else WindowMetricsJob,
+            WindowMetricsJob,
             source=self._table(self.given.bronze, BRONZE),
             windows=self._table(self.given.windows, WINDOW_METRICS),
             invalid=self.given.invalid_rows and self._table(self.given.invalid_rows, INVALID_ROW),
@@ -82,7 +82,14 @@ class Commands:
 
     def deploy(self) -> None:
         """Run ingestion, curation and window metrics together."""
-        deployment = Deployment(self._topic(), self.given.root, self.given.format)
+        deployment = Deployment(
+            self._topic(),
+            self.given.root,
+            self.given.format,
+            max_from_topic=self.given.max_from_topic,
+            max_from_bronze=self.given.max_per_trigger,
+            batch_interval=self.given.batch_minutes,
+        )
         if self.given.available_now:
             deployment.run_available()
         else:
@@ -91,7 +98,8 @@ class Commands:
     def derive(self) -> None:
         """Keep a further table up to date, from Bronze or from the event table."""
         schema, job_type = DERIVED_TABLES[self.given.name]
-        self._run(job_type, source=self._table(self.given.source, schema), location=self.given.table)
+        start = {"history": self._table(self.given.events, EVENT)} if self.given.events else {}
+        self._run(job_type, source=self._table(self.given.source, schema), location=self.given.table, **start)
 
     def redrive(self) -> None:
         """Move into the event table what passes under a wider clock tolerance."""
@@ -162,21 +170,21 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("--merge", action="store_true", help="insert only the positions that Bronze lacks")
 
     windows = command(Commands.windows, "bronze", "windows", "checkpoint")
-    windows.add_argument("--invalid-rows", metavar="PATH", help="store invalid rows instead of printing them")
+    windows.add_argument("--invalid-rows", metavar="PATH", help="where to store them; by default beside the windows")
     windows.add_argument("--window-minutes", type=minutes, default=FIVE_MINUTES.length)
     windows.add_argument("--lateness-minutes", type=minutes, default=FIVE_MINUTES.lateness)
-    windows.add_argument(
-        "--backfill", action="store_true", help="close no window until the snapshot is read; keep for restarts"
-    )
 
     curate = command(Commands.curate, "bronze", "events", "quarantine", "checkpoint")
     curate.add_argument("--clock-tolerance-minutes", type=minutes, default=PRODUCER_CLOCK.tolerance)
 
     deploy = command(Commands.deploy, "root")
-    deploy.add_argument("--restarts", type=int, default=3, help="how often each job may fail")
+    deploy.add_argument("--restarts", type=int, default=3, help="how often in a row each job may fail")
+    deploy.add_argument("--max-from-topic", type=int, metavar="N", help="Kafka records, or files, per batch")
+    deploy.add_argument("--max-per-trigger", type=int, metavar="N", help="files of Bronze per batch")
 
     derive = command(Commands.derive, "source", "table", "checkpoint")
     derive.add_argument("name", choices=DERIVED_TABLES)
+    derive.add_argument("--events", metavar="PATH", help="an event table for window-counts to start from")
 
     again = command(Commands.redrive, "quarantine", "events")
     again.add_argument("--clock-tolerance-minutes", type=minutes, required=True)
@@ -196,8 +204,8 @@ def _parser() -> ArgumentParser:
         reader.add_argument("--starting-offsets", choices=("latest", "earliest"), default="latest")
     for job in (ingest, windows, curate, derive):
         job.add_argument("--max-per-trigger", type=int, metavar="N", help="files, or Kafka records, per batch")
-        job.add_argument("--batch-minutes", type=minutes, default="0", help="the least time between batches")
     for job in (ingest, windows, curate, derive, deploy):
+        job.add_argument("--batch-minutes", type=minutes, default="0", help="the least time between batches")
         job.add_argument("--available-now", action="store_true", help="catch up and exit")
     return parser
 
@@ -208,6 +216,8 @@ def main(command_line: Sequence[str] | None = None, spark: SparkSession | None =
     arguments = parser.parse_args(command_line)
     if getattr(arguments, "cut", None) and "cut" not in inspect.signature(REPORTS[arguments.name]).parameters:
         parser.error(f"{arguments.name} takes no --cut")
+    if arguments.command == "derive" and arguments.events and arguments.name != "window-counts":
+        parser.error(f"{arguments.name} takes no --events")
     logging.basicConfig(format="%(asctime)s [%(levelname)s] %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = spark or session_builder(f"event-refinery {arguments.command}").getOrCreate()

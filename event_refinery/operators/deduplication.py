@@ -10,33 +10,41 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from event_refinery.functions.periods import HOUR, after_epoch, interval
+from event_refinery.functions.periods import HOUR
 from event_refinery.operators.joins import SALT, salt
+from event_refinery.operators.watermarks import CLOCK, Watermark, set_watermark, with_clock
 from event_refinery.schemas import POSITION
 
+# Without event time, the first pass forgets by the time of processing. The system clock must not go back further.
+THINNING_MEMORY = HOUR
 
-def _thinned(publications: DataFrame, watermarked: bool) -> DataFrame:
-    """The first pass. It only sheds load, so where a watermark allows it forgets ids early."""
-    salted, keys = publications.withColumn(SALT, salt(*POSITION, F.spark_partition_id())), ["eventId", SALT]
-    thinned = salted.dropDuplicatesWithinWatermark(keys) if watermarked else salted.dropDuplicates(keys)
-    return thinned.drop(SALT)
 
+def _thinned(publications: DataFrame) -> DataFrame:
+    """The first pass. It only sheds load, so it forgets an id as soon as the watermark allows."""
+    salted = publications.withColumn(SALT, salt(*POSITION, F.spark_partition_id()))
+    return salted.dropDuplicatesWithinWatermark(["eventId", SALT]).drop(SALT)
 
-def once_per_event_id(publications: DataFrame, watermarked: bool = False) -> DataFrame:
-    """Pass each id once for the life of the checkpoint. State grows with the number of ids.
 
-    If the stream is ``watermarked``, its late rows are dropped before they can claim an id.
+def once_per_event_id(publications: DataFrame) -> DataFrame:
+    """Pass each id once for the life of the checkpoint. State grows by one row for each id.
+
+    If the stream has a watermarked ``CLOCK``, its late rows are dropped before they can claim an id.
     """
-    return _thinned(publications, watermarked).dropDuplicates(["eventId"])
+    if CLOCK in publications.columns:
+        return _thinned(publications).dropDuplicates(["eventId"])
+    timed = set_watermark(publications.withColumn(CLOCK, F.current_timestamp()), THINNING_MEMORY)
+    return _thinned(timed).drop(CLOCK).dropDuplicates(["eventId"])
 
 
-def once_per_event_id_within(publications: DataFrame, memory: timedelta = HOUR) -> DataFrame:
+def once_per_event_id_within(
+    publications: DataFrame, memory: timedelta = HOUR, watermark: Watermark = set_watermark
+) -> DataFrame:
     """Pass an id unless it passed lately; it is remembered for at least ``memory`` of broker time.
 
     State holds only recent ids. Rows that arrive more than ``memory`` out of order are dropped.
     """
-    recent = publications.withColumn("_clock", after_epoch("timestamp")).withWatermark("_clock", interval(memory))
-    return _thinned(recent, watermarked=True).dropDuplicatesWithinWatermark(["eventId"]).drop("_clock")
+    recent = watermark(with_clock(publications, "timestamp"), memory)
+    return _thinned(recent).dropDuplicatesWithinWatermark(["eventId"]).drop(CLOCK)
 
 
 def count_passes(offered: DataFrame, passed: DataFrame) -> DataFrame:

@@ -6,15 +6,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from event_refinery.functions.periods import after_epoch, interval, period_start, shifted
+from event_refinery.functions.periods import interval, period_start, shifted
 from event_refinery.operators.curation import first_publications
 from event_refinery.operators.deduplication import once_per_event_id
+from event_refinery.operators.watermarks import CLOCK, Watermark, set_watermark, with_clock
 
 # The relative standard error of the distinct user estimates.
 USER_COUNT_ERROR = 0.05
 
-_CLOCK = "_clock"
-
 
 @dataclass(frozen=True)
 class Windowing:
@@ -27,14 +26,13 @@ class Windowing:
         """The ``window_start`` of the window that holds ``time``."""
         return period_start(time, self.length).alias("window_start")
 
-    def watermarked(self, rows: DataFrame, time: str = "occurredAt") -> DataFrame:
-        """The stream ``rows`` with their ``window_start`` and a watermark on ``time``."""
-        placed = rows.select("*", self.start(time), after_epoch(time).alias(_CLOCK))
-        return placed.withWatermark(_CLOCK, interval(self.lateness))
+    def watermarked(self, rows: DataFrame, watermark: Watermark, time: str = "occurredAt") -> DataFrame:
+        """The stream ``rows`` with their ``window_start`` and a ``watermark`` on ``time``."""
+        return watermark(with_clock(rows.select("*", self.start(time)), time, self.length), self.lateness)
 
     def stream_keys(self) -> list[Column | str]:
         """What to group :meth:`watermarked` rows by, so that each window is emitted when it closes."""
-        return [F.window(_CLOCK, interval(self.length)), "window_start"]
+        return [F.window(CLOCK, interval(self.length)), "window_start"]
 
     def with_bounds(self, windows: DataFrame) -> DataFrame:
         """Aggregated ``windows``, led by ``window_start`` and ``window_end``."""
@@ -58,9 +56,11 @@ def table_window_metrics(events: DataFrame, windowing: Windowing = FIVE_MINUTES)
     return windowing.with_bounds(_count_per_window(firsts, windowing.start()))
 
 
-def stream_window_metrics(events: DataFrame, windowing: Windowing = FIVE_MINUTES) -> DataFrame:
+def stream_window_metrics(
+    events: DataFrame, windowing: Windowing = FIVE_MINUTES, watermark: Watermark = set_watermark
+) -> DataFrame:
     """Metrics of each window once it closes. Rows at or before the watermark are not counted."""
-    distinct = once_per_event_id(windowing.watermarked(events), watermarked=True)
+    distinct = once_per_event_id(windowing.watermarked(events, watermark))
     return windowing.with_bounds(_count_per_window(distinct, *windowing.stream_keys()))
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from event_refinery.operators.landing import as_bronze, of_topic
 from event_refinery.schemas import BRONZE, INVALID_ROW, POSITION, WINDOW_METRICS
 from event_refinery.sources.dataset import Dataset
-from event_refinery.sources.locations import Location
 from event_refinery.sources.tables import Table
 from event_refinery.sources.topics import FileTopic
 from event_refinery.sources.workspace import Workspace
@@ -20,25 +19,10 @@ from event_refinery.streaming.raw_ingest import RawIngestJob
 from event_refinery.streaming.upsert_jobs import WindowCountJob
 from event_refinery.streaming.window_job import WindowMetricsJob
 
-# A one-off run keeps up to two state rows per input row. On the heap they take about eight times the
-# input's stored size; the rest is room for the tasks.
-_HEAP_PER_STORED_BYTE = 24
-
-
-def _is_small(table: Table) -> bool:
-    """Whether the state of a single run over ``table`` fits in the memory of today's executors."""
-    executors = table.spark._jsc.sc().statusTracker().getExecutorInfos()
-    heap = sum(executor.totalOnHeapStorageMemory() for executor in executors)
-    return Location(table.spark, table.path).size_in_bytes() * _HEAP_PER_STORED_BYTE <= heap
-
 
 def one_off(source: Table, workspace: Workspace) -> dict[str, Any]:
     """The arguments common to all jobs, for a single run over ``source`` on a new checkpoint."""
-    return {
-        "source": source,
-        "checkpoint": workspace.path("checkpoint"),
-        "small_state": _is_small(source),
-    }
+    return {"source": source, "checkpoint": workspace.path("checkpoint")}
 
 
 def raw_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,12 +92,8 @@ def event_curation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_to_silver_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run ingestion, curation and window metrics from nothing, and tell where each record went."""
-    records = Dataset(spark, folder).topic
-    deployment = Deployment(
-        FileTopic(records, starting_offsets="earliest"),
-        Workspace(spark, "deployment").root,
-        small_state=_is_small(records),
-    )
+    topic = FileTopic(Dataset(spark, folder).topic, starting_offsets="earliest")
+    deployment = Deployment(topic, Workspace(spark, "deployment").root)
     deployment.run_available()
     return deployment.destinations()
 
@@ -165,7 +145,6 @@ def stream_overdue_holds(spark: SparkSession, folder: str) -> DataFrame:
 def stream_window_count_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Five-minute counts of the event table, updated with Bronze's new events however late."""
     data, workspace = Dataset(spark, folder), Workspace(spark, "window-counts")
-    job = WindowCountJob(**one_off(data.bronze, workspace), location=workspace.path("counts"))
-    job.start_from(data.events.read())
+    job = WindowCountJob(**one_off(data.bronze, workspace), location=workspace.path("counts"), history=data.events)
     job.run_available()
     return job.table.read()

@@ -21,9 +21,6 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._path).isFile()
 
-    def size_in_bytes(self) -> int:
-        return self._files.getContentSummary(self._path).getLength()
-
     def has_visible_entry(self) -> bool:
         """Whether anything is here that Spark would read; it skips names starting with _ or a dot."""
         if not self.exists():
@@ -34,6 +31,11 @@ class Location:
                 return True
         return False
 
+    def ensure_folder(self) -> None:
+        """Make a folder here unless there is one."""
+        if not self._files.mkdirs(self._path):
+            raise OSError(f"Cannot create the folder {self._path.toString()}")
+
     def create_folder(self) -> None:
         """Make a new folder here; it is an error if something is here already."""
         if self.exists() or not self._files.mkdirs(self._path):

@@ -23,6 +23,9 @@ _DELTA_LOG = "_delta_log"
 
 _MIN_ROWS_PER_FILE = 20_000
 
+# By default a file stream ignores files that were modified a week before its newest, such as a late export.
+_ANY_AGE = "36500d"
+
 # A table is simply read whole if that takes no more waves of tasks, or a lookup hits more files.
 _SCAN_WAVES = 4
 _MAX_LISTED_FILES = 2_000
@@ -99,7 +102,7 @@ class Table:
         """The stored rows and then each later commit, at most so many files in one batch."""
         if not self.is_committed():
             raise TableNotReadyError(f"Nothing has been committed to {self.path}")
-        reader = self.spark.readStream
+        reader = self.spark.readStream.option("maxFileAge", _ANY_AGE)
         if max_files_per_trigger is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         if Location(self.spark, self.path).is_file():

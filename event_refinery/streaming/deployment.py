@@ -1,10 +1,9 @@
 """The three core jobs as one application, from the topic to the event and window tables."""
 
-import logging
-from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from datetime import timedelta
 from threading import Event
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,16 +15,15 @@ from event_refinery.streaming.job import StreamJob
 from event_refinery.streaming.raw_ingest import RawIngestJob
 from event_refinery.streaming.window_job import WindowMetricsJob
 
-logger = logging.getLogger(__name__)
-
-_PAUSE_SECONDS = 1.0
-
 
 class Deployment:
     """Ingestion, curation and window metrics, with all tables and checkpoints under ``root``.
 
     The jobs share nothing but the stored Bronze table, so each can also be run on its own.
     ``root`` becomes a dataset folder that the reports can read.
+
+    A batch of ingestion takes at most ``max_from_topic`` Kafka records, or files of an export, and one
+    of the other two jobs ``max_from_bronze`` files. No job starts two within ``batch_interval``.
     """
 
     def __init__(
@@ -33,26 +31,30 @@ class Deployment:
         topic: KafkaTopic | FileTopic,
         root: str,
         table_format: str = "parquet",
-        small_state: bool = False,
+        max_from_topic: int | None = None,
+        max_from_bronze: int | None = None,
+        batch_interval: timedelta = timedelta(0),
     ):
         tables = Dataset(topic.spark, root, table_format)
-        bronze = tables.bronze
+        from_bronze = {"source": tables.bronze, "max_per_trigger": max_from_bronze, "batch_interval": batch_interval}
         self.ingestion = RawIngestJob(
-            source=topic, bronze=bronze, checkpoint=f"{root}/checkpoints/ingestion"
+            source=topic,
+            bronze=tables.bronze,
+            checkpoint=f"{root}/checkpoints/ingestion",
+            max_per_trigger=max_from_topic,
+            batch_interval=batch_interval,
         )
         self.curation = CurationJob(
-            source=bronze,
+            **from_bronze,
             events=tables.events,
             quarantine=tables.quarantine,
             checkpoint=f"{root}/checkpoints/curation",
-            small_state=small_state,
         )
         self.metrics = WindowMetricsJob(
-            source=bronze,
+            **from_bronze,
             windows=tables.table("window_metrics", WINDOW_METRICS),
             invalid=tables.table("invalid_rows", INVALID_ROW),
             checkpoint=f"{root}/checkpoints/metrics",
-            small_state=small_state,
         )
 
     def run_available(self) -> None:
@@ -62,16 +64,16 @@ class Deployment:
             list(pool.map(StreamJob.run_available, [self.curation, self.metrics]))
 
     def run(self, restarts: int = 3, stop: Event | None = None) -> None:
-        """Run until ``stop`` is set. A failed job restarts alone, up to ``restarts`` times.
+        """Run until ``stop`` is set. A failed job restarts alone, up to ``restarts`` times in a row.
 
         After that the other jobs are stopped too and its error is raised.
         """
         stop = stop or Event()
         jobs = [self.ingestion, self.curation, self.metrics]
         with ThreadPoolExecutor(len(jobs)) as pool:
-            runs = [pool.submit(_keep_running, job, restarts, stop) for job in jobs]
+            runs = [pool.submit(job.run, lambda: not stop.is_set(), restarts) for job in jobs]
             try:
-                wait(runs, return_when=FIRST_EXCEPTION)
+                wait(runs, return_when=FIRST_COMPLETED)
             finally:
                 stop.set()
         for run in runs:
@@ -91,15 +93,3 @@ class Deployment:
             .join(stored.unionByName(quarantined, allowMissingColumns=True), list(POSITION), "left")
             .fillna({"destination": "dropped"})
         )
-
-
-def _keep_running(job: StreamJob, restarts: int, stop: Event) -> None:
-    while not stop.is_set():
-        try:
-            job.run(keep_going=lambda: not stop.is_set())
-        except StreamingQueryException:
-            if restarts == 0:
-                raise
-            restarts -= 1
-            logger.warning("Restarting %s; %d restarts are left", job.name, restarts)
-        stop.wait(_PAUSE_SECONDS)

@@ -11,48 +11,47 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from event_refinery.contract.reservations import CONFIRMED, HOLD_CREATED, REJECTED, RESERVATIONS
-from event_refinery.functions.periods import HOUR, MINUTE, after_epoch, interval, micros, micros_between, period_index
+from event_refinery.functions.periods import HOUR, MINUTE, interval, micros_between, period_index
 from event_refinery.operators.basic_validation import countable_events
 from event_refinery.operators.deduplication import once_per_event_id, once_per_event_id_within
 from event_refinery.operators.demand import attempts
+from event_refinery.operators.joins import salt
 from event_refinery.operators.strict_validation import valid_publications, validate_strictly
+from event_refinery.operators.watermarks import CLOCK, Watermark, from_clock, set_watermark, with_clock
 from event_refinery.operators.window_metrics import FIVE_MINUTES, Windowing
-from event_refinery.schemas import BRONZE, PUBLICATION_ORDER
+from event_refinery.schemas import PUBLICATION_ORDER
 from event_refinery.sources.tables import Table
-from event_refinery.streaming.job import StreamJob
+from event_refinery.streaming.event_time import EventTimeJob
 
 
 @dataclass(frozen=True, kw_only=True)
-class DerivedTableJob(StreamJob):
-    """Append each row of ``derive(source)`` once to the table at ``location``."""
+class DerivedTableJob(EventTimeJob):
+    """Append each row of ``derive(source, watermark=...)`` once to the table at ``location``."""
 
-    derive: Callable[[DataFrame], DataFrame]
+    derive: Callable[..., DataFrame]
     location: str
 
     @cached_property
-    def _derived(self) -> DataFrame:
-        is_raw = self.source.schema == BRONZE
-        return self.derive(self.messages() if is_raw else self.source.read_stream(self.max_per_trigger))
-
-    @property
     def table(self) -> Table:
-        return Table(self.spark, self.location, self._derived.schema, self.source.format)
+        schema = self.output(self.source.read_or_empty(), set_watermark).schema
+        return Table(self.spark, self.location, schema, self.source.format)
 
-    def writers(self) -> list[DataStreamWriter]:
-        return [self.table.stream_writer(self._derived, self.checkpoint)]
+    def output(self, rows: DataFrame, watermark: Watermark) -> DataFrame:
+        return self.derive(rows, watermark=watermark)
 
 
-def resource_window_metrics(events: DataFrame, windowing: Windowing = FIVE_MINUTES) -> DataFrame:
+def resource_window_metrics(
+    events: DataFrame, windowing: Windowing = FIVE_MINUTES, watermark: Watermark = set_watermark
+) -> DataFrame:
     """Exact event and user counts per closed window, resource and event type.
 
     Users are counted by a second aggregate over one state row each, not as a set within one row.
     """
     keys = ["resourceId", "event_type"]
     per_user = (
-        windowing.watermarked(events.withColumnRenamed("eventType", "event_type"))
+        windowing.watermarked(events.withColumnRenamed("eventType", "event_type"), watermark)
         .groupBy(*windowing.stream_keys(), *keys, "holderRef")
         .agg(F.count("*").alias("events"))
     )
@@ -64,13 +63,15 @@ def resource_window_metrics(events: DataFrame, windowing: Windowing = FIVE_MINUT
 
 
 def rejection_rates(
-    events: DataFrame, span: timedelta = 15 * MINUTE, refresh: Windowing = FIVE_MINUTES
+    events: DataFrame,
+    span: timedelta = 15 * MINUTE,
+    refresh: Windowing = FIVE_MINUTES,
+    watermark: Watermark = set_watermark,
 ) -> DataFrame:
     """Each resource's share of rejected attempts over the last ``span``, once per ``refresh``."""
-    window = F.window("occurredAt", interval(span), interval(refresh.length))
+    window = F.window(CLOCK, interval(span), interval(refresh.length))
     counts = (
-        attempts(events)
-        .withWatermark("occurredAt", interval(refresh.lateness))
+        watermark(with_clock(attempts(events), "occurredAt", refresh.length), refresh.lateness)
         .groupBy("resourceId", window)
         .agg(
             F.count("*").alias("attempts"),
@@ -79,8 +80,8 @@ def rejection_rates(
     )
     return counts.select(
         "resourceId",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
+        from_clock("window.start", refresh.length).alias("window_start"),
+        from_clock("window.end", refresh.length).alias("window_end"),
         "attempts",
         "rejections",
         (F.col("rejections") / F.col("attempts")).alias("rejection_rate"),
@@ -88,7 +89,10 @@ def rejection_rates(
 
 
 def holder_sessions(
-    events: DataFrame, idle: timedelta = 30 * MINUTE, lateness: timedelta = 5 * MINUTE
+    events: DataFrame,
+    idle: timedelta = 30 * MINUTE,
+    lateness: timedelta = 5 * MINUTE,
+    watermark: Watermark = set_watermark,
 ) -> DataFrame:
     """Each user's visits, once they are over. A gap of more than ``idle`` starts a new visit."""
     kind = F.col("eventType")
@@ -99,45 +103,50 @@ def holder_sessions(
         "rejections": F.count_if(kind == REJECTED),
     }
     return (
-        events.withWatermark("occurredAt", interval(lateness))
-        .groupBy("holderRef", F.session_window("occurredAt", interval(idle)))
+        watermark(with_clock(events, "occurredAt"), lateness)
+        .groupBy("holderRef", F.session_window(CLOCK, interval(idle)))
         .agg(*(count.alias(name) for name, count in counts.items()))
         .select(
             "holderRef",
-            F.col("session_window.start").alias("session_start"),
-            F.col("session_window.end").alias("session_end"),
+            from_clock("session_window.start").alias("session_start"),
+            from_clock("session_window.end").alias("session_end"),
             *counts,
         )
     )
 
 
 def hold_confirmations(
-    events: DataFrame, max_wait: timedelta = HOUR, lateness: timedelta = 5 * MINUTE
+    events: DataFrame,
+    max_wait: timedelta = HOUR,
+    lateness: timedelta = 5 * MINUTE,
+    salts: int = 4,
+    watermark: Watermark = set_watermark,
 ) -> DataFrame:
     """Each creation with each confirmation of the same hold that came at most ``max_wait`` later.
 
-    The time bound lets Spark forget both sides. The period is part of the join key, so an id that
-    is used all day is spread over tasks, and only events close in time are ever compared.
+    The time bound lets Spark forget both sides. A hold's pairs are spread over tasks by their period,
+    and within it over a square grid: each event has one of ``salts`` values by its own id, and is
+    copied for each value that the other side can have. So every pair meets in exactly one cell.
     """
 
-    def side(event_type: str, name: str, period: Column) -> DataFrame:
-        return (
+    def side(event_type: str, name: str, other: str, period: Column) -> DataFrame:
+        cells = (
             events.filter(F.col("eventType") == event_type)
-            .select("*", period.alias("period"), after_epoch("occurredAt").alias("clock"))
-            .withWatermark("clock", interval(lateness))
-            .alias(name)
+            .select("*", period.alias("period"), salt("eventId", buckets=salts).alias(f"{name}_salt"))
+            .withColumn(f"{other}_salt", F.explode(F.lit(list(range(salts)))))
         )
+        return watermark(with_clock(cells, "occurredAt"), lateness).alias(name)
 
     own_period = period_index("occurredAt", max_wait)
-    creations = side(HOLD_CREATED, "created", own_period)
-    confirmations = side(CONFIRMED, "confirmed", F.explode(F.array(own_period - 1, own_period)))
+    creations = side(HOLD_CREATED, "created", "confirmed", own_period)
+    confirmations = side(CONFIRMED, "confirmed", "created", F.explode(F.array(own_period - 1, own_period)))
 
     wait = micros_between("created.occurredAt", "confirmed.occurredAt")
+    keys = ("holdId", "period", "created_salt", "confirmed_salt")
+    created_at = F.col(f"created.{CLOCK}")
     matches = [
-        F.col("created.holdId") == F.col("confirmed.holdId"),
-        F.col("created.period") == F.col("confirmed.period"),
-        F.col("confirmed.clock").between(F.col("created.clock"), F.col("created.clock") + F.lit(max_wait)),
-        wait.between(0, micros(max_wait)),
+        *(F.col(f"created.{key}") == F.col(f"confirmed.{key}") for key in keys),
+        F.col(f"confirmed.{CLOCK}").between(created_at, created_at + F.lit(max_wait)),
     ]
     return creations.join(confirmations, matches).select(
         "created.holdId",
@@ -149,11 +158,13 @@ def hold_confirmations(
     )
 
 
-def violation_rates(bronze: DataFrame, windowing: Windowing = FIVE_MINUTES) -> DataFrame:
+def violation_rates(
+    bronze: DataFrame, windowing: Windowing = FIVE_MINUTES, watermark: Watermark = set_watermark
+) -> DataFrame:
     """Per closed window of broker time and topic, the share of rows that break the contract."""
     judged = validate_strictly(bronze.filter(F.isnotnull("timestamp")))
     counts = (
-        windowing.watermarked(judged, "timestamp")
+        windowing.watermarked(judged, watermark, "timestamp")
         .groupBy(*windowing.stream_keys(), "topic")
         .agg(
             F.count("*").alias("records"),
@@ -164,12 +175,12 @@ def violation_rates(bronze: DataFrame, windowing: Windowing = FIVE_MINUTES) -> D
     return windowing.with_bounds(counts).withColumn("invalid_rate", F.col("invalid") / F.col("records"))
 
 
-def first_sightings(bronze: DataFrame) -> DataFrame:
-    """One leniently valid publication of each event id as spelled, however late it is repeated."""
+def first_sightings(bronze: DataFrame, watermark: Watermark = set_watermark) -> DataFrame:
+    """One leniently valid publication of each event id as spelled. Nothing is late, so ``watermark`` is unused."""
     return once_per_event_id(countable_events(bronze).select("eventId", *PUBLICATION_ORDER))
 
 
-def recent_sightings(bronze: DataFrame, memory: timedelta = HOUR) -> DataFrame:
+def recent_sightings(bronze: DataFrame, memory: timedelta = HOUR, watermark: Watermark = set_watermark) -> DataFrame:
     """The valid publications whose id has not passed lately; state spans about ``memory``."""
     valid = valid_publications(bronze).select("eventId", *PUBLICATION_ORDER)
-    return once_per_event_id_within(valid, memory)
+    return once_per_event_id_within(valid, memory, watermark)

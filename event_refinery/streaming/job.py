@@ -15,7 +15,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from event_refinery.functions.json_fields import allow_repeated_names
 from event_refinery.functions.periods import MINUTE, interval
-from event_refinery.operators.messages import over_all_cores
 from event_refinery.sources.tables import Table
 from event_refinery.streaming.settings import defaults, preferred_settings
 
@@ -23,6 +22,8 @@ logger = logging.getLogger(__name__)
 
 _SOURCE_POLL_SECONDS = 1.0
 _QUERY_POLL_SECONDS = 0.2
+_RESTART_PAUSE_SECONDS = 1.0
+_LATE_ROW_LOG_SECONDS = 20.0
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -31,15 +32,13 @@ class StreamJob(ABC):
 
     ``checkpoint`` holds the job's progress and state and has to stay with the tables it writes.
     ``max_per_trigger`` limits a batch to so many files, or records for a Kafka source, and
-    ``batch_interval`` is the least time between the starts of two. State is kept in RocksDB unless
-    ``small_state`` promises that it fits in the executors' memory.
+    ``batch_interval`` is the least time between the starts of two. State is kept in RocksDB.
     """
 
     source: Table
     checkpoint: str
     max_per_trigger: int | None = None
     batch_interval: timedelta = timedelta(0)
-    small_state: bool = False
 
     @property
     def spark(self) -> SparkSession:
@@ -53,9 +52,8 @@ class StreamJob(ABC):
     def writers(self) -> list[DataStreamWriter]:
         """The job's queries, ready to start."""
 
-    def messages(self) -> DataFrame:
-        """The source as a stream, divided so that parsing its messages occupies every core."""
-        return over_all_cores(self.source.read_stream(self.max_per_trigger), self.source.read())
+    def prepare(self, keep_going: Callable[[], bool]) -> None:
+        """Do what has to come before the queries start. Long work ends early if ``keep_going`` says no."""
 
     def wait_for_source(self, keep_waiting: Callable[[], bool]) -> bool:
         """Block until the source has a commit, or ``keep_waiting`` says no. Returns whether it has one."""
@@ -67,41 +65,65 @@ class StreamJob(ABC):
         return True
 
     @contextmanager
-    def running(self, available_now: bool = False) -> Iterator[list[StreamingQuery]]:
-        """Start the queries for one ``with`` block. A source without a commit is refused.
-
-        With ``available_now`` they end by themselves after what the source holds at the start.
-        """
+    def started(self, writers: Sequence[DataStreamWriter], available_now: bool) -> Iterator[list[StreamingQuery]]:
+        """Start ``writers``, with the job's settings and pace, for one ``with`` block."""
         trigger = {"availableNow": True} if available_now else {"processingTime": interval(self.batch_interval)}
         queries = []
         try:
-            allow_repeated_names(self.spark)
-            writers = self.writers()
-            settings = preferred_settings(self.spark, self.checkpoint, self.small_state)
-            with defaults(self.spark, settings):
+            with defaults(self.spark, preferred_settings(self.spark, self.checkpoint)):
                 for writer in writers:
                     queries.append(writer.trigger(**trigger).start())
-            logger.info("%s started on checkpoint %s", self.name, self.checkpoint)
             yield queries
-        except Exception:
-            logger.exception("%s failed", self.name)
-            raise
         finally:
             for query in queries:
                 query.stop()
 
-    def run(self, keep_going: Callable[[], bool] = lambda: True) -> None:
-        """Wait for the source, then process it until a query stops or ``keep_going`` says no."""
-        if self.wait_for_source(keep_going):
-            with self.running() as queries:
-                _watch(queries, lambda: keep_going() and all(query.isActive for query in queries))
+    @contextmanager
+    def running(
+        self, available_now: bool = False, keep_going: Callable[[], bool] = lambda: True
+    ) -> Iterator[list[StreamingQuery]]:
+        """Start the job's queries for one ``with`` block. A source without a commit is refused.
+
+        With ``available_now`` they end by themselves after what the source holds at the start.
+        """
+        try:
+            allow_repeated_names(self.spark)
+            self.prepare(keep_going)
+            with self.started(self.writers(), available_now) as queries:
+                logger.info("%s started on checkpoint %s", self.name, self.checkpoint)
+                yield queries
+        except Exception:
+            logger.exception("%s failed", self.name)
+            raise
+
+    def run(self, keep_going: Callable[[], bool] = lambda: True, restarts: int = 0) -> None:
+        """Wait for the source, then process it until a query stops or ``keep_going`` says no.
+
+        After a failure the job starts again, up to ``restarts`` times in a row. Failures are not in a
+        row if the failing query got rows through in between.
+        """
+        restarts_left = restarts
+        while self.wait_for_source(keep_going) and keep_going():
+            queries = []
+            try:
+                with self.running(keep_going=keep_going) as queries:
+                    watch(queries, lambda: keep_going() and all(query.isActive for query in queries))
+                return
+            except StreamingQueryException:
+                if any(query.exception() and has_processed_rows(query) for query in queries):
+                    restarts_left = restarts
+                if restarts_left == 0:
+                    raise
+                restarts_left -= 1
+                logger.warning("Restarting %s; %d restarts are left", self.name, restarts_left)
+                time.sleep(_RESTART_PAUSE_SECONDS)
 
     def run_available(self, patience: timedelta = MINUTE) -> None:
         """Wait up to ``patience`` for the source, process what it holds beyond the checkpoint, and return."""
         deadline = time.monotonic() + patience.total_seconds()
         self.wait_for_source(lambda: time.monotonic() < deadline)
         with self.running(available_now=True) as queries:
-            _watch(queries, lambda: any(query.isActive for query in queries))
+            watch(queries, lambda: any(query.isActive for query in queries))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -121,14 +143,34 @@ class BatchwiseJob(StreamJob):
         return [writer.option("checkpointLocation", self.checkpoint)]
 
 
-def _watch(queries: Sequence[StreamingQuery], keep_waiting: Callable[[], bool]) -> None:
-    """Block while ``keep_waiting()``, and raise as soon as any of ``queries`` has failed."""
+def has_processed_rows(query: StreamingQuery) -> bool:
+    """Whether one of the batches that ``query`` finished lately had any input."""
+    return any(progress.numInputRows for progress in query.recentProgress)
+
+
+def watch(queries: Sequence[StreamingQuery], keep_waiting: Callable[[], bool]) -> None:
+    """Block while ``keep_waiting()``, log rows that come too late, and raise as soon as a query has failed."""
+    last_logged, next_log = {}, time.monotonic() + _LATE_ROW_LOG_SECONDS
     while keep_waiting() and _failure(queries) is None:
         for query in queries:
             query.awaitTermination(_QUERY_POLL_SECONDS)
+        if time.monotonic() > next_log:
+            _log_late_rows(queries, last_logged)
+            next_log = time.monotonic() + _LATE_ROW_LOG_SECONDS
+    _log_late_rows(queries, last_logged)
     if (failure := _failure(queries)) is not None:
         raise failure
 
 
+def _log_late_rows(queries: Sequence[StreamingQuery], last_logged: dict[str, int]) -> None:
+    for query in queries:
+        for progress in query.recentProgress:
+            late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            if late and progress.batchId > last_logged.get(query.id, -1):
+                last_logged[query.id] = progress.batchId
+                sink = progress.sink.description
+                logger.warning("Batch %d dropped %d late rows on the way to %s", progress.batchId, late, sink)
+
+
 def _failure(queries: Sequence[StreamingQuery]) -> StreamingQueryException | None:
     return next(filter(None, (query.exception() for query in queries)), None)

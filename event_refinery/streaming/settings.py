@@ -14,22 +14,18 @@ _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 _CHANGING_SETTINGS = Lock()
 
 
-def preferred_settings(spark: SparkSession, checkpoint: str, small_state: bool) -> dict[str, str]:
+def preferred_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     """The settings for a query on ``checkpoint``. A checkpoint keeps its state layout for life."""
     settings = {
         # Each task merges a user's events into sessions first, so no user is shuffled whole.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    if small_state:
+    if spark.sparkContext.master.startswith("local"):
+        # One machine will not grow, and Spark's default would open 200 state stores on it for each operator.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    else:
-        settings |= {
-            "spark.sql.streaming.stateStore.providerClass": (
-                f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider"
-            ),
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        }
     if Location(spark, checkpoint).scheme == "file":
         # On a mounted file system the default manager starts several processes for every rename.
         settings["spark.sql.streaming.checkpointFileManagerClass"] = (

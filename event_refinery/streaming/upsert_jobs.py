@@ -1,11 +1,11 @@
 """Tables that stay right however late an event comes, because rows are updated, never closed."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from event_refinery.lineage import temporary_checkpoints
@@ -51,10 +51,9 @@ class UpsertJob(BatchwiseJob):
     def table(self) -> UpsertTable:
         return UpsertTable(Table(self.spark, self.location, with_batch_id(self.schema), self.source.format), self.keys)
 
-    def writers(self) -> list[DataStreamWriter]:
+    def prepare(self, keep_going: Callable[[], bool]) -> None:
         if is_new_checkpoint(self.spark, self.checkpoint) and self.table.has_streamed_rows():
             raise WrongWriterError(f"{self.location} has rows, but not from the checkpoint {self.checkpoint}")
-        return super().writers()
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
@@ -68,20 +67,24 @@ class WindowCountJob(UpsertJob):
     """Keep exact counts per window and type of the events that curation accepts from Bronze.
 
     The ids already counted are a table in the checkpoint, so the job does not depend on how far
-    the curation job has come.
+    the curation job has come. On a new checkpoint, the events of ``history`` are counted first.
     """
 
     schema = WINDOW_COUNT
     keys = ("window_start", "event_type")
 
     windowing: Windowing = FIVE_MINUTES
+    history: Table | None = None
 
     @property
     def _counted(self) -> Table:
         return Table(self.spark, f"{self.checkpoint}/counted_ids", schema_of(eventId=StringType()))
 
-    def start_from(self, events: DataFrame) -> None:
-        """Count an existing event table. Call this before the job's first run."""
+    def prepare(self, keep_going: Callable[[], bool]) -> None:
+        super().prepare(keep_going)
+        if self.history is None or not is_new_checkpoint(self.spark, self.checkpoint):
+            return
+        events = self.history.read()
         counts = count_events(events, self.windowing).withColumn("added_events", F.lit(0))
         self.table.upsert(counts, _BEFORE_THE_STREAM, _add_up)
         self._counted.insert_absent(events, ["eventId"])

@@ -1,88 +1,48 @@
 """The metrics job: Bronze in, one row per closed window and event type out."""
 
 from dataclasses import dataclass, replace
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from event_refinery.lineage import materialize
 from event_refinery.operators.basic_validation import countable_events, invalid_rows
 from event_refinery.operators.messages import over_all_cores
+from event_refinery.operators.watermarks import Watermark
 from event_refinery.operators.window_metrics import FIVE_MINUTES, Windowing, stream_window_metrics
-from event_refinery.schemas import BRONZE
+from event_refinery.schemas import INVALID_ROW
 from event_refinery.sources.tables import Table
-from event_refinery.streaming.job import StreamJob
-
-# A lateness beyond the span of all timestamps: the watermark never moves under it.
-_UNLIMITED_LATENESS = timedelta(days=10_000 * 366)
-
-
-def _print_invalid_rows(batch: DataFrame, batch_id: int) -> None:
-    """Print a batch's size and first rows. Spark's console sink would fetch all rows to do so."""
-    if count := batch.count():
-        print(f"Batch {batch_id} has {count} invalid rows")
-        batch.show(truncate=False)
+from event_refinery.streaming.event_time import EventTimeJob
 
 
 @dataclass(frozen=True, kw_only=True)
-class WindowMetricsJob(StreamJob):
+class WindowMetricsJob(EventTimeJob):
     """Count the leniently valid events of Bronze per window and type, each id once.
 
-    A side stream stores every invalid row in ``invalid``, or without that table reports them on
-    the console. Open windows, seen ids and the watermark survive a restart.
+    A side stream stores every invalid row in ``invalid``, by default a table beside ``windows``.
+    Open windows, seen ids and the watermark survive a restart.
     """
 
     windows: Table
     invalid: Table | None = None
     windowing: Windowing = FIVE_MINUTES
 
-    def writers(self) -> list[DataStreamWriter]:
-        bronze = self.messages()
-        return [self._metrics_writer(bronze), self._side_writer(invalid_rows(bronze))]
-
-    def _metrics_writer(self, bronze: DataFrame) -> DataStreamWriter:
-        metrics = stream_window_metrics(countable_events(bronze), self.windowing)
-        return self.windows.stream_writer(metrics, f"{self.checkpoint}/windows")
-
-    def _side_writer(self, rows: DataFrame) -> DataStreamWriter:
-        checkpoint = f"{self.checkpoint}/invalid_rows"
-        if self.invalid is not None:
-            return self.invalid.stream_writer(rows, checkpoint)
-        printer = rows.writeStream.foreachBatch(_print_invalid_rows)
-        return printer.option("checkpointLocation", checkpoint)
-
-
-@dataclass(frozen=True, kw_only=True)
-class BackfillingWindowJob(WindowMetricsJob):
-    """The window job for a Bronze table that is too large to read as one first batch.
-
-    Files are in no event-time order, so an early batch would move the watermark past most of the
-    rest. This job first reads the whole snapshot with the watermark held still. It then repeats
-    the snapshot's newest event through a one-row table in the checkpoint: the copy is not counted
-    again, but it sets the watermark just where a single batch would have. From there on it is the
-    ordinary job, also after a restart.
-    """
+    @property
+    def table(self) -> Table:
+        return self.windows
 
     @property
-    def _repeated(self) -> Table:
-        return Table(self.spark, f"{self.checkpoint}/end_of_snapshot", BRONZE)
+    def side_table(self) -> Table:
+        beside = f"{self.windows.path.rstrip('/')}_invalid_rows"
+        return self.invalid or replace(self.windows, path=beside, schema=INVALID_ROW)
 
-    def writers(self) -> list[DataStreamWriter]:
-        """The live job's queries. On a first start this blocks until the snapshot has been read."""
-        if self.windowing.lateness < _UNLIMITED_LATENESS and self._repeated.read_or_empty().isEmpty():
-            self._read_snapshot()
-        return super().writers()
+    @property
+    def output_checkpoint(self) -> str:
+        return f"{self.checkpoint}/windows"
 
-    def _read_snapshot(self) -> None:
-        snapshot = countable_events(over_all_cores(self.source.read()))
-        newest = materialize(snapshot.orderBy(F.desc("occurredAt")).limit(1))
-        # The table must be a source of the query from its first batch, if an empty one.
-        self._repeated.append(newest.limit(0))
-        held = replace(self.windowing, lateness=_UNLIMITED_LATENESS)
-        replace(self, windowing=held).run_available()
-        self._repeated.append(newest)
+    def output(self, rows: DataFrame, watermark: Watermark) -> DataFrame:
+        return stream_window_metrics(countable_events(rows), self.windowing, watermark)
 
-    def _metrics_writer(self, bronze: DataFrame) -> DataStreamWriter:
-        return super()._metrics_writer(bronze.unionByName(self._repeated.read_stream()))
+    def writers(self) -> list[DataStreamWriter]:
+        bronze = over_all_cores(self.source.read_stream(self.max_per_trigger), self.source.read())
+        side_writer = self.side_table.stream_writer(invalid_rows(bronze), f"{self.checkpoint}/invalid_rows")
+        return [*super().writers(), side_writer]

@@ -134,6 +134,11 @@ def commit(table, rows):
     table.append(frame(table.spark, rows, table.schema).coalesce(1))
 
 
+def count_batches(checkpoint):
+    """How many batches have been finished on ``checkpoint``."""
+    return len(list(Path(urlparse(checkpoint).path, "commits").glob("[0-9]*")))
+
+
 def forget_commit(checkpoint, batch_id):
     """Leave a test's checkpoint as a crash would between writing a batch and noting that it did."""
     for name in (str(batch_id), f".{batch_id}.crc"):

@@ -27,14 +27,16 @@ def test_the_jobs_run_one_by_one(spark, workspace, run):
 
     run("redrive --quarantine @quarantine --events @events --clock-tolerance-minutes 60 --format orc")
     run(f"derive hold-states --source @events --table @holds {once} @c4")
-    assert [rows("events"), rows("holds")] == [3, 1]
+    run(f"derive window-counts --source @bronze --events @events --table @counts {once} @c5")
+    assert [rows("events"), rows("holds"), rows("counts")] == [3, 1, 3]
 
     run("copy --source @events --table @compact --format orc")
     assert (rows("compact"), len(spark.read.orc(workspace.path("compact")).inputFiles())) == (3, 1)
 
 
 def test_reports_read_what_a_deployment_wrote(spark, workspace, run, capsys):
-    run("deploy --records @topic --starting-offsets earliest --root @lake --format orc --available-now")
+    pace = "--max-from-topic 1 --max-per-trigger 1 --batch-minutes 1"
+    run(f"deploy --records @topic --starting-offsets earliest --root @lake --format orc {pace} --available-now")
     run("report quarantine_reason_trend --dataset @lake")
     assert "occurred_at_after_kafka_timestamp" in capsys.readouterr().out
 

@@ -1,6 +1,8 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
+from datetime import timedelta
+from itertools import count
 from threading import Event
 
 import pytest
@@ -10,18 +12,17 @@ from event_refinery.schemas import QUARANTINE, TOPIC_RECORD
 from event_refinery.sources.tables import Table
 from event_refinery.sources.topics import FileTopic
 from event_refinery.streaming.deployment import Deployment
-from tests.builders import column_of, commit, message, record
+from tests.builders import column_of, commit, count_batches, message, publication, record
 
 
 @dataclass(frozen=True)
 class FlakyTable(Table):
-    """Fails its first write."""
+    """Fails every other write, starting with the first."""
 
-    has_failed: Event = field(default_factory=Event)
+    writes: count = field(default_factory=count)
 
     def append(self, rows):
-        if not self.has_failed.is_set():
-            self.has_failed.set()
+        if next(self.writes) % 2 == 0:
             raise OSError("hiccup")
         super().append(rows)
 
@@ -30,7 +31,7 @@ class FlakyTable(Table):
 def deployment(spark, workspace):
     topic = workspace.table("topic", TOPIC_RECORD)
     commit(topic, [record(value.encode(), offset) for offset, value in enumerate([message(), message(), "{"])])
-    made = Deployment(FileTopic(topic, starting_offsets="earliest"), workspace.root, small_state=True)
+    made = Deployment(FileTopic(topic, starting_offsets="earliest"), workspace.root)
     made.curation = replace(made.curation, quarantine=FlakyTable(spark, made.curation.quarantine.path, QUARANTINE))
     return made
 
@@ -50,6 +51,30 @@ def test_a_failed_job_restarts_while_the_others_keep_running(spark, deployment,
     assert spark.streams.active == []
 
 
+def test_progress_gives_a_job_its_restarts_back(deployment):
+    job, deadline = deployment.curation, time.monotonic() + 180
+    for offset in range(3):
+        commit(job.source, [publication("{", offset)])
+
+    def is_behind():
+        return job.quarantine.read_or_empty().count() < 3 and time.monotonic() < deadline
+
+    replace(job, max_per_trigger=1).run(is_behind, restarts=1)
+    assert column_of(job.quarantine.read(), "offset") == [0, 1, 2]
+
+
+def test_a_deployment_can_be_paced(workspace):
+    topic = workspace.table("topic", TOPIC_RECORD)
+    for offset in range(3):
+        commit(topic, [record(message(offset).encode(), offset)])
+    pace = {"max_from_topic": 1, "max_from_bronze": 2, "batch_interval": timedelta(minutes=2)}
+    paced = Deployment(FileTopic(topic, starting_offsets="earliest"), workspace.root, **pace)
+    paced.run_available()
+    assert [count_batches(job.checkpoint) for job in (paced.ingestion, paced.curation)] == [3, 2]
+    assert {job.batch_interval for job in (paced.ingestion, paced.curation, paced.metrics)} == {timedelta(minutes=2)}
+    assert column_of(paced.destinations(), "destination") == ["events"] * 3
+
+
 def test_a_job_without_restarts_left_ends_the_deployment(spark, deployment):
     with pytest.raises(StreamingQueryException, match="hiccup"):
         deployment.run(restarts=0)

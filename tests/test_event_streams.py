@@ -4,14 +4,17 @@ from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from event_refinery.contract.reservations import CONFIRMED, HOLD_CREATED, REJECTED, RELEASED
+from event_refinery.functions.periods import MINUTE
+from event_refinery.operators import deduplication
 from event_refinery.schemas import BRONZE, EVENT
 from event_refinery.sources.tables import WrongWriterError
 from event_refinery.streaming import derived
 from event_refinery.streaming.overdue_job import OverdueHoldsJob
 from event_refinery.streaming.upsert_jobs import HoldStateJob, WindowCountJob
-from tests.builders import at, commit, forget_commit, frame, iso, message, publication, rows_of, stored_event, uid
+from tests.builders import at, commit, forget_commit, iso, message, publication, rows_of, stored_event, uid
 
 
 @pytest.fixture
@@ -61,7 +64,7 @@ def test_a_gap_of_exactly_the_idle_time_continues_a_session(job_on):
 
 
 def test_a_confirmation_may_arrive_first_and_unmatchable_events_are_forgotten(job_on):
-    job = job_on(derived.DerivedTableJob, derive=derived.hold_confirmations, small_state=True)
+    job = job_on(derived.DerivedTableJob, derive=derived.hold_confirmations)
     run(job, stored_event(1, CONFIRMED, at(1)))
     kept = run(job, stored_event(2, HOLD_CREATED, at(-1), expiresAt=at(0)))
     next_day = [stored_event(3, HOLD_CREATED, at(1440)), stored_event(4, CONFIRMED, at(1500, 1))]
@@ -70,13 +73,41 @@ def test_a_confirmation_may_arrive_first_and_unmatchable_events_are_forgotten(jo
 
 
 def test_confirmations_are_matched_around_the_epoch_too(job_on):
-    job = job_on(derived.DerivedTableJob, derive=derived.hold_confirmations, small_state=True)
+    job = job_on(derived.DerivedTableJob, derive=derived.hold_confirmations)
     created_at = datetime(1969, 12, 31, 22, tzinfo=UTC)
     confirmations = [stored_event(2 + hours, CONFIRMED, created_at + timedelta(hours=hours)) for hours in (-1, 1, 2)]
     run(job, stored_event(0, HOLD_CREATED, created_at), *confirmations)
     assert table_of(job, "confirmed_event_id") == [(uid(3),)]
 
 
+def test_the_pairs_of_a_hot_hold_are_all_made_and_in_several_tasks(job_on):
+    job = job_on(derived.DerivedTableJob, derive=derived.hold_confirmations)
+    run(job, *(stored_event(number, (HOLD_CREATED, CONFIRMED)[number % 2], at(1)) for number in range(2000)))
+    pairs = job.table.read()
+    assert pairs.count() == pairs.select("created_event_id", "confirmed_event_id").distinct().count() == 1000**2
+    assert pairs.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 0.35 * 1000**2
+
+
+def test_sliding_windows_and_sessions_keep_the_oldest_events(job_on):
+    old = [datetime(year, 6, 1, 12, tzinfo=UTC) for year in (1, 1969, 2024)]
+    sessions = job_on(derived.DerivedTableJob, derive=derived.holder_sessions)
+    run(sessions, *(stored_event(number, REJECTED, moment) for number, moment in enumerate([*old, at(0)])))
+    assert table_of(sessions, "session_start", "session_end") == [(moment, moment + 30 * MINUTE) for moment in old]
+
+    places = {"location": f"{sessions.location}-rates", "checkpoint": f"{sessions.checkpoint}-rates"}
+    rates = replace(sessions, derive=derived.rejection_rates, **places)
+    rates.run_available()
+    assert table_of(rates, "window_end") == [(moment + n * MINUTE,) for moment in old for n in (5, 10, 15)]
+
+
+def test_the_salted_pass_forgets_ids_that_the_stream_remembers(job_on, monkeypatch):
+    monkeypatch.setattr(deduplication, "THINNING_MEMORY", timedelta(milliseconds=10))
+    job = job_on(derived.DerivedTableJob, BRONZE, derive=derived.first_sightings)
+    kept = [run(job, *(publication(message(n), n) for n in range(first, first + 10))) for first in (0, 10, 0)]
+    assert kept == [10 + 10, 20 + 10, 20 + 10]
+    assert job.table.read().count() == 20
+
+
 def test_seen_ids_are_remembered_for_good_and_compared_as_spelled(job_on):
     job = job_on(derived.DerivedTableJob, BRONZE, derive=derived.first_sightings)
     run(job, *(publication(message(1), offset) for offset in range(50)))
@@ -86,7 +117,7 @@ def test_seen_ids_are_remembered_for_good_and_compared_as_spelled(job_on):
 
 
 def test_bounded_deduplication_remembers_for_an_hour_and_then_forgets(job_on):
-    job = job_on(derived.DerivedTableJob, BRONZE, derive=derived.recent_sightings, small_state=True)
+    job = job_on(derived.DerivedTableJob, BRONZE, derive=derived.recent_sightings)
 
     def sent(number, minutes):
         return publication(message(number), minutes, timestamp=at(minutes))
@@ -108,9 +139,9 @@ def test_an_older_event_never_overwrites_a_newer_one_and_replays_change_nothing(
         replace(job, checkpoint=f"{job.checkpoint}-new").run_available()
 
 
-def test_window_counts_take_each_new_event_once_however_late(spark, job_on):
-    job = job_on(WindowCountJob, BRONZE)
-    job.start_from(frame(spark, [stored_event(1, CONFIRMED, at(0)), stored_event(2, CONFIRMED, at(-60))], EVENT))
+def test_window_counts_take_each_new_event_once_however_late(workspace, job_on):
+    job = job_on(WindowCountJob, BRONZE, history=workspace.table("history", EVENT))
+    commit(job.history, [stored_event(1, CONFIRMED, at(0)), stored_event(2, CONFIRMED, at(-60))])
     long_ago = at(0) - timedelta(days=900)
     run(job, publication(message(1), 0), publication(message(3), 1), publication("{", 2))
     very_late = publication(message(5, occurredAt=iso(long_ago)), 5)

@@ -1,3 +1,5 @@
+import os
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -66,6 +68,18 @@ def test_the_finished_tasks_of_a_killed_write_are_not_published_by_the_next(spar
     assert table.read().count() == 1
 
 
+def test_a_stream_takes_a_late_file_however_old_it_is(table, workspace):
+    copy = workspace.table("copy", BRONZE)
+    for offset, days_old in enumerate((0, 8, 4000)):
+        before = set(files_of(table))
+        commit(table, [publication("exported", offset)])
+        for file in set(files_of(table)) - before:
+            os.utime(file, (time.time() - days_old * 86_400,) * 2)
+        writer = copy.stream_writer(table.read_stream(), workspace.path("checkpoint"))
+        writer.trigger(availableNow=True).start().awaitTermination()
+    assert column_of(copy.read(), "offset") == [0, 1, 2]
+
+
 def test_a_read_is_a_snapshot(spark, table):
     table.append(bronze_of(spark, ["a"]))
     snapshot = table.read()

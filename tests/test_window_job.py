@@ -12,7 +12,7 @@ from event_refinery.plans.jobs import window_metrics_job
 from event_refinery.plans.metrics import window_metrics_batch
 from event_refinery.schemas import BRONZE, INVALID_ROW, WINDOW_METRICS
 from event_refinery.sources.tables import Table, TableNotReadyError
-from event_refinery.streaming.window_job import BackfillingWindowJob, WindowMetricsJob
+from event_refinery.streaming.window_job import WindowMetricsJob
 from tests.builders import NOON, at, commit, frame, iso, message, publication, rows_of
 from tests.comparison import assert_streamed_windows, expected, is_fair_estimate
 
@@ -24,7 +24,6 @@ def arguments(workspace):
         "windows": workspace.table("windows", WINDOW_METRICS),
         "invalid": workspace.table("invalid", INVALID_ROW),
         "checkpoint": workspace.path("checkpoint"),
-        "small_state": True,
     }
 
 
@@ -87,8 +86,7 @@ def test_late_rows_count_only_inside_the_watermark_and_invalid_ones_do_not_move_
     assert [row["validation_error"] for row in rows_of(job.invalid.read())] == ["unsupported_event_version"]
 
 
-def test_open_windows_seen_ids_and_the_watermark_survive_restarts_in_rocksdb(job):
-    job = replace(job, small_state=False)
+def test_open_windows_seen_ids_and_the_watermark_survive_restarts(job):
     commit(job.source, [sent(1, 1), sent(2, 7)])
     job.run_available()
     assert counts(job.windows.read()) == []
@@ -100,7 +98,7 @@ def test_open_windows_seen_ids_and_the_watermark_survive_restarts_in_rocksdb(job
 
 
 def test_a_snapshot_split_against_event_time_loses_nothing(arguments):
-    job = BackfillingWindowJob(**arguments, max_per_trigger=1)
+    job = WindowMetricsJob(**arguments, max_per_trigger=1)
     for rows in ([sent(3, 60)], [sent(2, 30), publication("{")], [sent(1, 0), sent(2, 30)]):
         commit(job.source, rows)
     job.run_available()
@@ -112,15 +110,22 @@ def test_a_snapshot_split_against_event_time_loses_nothing(arguments):
     assert job.invalid.read().count() == 1
 
 
-def test_the_job_waits_for_bronze_and_can_report_on_the_console(job, capsys):
+def test_the_job_waits_for_bronze_and_stores_every_invalid_row_by_default(job):
     job = replace(job, invalid=None)
     with pytest.raises(TableNotReadyError):
         job.run_available(patience=timedelta(0))
 
     text = "not json " * 30
-    Timer(0.5, commit, [job.source, [publication(text)]]).start()
+    Timer(0.5, commit, [job.source, [publication(text, offset) for offset in range(100)]]).start()
     job.run_available()
-    assert text in capsys.readouterr().out
+    assert [row["value"] for row in rows_of(job.side_table.read())] == [text] * 100
+
+
+def test_late_rows_are_logged(job, caplog):
+    for rows in ([sent(1, 60)], [sent(2, 0), sent(3, 1), sent(4, 59)]):
+        commit(job.source, rows)
+        job.run_available()
+    assert caplog.text.count("late rows") == caplog.text.count("dropped 2 late rows") == 1
 
 
 class BrokenSink(Table):
