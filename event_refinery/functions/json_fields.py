@@ -35,6 +35,15 @@ _PLAIN_TEXT = r'[^"\\\x00-\x1f]++'
 _PLAIN_INTEGER = r"0|-?[1-9]\d*+"
 _UNLIMITED = str(2**31 - 1)
 
+_QUOTED = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
+_CHARACTER = r"""(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})"""
+# The parser refuses names of over 50,000 characters, and has no option for that. Longer ones are cut to this.
+_NAME_CHARACTERS = 20_000
+
+# A number with a fraction or an exponent that a double cannot hold, and two Unicode noncharacters to mark it.
+_WIDE_NUMBER = r"-?(?=\d++[.eE])(?=[\d.]{17}|[\d.]++[eE][+-]?\d{3})[\d.eE+-]++"
+_NUMBER_MARK = "\ufdd0\ufdef"
+
 
 @dataclass(frozen=True)
 class JsonField:
@@ -82,9 +91,12 @@ class Message(ABC):
         return F.lit(True)
 
 
-def parse_json(message: Column, schema: str, strict: bool = True) -> Column:
-    """The first JSON value of ``message``. NaN never passes, single quotes unless ``strict``."""
-    options = {
+def parse_json(message: Column, schema: str, strict: bool = True, **options: str) -> Column:
+    """The first JSON value of ``message``. NaN never passes, single quotes unless ``strict``.
+
+    The limit of 1,000 on nesting stays: variants are built by recursion, and 1,900 levels overflow the stack.
+    """
+    options |= {
         "allowSingleQuotes": str(not strict).lower(),
         "allowNonNumericNumbers": "false",
         "maxNumLen": _UNLIMITED,
@@ -93,6 +105,20 @@ def parse_json(message: Column, schema: str, strict: bool = True) -> Column:
     return F.from_json(message, schema, options)
 
 
+def with_short_names(message: Column) -> Column:
+    """``message`` with each well-formed but very long field name cut to a length that the parser takes."""
+    head, tail = f'"{_CHARACTER}{{{_NAME_CHARACTERS}}}+', rf'{_CHARACTER}++"\s*+:'
+    long_name = rf"""(?s)\G((?:[^"']++|(?!{head}{tail})(?:{_QUOTED}))*+{head}){tail}"""
+    is_long = F.octet_length(message) > _NAME_CHARACTERS
+    return F.when(is_long, F.regexp_replace(message, long_name, '$1":')).otherwise(message)
+
+
+def _with_wide_numbers_quoted(message: Column) -> Column:
+    """The parser copies a number into a text by way of a double. As a marked string it keeps its digits."""
+    wide_number = rf"""(?s)\G((?:[^"'\d-]++|{_QUOTED}|(?!{_WIDE_NUMBER})[\d.eE+-]++)*+)({_WIDE_NUMBER})"""
+    return F.regexp_replace(message, wide_number, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
+
+
 def parse_single_value(message: Column) -> Column:
     """``message`` as a variant, or null unless it is exactly one standard JSON value.
 
@@ -104,6 +130,19 @@ def parse_single_value(message: Column) -> Column:
     return F.when(as_element.isNotNull(), F.try_variant_get(as_member, "$.v", "variant"))
 
 
+def json_type(value: Column) -> Column:
+    """What a variant is: ``object``, ``array``, ``string``, ``boolean``, ``null`` or ``number``.
+
+    Only scalars are asked for their schema; printing that of a deeply nested value overflows the stack.
+    """
+    names = F.create_map(*map(F.lit, ("STRING", STRING, "BOOLEAN", "boolean", "VOID", "null")))
+    return (
+        F.when(F.try_variant_get(value, "$", "map<string,variant>").isNotNull(), OBJECT)
+        .when(F.try_variant_get(value, "$", "array<variant>").isNotNull(), "array")
+        .when(value.isNotNull(), F.coalesce(F.try_element_at(names, F.schema_of_variant(value)), F.lit("number")))
+    )
+
+
 def _members(fields: Sequence[JsonField], parent: str) -> list[JsonField]:
     return [field for field in fields if field.parent == parent]
 
@@ -183,8 +222,8 @@ class _ParsedMessage(Message):
 
     usual = False
 
-    def __init__(self, document: Column, values: Column, texts: Column):
-        self.is_well_formed = document.isNotNull()
+    def __init__(self, document: Column, values: Column, texts: Column, is_tolerated: Column):
+        self.is_well_formed = document.isNotNull() | is_tolerated
         self.is_object = values.isNotNull()
         self._document, self._values, self._texts = document, values, texts
 
@@ -192,12 +231,13 @@ class _ParsedMessage(Message):
         value, text = _member(self._values, field), _member(self._texts, field)
         if field.expected == OBJECT:
             return F.when(value.isNotNull(), "{}")
-        is_string = F.schema_of_variant(value) == "STRING"
+        is_string = json_type(value) == STRING
         return F.when(is_string if field.expected == STRING else text.rlike(r"\A-?\d+\z") & ~is_string, text)
 
     def any_text(self, field: JsonField) -> Column:
         # The texts may hold a part of a malformed message, or of an object that a later name replaced.
-        return F.when(_member(self._values, field).isNotNull(), _member(self._texts, field))
+        text = F.when(_member(self._values, field).isNotNull(), _member(self._texts, field))
+        return F.regexp_replace(text, f'"?{_NUMBER_MARK}"?', "")
 
     def lacks(self, field: JsonField) -> Column:
         if field.expected == OBJECT:
@@ -214,9 +254,10 @@ def reading_steps(
     """Steps that put what ``read`` makes of the JSON in column ``source`` into the struct ``READING``.
 
     ``fields`` are all that are expected; a nested one needs its parent among them. Unless ``strict``,
-    single quotes pass and text after the first value is ignored.
+    single quotes pass, text after the first value is ignored, and a message with a raw control character
+    in a string is well formed, though none of its fields can be read.
     """
-    message, (layout, paths) = F.col(source), _layout(fields)
+    message, (layout, paths) = F.col("_message"), _layout(fields)
     usual = _UsualMessage(F.col("_cut"), paths)
     usual_reading = _struct(read(usual))
 
@@ -228,12 +269,15 @@ def reading_steps(
     def read_parsed(parses: Column) -> Column:
         document, texts = parses["document"], parses["texts"]
         members = F.try_variant_get(document, "$", _schema(fields, "variant"))
-        return let(members, lambda values: _struct(read(_ParsedMessage(document, values, texts))))
+        with_controls = parse_json(message, "variant", strict, allowUnquotedControlChars="true")
+        is_tolerated = F.lit(False) if strict else with_controls.isNotNull()
+        return let(members, lambda values: _struct(read(_ParsedMessage(document, values, texts, is_tolerated))))
 
     whole = parse_single_value(message) if strict else parse_json(message, "variant", strict)
-    parses = _struct({"document": whole, "texts": parse_json(message, _schema(fields, "string"), strict)})
+    spelled = message if strict else _with_wide_numbers_quoted(message)
+    parses = _struct({"document": whole, "texts": parse_json(spelled, _schema(fields, "string"), strict)})
     reading = F.when(F.isnotnull("_cut"), usual_reading).otherwise(let(parses, read_parsed))
-    return [{"_replaced": replaced}, {"_cut": cut}, {READING: reading}]
+    return [{"_message": with_short_names(F.col(source))}, {"_replaced": replaced}, {"_cut": cut}, {READING: reading}]
 
 
 def allow_repeated_names(spark: SparkSession) -> None:

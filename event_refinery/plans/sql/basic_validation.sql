@@ -42,6 +42,10 @@ SELECT key, value, topic, "partition", "offset", "timestamp", eventId, eventType
     END AS occurredAt,
     resourceId, holderRef,
     CASE
+        -- A raw control character in a string hides all fields, but is not malformed.
+        WHEN document IS NULL AND NOT json_valid(value) AND json_valid(regexp_replace(value, '[\x00-\x1f]', ' ', 'g'))
+            AND NOT regexp_matches(regexp_replace(value, '"([^"\\]|\\.)*"', '', 'g'), '[^\t\n\r -~]')
+            THEN 'missing_event_id'
         WHEN document IS NULL THEN 'invalid_json'
         WHEN coalesce(trim(eventId, ' '), '') = '' THEN 'missing_event_id'
         WHEN coalesce(trim(eventType, ' '), '') = '' THEN 'missing_event_type'

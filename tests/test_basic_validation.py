@@ -9,8 +9,11 @@ DEFECTS = [
     ("invalid_json", None),
     ("invalid_json", ""),
     ("invalid_json", message(score=float("nan"))),
+    ("invalid_json", message().replace("ana", "a\x01a")[:-1]),
+    ("invalid_json", message().replace(":", ":\x01", 1)),
     ("missing_event_id", f"[{message()}]"),
     ("missing_event_id", "null"),
+    ("missing_event_id", message().replace("ana", "a\x01\na")),
     ("missing_event_id", message(eventId="  ", eventType=None)),
     ("missing_event_type", message(eventType=None)),
     ("unsupported_event_type", message(eventType=REJECTED + " ")),
@@ -48,6 +51,12 @@ def test_other_json_values_in_text_fields_become_compact_text(spark):
     assert column_of(validate_leniently(bronze_of(spark, values)), "eventId") == ["7", '{"b":[1,true],"a":null}']
 
 
+def test_numbers_in_text_fields_keep_digits_that_a_double_would_lose(spark):
+    numbers = ["1e999", "-1234567890.0123456789", "1.5", "9" * 30, '[0.5,1E-400,"1e999",{"a":2.00000000000000001}]']
+    values = [message(note='"1e999', holderRef="@").replace('"@"', number) for number in numbers]
+    assert column_of(validate_leniently(bronze_of(spark, values)), "holderRef") == numbers
+
+
 def test_invalid_rows_keep_their_fields_unless_the_json_is_malformed(spark):
     bronze = bronze_of(spark, [message(eventVersion=2), message()[:-9]])
     readable, cut_off = rows_of(validate_leniently(bronze), "offset")
