@@ -21,6 +21,7 @@ from event_refinery.streaming import derived
 from event_refinery.streaming.curation_job import CurationJob, redrive
 from event_refinery.streaming.deployment import Deployment
 from event_refinery.streaming.derived import DerivedTableJob
+from event_refinery.streaming.gold_job import DailyFunnelJob, GoldRefresh
 from event_refinery.streaming.job import StreamJob
 from event_refinery.streaming.overdue_job import OverdueHoldsJob
 from event_refinery.streaming.raw_ingest import RawIngestJob
@@ -41,6 +42,7 @@ DERIVED_TABLES = {
     "holder-sessions": (EVENT, partial(DerivedTableJob, derive=derived.holder_sessions)),
     "hold-confirmations": (EVENT, partial(DerivedTableJob, derive=derived.hold_confirmations)),
     "hold-states": (EVENT, HoldStateJob),
+    "daily-funnel": (EVENT, DailyFunnelJob),
     "overdue-holds": (EVENT, OverdueHoldsJob),
     "violation-rates": (BRONZE, partial(DerivedTableJob, derive=derived.violation_rates)),
     "first-sightings": (BRONZE, partial(DerivedTableJob, derive=derived.first_sightings)),
@@ -101,6 +103,16 @@ class Commands:
         start = {"history": self._table(self.given.events, EVENT)} if self.given.events else {}
         self._run(job_type, source=self._table(self.given.source, schema), location=self.given.table, **start)
 
+    def gold(self) -> None:
+        """Curate what is new in Bronze, and restate the days of the daily funnel that it changes."""
+        GoldRefresh(
+            self._table(self.given.bronze, BRONZE),
+            self._table(self.given.events, EVENT),
+            self._table(self.given.quarantine, QUARANTINE),
+            self.given.gold,
+            self.given.checkpoint,
+        ).run()
+
     def redrive(self) -> None:
         """Move into the event table what passes under a wider clock tolerance."""
         outcomes = redrive(
@@ -186,6 +198,8 @@ def _parser() -> ArgumentParser:
     derive.add_argument("name", choices=DERIVED_TABLES)
     derive.add_argument("--events", metavar="PATH", help="an event table for window-counts to start from")
 
+    command(Commands.gold, "bronze", "events", "quarantine", "gold", "checkpoint")
+
     again = command(Commands.redrive, "quarantine", "events")
     again.add_argument("--clock-tolerance-minutes", type=minutes, required=True)
 

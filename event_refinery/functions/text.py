@@ -57,5 +57,5 @@ def joined(parts: JsonParts) -> Column:
 
 
 def digest(text: Column) -> Column:
-    """The 32 SHA-256 bytes of ``text``: what is shuffled where texts only need to be compared."""
-    return F.unhex(F.sha2(text, 256))
+    """The first 16 SHA-256 bytes of ``text``: what is stored and shuffled where texts are only compared."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))

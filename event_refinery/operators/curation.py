@@ -9,11 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from event_refinery.contract.reservations import CONFLICT
 from event_refinery.functions.text import digest
 from event_refinery.lineage import materialize
 from event_refinery.operators.joins import SALT, broadcast_if_small, join_salted, likely_matches, salt
-from event_refinery.schemas import EVENT, POSITION, PUBLICATION_ORDER, QUARANTINE
+from event_refinery.schemas import POSITION, PUBLICATION_ORDER
 
 INVALID = "invalid"
 ACCEPTED = "accepted"
@@ -27,10 +26,15 @@ CONFLICTS = (BATCH_CONFLICT, HISTORY_CONFLICT)
 
 
 def with_content(events: DataFrame) -> DataFrame:
-    """Append ``content``, a digest that is equal where ``canonical_json`` is and a tenth of its size."""
+    """Append ``content``, a digest that is equal where ``canonical_json`` is and far smaller."""
     return events.withColumn("content", digest(F.col("canonical_json")))
 
 
+def with_digests(events: DataFrame) -> DataFrame:
+    """Append ``content`` and ``id_digest``, which is equal where ``eventId`` is."""
+    return with_content(events).withColumn("id_digest", digest(F.col("eventId")))
+
+
 def quarantine_key() -> Column:
     """``topic:partition:offset``, the key of a publication in the quarantine."""
     return F.concat_ws(":", *POSITION)
@@ -45,27 +49,23 @@ def first_publications(publications: DataFrame, *carried: str) -> DataFrame:
     return publications.groupBy("eventId").agg(first).select("eventId", "first.*")
 
 
-def _rulings(
-    publications: DataFrame, history: DataFrame, order: Sequence[str], spread: Column, *carried: str
-) -> DataFrame:
-    """One row per valid event id, with what decides the fate of all its publications.
+def summarize_copies(publications: DataFrame, key: str, order: Sequence[str], spread: Column) -> DataFrame:
+    """One row per non-null ``key``, with what its publications have to say among themselves.
 
-    ``first`` is its first publication by ``order``, ``known`` whether history has the id, and
-    ``kept`` the content that stands. ``SALT`` lists the values of ``spread`` among its rows.
+    ``first`` has the ``rank`` in ``order`` and the ``content`` of the first of its ``copies``, ``mixed``
+    says whether they differ, and ``SALT`` lists their values of ``spread``.
     """
-    valid = publications.filter(F.isnotnull("eventId"))
-    per_id = valid.groupBy("eventId").agg(
-        F.min(F.struct(F.struct(*order).alias("rank"), "content", *carried)).alias("first"),
+    return publications.filter(F.isnotnull(key)).groupBy(key).agg(
+        F.min(F.struct(F.struct(*order).alias("rank"), "content")).alias("first"),
         F.count("*").alias("copies"),
         (F.min("content") != F.max("content")).alias("mixed"),
         F.collect_set(spread).alias(SALT),
     )
-    stored = likely_matches(history, valid, ["eventId"]).select("eventId", F.col("content").alias("stored"))
-    return (
-        per_id.join(stored, "eventId", "left")
-        .withColumns({"known": F.col("stored").isNotNull(), "kept": F.coalesce("stored", "first.content")})
-        .drop("stored")
-    )
+
+
+def with_ruling(summaries: DataFrame) -> DataFrame:
+    """From the content that history has ``stored``, if any: whether the id is ``known``, and what is ``kept``."""
+    return summaries.withColumns({"known": F.col("stored").isNotNull(), "kept": F.coalesce("stored", "first.content")})
 
 
 def classify_publications(
@@ -77,9 +77,11 @@ def classify_publications(
     must tell all publications apart. History is read during this call only.
     """
     publications, spread = materialize(publications), salt(*order)
+    summaries = summarize_copies(publications, "eventId", order, spread)
+    stored = likely_matches(history, publications, ["eventId"]).select("eventId", F.col("content").alias("stored"))
     # Most ids are new and come once. Leaving them out usually leaves few enough to broadcast.
     rulings = (
-        _rulings(publications, history, order, spread)
+        with_ruling(summaries.join(stored, "eventId", "left"))
         .filter((F.col("copies") > 1) | F.col("known"))
         .select("eventId", F.explode(SALT).alias(SALT), "known", "kept", "first.rank")
     )
@@ -97,36 +99,6 @@ def classify_publications(
     )
 
 
-class Batch:
-    """Strictly validated rows, fixed so that they can be curated against a history."""
-
-    def __init__(self, validated: DataFrame):
-        # Salting by row number also spreads the exact repeats of one row.
-        numbered = with_content(validated).withColumn(SALT, salt(F.monotonically_increasing_id()))
-        self.rows = materialize(numbered)
-
-    def curate(self, history: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The new rows of the event table, and one quarantine row per invalid or conflicting position.
-
-        History is read during this call only, so writing the first result does not change the second.
-        """
-        carried = [name for name in EVENT.names if name not in ("eventId", *PUBLICATION_ORDER)]
-        rulings = materialize(_rulings(self.rows, with_content(history), PUBLICATION_ORDER, F.col(SALT), *carried))
-        accepted = rulings.filter(~F.col("known")).select("eventId", "first.*", "first.rank.*")
-
-        contested = rulings.filter(F.col("mixed") | (F.col("kept") != F.col("first.content")))
-        standing = contested.select("eventId", F.explode(SALT).alias(SALT), "kept")
-        rejected = (
-            self.rows.join(broadcast_if_small(standing), ["eventId", SALT], "left")
-            .filter(~F.col("valid") | (F.col("content") != F.col("kept")))
-            .withColumn("quarantine_key", quarantine_key())
-            .withColumn("quarantine_reason", F.coalesce("validation_error", F.lit(CONFLICT)))
-            .select(*QUARANTINE.names)
-            .dropDuplicates(["quarantine_key"])
-        )
-        return accepted.select(*EVENT.names), rejected
-
-
 def count_republications(valid: DataFrame) -> DataFrame:
     """Per event id, its first publication and how many later ones repeat or contradict it."""
     versions = (

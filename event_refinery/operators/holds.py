@@ -14,6 +14,8 @@ from event_refinery.contract.reservations import (
 from event_refinery.functions.periods import utc_date
 from event_refinery.operators.ordering import CHUNK, in_even_chunks
 
+FUNNEL_COUNTS = ("holds", "rejections", "confirmed", "released", "expired", "still_open")
+
 
 def _is_creation() -> Column:
     return F.col("eventType") == HOLD_CREATED
@@ -23,8 +25,11 @@ def _is_ending() -> Column:
     return F.col("eventType").isin(*ENDINGS)
 
 
-def _fold(events: DataFrame, **summaries: Column) -> DataFrame:
-    """One row per hold. Only aggregates are used, so no task ever gathers a hold's events."""
+def summarize_holds(events: DataFrame, **summaries: Column) -> DataFrame:
+    """Per hold, its first ``opening`` and ``ending`` event, and further ``summaries``.
+
+    Only aggregates are used, so no task ever gathers a hold's events.
+    """
     # Creations sort before all other events, so this is the creation if the hold has one.
     opening = F.struct(
         (~_is_creation()).alias("stand_in"),
@@ -35,16 +40,23 @@ def _fold(events: DataFrame, **summaries: Column) -> DataFrame:
         "expiresAt",
     )
     ending = F.when(_is_ending(), F.struct("occurredAt", "eventId", "eventType"))
-    holds = (
+    return (
         events.filter(F.isnotnull("holdId"))
         .groupBy("holdId")
         .agg(
             F.min(opening).alias("opening"),
             F.min(ending).alias("ending"),
-            F.count("*").alias("event_count"),
             *(summary.alias(name) for name, summary in summaries.items()),
         )
     )
+
+
+def merge_holds(holds: DataFrame) -> DataFrame:
+    """One summary per hold, from :func:`summarize_holds` over several parts of the events."""
+    return holds.groupBy("holdId").agg(F.min("opening").alias("opening"), F.min("ending").alias("ending"))
+
+
+def _described(holds: DataFrame, *others: str) -> DataFrame:
     created, ended_by = ~F.col("opening.stand_in"), F.col("ending.eventType")
     status = (
         F.when(ended_by == CONFIRMED, "confirmed")
@@ -60,11 +72,14 @@ def _fold(events: DataFrame, **summaries: Column) -> DataFrame:
         F.when(created, F.col("opening.expiresAt")).alias("expires_at"),
         F.col("ending.occurredAt").alias("ended_at"),
         status.alias("status"),
-        "event_count",
-        *summaries,
+        *others,
     )
 
 
+def _fold(events: DataFrame, **summaries: Column) -> DataFrame:
+    return _described(summarize_holds(events, event_count=F.count("*"), **summaries), "event_count", *summaries)
+
+
 def fold_holds(events: DataFrame) -> DataFrame:
     """One row per hold, from its first creation and its first ending in event time.
 
@@ -100,34 +115,49 @@ def find_anomalies(events: DataFrame) -> DataFrame:
     ).filter(F.isnotnull("anomaly"))
 
 
-def daily_funnel(events: DataFrame) -> DataFrame:
-    """Per resource and UTC day, the attempts rejected or held, and how those holds ended."""
-    held = fold_holds(events).select("resourceId", utc_date("created_at").alias("day"), "status")
+def funnel_entries(holds: DataFrame, events: DataFrame) -> DataFrame:
+    """What each summarized hold with a creation, and each rejection among ``events``, adds to a day's counts."""
+    held = _described(holds).select("resourceId", utc_date("created_at").alias("day"), "status")
     rejected = events.filter(F.col("eventType") == REJECTED).select(
         "resourceId", utc_date("occurredAt").alias("day"), F.lit("rejected").alias("status")
     )
     status = F.col("status")
-    counts = (
-        held.filter(F.isnotnull("day"))
-        .unionByName(rejected)
-        .groupBy("resourceId", "day")
-        .agg(
-            F.count_if(status != "rejected").alias("holds"),
-            F.count_if(status == "rejected").alias("rejections"),
-            F.count_if(status == "confirmed").alias("confirmed"),
-            F.count_if(status == "released").alias("released"),
-            F.count_if(status == "expired").alias("expired"),
-            F.count_if(status == "open").alias("still_open"),
-        )
-    )
+    counted_as = {
+        "holds": status != "rejected",
+        "rejections": status == "rejected",
+        "confirmed": status == "confirmed",
+        "released": status == "released",
+        "expired": status == "expired",
+        "still_open": status == "open",
+    }
+    entries = held.filter(F.isnotnull("day")).unionByName(rejected)
+    return entries.select("resourceId", "day", *(counted_as[name].cast("long").alias(name) for name in FUNNEL_COUNTS))
+
+
+def add_funnels(entries: DataFrame) -> DataFrame:
+    """Per resource and day, the sums of the counts and the rates that follow from them."""
+    counts = entries.groupBy("resourceId", "day").agg(*(F.sum(name).alias(name) for name in FUNNEL_COUNTS))
     return counts.withColumns(
         {
             "confirmation_rate": F.try_divide("confirmed", "holds"),
-            "rejection_rate": F.col("rejections") / (F.col("holds") + F.col("rejections")),
+            "rejection_rate": F.try_divide("rejections", F.col("holds") + F.col("rejections")),
         }
     )
 
 
+def daily_funnel(events: DataFrame) -> DataFrame:
+    """Per resource and UTC day, the attempts rejected or held, and how those holds ended."""
+    return add_funnels(funnel_entries(summarize_holds(events), events))
+
+
+def with_change(funnel: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Append whether each row was ``inserted`` or ``updated`` since an ``earlier`` funnel, or is ``unchanged``."""
+    counts, was = F.array(*FUNNEL_COUNTS), F.col("was")
+    both = funnel.join(earlier.select("resourceId", "day", counts.alias("was")), ["resourceId", "day"], "left")
+    change = F.when(was.isNull(), "inserted").when(was != counts, "updated").otherwise("unchanged")
+    return both.select(*funnel.columns, change.alias("change"))
+
+
 def peak_concurrency(holds: DataFrame) -> DataFrame:
     """Per resource, the most holds open at once and when that was first so.
 

@@ -36,6 +36,11 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     return F.broadcast(side) if fits_broadcast(side) else side
 
 
+def rows_fit_broadcast(count: int, row_bytes: int) -> bool:
+    """Whether every executor can hold a copy of ``count`` rows of at most ``row_bytes`` each."""
+    return count * (row_bytes + _ROW_OVERHEAD_BYTES) <= BROADCAST_BYTES
+
+
 def likely_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A part of ``stored`` that has all its rows with a key of ``batch``.
 

@@ -5,6 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from event_refinery.operators.holds import with_change
 from event_refinery.operators.landing import as_bronze, of_topic
 from event_refinery.schemas import BRONZE, INVALID_ROW, POSITION, WINDOW_METRICS
 from event_refinery.sources.dataset import Dataset
@@ -14,6 +15,7 @@ from event_refinery.sources.workspace import Workspace
 from event_refinery.streaming import derived
 from event_refinery.streaming.curation_job import CurationJob
 from event_refinery.streaming.deployment import Deployment
+from event_refinery.streaming.gold_job import GoldRefresh
 from event_refinery.streaming.overdue_job import OverdueHoldsJob
 from event_refinery.streaming.raw_ingest import RawIngestJob
 from event_refinery.streaming.upsert_jobs import WindowCountJob
@@ -98,6 +100,22 @@ def topic_to_silver_job(spark: SparkSession, folder: str) -> DataFrame:
     return deployment.destinations()
 
 
+def bronze_to_gold_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the daily funnel of the event table, carry Bronze into it, and tell which days that changed."""
+    data, workspace = Dataset(spark, folder), Workspace(spark, "gold")
+    refresh = GoldRefresh(
+        data.bronze,
+        workspace.store("events", data.events.read()),
+        workspace.store("quarantine", data.quarantine.read()),
+        workspace.path("gold"),
+        workspace.path("checkpoint"),
+    )
+    refresh.funnel.run_available()
+    earlier = refresh.funnel.table.read()
+    refresh.run()
+    return with_change(refresh.funnel.table.read(), earlier)
+
+
 def _derive(source: Table, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
     workspace = Workspace(source.spark, derive.__name__)
     job = derived.DerivedTableJob(

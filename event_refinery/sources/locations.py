@@ -1,5 +1,7 @@
 """The few file system questions that Spark's readers do not answer."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,8 @@ class Location:
     """A path on any file system that the session can reach, such as HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._created = False
 
@@ -31,6 +34,12 @@ class Location:
                 return True
         return False
 
+    def numbers_after(self, prefix: str) -> list[int]:
+        """The numbers that follow ``prefix`` in the names of this folder's entries."""
+        pattern = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self._path.toString())
+        entries = self._files.globStatus(self._new_path(f"{pattern}/{prefix}[0-9]*"))
+        return [int(entry.getPath().getName().removeprefix(prefix)) for entry in entries]
+
     def ensure_folder(self) -> None:
         """Make a folder here unless there is one."""
         if not self._files.mkdirs(self._path):

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from event_refinery.lineage import materialize, temporary_checkpoints
-from event_refinery.operators.joins import fits_broadcast, likely_matches
+from event_refinery.operators.joins import likely_matches
 from event_refinery.sources.locations import Location
 
 # Delta needs the Delta Lake package in the session.
@@ -26,10 +26,6 @@ _MIN_ROWS_PER_FILE = 20_000
 # By default a file stream ignores files that were modified a week before its newest, such as a late export.
 _ANY_AGE = "36500d"
 
-# A table is simply read whole if that takes no more waves of tasks, or a lookup hits more files.
-_SCAN_WAVES = 4
-_MAX_LISTED_FILES = 2_000
-
 
 class TableNotReadyError(RuntimeError):
     """A job was pointed at a table that no writer has committed to yet."""
@@ -44,12 +40,17 @@ def is_new_checkpoint(spark: SparkSession, checkpoint: str) -> bool:
     return not Location(spark, f"{checkpoint}/offsets").has_visible_entry()
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame of ``schema`` that the optimizer knows to be empty."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder (or single file) of data with a declared schema.
 
-    A table has one writer. Unless the format is Delta, that writer uses either :meth:`stream_writer`
-    or the batch methods: readers of a streamed table see only the files that its commit log lists.
+    Unless the format is Delta, a table takes one write at a time, and either from :meth:`stream_writer`
+    or from the batch methods: readers of a streamed table see only the files that its commit log lists.
     """
 
     spark: SparkSession
@@ -78,25 +79,7 @@ class Table:
         Only absence counts as empty. Any other failure is raised, since mistaking an unreadable
         table for an empty one would let duplicates in.
         """
-        if self.is_committed():
-            return self.read()
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(0).select(*nulls).limit(0)
-
-    def read_files_with(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """A part of the table that has all its rows with a key of ``batch``.
-
-        In a large table the keys are looked up first, which reads no other column. Republished
-        events are mostly recent ones, so few files remain to be read in full.
-        """
-        stored, wanted = self.read_or_empty(), batch.select(*keys)
-        few_splits = _SCAN_WAVES * self.spark.sparkContext.defaultParallelism
-        if stored.rdd.getNumPartitions() <= few_splits or not fits_broadcast(wanted):
-            return stored
-        file = F.col("_metadata.file_path")
-        hits = stored.select(*keys, file).join(F.broadcast(wanted), list(keys), "left_semi")
-        files = [row.file_path for row in hits.select("file_path").distinct().head(_MAX_LISTED_FILES + 1)]
-        return stored.filter(file.isin(files)) if len(files) <= _MAX_LISTED_FILES else stored
+        return self.read() if self.is_committed() else no_rows(self.spark, self.schema)
 
     def read_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """The stored rows and then each later commit, at most so many files in one batch."""
@@ -130,25 +113,18 @@ class Table:
         own_staging_folder = 1 + uuid.uuid4().int % 2**30
         writer.option("mapreduce.job.application.attempt.id", own_staging_folder).save(self.path)
 
-    def append_if_any(self, rows: DataFrame) -> int:
-        """Add ``rows`` in few files and return their number. No rows leave no trace, not even a table.
+    def insert_new(self, rows: DataFrame, keys: Sequence[str], size: int) -> None:
+        """Add ``rows``, whose keys were just found absent, in as many files as ``size`` rows call for.
 
-        ``rows`` are evaluated twice, so whatever is costly in them should be materialized.
+        Delta checks the keys again as it commits, so there not even simultaneous writers double one.
         """
-        count = rows.count()
-        files = math.ceil(count / _MIN_ROWS_PER_FILE)
-        if count:
-            # Not coalesce: the few rows may be sifted from many, and that should stay parallel.
-            self.append(rows.repartition(files) if 2 * files <= self.spark.sparkContext.defaultParallelism else rows)
-        return count
-
-    def absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose key is not stored at this moment, materialized."""
-        offered = materialize(rows)
-        if not self.is_committed():
-            return offered
-        stored = likely_matches(self.read().select(*keys), offered, keys)
-        return materialize(offered.join(stored.distinct(), list(keys), "left_anti"))
+        if self.format == "delta" and self.is_committed():
+            quoted = self.path.replace("`", "``")
+            same_key = " AND ".join(f"stored.`{key}` = offered.`{key}`" for key in keys)
+            merge = f"MERGE INTO delta.`{quoted}` AS stored USING {{rows}} AS offered ON {same_key}"
+            rows.sparkSession.sql(f"{merge} WHEN NOT MATCHED THEN INSERT *", rows=rows.select(*self.schema.names))
+        else:
+            self.append(rows.coalesce(math.ceil(size / _MIN_ROWS_PER_FILE)))
 
     def insert_absent(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Insert the rows whose key is not stored yet and return their number.
@@ -157,7 +133,13 @@ class Table:
         same table. ``rows`` should hold each key once.
         """
         with temporary_checkpoints():
-            return self.append_if_any(self.absent(rows.select(*self.schema.names), keys))
+            absent = materialize(rows.select(*self.schema.names))
+            if self.is_committed():
+                stored = likely_matches(self.read().select(*keys), absent, keys)
+                absent = materialize(absent.join(stored.distinct(), list(keys), "left_anti"))
+            if count := absent.count():
+                self.insert_new(absent, keys, count)
+            return count
 
     def copy_to(self, path: str) -> "Table":
         """A new table with the same rows in few large files and no tie to any stream's checkpoint."""

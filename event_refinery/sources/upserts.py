@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from event_refinery.lineage import materialize, temporary_checkpoints
-from event_refinery.operators.joins import likely_matches
-from event_refinery.sources.tables import Table
+from event_refinery.sources.keyed import KeyedTable
 
 BATCH_ID = "batch_id"
 
@@ -24,20 +23,25 @@ class UpsertTable:
     """One current row per key, stored in a ``table`` whose schema is :func:`with_batch_id`.
 
     A batch appends the new row of each key that it touches, and the highest batch number wins on
-    reading. The cost of writing thus follows the batch, not the table, and nothing is overwritten.
-    Batch numbers come from one checkpoint, which has to stay with the table.
+    reading. Now and then the outdated rows are compacted away. A key whose row fails the SQL
+    condition ``is_live`` counts as deleted. Batch numbers come from one checkpoint, which has to
+    stay with the table.
     """
 
-    table: Table
-    keys: tuple[str, ...]
+    table: KeyedTable
+    is_live: str = "true"
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._current(self.table.read_or_empty())
+        return self._newest(self.table.read()).drop(BATCH_ID)
 
     def has_streamed_rows(self) -> bool:
         """Whether a stream has written here. Initial contents go in under negative batch numbers."""
-        return self.table.is_committed() and not self.table.read().filter(F.col(BATCH_ID) >= 0).isEmpty()
+        return self.table.exists() and not self.table.read().filter(F.col(BATCH_ID) >= 0).isEmpty()
+
+    def before(self, batch_id: int, touched: DataFrame) -> DataFrame:
+        """The rows that the keys of ``touched``, which holds each once, had before a batch."""
+        return self._newest(self._versions(touched).filter(F.col(BATCH_ID) < batch_id)).drop(BATCH_ID)
 
     def upsert(
         self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
@@ -47,18 +51,21 @@ class UpsertTable:
         ``combine`` reduces the rows of each key to one. A batch builds only on the batches before
         it, so a replay computes the same rows again and stores just those that are missing.
         """
+        earlier = F.col(BATCH_ID) < batch_id
+        self.table.compact_if_due(batch_id, lambda rows: self._newest(rows.filter(earlier)).union(rows.filter(~earlier)))
         with temporary_checkpoints():
-            updated = materialize(changes)
-            if self.table.is_committed():
-                keys = list(self.keys)
-                stored = likely_matches(self.table.read_files_with(updated, keys), updated, keys)
-                before = self._current(stored.filter(F.col(BATCH_ID) < batch_id))
-                merged = combine(updated.unionByName(before.join(updated, keys, "left_semi")))
-                updated = materialize(merged.join(stored.filter(F.col(BATCH_ID) == batch_id), keys, "left_anti"))
-            self.table.append_if_any(updated.withColumn(BATCH_ID, F.lit(batch_id)))
-
-    def _current(self, stored: DataFrame) -> DataFrame:
-        columns = [name for name in self.table.schema.names if name != BATCH_ID]
-        values = F.struct(*(name for name in columns if name not in self.keys))
-        newest = stored.groupBy(*self.keys).agg(F.max_by(values, BATCH_ID).alias("newest"))
-        return newest.select(*self.keys, "newest.*").select(*columns)
+            if self.table.exists():
+                changes = materialize(changes)
+                versions = materialize(self._versions(changes))
+                both = changes.unionByName(self._newest(versions.filter(earlier)).drop(BATCH_ID))
+                changes = combine(both).join(versions.filter(~earlier), list(self.table.keys), "left_anti")
+            self.table.append(changes.withColumn(BATCH_ID, F.lit(batch_id)))
+
+    def _versions(self, touched: DataFrame) -> DataFrame:
+        return self.table.look_up(touched.select(*self.table.keys), "inner").select(*self.table.schema.names)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        keys, columns = self.table.keys, self.table.schema.names
+        values = F.struct(*(name for name in columns if name not in keys))
+        newest = versions.groupBy(*keys).agg(F.max_by(values, BATCH_ID).alias("newest"))
+        return newest.select(*keys, "newest.*").select(*columns).filter(self.is_live)

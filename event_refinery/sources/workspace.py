@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from event_refinery.lineage import shared_folder
@@ -12,7 +12,10 @@ from event_refinery.sources.tables import Table
 
 
 class Workspace:
-    """A new folder under ``spark.checkpoint.dir``, named after its ``purpose``."""
+    """A new folder under ``spark.checkpoint.dir``, named after its ``purpose``.
+
+    Used in a ``with`` statement, it is discarded at the end.
+    """
 
     def __init__(self, spark: SparkSession, purpose: str):
         self.spark = spark
@@ -20,6 +23,12 @@ class Workspace:
         self._folder = Location(spark, self.root)
         self._folder.create_folder()
 
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.discard()
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -33,6 +42,16 @@ class Workspace:
         table.append(rows)
         return table
 
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """``rows``, computed now and read back. Unlike a checkpoint's, only the columns that a use needs are read."""
+        return self.store(uuid.uuid4().hex, rows).read()
+
+    def stage_and_measure(self, rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """Like :meth:`stage`, with the values of ``aggregates``, which are taken during the write."""
+        measured = Observation()
+        staged = self.stage(rows.observe(measured, *(column.alias(name) for name, column in aggregates.items())))
+        return staged, measured.get
+
     def discard(self) -> None:
         """Remove the workspace with all that was written to it."""
         self._folder.remove_created_folder()

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from event_refinery.contract.reservations import RESERVATIONS
 from event_refinery.contract.rules import EventContract
-from event_refinery.lineage import temporary_checkpoints
-from event_refinery.operators.curation import ACCEPTED, CONFLICTS, DUPLICATES, Batch
+from event_refinery.operators.curation import ACCEPTED, CONFLICTS, DUPLICATES
 from event_refinery.operators.messages import over_all_cores
 from event_refinery.operators.quarantine import reclassify
 from event_refinery.operators.strict_validation import validate_strictly
 from event_refinery.schemas import POSITION
 from event_refinery.sources.tables import Table
+from event_refinery.sources.workspace import Workspace
+from event_refinery.streaming.curation_batch import Batch, Verdicts
+from event_refinery.streaming.event_index import EventIndex
 from event_refinery.streaming.job import BatchwiseJob
 
 logger = logging.getLogger(__name__)
@@ -24,22 +26,39 @@ logger = logging.getLogger(__name__)
 class CurationJob(BatchwiseJob):
     """Insert each new event into ``events``, and the invalid and conflicting into ``quarantine``.
 
-    Ids are checked against the whole event table, not against stream state, so no event is too old
-    and a lost checkpoint costs only time. The two writes are not one transaction. Each inserts only
-    absent keys, and a stored winner leads to the same verdicts on the rest of its batch, so a
-    replay after a failure at any point converges on the same tables.
+    Ids are checked against an index of the whole event table, not against stream state, so no event
+    is too old and a lost checkpoint costs only time. The two writes are not one transaction. Each
+    inserts only absent keys, and a stored winner leads to the same verdicts on the rest of its batch,
+    so a replay after a failure at any point converges on the same tables.
     """
 
     events: Table
     quarantine: Table
     contract: EventContract = RESERVATIONS
 
+    @property
+    def index(self) -> EventIndex:
+        return EventIndex(source=self.events, checkpoint=f"{self.checkpoint}/index")
+
+    def judge(self, batch: Batch) -> Verdicts:
+        """Decide on each row of ``batch`` by what the index holds."""
+        return Verdicts(batch, self.index.table)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with temporary_checkpoints():
-            validated = Batch(validate_strictly(over_all_cores(batch), self.contract))
-            accepted, rejected = validated.curate(self.events.read_files_with(validated.rows, ["eventId"]))
-            added = self.events.append_if_any(accepted)
-            quarantined = self.quarantine.insert_absent(rejected, ["quarantine_key"])
+        with Workspace(self.spark, "curation-batch") as scratch:
+            staged = Batch(validate_strictly(over_all_cores(batch), self.contract), scratch)
+            self.index.catch_up()
+            verdicts = self.judge(staged)
+            # Another writer, such as a redrive, may have stored events in the meantime.
+            while self.index.catch_up():
+                verdicts = self.judge(staged)
+            if added := verdicts.accepted_count:
+                self.events.insert_new(verdicts.accepted(), ["eventId"], staged.measures["rows"])
+
+            rejected = verdicts.rejected(self.quarantine.read_or_empty())
+            rejected, measures = scratch.stage_and_measure(rejected, rows=F.count("*"))
+            if quarantined := measures["rows"]:
+                self.quarantine.insert_new(rejected, ["quarantine_key"], quarantined)
         logger.info("Batch %d added %d events and quarantined %d records", batch_id, added, quarantined)
 
     def inventory(self) -> DataFrame:
@@ -59,12 +78,12 @@ class CurationJob(BatchwiseJob):
 def redrive(quarantine: Table, events: Table, contract: EventContract) -> DataFrame:
     """Insert the quarantined events that pass ``contract``, and return each record's ``outcome``.
 
-    The quarantine is left as it is, and a second call inserts nothing. Stop the curation job first:
-    the event table has one writer at a time.
+    The quarantine is left as it is, and a second call inserts nothing. The run may overlap one of the
+    curation job, as each looks again before it writes. Only Delta also guards the writes themselves.
     """
     classified = reclassify(over_all_cores(quarantine.read()), events.read_or_empty(), contract)
     outcome = F.col("outcome")
-    events.append_if_any(classified.filter(outcome == ACCEPTED))
+    events.insert_absent(classified.filter(outcome == ACCEPTED), ["eventId"])
     summary = (
         F.when(outcome.isin(*DUPLICATES), "duplicate")
         .when(outcome.isin(*CONFLICTS), "conflict")

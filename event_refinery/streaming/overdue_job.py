@@ -3,15 +3,16 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import StringType, TimestampType
 
 from event_refinery.contract.reservations import ENDINGS, HOLD_CREATED
 from event_refinery.functions.periods import MINUTE, shifted
 from event_refinery.lineage import materialize, temporary_checkpoints
-from event_refinery.operators.joins import join_salted, likely_matches, salt, salted_summaries
+from event_refinery.operators.joins import join_salted, salt, salted_summaries
 from event_refinery.schemas import schema_of
+from event_refinery.sources.keyed import KeyedTable
 from event_refinery.sources.tables import Table
 from event_refinery.streaming.job import BatchwiseJob
 
@@ -23,7 +24,6 @@ DEADLINE = schema_of(
     due_at=TimestampType(),
 )
 _ENDING = schema_of(holdId=StringType(), ended_at=TimestampType())
-_CLOCK = schema_of(batch_id=LongType(), newest_millis=LongType())
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -31,11 +31,11 @@ class OverdueHoldsJob(BatchwiseJob):
     """Store one alert per creation that has no ending by ``grace`` after its expiry.
 
     A deadline is judged once the newest event time, less ``lateness``, has passed it. The waiting
-    deadlines, each hold's earliest ending and the clock are tables in the checkpoint. A stream-
-    stream join would not do: an ending counts however long before the creation it came, and a
-    reused hold id would pair every creation with every ending.
+    deadlines and each hold's earliest ending are tables in the checkpoint. A stream-stream join
+    would not do: an ending counts however long before the creation it came, and a reused hold id
+    would pair every creation with every ending.
 
-    A replayed batch appends its rows to those tables again, which changes no minimum or maximum.
+    A deadline stops waiting only after its alert is stored, so a replayed batch loses none.
     """
 
     columns = ("eventId", "eventType", "occurredAt", "holdId", "resourceId", "holderRef", "expiresAt")
@@ -48,55 +48,49 @@ class OverdueHoldsJob(BatchwiseJob):
     def table(self) -> Table:
         return Table(self.spark, self.location, DEADLINE, self.source.format)
 
+    @property
+    def waiting(self) -> KeyedTable:
+        """The deadlines yet to be judged, and one row without an id whose ``due_at`` is the watermark."""
+        return KeyedTable(self.spark, f"{self.checkpoint}/waiting", DEADLINE, ("eventId",))
+
+    @property
+    def endings(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.checkpoint}/endings", _ENDING, ("holdId",))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        waiting, endings = self._state("waiting", DEADLINE), self._state("endings", _ENDING)
-        before, now = self._advance_clock(batch, batch_id)
+        self.endings.compact_if_due(batch_id, _earliest)
+        ended = batch.filter(F.col("eventType").isin(*ENDINGS)).withColumnRenamed("occurredAt", "ended_at")
+        self.endings.append(_earliest(ended))
+
+        waiting, due_at = self.waiting.read(), F.col("due_at")
+        now = F.timestamp_millis(F.lit(self._watermark_millis(batch, waiting)).cast("long"))
         deadlines = (
-            batch.filter((F.col("eventType") == HOLD_CREATED) & F.col("holdId").isNotNull())
+            batch.filter(F.col("eventType") == HOLD_CREATED)
             .withColumn("due_at", shifted("expiresAt", self.grace))
             .select(*DEADLINE.names)
-        )
-        due_at = F.col("due_at")
-        unjudged = deadlines.union(waiting.read_or_empty().filter(due_at >= before))
-
-        waiting.append_if_any(deadlines.filter(due_at >= now))
-        endings.append(
-            batch.filter(F.col("eventType").isin(*ENDINGS))
-            .groupBy("holdId")
-            .agg(F.min("occurredAt").alias("ended_at"))
+            .union(waiting)
+            .filter(F.col("holdId").isNotNull())
+            .distinct()
         )
         with temporary_checkpoints():
-            due = materialize(unjudged.filter(due_at < now))
-            self.table.insert_absent(_never_ended(due, endings.read()).distinct(), ["eventId"])
-
-    def _state(self, name: str, schema: StructType) -> Table:
-        return Table(self.spark, f"{self.checkpoint}/{name}", schema)
-
-    def _advance_clock(self, events: DataFrame, batch_id: int) -> list[Column]:
-        """The watermark before and after this batch; null while no event has come."""
-        clock = self._state("clock", _CLOCK)
-        clock.append(
-            events.agg(
-                F.lit(batch_id).cast("long").alias("batch_id"),
-                F.unix_millis(F.max("occurredAt")).alias("newest_millis"),
-            )
-        )
-        newest = F.col("newest_millis")
-        readings = clock.read().agg(F.max(F.when(F.col("batch_id") < batch_id, newest)), F.max(newest))
-        return [
-            shifted(F.timestamp_millis(F.lit(millis).cast("long")), -self.lateness)
-            for millis in readings.first()
-        ]
-
-
-def _never_ended(due: DataFrame, endings: DataFrame) -> DataFrame:
-    """The ``due`` creations whose hold has no ending at or before their deadline."""
-    earliest = (
-        likely_matches(endings, due, ["holdId"])
-        .groupBy("holdId")
-        .agg(F.min("ended_at").alias("ended_at"))
-    )
-    spread = salt("eventId")
-    ended = salted_summaries(due, "holdId", spread).join(earliest, "holdId")
-    in_time = F.col("ended_at") <= F.col("due_at")
-    return join_salted(due, ended, "holdId", spread, "left").filter(~in_time.eqNullSafe(True))
+            self.table.insert_absent(self._never_ended(materialize(deadlines.filter(due_at < now))), ["eventId"])
+        watermark = self.spark.range(1).select(now.alias("due_at"))
+        self.waiting.replace(deadlines.filter(due_at >= now).unionByName(watermark, allowMissingColumns=True))
+
+    def _watermark_millis(self, batch: DataFrame, waiting: DataFrame) -> int | None:
+        """The watermark after this batch; None while no event has come."""
+        before = waiting.filter(F.col("eventId").isNull()).select("due_at")
+        readings = before.union(batch.select(shifted("occurredAt", -self.lateness)))
+        return readings.agg(F.unix_millis(F.max("due_at"))).first()[0]
+
+    def _never_ended(self, due: DataFrame) -> DataFrame:
+        """The ``due`` creations whose hold has no ending at or before their deadline."""
+        earliest = _earliest(self.endings.look_up(due.select("holdId").distinct(), "inner"))
+        spread = salt("eventId")
+        ended = salted_summaries(due, "holdId", spread).join(earliest, "holdId")
+        in_time = F.col("ended_at") <= F.col("due_at")
+        return join_salted(due, ended, "holdId", spread, "left").filter(~in_time.eqNullSafe(True))
+
+
+def _earliest(endings: DataFrame) -> DataFrame:
+    return endings.groupBy("holdId").agg(F.min("ended_at").alias("ended_at"))

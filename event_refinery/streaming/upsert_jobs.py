@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
-from event_refinery.lineage import temporary_checkpoints
+from event_refinery.lineage import materialize, temporary_checkpoints
 from event_refinery.operators.curation import first_publications
 from event_refinery.operators.messages import over_all_cores
 from event_refinery.operators.strict_validation import valid_publications
 from event_refinery.operators.window_metrics import FIVE_MINUTES, Windowing, count_events
 from event_refinery.schemas import schema_of
+from event_refinery.sources.keyed import KeyedTable
 from event_refinery.sources.tables import Table, WrongWriterError, is_new_checkpoint
 from event_refinery.sources.upserts import UpsertTable, with_batch_id
 from event_refinery.streaming.job import BatchwiseJob
@@ -44,12 +45,16 @@ class UpsertJob(BatchwiseJob):
 
     schema: ClassVar[StructType]
     keys: ClassVar[tuple[str, ...]]
+    is_live: ClassVar[str] = "true"
 
     location: str
 
     @property
     def table(self) -> UpsertTable:
-        return UpsertTable(Table(self.spark, self.location, with_batch_id(self.schema), self.source.format), self.keys)
+        # Delta has no buckets, so beside a Delta source the table is plain Parquet.
+        file_format = "orc" if self.source.format == "orc" else "parquet"
+        versions = KeyedTable(self.spark, self.location, with_batch_id(self.schema), self.keys, file_format)
+        return UpsertTable(versions, self.is_live)
 
     def prepare(self, keep_going: Callable[[], bool]) -> None:
         if is_new_checkpoint(self.spark, self.checkpoint) and self.table.has_streamed_rows():
@@ -77,8 +82,8 @@ class WindowCountJob(UpsertJob):
     history: Table | None = None
 
     @property
-    def _counted(self) -> Table:
-        return Table(self.spark, f"{self.checkpoint}/counted_ids", schema_of(eventId=StringType()))
+    def _counted(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.checkpoint}/counted_ids", schema_of(eventId=StringType()), ("eventId",))
 
     def prepare(self, keep_going: Callable[[], bool]) -> None:
         super().prepare(keep_going)
@@ -87,16 +92,18 @@ class WindowCountJob(UpsertJob):
         events = self.history.read()
         counts = count_events(events, self.windowing).withColumn("added_events", F.lit(0))
         self.table.upsert(counts, _BEFORE_THE_STREAM, _add_up)
-        self._counted.insert_absent(events, ["eventId"])
+        self._counted.replace(events)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         valid = valid_publications(over_all_cores(batch))
+        self._counted.compact_if_due(batch_id)
         with temporary_checkpoints():
-            new = self._counted.absent(first_publications(valid, "occurredAt", "eventType"), ["eventId"])
+            firsts = first_publications(valid, "occurredAt", "eventType")
+            new = materialize(self._counted.look_up(firsts).filter(~F.col("found")))
             counts = count_events(new, self.windowing).withColumn("added_events", F.col("event_count"))
             # Counts go first. If noting the ids then fails, the replay finds its windows written.
             self.table.upsert(counts, batch_id, _add_up)
-            self._counted.append_if_any(new)
+            self._counted.append(new)
 
 
 def _latest_per_hold(states: DataFrame) -> DataFrame:

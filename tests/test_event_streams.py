@@ -167,3 +167,4 @@ def test_waiting_holds_are_judged_once_their_deadline_is_behind_the_watermark(jo
     replay(job, 1)
     run(job, created(4), created(5), ended(1, at(1)))
     assert table_of(job, "eventId", "due_at") == [(uid(number), at(20)) for number in (1, 3, 5)]
+    assert job.waiting.read().dropna().isEmpty()

@@ -20,11 +20,12 @@ from event_refinery.operators.joins import (
 )
 from event_refinery.operators.normalization import claimed_event_ids
 from event_refinery.operators.ordering import CHUNK, in_even_chunks, with_max_before, with_min_after
-from event_refinery.operators.strict_validation import check_keys, check_payloads, valid_publications
-from event_refinery.plans import curation, log_health, reservations
+from event_refinery.operators.strict_validation import check_keys, check_payloads, valid_publications, validate_strictly
+from event_refinery.plans import curation, jobs, log_health, reservations
 from event_refinery.plans.sql import statement
 from event_refinery.schemas import POSITION
 from event_refinery.sources.dataset import Dataset
+from event_refinery.streaming.curation_batch import Batch
 from tests.builders import bronze_of, rows_of
 from tests.comparison import assert_matches_sql
 
@@ -137,7 +138,7 @@ def test_long_chains_and_huge_hubs_are_clustered_in_few_passes(spark, monkeypatc
 @pytest.mark.parametrize("operator", PARSERS)
 def test_filtering_on_a_verdict_parses_each_message_once_and_in_the_jvm(spark, sample_data, plan_of, operator):
     plan = plan_of(operator(Dataset(spark, sample_data).bronze.read()))
-    assert plan.count("regexp_replace(value") == 1
+    assert plan.count("regexp_replace(value") == plan.count(r"(?s)\A\{") == 1
     assert plan.count("from_json(") <= 3
     assert "Python" not in plan and "Exchange" not in plan
 
@@ -160,6 +161,27 @@ def test_scans_read_only_the_columns_and_rows_needed(spark, sample_data, plan_of
     assert "PushedFilters: [In(eventType" in plan
 
 
+def test_a_batch_is_judged_without_hashing_sorting_or_shuffling_history(spark, sample_data, workspace, always_shuffling):
+    job = jobs.curation_on_copies(spark, sample_data)
+    job.index.catch_up()
+    rulings = Batch(validate_strictly(job.source.read()), workspace).rulings(job.index.table)
+    node = rulings._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "ShuffledHashJoin":
+        node = node.children().head()
+    batch_side, history_side = node.left().toString(), node.right().toString()
+    assert "Bucketed: true" in history_side
+    assert not re.search("Exchange|Sort|sha2", history_side)
+    assert not re.search(r"canonical_json|value#", batch_side)
+
+
+def test_a_curation_batch_starts_few_spark_jobs(spark, sample_data):
+    job = jobs.curation_on_copies(spark, sample_data)
+    scheduler = spark._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    job.run_available()
+    assert scheduler.numTotalJobs() - before <= 14
+
+
 def test_lookups_by_position_skip_the_files_outside_their_offsets(spark, sample_data, plan_of):
     bronze = Dataset(spark, sample_data).bronze.read()
     plan = plan_of(likely_matches(bronze, bronze_of(spark, "abc"), POSITION))

@@ -2,6 +2,7 @@ import os
 import time
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql.types import LongType, StringType
 
 from event_refinery.lineage import materialize, shared_folder, temporary_checkpoints
 from event_refinery.schemas import BRONZE, POSITION, schema_of
-from event_refinery.sources import tables
+from event_refinery.sources import keyed
+from event_refinery.sources.keyed import KeyedTable
 from event_refinery.sources.locations import Location
 from event_refinery.sources.tables import Table, TableNotReadyError
 from event_refinery.sources.upserts import UpsertTable, with_batch_id
@@ -87,32 +89,60 @@ def test_a_read_is_a_snapshot(spark, table):
     assert (snapshot.count(), table.read().count()) == (1, 2)
 
 
-@pytest.mark.parametrize(("listed_files", "rows_read"), [(2, 4), (1, 12)])
-def test_a_lookup_reads_only_the_files_with_a_key(spark, tmp_path, monkeypatch, listed_files, rows_read):
-    monkeypatch.setattr(tables, "_SCAN_WAVES", 0)
-    monkeypatch.setattr(tables, "_MAX_LISTED_FILES", listed_files)
-    table = Table(spark, str(tmp_path / "a table, 100% odd"), BRONZE)
-    for first in range(0, 12, 2):
-        commit(table, [publication("stored", first), publication("stored", first + 1)])
+def test_a_delta_table_is_merged_into(spark, tmp_path, monkeypatch):
+    # A commit made up for the test; without the Delta package, only the statement can be checked.
+    (tmp_path / "_delta_log").mkdir()
+    (tmp_path / "_delta_log" / "0.json").touch()
+    monkeypatch.setattr(spark, "sql", Mock())
+    Table(spark, str(tmp_path), BRONZE, "delta").insert_new(bronze_of(spark, ["a"]), ["topic", "offset"], 1)
+    (statement,) = spark.sql.call_args.args
+    assert "ON stored.`topic` = offered.`topic` AND stored.`offset` = offered.`offset` WHEN NOT MATCHED" in statement
+    parsed = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement.format(rows="rows"))
+    assert parsed.nodeName() == "MergeIntoTable"
 
-    batch = frame(spark, [publication("offered", offset) for offset in (3, 8, 99)])
-    found = column_of(table.read_files_with(batch, POSITION), "offset")
-    assert {3, 8} <= set(found)
-    assert len(found) == rows_read
+
+def totals_of(spark, **totals):
+    return frame(spark, [{"name": name, "total": total} for name, total in totals.items()], TOTAL)
+
+
+def test_a_keyed_table_keeps_its_buckets_and_outlives_a_failed_replacement(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "it's a table, 100% odd"), TOTAL, ("name",))
+    other_session = spark.newSession()
+    other_session.conf.set("spark.sql.shuffle.partitions", "3")
+    table.append(totals_of(other_session, a=1, b=2, c=3))
+    table.append(totals_of(spark, d=4, e=5))
+    with pytest.raises(Exception, match="no room"):
+        table.replace(table.read().withColumn("total", F.raise_error("no room").cast("long")))
+
+    found = table.look_up(totals_of(spark, **dict.fromkeys("abcdef")).select("name"))
+    assert [(row["total"], row["found"]) for row in rows_of(found, "name")] == [
+        *((total, True) for total in range(1, 6)),
+        (None, False),
+    ]
+    assert spark.catalog.listTables() == []
+
+
+def test_generations_from_an_earlier_run_are_left_alone(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), TOTAL, ("name",))
+    table.replace(totals_of(spark, a=0))
+    monkeypatch.delitem(keyed._written, table.path)
+    for total in (1, 2, 3):
+        table.replace(totals_of(spark, a=total))
+    assert sorted(path.name for path in tmp_path.iterdir()) == [f"generation={number}" for number in (1, 3, 4)]
+    assert rows_of(table.read()) == [{"name": "a", "total": 3}]
 
 
 def add_up(rows):
     return rows.groupBy("name").agg(F.sum("total").alias("total"))
 
 
-@pytest.mark.parametrize("scan_waves", [0, 4])
-def test_upserts_count_a_batch_once_however_it_is_replayed(spark, workspace, monkeypatch, scan_waves):
-    monkeypatch.setattr(tables, "_SCAN_WAVES", scan_waves)
-    totals = UpsertTable(workspace.table("totals", with_batch_id(TOTAL)), ("name",))
+@pytest.mark.parametrize(("compaction_period", "stored_rows"), [(10, 7), (1, 5)])
+def test_upserts_count_a_batch_once_however_it_is_replayed(spark, workspace, monkeypatch, compaction_period, stored_rows):
+    monkeypatch.setattr(keyed, "COMPACTION_PERIOD", compaction_period)
+    totals = UpsertTable(KeyedTable(spark, workspace.path("totals"), with_batch_id(TOTAL), ("name",)))
 
     def upsert(batch_id, **changes):
-        rows = [{"name": name, "total": total} for name, total in changes.items()]
-        totals.upsert(frame(spark, rows, TOTAL), batch_id, add_up)
+        totals.upsert(totals_of(spark, **changes), batch_id, add_up)
         return {row["name"]: row["total"] for row in rows_of(totals.read())}
 
     assert upsert(0, a=1, b=1, untouched=1) == {"a": 1, "b": 1, "untouched": 1}
@@ -121,6 +151,16 @@ def test_upserts_count_a_batch_once_however_it_is_replayed(spark, workspace, mon
     for _ in range(2):
         assert upsert(1, a=10, b=10, c=10) == {"a": 11, "b": 11, "c": 10, "untouched": 1}
     assert totals.table.read().count() == 6
+    assert upsert(2, a=100)["a"] == 111
+    assert totals.table.read().count() == stored_rows
+
+
+def test_stored_versions_follow_the_live_keys(spark, workspace):
+    totals = UpsertTable(KeyedTable(spark, workspace.path("totals"), with_batch_id(TOTAL), ("name",)), "total > 0")
+    for batch_id in range(21):
+        totals.upsert(totals_of(spark, steady=1, fleeting=(1, -1)[batch_id % 2]), batch_id, add_up)
+    assert [row["total"] for row in rows_of(totals.read(), "name")] == [1, 21]
+    assert totals.table.read().count() == 3
 
 
 def test_a_workspace_lies_in_the_shared_folder(spark, workspace):
