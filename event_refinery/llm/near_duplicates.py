@@ -24,20 +24,19 @@ from event_refinery.llm.repeats import RepeatSearch, find_repeats, records
 from event_refinery.llm.superminhash import band_keys, signatures
 from event_refinery.llm.tasks import (
     Batches,
-    Keep,
     blocks,
     ids_and_texts,
     lists,
     map_blocks,
     map_groups,
     narrow_side,
-    scratch_tables,
     spread,
     stored,
     without_documents,
 )
 from event_refinery.llm.texts import NOT_SPACE, Texts, count_distinct
 from event_refinery.llm.union_find import link_to_roots, unite
+from event_refinery.sources.workspace import Workspace
 
 _SIGHTINGS_PER_BUCKET = 500_000
 # A tile has two blocks, each of about this many shingles. A document counts as _DOCUMENT_WEIGHT more.
@@ -90,17 +89,17 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     without words, null included, is linked with nothing. Repeated rows get the same result each.
     """
     texts = ids_and_texts(docs)
-    with scratch_tables(docs.sparkSession, "near-duplicates") as keep:
+    with Workspace(docs.sparkSession, "near-duplicates") as scratch:
         schema = "doc_id long, n_shingles long, bands binary"
-        signed = keep(map_blocks(spread(texts), partial(_sign, similarity), schema))
-        members = keep(_bucket_members(signed, similarity))
-        member_texts = keep(texts.join(narrow_side(members.select("doc_id")), "doc_id", "left_semi"))
-        roots = keep(unite(keep(_links_to_leaders(members, member_texts, similarity))))
+        signed = scratch.stage(map_blocks(spread(texts), partial(_sign, similarity), schema))
+        members = scratch.stage(_bucket_members(signed, similarity))
+        member_texts = scratch.stage(texts.join(narrow_side(members.select("doc_id")), "doc_id", "left_semi"))
+        roots = scratch.stage(unite(scratch.stage(_links_to_leaders(members, member_texts, similarity))))
 
-        undecided = keep(_undecided(members, signed, roots, keep))
+        undecided = scratch.stage(_undecided(members, signed, roots, scratch))
         if not undecided.isEmpty():
-            contenders = keep(_with_enough_foreign_shingles(undecided, member_texts, similarity))
-            roots = unite(keep(roots.union(_links_in_tiles(contenders, member_texts, similarity, keep))))
+            contenders = scratch.stage(_with_enough_foreign_shingles(undecided, member_texts, similarity))
+            roots = unite(scratch.stage(roots.union(_links_in_tiles(contenders, member_texts, similarity, scratch))))
 
         component = F.coalesce("linked_to", "doc_id")
         groups = signed.join(roots, "doc_id", "left").select(
@@ -177,18 +176,18 @@ def _links_to_leaders(members: DataFrame, texts: DataFrame, similarity: Similari
     return map_blocks(pairs, verify, _LINK, columns=("text", "other"))
 
 
-def _undecided(members: DataFrame, signed: DataFrame, roots: DataFrame, keep: Keep) -> DataFrame:
+def _undecided(members: DataFrame, signed: DataFrame, roots: DataFrame, scratch: Workspace) -> DataFrame:
     """The documents of buckets that may still hide a link, by ``contest``: the lowest component in the bucket.
 
     A family of similar documents shares many buckets, and this way is compared once rather than in each.
     """
-    placed = keep(
+    placed = scratch.stage(
         members.join(signed.groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles")), "doc_id")
         .join(roots, "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("linked_to", "doc_id").alias("component"), "bands")
     ).withColumn("band", F.explode("bands"))
     # A bucket of two is a leader and its member, which have been compared.
-    mixed = keep(
+    mixed = scratch.stage(
         placed.groupBy("band")
         .agg(F.min("component").alias("contest"), F.max("component").alias("highest"), F.count("*").alias("size"))
         .filter((F.col("contest") < F.col("highest")) & (F.col("size") > 2))
@@ -232,14 +231,14 @@ def _with_enough_foreign_shingles(undecided: DataFrame, texts: DataFrame, simila
     )
 
 
-def _links_in_tiles(contenders: DataFrame, texts: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+def _links_in_tiles(contenders: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Workspace) -> DataFrame:
     """Every link between the components of a contest.
 
     The contest's largest component, its core, needs no comparing with itself. The other documents fill the
     first blocks and the core the last ones, and each of the first blocks makes a tile with every later block.
     """
     weight = F.col("weight")
-    layouts = keep(
+    layouts = scratch.stage(
         contenders.groupBy("contest", "component")
         .agg(F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"))
         .groupBy("contest")

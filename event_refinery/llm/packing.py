@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from event_refinery.llm.arrays import bounds_of, ranges
-from event_refinery.llm.tasks import binaries, ids_and_texts, map_blocks, map_groups, scratch_tables, spread, stored
+from event_refinery.llm.tasks import binaries, ids_and_texts, map_blocks, map_groups, spread, stored
 from event_refinery.llm.tokenization import ENCODING_BLOCK_BYTES, TokenizerFile
+from event_refinery.sources.workspace import Workspace
 
 SEQUENCE_TOKENS = 2048
 GROUP_ITEMS = 100_000
@@ -61,17 +62,17 @@ def pack_pieces(
     error, and a null length counts as none. Repeated rows are packed separately, and equal lengths in the order
     in which they were read. Only lengths take part in the packing, so the other columns may be large.
     """
-    with scratch_tables(pieces.sparkSession, "packing") as keep:
+    with Workspace(pieces.sparkSession, "packing") as scratch:
         # The numbers are only used as read back, so it does not matter that a retried task may give others.
         number = F.monotonically_increasing_id().alias("item")
-        numbered = keep(pieces.drop("sequence_id", "offset").select(number, F.struct("*").alias("row")))
+        numbered = scratch.stage(pieces.drop("sequence_id", "offset").select(number, F.struct("*").alias("row")))
         items = numbered.select("item", F.coalesce(F.col("row.length").cast("long"), F.lit(0)).alias("length"))
         count, levels = items.count(), []
         while True:
             groups = max(1, math.ceil(count / group_items))
             dealt = items.withColumn("group", F.pmod(F.xxhash64("item", F.lit(len(levels))), F.lit(groups)))
             schema = "item long, sequence_id long, offset long, filled long"
-            levels.append(keep(map_groups(dealt, ["group"], partial(_pack_group, capacity), schema)))
+            levels.append(scratch.stage(map_groups(dealt, ["group"], partial(_pack_group, capacity), schema)))
             is_underfull = (F.col("item") == F.col("sequence_id")) & (F.col("filled") < nearly_full * capacity)
             items = levels[-1].filter(is_underfull).select("item", F.col("filled").alias("length"))
             # Sequences over half full never fit together, so the tree also ends where it stops narrowing.

@@ -8,7 +8,7 @@ lowers the variance, and a set is finished as soon as every slot has had an offe
 
 import numpy as np
 
-from event_refinery.llm.arrays import GOLDEN, mix, owners
+from event_refinery.llm.arrays import mix, owners
 
 _EMPTY = np.iinfo(np.uint64).max
 # An offer is a fixed-point number: its step, then this many bits of fraction.

@@ -4,7 +4,6 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -16,18 +15,15 @@ from pyspark.sql import functions as F
 
 import event_refinery
 from event_refinery.llm.arrays import bounds_of
-from event_refinery.operators.joins import BROADCAST_BYTES
+from event_refinery.operators.joins import rows_fit_broadcast
 from event_refinery.sources.workspace import Workspace
 
 # Small enough for a block's working arrays to stay near the processor.
 BLOCK_BYTES = 2**20
 # Each row counts as this much more, which bounds the rows in a block of short texts.
 _ROW_BYTES = 512
-# What a row costs in a broadcast hash table, beside its values.
-_HASHED_ROW_BYTES = 48
 
 Batches = Iterable[pa.RecordBatch]
-Keep = Callable[[DataFrame], DataFrame]
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -72,8 +68,7 @@ def narrow_side(numbers: DataFrame) -> DataFrame:
 
     A larger one is shuffled with the other side of its join, where adaptive execution splits any hot key.
     """
-    fits = numbers.count() * (8 * len(numbers.columns) + _HASHED_ROW_BYTES) <= BROADCAST_BYTES
-    return F.broadcast(numbers) if fits else numbers
+    return F.broadcast(numbers) if rows_fit_broadcast(numbers.count(), 8 * len(numbers.columns)) else numbers
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -145,14 +140,4 @@ def matrix_column(matrix: np.ndarray) -> pa.BinaryArray:
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """``rows``, computed now and read back from a new table in the shared folder."""
-    return Workspace(rows.sparkSession, purpose).store("rows", rows).read()
-
-
-@contextmanager
-def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
-    """A function like :func:`stored`, whose tables are removed at the end of the block."""
-    workspace = Workspace(spark, purpose)
-    try:
-        yield lambda rows: workspace.store(uuid.uuid4().hex, rows).read()
-    finally:
-        workspace.discard()
+    return Workspace(rows.sparkSession, purpose).stage(rows)

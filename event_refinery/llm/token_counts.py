@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
-from event_refinery.llm.tasks import ids_and_texts, map_blocks, narrow_side, scratch_tables, spread, stored
+from event_refinery.llm.tasks import ids_and_texts, map_blocks, narrow_side, spread, stored
 from event_refinery.llm.tokenization import ENCODING_BLOCK_BYTES, TokenizerFile
 from event_refinery.operators.joins import salt
 from event_refinery.sources.tables import Table
+from event_refinery.sources.workspace import Workspace
 
 CACHE = StructType().add("tokenizer", StringType()).add("content", BinaryType()).add("n_tokens", LongType())
 
@@ -39,8 +40,8 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_path: str) ->
         counts = np.diff(shared.value.encode(block["text"])[1])
         return {"doc_id": block["doc_id"], "text_hash": block["text_hash"], "n_tokens": counts}
 
-    with scratch_tables(spark, "token-counting") as keep:
-        rows = keep(
+    with Workspace(spark, "token-counting") as scratch:
+        rows = scratch.stage(
             texts.select(
                 "doc_id",
                 "text_hash",
@@ -50,7 +51,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_path: str) ->
             )
         )
         known = cache.read_or_empty().filter(F.col("tokenizer") == tokenizer.digest)
-        contents = keep(
+        contents = scratch.stage(
             rows.groupBy("content")
             .agg(F.min(F.struct("doc_id", "text_hash")).alias("copy"), F.collect_set("salt").alias("salts"))
             .join(known.groupBy("content").agg(F.min("n_tokens").alias("n_tokens")), "content", "left")
@@ -61,7 +62,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_path: str) ->
         if not misses.isEmpty():
             to_encode = texts.join(narrow_side(misses.select(*copy)), copy, "left_semi")
             schema = "doc_id long, text_hash long, n_tokens long"
-            encoded = keep(misses.join(map_blocks(to_encode, encode, schema, ENCODING_BLOCK_BYTES).distinct(), copy))
+            encoded = scratch.stage(misses.join(map_blocks(to_encode, encode, schema, ENCODING_BLOCK_BYTES).distinct(), copy))
             cache.append(encoded.withColumn("tokenizer", F.lit(tokenizer.digest)))
             counts = counts.unionByName(encoded)
         # A count is repeated for each salt that its copies have, so a much-copied text is joined in many tasks.

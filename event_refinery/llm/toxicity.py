@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from event_refinery.llm.arrays import GOLDEN, eight_bytes_at, owners
 from event_refinery.llm.ordinal import SparseRows, fit_ordinal, logistic
-from event_refinery.llm.tasks import Batches, blocks, ids_and_texts, lists, map_batches, scratch_tables, spread
+from event_refinery.llm.tasks import Batches, blocks, ids_and_texts, lists, map_batches, spread
 from event_refinery.llm.texts import LETTERS_AND_DIGITS, Texts, Words
 from event_refinery.llm.training import labelled_sample
+from event_refinery.sources.workspace import Workspace
 
 # The bounds on the sample that is fitted, in documents and in features.
 MAX_EXAMPLES = 20_000
@@ -137,8 +138,8 @@ class ToxicityModel:
         many grades by how densely they have telling terms, a stand-in for severities that nobody has rated.
         """
         marks = labels.select("doc_id", F.col("grade").cast("int").alias("label"))
-        with scratch_tables(docs.sparkSession, "toxicity") as keep:
-            sample = keep(labelled_sample(docs, marks, max_examples))
+        with Workspace(docs.sparkSession, "toxicity") as scratch:
+            sample = scratch.stage(labelled_sample(docs, marks, max_examples))
             terms, evidence = _telling_terms(sample, max_features)
             rows, marked = _collect_rows(sample, terms)
         if flag_levels:
