@@ -7,6 +7,9 @@ yet no link within a bucket may be lost. So there are two passes:
 2. Where a bucket still holds several components, those are compared in full, in tiles of bounded size. Only
    documents with enough of their shingles in other components can have a link left, so only they take part.
    That rules out those that merely share a licence or a menu.
+
+What remains quadratic is a crowd of documents that all just miss the threshold, since only comparing them shows
+that. The tiles spread that work over the cluster, and no pair ever leaves its task.
 """
 
 from collections.abc import Iterator
@@ -25,6 +28,7 @@ from event_refinery.llm.superminhash import band_keys, signatures
 from event_refinery.llm.tasks import (
     Batches,
     blocks,
+    cuts,
     ids_and_texts,
     lists,
     map_blocks,
@@ -39,10 +43,14 @@ from event_refinery.llm.union_find import link_to_roots, unite
 from event_refinery.sources.workspace import Workspace
 
 _SIGHTINGS_PER_BUCKET = 500_000
-# A tile has two blocks, each of about this many shingles. A document counts as _DOCUMENT_WEIGHT more.
-BLOCK_SHINGLES = 300_000
-_DOCUMENT_WEIGHT = 400
-_SHINGLES_PER_PRODUCT = 4096
+# A tile has two blocks. A contest is cut into about _BLOCKS of them, within these bounds on a block's shingles.
+_BLOCKS = 16
+MIN_BLOCK_SHINGLES, MAX_BLOCK_SHINGLES = 20_000, 800_000
+# A document counts as this many shingles more, which bounds the documents in a block.
+_DOCUMENT_WEIGHT = 100
+# Shingles in this share of a tile's documents are matched by a matrix product, and rarer ones by their lists.
+_DENSE_SHARE = 1 / 16
+_PAIRS_AT_ONCE = 2**19
 # A shingle that one task sees more often is taken to be in several components, which at worst costs comparisons.
 _COMMON = 32
 
@@ -90,7 +98,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     """
     texts = ids_and_texts(docs)
     with Workspace(docs.sparkSession, "near-duplicates") as scratch:
-        schema = "doc_id long, n_shingles long, bands binary"
+        schema = "doc_id long, n_shingles long, set_hash long, bands binary"
         signed = scratch.stage(map_blocks(spread(texts), partial(_sign, similarity), schema))
         members = scratch.stage(_bucket_members(signed, similarity))
         member_texts = scratch.stage(texts.join(narrow_side(members.select("doc_id")), "doc_id", "left_semi"))
@@ -118,7 +126,8 @@ def _sign(similarity: Similarity, block: pa.RecordBatch) -> dict:
     keys = band_keys(signatures(shingles, bounds, similarity.bands * similarity.band_slots), similarity.bands)
     sizes = np.diff(bounds)
     bands = pa.array([row.tobytes() if size else b"" for row, size in zip(keys, sizes)], pa.binary())
-    return {"doc_id": block["doc_id"], "n_shingles": sizes, "bands": bands}
+    set_hashes = np.diff(arrays.bounds_of(shingles.view(np.int64))[bounds])
+    return {"doc_id": block["doc_id"], "n_shingles": sizes, "set_hash": set_hashes, "bands": bands}
 
 
 def _bucket_members(signed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -179,27 +188,29 @@ def _links_to_leaders(members: DataFrame, texts: DataFrame, similarity: Similari
 def _undecided(members: DataFrame, signed: DataFrame, roots: DataFrame, scratch: Workspace) -> DataFrame:
     """The documents of buckets that may still hide a link, by ``contest``: the lowest component in the bucket.
 
-    A family of similar documents shares many buckets, and this way is compared once rather than in each.
+    A family of similar documents shares many buckets, and this way is compared once rather than in each. Of equal
+    sets in a component, one stands for all. Each contest comes with the size of the bucket's ``smallest`` set.
     """
     placed = scratch.stage(
-        members.join(signed.groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles")), "doc_id")
+        members.join(signed.drop("bands"), "doc_id")
         .join(roots, "doc_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("linked_to", "doc_id").alias("component"), "bands")
+        .select("doc_id", "n_shingles", "set_hash", F.coalesce("linked_to", "doc_id").alias("component"), "bands")
+        .dropDuplicates(["set_hash", "component"])
     ).withColumn("band", F.explode("bands"))
     # A bucket of two is a leader and its member, which have been compared.
-    mixed = scratch.stage(
-        placed.groupBy("band")
-        .agg(F.min("component").alias("contest"), F.max("component").alias("highest"), F.count("*").alias("size"))
-        .filter((F.col("contest") < F.col("highest")) & (F.col("size") > 2))
-        .select("band", "contest")
+    is_open = (F.min("component") < F.max("component")) & (F.count("*") > 2)
+    buckets = placed.groupBy("band").agg(
+        F.min("component").alias("contest"), F.min("n_shingles").alias("smallest"), is_open.alias("is_open")
     )
-    return placed.join(narrow_side(mixed), "band").groupBy("doc_id", "component", "n_shingles").agg(
-        F.collect_set("contest").alias("contests")
+    return (
+        placed.join(narrow_side(scratch.stage(buckets.filter("is_open"))), "band")
+        .groupBy("doc_id", "component", "n_shingles")
+        .agg(F.collect_set(F.struct("contest", "smallest")).alias("contests"))
     )
 
 
 def _with_enough_foreign_shingles(undecided: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those ``undecided`` documents of which a threshold's share of shingles is also in other components."""
+    """Those ``undecided`` documents that could have a link if one other set had all their foreign shingles."""
 
     def sight(batches: Batches) -> Iterator[np.ndarray]:
         for block in blocks(batches):
@@ -226,8 +237,12 @@ def _with_enough_foreign_shingles(undecided: DataFrame, texts: DataFrame, simila
     with_texts = texts.join(narrow_side(undecided.select("doc_id", "component")), "doc_id")
     buckets = undecided.agg(F.sum("n_shingles")).first()[0] // _SIGHTINGS_PER_BUCKET
     counted = undecided.join(find_repeats(with_texts, search, buckets), "doc_id")
-    return counted.filter(similarity.reached(F.col("foreign"), F.col("n_shingles"))).select(
-        "doc_id", "component", "n_shingles", F.explode("contests").alias("contest")
+    union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("foreign"), F.lit(0))
+    return (
+        counted.select("*", F.inline("contests"))
+        .filter(similarity.reached(F.col("foreign"), union))
+        .select("doc_id", "component", "n_shingles", "contest")
+        .distinct()
     )
 
 
@@ -238,14 +253,15 @@ def _links_in_tiles(contenders: DataFrame, texts: DataFrame, similarity: Similar
     first blocks and the core the last ones, and each of the first blocks makes a tile with every later block.
     """
     weight = F.col("weight")
+    block_size = F.least(F.greatest(F.sum(weight) / _BLOCKS, F.lit(MIN_BLOCK_SHINGLES)), F.lit(MAX_BLOCK_SHINGLES))
     layouts = scratch.stage(
         contenders.groupBy("contest", "component")
         .agg(F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"))
         .groupBy("contest")
         .agg(
             F.max(F.struct(weight, "component"))["component"].alias("core"),
-            F.ceil((F.sum(weight) - F.max(weight)) / BLOCK_SHINGLES).alias("outer_blocks"),
-            F.ceil(F.max(weight) / BLOCK_SHINGLES).alias("core_blocks"),
+            F.ceil((F.sum(weight) - F.max(weight)) / block_size).alias("outer_blocks"),
+            F.ceil(F.max(weight) / block_size).alias("core_blocks"),
         )
         .filter(F.col("outer_blocks") > 0)
     )
@@ -264,20 +280,35 @@ def _links_in_tiles(contenders: DataFrame, texts: DataFrame, similarity: Similar
 
 
 def _compare_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
-    """Intersect all sets of a tile by matrix products, and return a forest of the components that link up."""
+    """Compare all sets of different components in a tile, and return a forest of the components that link up."""
     shingles, bounds = similarity.sets(tile["text"])
-    component, sizes, order = tile["component"].to_numpy(), np.diff(bounds), np.argsort(shingles)
-    row, heads = arrays.owners(bounds)[order], arrays.run_heads(shingles[order])
-    runs = arrays.run_bounds(heads)
-    crossing = np.logical_or.reduceat(arrays.run_heads(component[row]) & ~heads, runs[:-1])
-    row, columns = row[np.repeat(crossing, np.diff(runs))], arrays.bounds_of(np.diff(runs)[crossing])
-
-    common = np.zeros((len(tile), len(tile)), np.int64)
-    for first in range(0, len(columns) - 1, _SHINGLES_PER_PRODUCT):
-        part = columns[first : first + _SHINGLES_PER_PRODUCT + 1]
-        has = np.zeros((len(tile), len(part) - 1), np.float32)
-        has[row[part[0] : part[-1]], arrays.owners(part)] = 1
-        common += (has @ has.T).astype(np.int32)
-    left, right = np.nonzero((common > 0) & similarity.reached(common, sizes[:, None] + sizes - common))
-    apart = component[left] > component[right]
-    return link_to_roots(component[left[apart]], component[right[apart]])
+    component, sizes = tile["component"].to_numpy(), np.diff(bounds)
+    components, counts = np.unique(component, return_counts=True)
+    forest = link_to_roots(component[:0], component[:0])
+    for rows, common in _intersections(shingles, bounds, np.flatnonzero(component != components[counts.argmax()])):
+        left, right = np.nonzero(similarity.reached(common, np.maximum(sizes[rows], 1)[:, None] + sizes - common))
+        forest = link_to_roots(
+            np.append(forest["doc_id"], component[rows[left]]), np.append(forest["linked_to"], component[right])
+        )
+    return forest
+
+
+def _intersections(shingles: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Some of the ``chosen`` sets at a time, and how many shingles each has in common with each of all sets."""
+    count, owner, order = len(bounds) - 1, arrays.owners(bounds), np.argsort(shingles)
+    holders, runs = owner[order], arrays.run_bounds(arrays.run_heads(shingles[order]))
+    lengths, run = np.diff(runs), np.empty_like(order)
+    run[order] = arrays.owners(runs)
+
+    is_dense = lengths > max(1, _DENSE_SHARE * count)
+    matrix, in_matrix = np.zeros((count, is_dense.sum()), np.float32), is_dense[run]
+    matrix[owner[in_matrix], arrays.bounds_of(is_dense)[run[in_matrix]]] = 1
+    lengths[is_dense] = 0
+
+    listed = np.diff(arrays.bounds_of(lengths[run])[bounds])
+    for some in cuts(listed[chosen] + count, _PAIRS_AT_ONCE):
+        rows = chosen[some]
+        own = run[arrays.ranges(bounds[rows], bounds[rows + 1] - bounds[rows])]
+        cells = np.repeat(np.arange(len(rows)) * count, listed[rows]) + holders[arrays.ranges(runs[own], lengths[own])]
+        common = np.bincount(cells, minlength=len(rows) * count).reshape(-1, count)
+        yield rows, common + (matrix[rows] @ matrix.T).astype(np.int32)

@@ -69,7 +69,7 @@ def test_the_threshold_is_exact_and_links_chain(spark):
 
 
 def test_crowded_buckets_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 20_000)
+    monkeypatch.setattr(near_duplicates, "MIN_BLOCK_SHINGLES", 5_000)
     chance, original, footer = random.Random(5), prose("original", 120), prose("footer", 60)
     texts = [edited(original, chance.sample(range(0, 120, 6), chance.randint(2, 5))) for _ in range(300)]
     texts += [f"{prose(n, chance.randint(5, 40))} {footer}" for n in range(200)] + [prose("copy", 50)] * 250
