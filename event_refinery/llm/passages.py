@@ -14,6 +14,7 @@ shingles wide, so they stand for all long subsequences in little space (Peng, Wa
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -326,13 +327,29 @@ def _stretches(shared: np.ndarray, length: int, needed: float) -> Iterator[slice
 
 
 def _counterpart(passage: np.ndarray, other: np.ndarray) -> tuple[slice, float]:
-    """The part of ``other`` most like ``passage``: the richest of its length, or all that lies between matches."""
+    """The most similar of the :func:`_alignments`, and its similarity."""
+    best = slice(0, 0), 0.0
+    for part in _alignments(passage, other):
+        best = max(best, (part, _jaccard(passage, other[part])), key=itemgetter(1))
+        if best[1] == 1:
+            break
+    return best
+
+
+def _alignments(passage: np.ndarray, other: np.ndarray) -> Iterator[slice]:
+    """Parts of ``other`` that may correspond to ``passage``, with which it shares some shingle."""
     shared = _among(other, passage)
     length, totals, places = min(len(passage), len(other)), arrays.bounds_of(shared), np.flatnonzero(shared)
+    # The part of equal length with the most matches.
     richest = np.argmax(totals[length:] - totals[:-length])
-    options = dict.fromkeys([(richest, richest + length), (places[0], places[-1] + 1)])
-    scored = [(slice(start, end), _jaccard(passage, other[start:end])) for start, end in options]
-    return max(scored, key=lambda option: option[1])
+    yield slice(richest, richest + length)
+    # All that lies between the first match and the last, which is better after insertions.
+    if places[-1] + 1 - places[0] != length:
+        yield slice(places[0], places[-1] + 1)
+    # A run of matches that is most of the passage. In a repetitive text, a few others would outweigh it.
+    longest = max(np.split(places, np.flatnonzero(np.diff(places) > 1) + 1), key=len)
+    if length / 2 < len(longest) < len(places):
+        yield slice(longest[0], longest[-1] + 1)
 
 
 def _jaccard(first: np.ndarray, second: np.ndarray) -> float:

@@ -65,6 +65,12 @@ def test_edited_passages_are_found_and_short_or_distant_ones_are_not(spark):
     assert counts == {0: 0, 1: 150, 2: 50, 3: 0, 4: 0, 5: 0}
 
 
+def test_a_repetitive_passage_is_found_although_its_source_has_its_words_twice(spark):
+    passage = "ha " * 45 + "ho " * 40
+    texts = {1: f"{'ho ' * 8}{passage}{'hi ' * 20}", 2: f"ha ha ha {passage}{'hu ' * 20}"}
+    assert by_id(remove_repeated_passages(frame(spark, texts)), "n_repeated_words") == {1: 0, 2: 88}
+
+
 def test_a_passage_in_a_third_of_the_corpus_stays_once(spark):
     texts = {n: f"{prose(n, 40)} x{n} {prose('hot' if n % 3 == 0 else -n, 60)} y{n}" for n in range(900)}
     counts = by_id(remove_repeated_passages(frame(spark, texts)), "n_repeated_words")
