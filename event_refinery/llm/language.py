@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from event_refinery.llm.tasks import ids_and_texts, map_blocks, spread
@@ -83,7 +83,8 @@ class LanguageModel:
 
         right = np.ones(codes.shape)
         np.add.at(right, language, (vectors @ weights + mean_target) * targets > 0)
-        return cls(languages, codes, weights, mean_target - centre @ weights, right / right.sum(axis=1, keepdims=True))
+        reliability = right / right.sum(axis=1, keepdims=True)
+        return cls(languages, codes, weights.astype(float), mean_target - centre @ weights, reliability)
 
     def decode(self, margins: np.ndarray) -> np.ndarray:
         """From each text's margin for each bit to its confidence in each language; they add up to one."""
@@ -119,5 +120,5 @@ class LanguageModel:
         return map_blocks(texts, predict, "doc_id long, lang_pred string, score double, ambiguous boolean")
 
 
-def _has_letter():
+def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")

@@ -18,7 +18,7 @@ from event_refinery.llm.tasks import blocks, ids_and_texts, spread, supply_code
 from event_refinery.llm.texts import NOT_SPACE, Texts, count_distinct
 from event_refinery.llm.training import collect_features, labelled_sample, root_frequencies, term_counts
 
-# The bound on the sample that is fitted and broadcast: with 64 dimensions, 4 MB of vectors.
+# The bound on the sample that is fitted and broadcast: with 64 dimensions, 8 MB of vectors.
 MAX_EXAMPLES = 16_384
 DIMENSIONS = 64
 NEIGHBOURS = 15
@@ -40,6 +40,8 @@ _SHAPE_TERMS, _WORD_TERMS, _RECURRENCE_TERMS = 8**3, 504, 8
 _TERMS = _SHAPE_TERMS + _WORD_TERMS + _RECURRENCE_TERMS
 
 _COSINES_AT_ONCE = 2**20
+# Cosines this close are a tie. Rounding differs with a text's place in its block, and must not choose its neighbours.
+_TIE = 1e-12
 
 
 def term_vectors(texts: Texts) -> np.ndarray:
@@ -81,8 +83,8 @@ class QualityModel:
         centre = vectors.sum(axis=0) / max(1, len(vectors))
         vectors -= centre
         # The right singular vectors are the eigenvectors of the terms' Gram matrix, whose size is fixed.
-        basis = np.ascontiguousarray(np.linalg.eigh(vectors.T @ vectors).eigenvectors[:, ::-1][:, :dimensions])
-        return cls(centre, basis, _unit_rows(vectors @ basis), marked.astype(np.float32), neighbours)
+        basis = np.linalg.eigh(vectors.T @ vectors).eigenvectors[:, -dimensions:].copy()
+        return cls(centre, basis.astype(float), _unit_rows((vectors @ basis).astype(float)), marked, neighbours)
 
     def embed(self, texts: Texts) -> np.ndarray:
         """Each text's unit vector in the latent space."""
@@ -97,7 +99,7 @@ class QualityModel:
         for start in range(0, len(vectors), step):
             cosines = vectors[start : start + step] @ self.examples.T
             nearest = np.partition(cosines, last, axis=1)[:, last:]
-            row, example = np.divmod(np.flatnonzero(cosines >= nearest[:, :1]), count)
+            row, example = np.divmod(np.flatnonzero(cosines >= nearest[:, :1] - _TIE), count)
             weights = np.exp2((cosines[row, example] - nearest.max(axis=1)[row]) / HALVING_COSINE)
             scores[start : start + step] = np.bincount(row, weights * self.labels[example]) / np.bincount(row, weights)
         return scores

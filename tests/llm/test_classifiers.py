@@ -49,7 +49,7 @@ def test_language_on_held_out_documents(spark, sample_data):
 def test_held_out_labels_are_not_learnt(spark, sample_data, workspace):
     remainder = F.crc32(F.col("doc_id").cast("string"))
     docs, labels = (reports.read_table(spark, sample_data, name) for name in ("documents", "labels"))
-    flipped = {name: F.when(remainder % 3 == 1, 1 - F.col(name)).otherwise(F.col(name)) for name in ("quality", "toxic")}
+    flipped = {name: F.abs(F.col(name) - (remainder % 3 == 1).cast("int")) for name in ("quality", "toxic")}
     workspace.store("labels.parquet", labels.withColumns(flipped))
     workspace.store("documents.parquet", docs.withColumn("lang", F.when(remainder % 4 == 2, "xx").otherwise(docs.lang)))
     for report, column in (
@@ -57,7 +57,7 @@ def test_held_out_labels_are_not_learnt(spark, sample_data, workspace):
         (reports.toxicity_severity, "expected_severity"),
         (reports.languages, "score"),
     ):
-        expected = pytest.approx(by_id(report(spark, sample_data), column), abs=1e-4)
+        expected = pytest.approx(by_id(report(spark, sample_data), column), abs=1e-9)
         assert by_id(report(spark, workspace.root), column) == expected
 
 
@@ -65,17 +65,20 @@ def test_a_sample_is_bounded_and_can_be_balanced(spark):
     docs = frame(spark, {n: f"text {n}" for n in range(2000)})
     labels = spark.range(5000).select(F.col("id").alias("doc_id"), (F.col("id") % 100 == 0).alias("label"))
     assert 70 <= labelled_sample(docs, labels, 100).count() <= 100
-    assert dict(labelled_sample(docs, labels, 100, balanced=True).groupBy("label").count().collect()) == {True: 20, False: 80}
+    balanced = labelled_sample(docs, labels, 100, balanced=True)
+    assert dict(balanced.groupBy("label").count().collect()) == {True: 20, False: 80}
 
 
 def test_votes_equal_brute_force():
     chance = np.random.default_rng(1)
-    examples, vectors = (rows / np.linalg.norm(rows, axis=1, keepdims=True) for rows in chance.normal(size=(2, 1500, 8)))
+    points = chance.normal(size=(2, 1500, 8))
+    examples, vectors = points / np.linalg.norm(points, axis=2, keepdims=True)
     labels = chance.integers(0, 2, 1500)
     scores = QualityModel(None, None, examples, labels, neighbours=7).vote(vectors)
     for vector, score in zip(vectors, scores):
         nearest = np.argsort(examples @ vector)[-7:]
-        assert score == pytest.approx(np.average(labels[nearest], weights=2 ** (examples[nearest] @ vector / HALVING_COSINE)))
+        weights = 2 ** (examples[nearest] @ vector / HALVING_COSINE)
+        assert score == pytest.approx(np.average(labels[nearest], weights=weights))
 
 
 def test_neighbours_tied_with_the_last_all_vote():
@@ -98,7 +101,8 @@ def test_ordinal_regression_recovers_its_weights_and_thresholds():
     chance = np.random.default_rng(1)
     matrix = chance.random((8000, 3)) * (chance.random((8000, 3)) < 0.5)
     grades = np.searchsorted([-1, 0.5, 3], matrix @ [4, -2, 0] + chance.logistic(size=8000))
-    weights, thresholds = fit_ordinal(SparseRows(*matrix.nonzero(), matrix[matrix > 0], matrix.shape), grades, np.full(3, 10))
+    rows = SparseRows(*matrix.nonzero(), matrix[matrix > 0], matrix.shape)
+    weights, thresholds = fit_ordinal(rows, grades, np.full(3, 10))
     assert [*weights, *thresholds] == pytest.approx([4, -2, 0, -1, 0.5, 3], abs=0.2)
 
 
@@ -132,7 +136,8 @@ def test_codewords_differ_in_over_half_their_bits(count):
 def test_languages_wrong_bits_mixtures_and_odd_texts(spark, odd_docs):
     names = [*SYLLABLES, None]
     rows = [(n, prose(n, 40, names[n % 5] or "aa"), names[n % 5]) for n in range(300)] + [(300, None, "zz")]
-    model = LanguageModel.fit(with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = LanguageModel.fit(with_clashing_columns(docs))
     assert model.languages.tolist() == [*SYLLABLES]
     for flip in 1 - 2 * np.eye(model.codes.shape[1]):
         assert model.decode(model.codes * flip).argmax(axis=1).tolist() == [0, 1, 2, 3]
