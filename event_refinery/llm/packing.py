@@ -7,7 +7,7 @@ items of the next level, where fewer groups pack them again, and so on up a tree
 
 import math
 from collections import defaultdict
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -62,11 +62,11 @@ def pack_pieces(
     error, and a null length counts as none. Repeated rows are packed separately, and equal lengths in the order
     in which they were read. Only lengths take part in the packing, so the other columns may be large.
     """
+    # The numbers are only used as read back, so it does not matter that a retried task may give others.
+    number = F.monotonically_increasing_id().alias("item")
+    numbered = stored(pieces.drop("sequence_id", "offset").select(number, F.struct("*").alias("row")), "pieces")
+    items = numbered.select("item", F.coalesce(F.col("row.length").cast("long"), F.lit(0)).alias("length"))
     with Workspace(pieces.sparkSession, "packing") as scratch:
-        # The numbers are only used as read back, so it does not matter that a retried task may give others.
-        number = F.monotonically_increasing_id().alias("item")
-        numbered = scratch.stage(pieces.drop("sequence_id", "offset").select(number, F.struct("*").alias("row")))
-        items = numbered.select("item", F.coalesce(F.col("row.length").cast("long"), F.lit(0)).alias("length"))
         count, levels = items.count(), []
         while True:
             groups = max(1, math.ceil(count / group_items))
@@ -78,15 +78,17 @@ def pack_pieces(
             # Sequences over half full never fit together, so the tree also ends where it stops narrowing.
             if groups == 1 or (count := items.count()) > (groups - 1) * group_items:
                 break
+        places = stored(reduce(_placed_within, (level.drop("filled") for level in reversed(levels))), "places")
+    return numbered.join(places, "item").select("row.*", "sequence_id", "offset")
 
-        places = levels.pop().drop("filled")
-        for level in reversed(levels):
-            places = level.join(places.toDF("sequence_id", "outer_id", "shift"), "sequence_id", "left").select(
-                "item",
-                F.coalesce("outer_id", "sequence_id").alias("sequence_id"),
-                (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"),
-            )
-        return stored(numbered.join(places, "item").select("row.*", "sequence_id", "offset"), "packed-pieces")
+
+def _placed_within(outer: DataFrame, inner: DataFrame) -> DataFrame:
+    """The places of ``inner`` items, where the ``outer`` level has moved their sequence into another."""
+    return inner.join(outer.toDF("sequence_id", "outer_id", "shift"), "sequence_id", "left").select(
+        "item",
+        F.coalesce("outer_id", "sequence_id").alias("sequence_id"),
+        (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"),
+    )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -44,10 +44,9 @@ def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> QualityM
     return QualityModel.fit(docs, read_table(spark, folder, "labels").filter(~_label_is_held_out()))
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of ``docs`` goes in the training sequences, with a checksum of its token ids."""
-    pieces = cut_into_pieces(docs, TokenizerFile.read(TOKENIZER), END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """``docs`` as pieces that fit a sequence, each with its token ids and a checksum of them."""
+    return cut_into_pieces(docs, TokenizerFile.read(TOKENIZER), END_ID).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,8 +109,8 @@ def token_counts(spark: SparkSession, folder: str, cache_path: str | None = None
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The :func:`packing_layout` of all documents."""
-    return packing_layout(read_table(spark, folder, "documents"))
+    """Where each piece of each document goes in sequences of 2,048 tokens."""
+    return pack_pieces(token_pieces(read_table(spark, folder, "documents")).drop("token_ids"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,8 @@ def count_gapless_sequences(rows, capacity):
 
 
 def pack_lengths(spark, lengths, **settings):
-    pieces = spark.createDataFrame([(n, "a", "b", "c") for n in lengths], "length int, item string, row string, offset string")
+    schema = "length int, item string, row string, offset string"
+    pieces = spark.createDataFrame([(n, "a", "b", "c") for n in lengths], schema)
     rows = pack_pieces(pieces, 100, **settings).collect()
     assert Counter((row.length, row.item, row.row) for row in rows) == Counter((n, "a", "b") for n in lengths)
     return count_gapless_sequences(rows, 100)
