@@ -4,13 +4,17 @@ Each stage takes a session, the documents that the stage before it kept, and the
 ``documents``, ``labels`` and ``benchmark``. All but the last return documents, with their columns unchanged.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from event_refinery.llm.decontamination import without_contaminated
 from event_refinery.llm.near_duplicates import without_near_duplicates
+from event_refinery.llm.packing import assemble_sequences, pack_pieces
 from event_refinery.llm.repeated_windows import without_repeated_windows
-from event_refinery.llm.reports import packing_layout, quality_model, read_table
+from event_refinery.llm.reports import quality_model, read_table, token_pieces
+from event_refinery.session import session_builder
 from event_refinery.sources.workspace import Workspace
 
 
@@ -38,8 +42,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents' tokens out in sequences of 2,048: one row per piece of a document."""
-    return packing_layout(docs)
+    """Pack the documents into sequences of 2,048 tokens: a row per piece, with its token ids and its place."""
+    return pack_pieces(token_pieces(docs))
 
 
 STAGES = [
@@ -61,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         previous = workspace
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and store one row per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--dataset", required=True, metavar="PATH", help="the folder with the tables")
+    parser.add_argument("--output", required=True, metavar="PATH", help="a new table for the sequences")
+    given = parser.parse_args()
+    assemble_sequences(run(session_builder("corpus-pipeline").getOrCreate(), given.dataset)).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
