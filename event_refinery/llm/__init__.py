@@ -9,6 +9,7 @@ and its own docstring says what they come to there:
   they do not, what is found for that id applies to each of them.
 - Other columns are ignored whatever their names. Functions that return documents pass them on unchanged.
 
+Operators read their input more than once, so it should be a stored table rather than the result of a long plan.
 Spark partitions, shuffles and joins; inside a task, NumPy works on a megabyte or so of text at a time.
 Intermediate tables go to new folders under ``spark.checkpoint.dir``, so a lost executor costs only its tasks.
 """

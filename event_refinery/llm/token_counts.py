@@ -62,7 +62,8 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_path: str) ->
         if not misses.isEmpty():
             to_encode = texts.join(narrow_side(misses.select(*copy)), copy, "left_semi")
             schema = "doc_id long, text_hash long, n_tokens long"
-            encoded = scratch.stage(misses.join(map_blocks(to_encode, encode, schema, ENCODING_BLOCK_BYTES).distinct(), copy))
+            new_counts = map_blocks(to_encode, encode, schema, ENCODING_BLOCK_BYTES).distinct()
+            encoded = scratch.stage(misses.join(new_counts, copy))
             cache.append(encoded.withColumn("tokenizer", F.lit(tokenizer.digest)))
             counts = counts.unionByName(encoded)
         # A count is repeated for each salt that its copies have, so a much-copied text is joined in many tasks.

@@ -1,6 +1,7 @@
 """Small corpora for the tests. Every text, insult and language here is made up."""
 
 import random
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,8 @@ def awkward_frame(spark: SparkSession, texts: dict) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(None if number % 2 else "other").cast("string") for number, name in enumerate(CLASHING)})
+    values = cycle([F.lit("other"), F.lit(None).cast("string")])
+    return rows.withColumns(dict(zip(CLASHING, values)))
 
 
 def by_id(rows: DataFrame, *columns: str) -> dict:

@@ -1,23 +1,12 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from event_refinery.llm import reports
+from event_refinery.llm.__main__ import REPORTS, main
 from tests.llm.corpora import awkward_frame, by_id, edited, frame, odd_texts, prose
 
-REPORTS = [
-    reports.nearest_neighbours,
-    reports.quality_scores,
-    reports.benchmark_contamination,
-    reports.repeated_passages,
-    reports.repeated_bytes,
-    reports.token_counts,
-    reports.packed_sequences,
-    reports.near_duplicate_groups,
-    reports.toxicity_severity,
-    reports.languages,
-]
-
 
 def store_tables(workspace, docs, quality, item):
     spark = workspace.spark
@@ -40,13 +29,14 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, workspa
     docs = original = store_tables(workspace, frame(spark, texts), quality, prose("item", 30))
 
     shortened = {61: f"{prose(61, 80)}\n\n{prose(-61, 80)}"}
-    after = [clean | planted, clean | {61: texts[61], 62: texts[62]}, clean | shortened | {62: texts[62]}, clean | shortened]
+    distinct = clean | {61: texts[61], 62: texts[62]}
+    after = [clean | planted, distinct, distinct | shortened, clean | shortened]
     for (name, stage), expected in zip(corpus_pipeline.STAGES, after):
         docs = workspace.store(name, stage(spark, docs, workspace.root)).read()
         assert docs.dtypes == original.dtypes
         assert by_id(docs, "text", "n_chars") == {n: (text, len(text)) for n, text in expected.items()}
-    lengths = by_id(corpus_pipeline.run(spark, workspace.root), "length")
-    assert lengths == {n: len(library_ids(text)) + 1 for n, text in after[-1].items()}
+    packed = by_id(corpus_pipeline.run(spark, workspace.root), "token_ids")
+    assert packed == {n: np.array([*library_ids(text), 0], "<u4").tobytes() for n, text in after[-1].items()}
 
 
 def test_odd_texts_and_repeated_rows_pass_through_all_stages(spark, workspace):
@@ -58,7 +48,12 @@ def test_odd_texts_and_repeated_rows_pass_through_all_stages(spark, workspace):
     assert sorted(row.doc_id for row in packed) == sorted([*expected] * 2)
 
 
-@pytest.mark.parametrize("job", [*REPORTS, corpus_pipeline.run], ids=lambda job: job.__name__)
+def test_a_report_runs_from_the_command_line(spark, sample_data, sample_texts, workspace):
+    main(["benchmark_contamination", "--dataset", sample_data, "--output", workspace.path("report")], spark)
+    assert spark.read.parquet(workspace.path("report")).count() == len(sample_texts)
+
+
+@pytest.mark.parametrize("job", [*REPORTS.values(), corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, sample_data, workspace, job):
     for name in ("documents", "labels", "benchmark", "embeddings"):
         workspace.store(f"{name}.parquet", reports.read_table(spark, sample_data, name).limit(0))

@@ -26,11 +26,12 @@ def test_radix_passes_order_suffixes_to_the_depth(raw, depth):
 
 
 def test_the_report_matches_brute_force(spark, sample_data, sample_texts):
-    expected = {
-        doc_id: (len(sample_texts[doc_id].encode()), sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, (spans, kept) in brute_force.repeated_spans(sample_texts, 50).items()
-    }
-    assert by_id(reports.repeated_bytes(spark, sample_data), "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+    expected = {}
+    for doc_id, (spans, kept) in brute_force.repeated_spans(sample_texts, 50).items():
+        removed = sum(end - start for start, end in spans)
+        expected[doc_id] = len(kept) + removed, removed, len(spans), hashlib.sha256(kept).hexdigest()
+    report = reports.repeated_bytes(spark, sample_data)
+    assert by_id(report, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
 
 
 def test_odd_texts(spark):
