@@ -1,3 +1,3 @@
 """Turn a raw, at-least-once stream of JSON reservation events into trustworthy Spark tables."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -8,7 +8,6 @@ from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from event_refinery.functions.periods import DAY, after_epoch, interval, shifted
 

@@ -52,7 +52,9 @@ class UpsertTable:
         it, so a replay computes the same rows again and stores just those that are missing.
         """
         earlier = F.col(BATCH_ID) < batch_id
-        self.table.compact_if_due(batch_id, lambda rows: self._newest(rows.filter(earlier)).union(rows.filter(~earlier)))
+        self.table.compact_if_due(
+            batch_id, lambda stored: self._newest(stored.filter(earlier)).union(stored.filter(~earlier))
+        )
         with temporary_checkpoints():
             if self.table.exists():
                 changes = materialize(changes)

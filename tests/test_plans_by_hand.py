@@ -228,7 +228,8 @@ def test_quarantine_review_sample(run):
 
 
 def test_bronze_inspection(run):
-    bronze = numbered(message(eventId=" A ") + "!", '{"eventId":[1, 2]}', '{"in":{"eventId":"x"}}', '{"eventId":"x"', None)
+    without_id = ['{"in":{"eventId":"x"}}', '{"eventId":"x"', None]
+    bronze = numbered(message(eventId=" A ") + "!", '{"eventId":[1, 2]}', *without_id)
     found = run(log_health.bronze_inspection, "offset event_id", bronze=bronze)
     assert found == list(enumerate([" A ", "[1,2]", None, None, None]))
 
@@ -283,7 +284,8 @@ def test_watermark_delay_sizing(run):
 def test_dedup_memory_sizing(run):
     sent = [(0, at(60)), (1, at(0)), (1, at(15, -1000)), (2, at(0)), (3, at(0))]
     bronze = [publication(message(number), offset, timestamp=time) for offset, (number, time) in enumerate(sent)]
-    found = run(metrics.dedup_memory_sizing, "memory_minutes at_risk_share", bronze=bronze, events=history((CONFIRMED, 0)))
+    events = history((CONFIRMED, 0))
+    found = run(metrics.dedup_memory_sizing, "memory_minutes at_risk_share", bronze=bronze, events=events)
     assert found == [(1, 0.5), (15, 0.25), (60, 0.25), (360, 0.0), (1440, 0.0), (10080, 0.0)]
 
 
@@ -336,9 +338,8 @@ def test_peak_open_holds(run):
 
 
 def test_sold_out_episodes(run):
-    events = history(
-        (REJECTED, 0), (RELEASED, 1), (REJECTED, 2), (REJECTED, 999, {"holderRef": "bo"}), (HOLD_CREATED, 999), (REJECTED, 999)
-    )
+    tied = [(REJECTED, 999, {"holderRef": "bo"}), (HOLD_CREATED, 999), (REJECTED, 999)]
+    events = history((REJECTED, 0), (RELEASED, 1), (REJECTED, 2), *tied)
     columns = "first_event_id last_rejected_at rejections holders reopened_at"
     found = run(reservations.sold_out_episodes, columns, events=events)
     assert found == [(uid(0), at(999), 3, 2, at(999)), (uid(5), at(999), 1, 1, None)]
@@ -346,7 +347,7 @@ def test_sold_out_episodes(run):
 
 def test_rejection_recovery(run):
     someone_else = (HOLD_CREATED, 1, {"holderRef": "Ana"})
-    events = history((REJECTED, 0), (HOLD_CREATED, 0), someone_else, (REJECTED, 2), (HOLD_CREATED, 2), (HOLD_CREATED, 2))
+    events = history((REJECTED, 0), (HOLD_CREATED, 0), someone_else, (REJECTED, 2), *[(HOLD_CREATED, 2)] * 2)
     found = run(reservations.rejection_recovery, "eventId recovery_event_id wait_micros", events=events)
     assert found == [(uid(0), uid(4), 2 * MINUTE), (uid(3), None, None)]
 
@@ -354,7 +355,8 @@ def test_rejection_recovery(run):
 def test_top_resources_per_hour(run):
     attempts = [(REJECTED, 59, {"resourceId": uid(number)}) for number in [*range(12), 11, 11, 11, 11]]
     events = history(*attempts, (CONFIRMED, 0), (HOLD_CREATED, 60))
-    assert run(reservations.top_resources_per_hour, "hour_start demand_rank resourceId share_of_hour", events=events) == [
+    columns = "hour_start demand_rank resourceId share_of_hour"
+    assert run(reservations.top_resources_per_hour, columns, events=events) == [
         (NOON, 1, uid(11), 5 / 16),
         *((NOON, 2 + number, uid(number), 1 / 16) for number in range(9)),
         (at(60), 1, RESOURCE, 1.0),

@@ -161,7 +161,7 @@ def test_scans_read_only_the_columns_and_rows_needed(spark, sample_data, plan_of
     assert "PushedFilters: [In(eventType" in plan
 
 
-def test_a_batch_is_judged_without_hashing_sorting_or_shuffling_history(spark, sample_data, workspace, always_shuffling):
+def test_curation_does_not_hash_sort_or_shuffle_history(spark, sample_data, workspace, always_shuffling):
     job = jobs.curation_on_copies(spark, sample_data)
     job.index.catch_up()
     rulings = Batch(validate_strictly(job.source.read()), workspace).rulings(job.index.table)

@@ -161,7 +161,8 @@ def test_extreme_messages_get_a_verdict_instead_of_failing_the_job(spark):
 
 
 def test_unknown_fields_may_have_very_long_names(spark):
-    long_names = [message(**{name: value, f"other {name}": value}) for name in ("n" * 60_000, "😀\n" * 40_000) for value in (1, 1.5)]
+    names = ["n" * 60_000, "😀\n" * 40_000]
+    long_names = [message(**{name: value, f"other {name}": value}) for name in names for value in (1, 1.5)]
     bad_escape = long_names[1].replace('n":1.5', '\\x":1.5')
     assert errors_of(bronze_of(spark, [*long_names, bad_escape])) == [None] * 4 + ["invalid_json"]
 

@@ -136,9 +136,9 @@ def add_up(rows):
     return rows.groupBy("name").agg(F.sum("total").alias("total"))
 
 
-@pytest.mark.parametrize(("compaction_period", "stored_rows"), [(10, 7), (1, 5)])
-def test_upserts_count_a_batch_once_however_it_is_replayed(spark, workspace, monkeypatch, compaction_period, stored_rows):
-    monkeypatch.setattr(keyed, "COMPACTION_PERIOD", compaction_period)
+@pytest.mark.parametrize(("period", "stored_rows"), [(10, 7), (1, 5)])
+def test_upserts_count_a_batch_once_however_it_is_replayed(spark, workspace, monkeypatch, period, stored_rows):
+    monkeypatch.setattr(keyed, "COMPACTION_PERIOD", period)
     totals = UpsertTable(KeyedTable(spark, workspace.path("totals"), with_batch_id(TOTAL), ("name",)))
 
     def upsert(batch_id, **changes):
