@@ -22,6 +22,8 @@ from event_refinery.sources.workspace import Workspace
 SEQUENCE_TOKENS = 2048
 GROUP_ITEMS = 100_000
 NEARLY_FULL = 0.99
+# A level that passes on more than this share of its items is the last.
+_STALLED = 0.9
 
 
 def cut_into_pieces(
@@ -76,7 +78,8 @@ def pack_pieces(
             is_underfull = (F.col("item") == F.col("sequence_id")) & (F.col("filled") < nearly_full * capacity)
             items = levels[-1].filter(is_underfull).select("item", F.col("filled").alias("length"))
             # Sequences over half full never fit together, so the tree also ends where it stops narrowing.
-            if groups == 1 or (count := items.count()) > (groups - 1) * group_items:
+            previous = count
+            if groups == 1 or (count := items.count()) > _STALLED * previous:
                 break
         places = stored(reduce(_placed_within, (level.drop("filled") for level in reversed(levels))), "places")
     return numbered.join(places, "item").select("row.*", "sequence_id", "offset")
