@@ -42,7 +42,7 @@ from event_refinery.llm.texts import NOT_SPACE, Texts, count_distinct
 from event_refinery.llm.union_find import link_to_roots, unite
 from event_refinery.sources.workspace import Workspace
 
-_SIGHTINGS_PER_BUCKET = 500_000
+_SIGHTINGS_PER_BUCKET = 2_000_000
 # A tile has two blocks. A contest is cut into about _BLOCKS of them, within these bounds on a block's shingles.
 _BLOCKS = 16
 MIN_BLOCK_SHINGLES, MAX_BLOCK_SHINGLES = 20_000, 800_000
@@ -235,6 +235,8 @@ def _with_enough_foreign_shingles(undecided: DataFrame, texts: DataFrame, simila
 
     search = RepeatSearch(_SHINGLE, _FOREIGN, sight, settle, report, "doc_id long, foreign long", key_bits=28)
     with_texts = texts.join(narrow_side(undecided.select("doc_id", "component")), "doc_id")
+    # In a fixed order, a task that runs again settles the same shingles together.
+    with_texts = with_texts.sortWithinPartitions("doc_id")
     buckets = undecided.agg(F.sum("n_shingles")).first()[0] // _SIGHTINGS_PER_BUCKET
     counted = undecided.join(find_repeats(with_texts, search, buckets), "doc_id")
     union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("foreign"), F.lit(0))

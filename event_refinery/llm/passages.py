@@ -39,7 +39,7 @@ from event_refinery.llm.tasks import (
 from event_refinery.llm.texts import NOT_SPACE, Texts
 
 # A bucket stands for this many bytes of text, divided by the number of hash functions.
-_HASHED_TEXT_PER_BUCKET = 112 * 2**20
+_HASHED_TEXT_PER_BUCKET = 224 * 2**20
 
 # Multiplying positions by this odd number, modulo 2**32, scatters them; multiplying by the second restores them.
 _SCATTER = 0x9E3779B1

@@ -31,9 +31,8 @@ from event_refinery.llm.texts import Texts
 
 WINDOW_BYTES = 50
 
-# How much text a bucket stands for. The second is small enough to be sorted even if all of it is repeated.
-_TEXT_PER_ANCHOR_BUCKET = 12 * 2**20
-_TEXT_PER_SORT_BUCKET = 2 * 2**20
+# How much text a bucket stands for. If all of it is repeated, its segments take seven times as much.
+_TEXT_PER_BUCKET = 14 * 2**20
 # Anchors take several 64-bit arrays with an entry per byte.
 _BLOCK_BYTES = 2**18
 _WINDOWS_PER_SEGMENT = 32
@@ -52,7 +51,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     if window < 1:
         raise ValueError("A window has at least one byte")
     texts = ids_and_texts(docs)
-    size = text_bytes(texts)
+    buckets = text_bytes(texts) // _TEXT_PER_BUCKET
     shared_anchors = RepeatSearch(
         _ANCHOR,
         _RUN,
@@ -69,10 +68,10 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
         partial(_settle_segments, window),
         _report_spans,
         f"doc_id long, spans {SPANS}",
-        key_bits=0,
+        key_bits=6,
     )
-    suspects = find_repeats(spread(texts), shared_anchors, size // _TEXT_PER_ANCHOR_BUCKET)
-    return find_repeats(texts.join(suspects.hint("merge"), "doc_id"), equal_windows, size // _TEXT_PER_SORT_BUCKET)
+    suspects = find_repeats(spread(texts), shared_anchors, buckets)
+    return find_repeats(texts.join(suspects.hint("merge"), "doc_id"), equal_windows, buckets)
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:

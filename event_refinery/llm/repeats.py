@@ -9,6 +9,7 @@ has therefore makes no bucket large. Parcels are always opened in the same order
 again makes the very same parcels.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -23,10 +24,15 @@ from pyspark.sql import functions as F
 from event_refinery.llm.arrays import mix, run_bounds, run_heads
 from event_refinery.llm.tasks import Batches, map_batches, map_groups
 
-_PARCEL = "is_finding boolean, bucket long, payload binary"
+# A parcel's bucket is named by so many low bits of its records' hashes.
+_PARCEL = "is_finding boolean, bits int, bucket long, payload binary"
 
-# A task settles and sends its sightings whenever they have grown to this size.
-_PENDING_BYTES = 8 * 2**20
+# About this many bytes of records are settled or reported on at once.
+SLICE_BYTES = 8 * 2**20
+# Several buckets per core even out the tasks, among which they are dealt by hash.
+_BUCKETS_PER_CORE = 4
+# In a smaller parcel, coding each byte position separately costs more than it saves.
+_MIN_RECORDS_FOR_PLANES = 64
 # A task addresses at most 2**12 buckets, so that parcels stay large. More buckets are reached in further hops.
 HOP_BITS = 12
 
@@ -48,7 +54,7 @@ class RepeatSearch:
     # From all the findings of some documents to columns of ``schema``.
     report: Callable[[np.ndarray], dict]
     schema: str
-    # How many bits of a key are kept beyond those that name its bucket. Fewer do if findings are verified later.
+    # How many bits of a key are kept beyond those that name its bucket. Few do if equality is verified later.
     key_bits: int = 64
 
 
@@ -62,51 +68,66 @@ def records(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
 
 def find_repeats(rows: DataFrame, search: RepeatSearch, buckets: int) -> DataFrame:
     """The reports of ``search`` over all ``rows``. A task must be able to hold one of ``buckets`` even shares."""
-    bits = (max(buckets, rows.sparkSession.sparkContext.defaultParallelism) - 1).bit_length()
+    bits = (max(buckets, _BUCKETS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism) - 1).bit_length()
     # How many bits of its bucket a record has been sorted by after each hop.
-    hops = [*range(HOP_BITS, bits, HOP_BITS), bits]
-    key_mask = np.uint64(2 ** min(64, bits + search.key_bits) - 1)
-
-    def settle(sightings: np.ndarray, next_hop: int | None) -> pa.Table:
-        survivors, findings = search.settle(sightings)
-        onward = [] if next_hop is None else [_pack(survivors, False, next_hop)]
-        return pa.Table.from_batches([*onward, _pack(findings, True, hops[0])])
+    count = math.ceil(bits / HOP_BITS)
+    hops = [bits * hop // count for hop in range(1, count + 1)]
+    key_mask, slice_bytes = np.uint64(2 ** min(64, bits + search.key_bits) - 1), SLICE_BYTES
+
+    def settle(slices: Iterable[np.ndarray], next_hop: int | None) -> pa.Table:
+        survivors, findings = [], []
+        for travelling, found in map(search.settle, slices):
+            findings.append(found)
+            if next_hop is not None:
+                survivors.append(travelling)
+        onward = [_pack(np.concatenate(survivors), False, next_hop)] if survivors else []
+        return pa.Table.from_batches([*onward, _pack(np.concatenate(findings), True, hops[0])])
 
     def start(batches: Batches) -> Batches:
-        for sightings in _accumulated(search.sight(batches)):
+        for sightings in _accumulated(search.sight(batches), slice_bytes):
             sightings["key"] &= key_mask
-            yield from settle(sightings, hops[0]).to_batches()
+            yield from settle([sightings], hops[0]).to_batches()
 
     def meet(next_hop: int | None, parcels: pa.Table) -> pa.Table:
         if parcels["is_finding"][0].as_py():
             return parcels.drop_columns("share")
-        return settle(_unpack(parcels, search.sighting), next_hop)
+        return settle(_slices(_unpack(parcels, search.sighting), "key", slice_bytes), next_hop)
 
     def deliver(next_hop: int | None, parcels: pa.Table) -> pa.Table:
         findings = _unpack(parcels, search.finding)
-        return pa.table(search.report(findings) if next_hop is None else _pack(findings, True, next_hop))
+        if next_hop is not None:
+            return pa.table(_pack(findings, True, next_hop))
+        return pa.concat_tables(pa.table(search.report(some)) for some in _slices(findings, "doc_id", slice_bytes))
 
-    def regroup(parcels: DataFrame, hop: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    def regroup(parcels: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         # Short of the last hop a bucket stands for many, and its parcels are dealt into as many shares.
-        share = F.pmod(F.xxhash64("payload"), F.lit(2 ** (bits - hop)))
-        return map_groups(parcels.withColumn("share", share), ["is_finding", "bucket", "share"], work, schema)
+        shares = F.call_function("shiftleft", F.lit(1).cast("long"), bits - F.col("bits"))
+        dealt = parcels.withColumn("share", F.pmod(F.xxhash64("payload"), shares))
+        return map_groups(dealt, ["is_finding", "bucket", "share"], work, schema)
 
     parcels = map_batches(rows, start, _PARCEL)
-    for hop, next_hop in pairwise([*hops, None]):
-        parcels = regroup(parcels, hop, partial(meet, next_hop), _PARCEL)
-    for hop, next_hop in pairwise(hops):
-        parcels = regroup(parcels, hop, partial(deliver, next_hop), _PARCEL)
-    return regroup(parcels, bits, partial(deliver, None), search.schema)
+    for next_hop in [*hops[1:], None]:
+        parcels = regroup(parcels, partial(meet, next_hop), _PARCEL)
+    for next_hop in hops[1:]:
+        parcels = regroup(parcels, partial(deliver, next_hop), _PARCEL)
+    return regroup(parcels, partial(deliver, None), search.schema)
+
+
+def _slices(cargo: np.ndarray, field: str, limit: int) -> Iterator[np.ndarray]:
+    """``cargo`` in parts of about ``limit`` bytes, none empty, with equal values of ``field`` in the same part."""
+    count = math.ceil(cargo.nbytes / limit)
+    part = (mix(cargo[field]) >> 32).astype(np.uint32) % count
+    return filter(len, (cargo.compress(part == number) for number in range(count)))
 
 
-def _accumulated(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+def _accumulated(pieces: Iterable[np.ndarray], limit: int) -> Iterator[np.ndarray]:
     pending, size = [], 0
     for piece in pieces:
-        step = _PENDING_BYTES // piece.itemsize // 4
+        step = 1 + limit // piece.itemsize // 4
         for start in range(0, len(piece), step):
             pending.append(piece[start : start + step])
             size += pending[-1].nbytes
-            if size >= _PENDING_BYTES:
+            if size >= limit:
                 yield np.concatenate(pending)
                 pending, size = [], 0
     if pending:
@@ -126,12 +147,14 @@ def _pack(cargo: np.ndarray, is_finding: bool, bits: int) -> pa.RecordBatch:
     bounds, compressor, payloads = run_bounds(run_heads(bucket)), zstandard.ZstdCompressor(level=1), []
     for start, end in pairwise(bounds.tolist()):
         stream = compressor.compressobj((end - start) * cargo.itemsize)
-        planes = [*grid[start:end, :split].T.copy(), grid[start:end, split:].tobytes()]
+        integers, text = grid[start:end, :split].T.copy(), grid[start:end, split:].tobytes()
+        planes = [*integers, text] if end - start >= _MIN_RECORDS_FOR_PLANES else [integers.ravel(), text]
         coded = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
         payloads.append(b"".join(coded) + stream.flush())
     return pa.record_batch(
         {
             "is_finding": np.full(len(payloads), is_finding),
+            "bits": np.full(len(payloads), bits, np.int32),
             "bucket": bucket[bounds[:-1]].astype(np.int64),
             "payload": pa.array(payloads, pa.binary()),
         }

@@ -2,10 +2,15 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import settings
 from tokenizers import Tokenizer
 
 from event_refinery.llm.reports import TOKENIZER
 
+# A JVM shares the machine, so the time of a single example says nothing.
+settings.register_profile("beside-spark", deadline=None)
+settings.load_profile("beside-spark")
+
 
 @pytest.fixture(scope="session")
 def sample_texts(sample_data):

@@ -10,6 +10,7 @@ from event_refinery.llm.passages import remove_repeated_passages
 from event_refinery.llm.repeated_windows import remove_repeated_bytes
 from event_refinery.llm.repeats import RepeatSearch, find_repeats, records
 from event_refinery.llm.reports import read_table
+from event_refinery.llm.tasks import map_groups
 
 ROWS, TASKS = 60_000, 6
 
@@ -33,8 +34,9 @@ def later_rows_search():
     return RepeatSearch(sighting, finding, sight, settle, report, "doc_id long, met long")
 
 
-@pytest.mark.parametrize("hop_bits", [2, 12])
-def test_a_key_in_a_third_of_the_rows_never_meets_in_one_place(spark, monkeypatch, hop_bits):
+@pytest.mark.parametrize(("hop_bits", "slice_bytes"), [(2, 2**20), (12, 2**20), (12, 2000)])
+def test_a_key_in_a_third_of_the_rows_never_meets_in_one_place(spark, monkeypatch, hop_bits, slice_bytes):
+    monkeypatch.setattr(repeats, "SLICE_BYTES", slice_bytes)
     monkeypatch.setattr(repeats, "HOP_BITS", hop_bits)
     value = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 45_000)
     rows = spark.range(ROWS, numPartitions=TASKS).withColumn("value", value)
@@ -43,6 +45,20 @@ def test_a_key_in_a_third_of_the_rows_never_meets_in_one_place(spark, monkeypatc
     assert max(found["met"].to_pylist()) <= ROWS / 3 / TASKS + 1
 
 
+def test_no_group_of_parcels_stands_for_many_buckets(spark, monkeypatch):
+    largest = []
+
+    def measuring(parcels, keys, *arguments):
+        sizes = parcels.groupBy(*keys).agg(F.sum(F.length("payload")).alias("size"))
+        largest.append(sizes.agg(F.max("size") / F.sum("size")).first()[0])
+        return map_groups(parcels, keys, *arguments)
+
+    monkeypatch.setattr(repeats, "HOP_BITS", 3)
+    monkeypatch.setattr(repeats, "map_groups", measuring)
+    find_repeats(spark.range(ROWS, numPartitions=64).withColumn("value", F.col("id") % 5000), later_rows_search(), 64)
+    assert len(largest) >= 4 and max(largest) < 4 / 64
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_bytes, remove_repeated_passages])
 def test_tasks_that_run_again_fit_with_those_that_did_not(spark, sample_data, operator):
     result = operator(read_table(spark, sample_data, "documents"))

@@ -26,7 +26,7 @@ def encode(tokenizer, texts):
     return [ids[start:end].tolist() for start, end in pairwise(bounds)]
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join), max_size=5))
 def test_word_by_word_encoding_equals_the_librarys(tokenizer, library_ids, texts):
     assert tokenizer.word_by_word
