@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, TimestampType
 
 from event_refinery.lineage import materialize
 
@@ -44,15 +44,19 @@ def rows_fit_broadcast(count: int, row_bytes: int) -> bool:
 def likely_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A part of ``stored`` that has all its rows with a key of ``batch``.
 
-    The batch's range of each numeric key, such as an offset, lets the scan skip whole files. A
+    The batch's range of each offset, other number or time lets the scan skip whole files. A
     small batch's keys are also broadcast and applied during the scan, so a huge table is not
     shuffled for the sake of a few rows. For a large batch that would save little.
     """
     wanted = batch.select(*keys)
-    numeric = [field.name for field in wanted.schema if isinstance(field.dataType, IntegralType)]
-    is_small, *ranges = wanted.agg(_fits(), *(F.array(F.min(key), F.max(key)) for key in numeric)).first()
-    for key, (lowest, highest) in zip(numeric, ranges):
-        stored = stored.filter(F.col(key).between(lowest, highest))
+    numbers = [field.name for field in wanted.schema if isinstance(field.dataType, IntegralType)]
+    times = [field.name for field in wanted.schema if isinstance(field.dataType, TimestampType)]
+    measured = [*numbers, *map(F.unix_micros, times)]
+    is_small, *ranges = wanted.agg(_fits(), *(F.array(F.min(key), F.max(key)) for key in measured)).first()
+    for key, bounds in zip([*numbers, *times], ranges):
+        if key in times:
+            bounds = [F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds]
+        stored = stored.filter(F.col(key).between(*bounds))
     return stored.join(F.broadcast(wanted), list(keys), "left_semi") if is_small else stored
 
 

@@ -50,18 +50,21 @@ class Verdicts:
 
     def __init__(self, batch: Batch, index: KeyedTable):
         self._batch = batch
-        self._rulings, measures = batch.scratch.stage_and_measure(
+        salts, contested = F.size(SALT), F.col("contested")
+        self._rulings, measured = batch.scratch.stage_and_measure(
             batch.rulings(index),
             winners=F.count("winner"),
-            ruled=F.sum("copies"),
-            contested=F.sum(F.when(F.col("contested"), F.col("copies"))),
+            rows=F.sum("copies"),
+            salts=F.sum(salts),
+            contested_rows=F.sum(F.when(contested, F.col("copies"))),
+            contested_salts=F.sum(F.when(contested, salts)),
         )
-        self._ruled_rows, self._contested_rows = measures["ruled"] or 0, measures["contested"] or 0
-        self.accepted_count = batch.measures["valid"] - self._ruled_rows + measures["winners"]
+        self._ruled = {name: total or 0 for name, total in measured.items()}
+        self.accepted_count = batch.measures["valid"] - self._ruled["rows"] + self._ruled["winners"]
 
     def accepted(self) -> DataFrame:
         """The new rows of the event table."""
-        judged = self._joined(self._rulings.select("id_digest", SALT, "winner", "copies"), self._ruled_rows)
+        judged = self._joined(self._rulings.select("id_digest", SALT, "winner", "copies"), self._ruled["salts"])
         wins = F.col("copies").isNull() | (F.col("winner") == F.col("row_number"))
         return judged.filter(F.col("valid") & wins).select(*EVENT.names)
 
@@ -69,7 +72,7 @@ class Verdicts:
         """One row for each invalid or conflicting position that ``quarantine`` lacks."""
         standing = self._rulings.filter("contested").select("id_digest", SALT, "kept")
         rejected = (
-            self._joined(standing, self._contested_rows)
+            self._joined(standing, self._ruled["contested_salts"])
             .filter(~F.col("valid") | (F.col("content") != F.col("kept")))
             .withColumn("quarantine_key", quarantine_key())
             .withColumn("quarantine_reason", F.coalesce("validation_error", F.lit(CONFLICT)))
@@ -79,12 +82,12 @@ class Verdicts:
         measures, hashed = self._batch.measures, F.xxhash64("quarantine_key").alias("hashed")
         nearby = quarantine.filter(F.col("offset").between(measures["lowest"], measures["highest"]))
         stored = nearby.select("quarantine_key", hashed)
-        if rows_fit_broadcast(measures["rows"] - measures["valid"] + self._contested_rows, _NARROW_ROW_BYTES):
+        if rows_fit_broadcast(measures["rows"] - measures["valid"] + self._ruled["contested_rows"], _NARROW_ROW_BYTES):
             stored = stored.join(F.broadcast(rejected.select(hashed)), "hashed", "left_semi")
         return rejected.dropDuplicates(["quarantine_key"]).join(stored, "quarantine_key", "left_anti")
 
-    def _joined(self, rulings: DataFrame, rows_ruled_on: int) -> DataFrame:
-        """Each row with its id's ruling. A ruling is repeated for each salt, so at most once for each row."""
+    def _joined(self, rulings: DataFrame, salts: int) -> DataFrame:
+        """Each row with its id's ruling, which is repeated for each salt; there are ``salts`` in all."""
         salted = rulings.withColumn(SALT, F.explode(SALT))
-        is_small = rows_fit_broadcast(rows_ruled_on, _NARROW_ROW_BYTES)
+        is_small = rows_fit_broadcast(salts, _NARROW_ROW_BYTES)
         return self._batch.rows.join(F.broadcast(salted) if is_small else salted, ["id_digest", SALT], "left")

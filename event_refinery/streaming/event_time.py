@@ -25,7 +25,7 @@ from event_refinery.operators.messages import over_all_cores
 from event_refinery.operators.watermarks import CLOCK, Watermark, set_watermark
 from event_refinery.schemas import BRONZE, schema_of
 from event_refinery.sources.locations import Location
-from event_refinery.sources.tables import Table, is_new_checkpoint
+from event_refinery.sources.tables import Table
 from event_refinery.streaming.job import StreamJob, watch
 
 logger = logging.getLogger(__name__)
@@ -38,9 +38,9 @@ _TICKS = schema_of(**dict.fromkeys((CLOCK, _TICK), TimestampType()))
 class EventTimeJob(StreamJob):
     """A job that appends each row of :meth:`output` once to its ``table``.
 
-    If the output has a watermark, ``max_per_trigger`` divides only the snapshot that a new checkpoint finds, and
-    the result is that of reading it as one batch, however often the job is restarted on the way. Each later
-    batch takes all that has arrived, since splitting a commit would make a part of it late.
+    If the output has a watermark, ``max_per_trigger`` divides only the snapshot that the job finds when it is
+    first given a limit. The result is that of reading it as one batch, however often the job is restarted on the
+    way. Each later batch takes all that has arrived, since splitting a commit would make a part of it late.
     """
 
     @property
@@ -59,22 +59,24 @@ class EventTimeJob(StreamJob):
     def prepare(self, keep_going: Callable[[], bool]) -> None:
         """Read the first snapshot, if that has to be done in limited batches."""
         Location(self.spark, self._ticks.path).ensure_folder()
-        begun = Location(self.spark, f"{self.checkpoint}/snapshot_begun")
-        is_due = self.max_per_trigger is not None and is_new_checkpoint(self.spark, self.output_checkpoint)
-        if self._ticks.is_committed() or not (is_due or begun.exists()):
+        if self._ticks.is_committed() or (self.max_per_trigger is None and not self._snapshot_begun.exists()):
             return
         if (last_tick := self._last_tick()) is None:
             return
-        begun.ensure_folder()
+        self._snapshot_begun.ensure_folder()
         logger.info("%s reads its snapshot with the watermark held; later batches have no limit", self.name)
-        with self.started([self._output_writer(hold=True)], available_now=True) as (query,):
+        with self.started([self._output_writer(self.max_per_trigger, hold=True)], available_now=True) as (query,):
             watch([query], lambda: keep_going() and query.isActive)
             if query.isActive or query.exception():
                 return
         self._ticks.append(last_tick)
 
     def writers(self) -> list[DataStreamWriter]:
-        return [self._output_writer(hold=False)]
+        return [self._output_writer(None if self._snapshot_begun.exists() else self.max_per_trigger, hold=False)]
+
+    @property
+    def _snapshot_begun(self) -> Location:
+        return Location(self.spark, f"{self.checkpoint}/snapshot_begun")
 
     @property
     def _ticks(self) -> Table:
@@ -94,7 +96,7 @@ class EventTimeJob(StreamJob):
         slowest = reduce(lambda some, more: some.union(more), newest).orderBy(F.asc_nulls_first(CLOCK)).limit(1)
         return slowest.dropna().withColumn(_TICK, F.col(CLOCK))
 
-    def _output_writer(self, hold: bool) -> DataStreamWriter:
+    def _output_writer(self, max_files: int | None, hold: bool) -> DataStreamWriter:
         ticks = self.spark.readStream.schema(_TICKS).parquet(self._ticks.path)
 
         def watermark(rows: DataFrame, lateness: timedelta) -> DataFrame:
@@ -105,7 +107,7 @@ class EventTimeJob(StreamJob):
             # Only a filter that names the clock stays above the watermark.
             return both.filter(~F.col(CLOCK).eqNullSafe(F.col(_TICK))).drop(_TICK)
 
-        rows = self.source.read_stream(None if self._ticks.is_committed() else self.max_per_trigger)
+        rows = self.source.read_stream(max_files)
         if self.source.schema == BRONZE:
             rows = over_all_cores(rows, self.source.read())
         return self.table.stream_writer(self.output(rows, watermark), self.output_checkpoint)

@@ -73,7 +73,9 @@ class OverdueHoldsJob(BatchwiseJob):
             .distinct()
         )
         with temporary_checkpoints():
-            self.table.insert_absent(self._never_ended(materialize(deadlines.filter(due_at < now))), ["eventId"])
+            alerts = self._never_ended(materialize(deadlines.filter(due_at < now)))
+            # With the deadline as a part of the key, the files of older alerts are skipped.
+            self.table.insert_absent(alerts, ["eventId", "due_at"])
         watermark = self.spark.range(1).select(now.alias("due_at"))
         self.waiting.replace(deadlines.filter(due_at >= now).unionByName(watermark, allowMissingColumns=True))
 

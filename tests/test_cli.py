@@ -1,6 +1,7 @@
 import pytest
 
 from event_refinery.cli import main
+from event_refinery.contract.reservations import HOLD_CREATED
 from event_refinery.schemas import TOPIC_RECORD
 from event_refinery.sources.tables import Table
 from tests.builders import at, commit, iso, message, record, rows_of
@@ -9,7 +10,7 @@ from tests.builders import at, commit, iso, message, record, rows_of
 @pytest.fixture
 def run(spark, workspace):
     """Run a command line in which ``@name`` stands for a path in the workspace."""
-    values = [message(1, occurredAt=iso(at(-30))), message(2), message(3, occurredAt=iso(at(20))), "{"]
+    values = [message(1, HOLD_CREATED, occurredAt=iso(at(-30))), message(2), message(3, occurredAt=iso(at(20))), "{"]
     topic = Table(spark, workspace.path("topic"), TOPIC_RECORD, "orc")
     commit(topic, [record(text.encode(), offset) for offset, text in enumerate(values)])
     return lambda line: main(line.replace("@", f"{workspace.root}/").split(), spark)
@@ -30,6 +31,9 @@ def test_the_jobs_run_one_by_one(spark, workspace, run):
     run(f"derive window-counts --source @bronze --events @events --table @counts {once} @c5")
     assert [rows("events"), rows("holds"), rows("counts")] == [3, 1, 3]
 
+    run("gold --bronze @bronze --events @events --quarantine @quarantine --gold @gold --checkpoint @c6 --format orc")
+    assert [rows("events"), rows("gold")] == [3, 1]
+
     run("copy --source @events --table @compact --format orc")
     assert (rows("compact"), len(spark.read.orc(workspace.path("compact")).inputFiles())) == (3, 1)
 

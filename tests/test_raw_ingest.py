@@ -10,7 +10,7 @@ from event_refinery.schemas import BRONZE, TOPIC_RECORD
 from event_refinery.sources.tables import Table, WrongWriterError
 from event_refinery.sources.topics import FileTopic, KafkaTopic
 from event_refinery.streaming.raw_ingest import RawIngestJob
-from tests.builders import forget_commit, frame, publication, record, rows_of
+from tests.builders import column_of, commit, forget_commit, frame, publication, record, rows_of
 
 
 @pytest.fixture
@@ -96,6 +96,17 @@ def test_after_a_lost_checkpoint_ingestion_continues_by_merging_into_a_copy(job,
     assert landed_positions(replace(lost, bronze=copy, merge=True)) == [(0, 0), (0, 1)]
 
 
+def test_a_stream_of_bronze_receives_each_merged_record_once_however_often_the_checkpoint_is_lost(job, workspace):
+    received = workspace.table("received", BRONZE)
+    commit(job.bronze, [publication("landed", 1)])
+    for attempt, offsets in enumerate(([0, 1], [2], [])):
+        commit(job.source.table, [record(b"retained", offset) for offset in offsets])
+        replace(job, merge=True, checkpoint=workspace.path(f"attempt-{attempt}")).run_available()
+        reader = received.stream_writer(job.bronze.read_stream(), workspace.path("reader"))
+        reader.trigger(availableNow=True).start().awaitTermination()
+    assert column_of(received.read(), "value") == ["retained", "landed", "retained"]
+
+
 def test_a_failure_is_logged_and_raised(job, caplog):
     Path(job.source.table.path).mkdir()
     Path(job.source.table.path, "part-0.parquet").write_text("damaged on purpose for this test")

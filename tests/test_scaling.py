@@ -186,4 +186,5 @@ def test_lookups_by_position_skip_the_files_outside_their_offsets(spark, sample_
     bronze = Dataset(spark, sample_data).bronze.read()
     plan = plan_of(likely_matches(bronze, bronze_of(spark, "abc"), POSITION))
     assert "GreaterThanOrEqual(offset,0), LessThanOrEqual(offset,2)" in plan
+    assert "GreaterThanOrEqual(timestamp," in plan_of(likely_matches(bronze, bronze_of(spark, "abc"), ["timestamp"]))
     assert "GreaterThanOrEqual(offset," in plan_of(log_health.landing_audit(spark, sample_data))

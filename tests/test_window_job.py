@@ -110,6 +110,16 @@ def test_a_snapshot_split_against_event_time_loses_nothing(arguments):
     assert job.invalid.read().count() == 1
 
 
+def test_a_limit_loses_nothing_on_a_checkpoint_begun_without_one_nor_in_a_later_backlog(job):
+    commit(job.source, [sent(1, 0)])
+    job.run_available()
+    for backlog in ((90, 60, 30), (180, 150, 120)):
+        for minutes in backlog:
+            commit(job.source, [sent(minutes, minutes)])
+        replace(job, max_per_trigger=1).run_available()
+    assert counts(job.windows.read()) == [(minutes, 1, 1) for minutes in range(0, 180, 30)]
+
+
 def test_the_job_waits_for_bronze_and_stores_every_invalid_row_by_default(job):
     job = replace(job, invalid=None)
     with pytest.raises(TableNotReadyError):
