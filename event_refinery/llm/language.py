@@ -27,8 +27,8 @@ _MIN_CODE_ORDER = 8
 _FEATURE_BITS = 11
 _LONGEST_GRAM = 4
 _RIDGE = 0.3
-# How sharply differences in loss turn into confidence.
-_SHARPNESS = 8.0
+# How sharply differences in loss turn into confidence: a mixture of three parts to two comes out ambiguous.
+_SHARPNESS = 4.0
 
 # Letters in lower case and non-ASCII bytes as they are; all else says little about a language and is a space.
 _LETTERS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
