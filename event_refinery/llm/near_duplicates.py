@@ -271,14 +271,16 @@ def _links_in_tiles(contenders: DataFrame, texts: DataFrame, similarity: Similar
     outer, core = F.col("outer_blocks"), F.col("core_blocks")
     block = F.when(in_core, outer + F.pmod(dealt, core)).otherwise(F.pmod(dealt, outer))
     partners = F.array_remove(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1), block)
+    # A contest's tiles have consecutive numbers, from a place of its own.
+    low, high = F.least(block, "partner"), F.greatest(block, "partner")
+    tile = F.pmod(F.hash("contest") + high * outer + low, F.lit(2**31))
     seats = (
         contenders.join(narrow_side(layouts), "contest")
-        .select("doc_id", "component", "contest", block.alias("block"), F.explode(partners).alias("partner"))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .join(texts.hint("merge"), "doc_id")
-        .select("contest", "low", "high", "component", "text")
+        .withColumn("partner", F.explode(partners))
+        .select(tile.alias("tile"), "contest", "component", "text")
     )
-    return map_groups(seats, ["contest", "low", "high"], partial(_compare_tile, similarity), _LINK)
+    return map_groups(seats, ["tile", "contest"], partial(_compare_tile, similarity), _LINK)
 
 
 def _compare_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:

@@ -74,7 +74,7 @@ def pack_pieces(
             groups = max(1, math.ceil(count / group_items))
             dealt = items.withColumn("group", F.pmod(F.xxhash64("item", F.lit(len(levels))), F.lit(groups)))
             schema = "item long, sequence_id long, offset long, filled long"
-            levels.append(scratch.stage(map_groups(dealt, ["group"], partial(_pack_group, capacity), schema)))
+            levels.append(scratch.stage(map_groups(dealt, ["group"], partial(_pack_group, capacity), schema, groups)))
             is_underfull = (F.col("item") == F.col("sequence_id")) & (F.col("filled") < nearly_full * capacity)
             items = levels[-1].filter(is_underfull).select("item", F.col("filled").alias("length"))
             # Sequences over half full never fit together, so the tree also ends where it stops narrowing.

@@ -29,8 +29,6 @@ _PARCEL = "is_finding boolean, bits int, bucket long, payload binary"
 
 # About this many bytes of records are settled or reported on at once.
 SLICE_BYTES = 8 * 2**20
-# Several buckets per core even out the tasks, among which they are dealt by hash.
-_BUCKETS_PER_CORE = 4
 # In a smaller parcel, coding each byte position separately costs more than it saves.
 _MIN_RECORDS_FOR_PLANES = 64
 # A task addresses at most 2**12 buckets, so that parcels stay large. More buckets are reached in further hops.
@@ -68,7 +66,7 @@ def records(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
 
 def find_repeats(rows: DataFrame, search: RepeatSearch, buckets: int) -> DataFrame:
     """The reports of ``search`` over all ``rows``. A task must be able to hold one of ``buckets`` even shares."""
-    bits = (max(buckets, _BUCKETS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism) - 1).bit_length()
+    bits = (max(buckets, 2, rows.sparkSession.sparkContext.defaultParallelism) - 1).bit_length()
     # How many bits of its bucket a record has been sorted by after each hop.
     count = math.ceil(bits / HOP_BITS)
     hops = [bits * hop // count for hop in range(1, count + 1)]
@@ -101,9 +99,9 @@ def find_repeats(rows: DataFrame, search: RepeatSearch, buckets: int) -> DataFra
 
     def regroup(parcels: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         # Short of the last hop a bucket stands for many, and its parcels are dealt into as many shares.
-        shares = F.call_function("shiftleft", F.lit(1).cast("long"), bits - F.col("bits"))
-        dealt = parcels.withColumn("share", F.pmod(F.xxhash64("payload"), shares))
-        return map_groups(dealt, ["is_finding", "bucket", "share"], work, schema)
+        share = F.call_function("shiftleft", F.xxhash64("payload"), F.col("bits")).bitwiseOR(F.col("bucket"))
+        dealt = parcels.withColumn("share", share.bitwiseAND(2**bits - 1))
+        return map_groups(dealt, ["share", "is_finding"], work, schema, 2**bits)
 
     parcels = map_batches(rows, start, _PARCEL)
     for next_hop in [*hops[1:], None]:

@@ -116,10 +116,19 @@ def map_blocks(
     return map_batches(rows, over_partition, schema)
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply ``work`` to the rows of each value of ``keys``, which must be known to be few enough."""
-    supply_code(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(lambda group: work(group), schema)
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str, count: int = 2**31
+) -> DataFrame:
+    """Apply ``work`` to the rows of each value of ``keys``, which must be known to be few enough.
+
+    The first key numbers the groups, of which there are ``count`` at most. They are dealt to tasks in turn, as
+    hashing would give some tasks several large groups and others none.
+    """
+    spark, number = rows.sparkSession, keys[0]
+    supply_code(spark)
+    tasks = min(count, 2 ** (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+    dealt = rows.withColumn(number, F.col(number).cast("int")).repartitionById(tasks, number)
+    return dealt.groupBy(*keys).applyInArrow(lambda group: work(group), schema)
 
 
 def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:

@@ -41,6 +41,7 @@ def unite(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
         ["share"],
         lambda share: link_to_roots(share["doc_id"].to_numpy(), share["linked_to"].to_numpy()),
         "doc_id long, linked_to long",
+        shares,
     )
     if shares == 1:
         return forests
