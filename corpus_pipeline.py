@@ -5,6 +5,7 @@ Each stage takes a session, the documents that the stage before it kept, and the
 """
 
 from argparse import ArgumentParser
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,13 +68,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
+def main(command_line: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the pipeline from the command line, and store one row per training sequence."""
     parser = ArgumentParser(description=main.__doc__)
     parser.add_argument("--dataset", required=True, metavar="PATH", help="the folder with the tables")
     parser.add_argument("--output", required=True, metavar="PATH", help="a new table for the sequences")
-    given = parser.parse_args()
-    assemble_sequences(run(session_builder("corpus-pipeline").getOrCreate(), given.dataset)).write.parquet(given.output)
+    given = parser.parse_args(command_line)
+    spark = spark or session_builder("corpus-pipeline").getOrCreate()
+    assemble_sequences(run(spark, given.dataset)).write.parquet(given.output)
 
 
 if __name__ == "__main__":
