@@ -48,6 +48,14 @@ def test_odd_texts_and_repeated_rows_pass_through_all_stages(spark, workspace):
     assert sorted(row.doc_id for row in packed) == sorted([*expected] * 2)
 
 
+def test_the_command_line_stores_whole_sequences(spark, workspace, library_ids):
+    store_tables(workspace, frame(spark, {1: "one two three", 2: "four"}), {}, "nothing")
+    corpus_pipeline.main(["--dataset", workspace.root, "--output", workspace.path("sequences")], spark)
+    (sequence,) = spark.read.parquet(workspace.path("sequences")).collect()
+    ids = [*library_ids("one two three"), 0, *library_ids("four"), 0]
+    assert sequence[1:] == (np.array(ids, "<u4").tobytes(), [1, 2], [0, 4])
+
+
 def test_a_report_runs_from_the_command_line(spark, sample_data, sample_texts, workspace):
     main(["benchmark_contamination", "--dataset", sample_data, "--output", workspace.path("report")], spark)
     assert spark.read.parquet(workspace.path("report")).count() == len(sample_texts)
