@@ -102,7 +102,8 @@ class KeyedTable:
     def _registered(self, spark: SparkSession, folder: str, buckets: int) -> Iterator[str]:
         """Name ``folder`` in the catalog for a moment, since only there can Spark learn of its buckets."""
         name = f"spark_catalog.default.keyed_{uuid.uuid4().hex}"
-        location = folder.replace("\\", "\\\\").replace("'", "\\'")
+        # The catalog would take a relative path to lie in the warehouse.
+        location = Location(spark, folder).qualified.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE {name} ({self.schema.toDDL()}) USING {self.format} "
             f"CLUSTERED BY ({', '.join(self.keys)}) INTO {buckets} BUCKETS LOCATION '{location}'"

@@ -18,6 +18,11 @@ class Location:
     def scheme(self) -> str:
         return self._files.getUri().getScheme()
 
+    @property
+    def qualified(self) -> str:
+        """The path with its scheme, and made absolute."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

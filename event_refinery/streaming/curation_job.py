@@ -45,7 +45,7 @@ class CurationJob(BatchwiseJob):
         return Verdicts(batch, self.index.table)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with Workspace(self.spark, "curation-batch") as scratch:
+        with Workspace(batch.sparkSession, "curation-batch") as scratch:
             staged = Batch(validate_strictly(over_all_cores(batch), self.contract), scratch)
             self.index.catch_up()
             verdicts = self.judge(staged)

@@ -122,6 +122,11 @@ def test_a_keyed_table_keeps_its_buckets_and_outlives_a_failed_replacement(spark
     assert spark.catalog.listTables() == []
 
 
+def test_a_keyed_table_at_a_relative_path_lies_there(spark, tmp_path):
+    KeyedTable(spark, os.path.relpath(tmp_path), TOTAL, ("name",)).append(totals_of(spark, a=1))
+    assert list(tmp_path.rglob("*.parquet"))
+
+
 def test_generations_from_an_earlier_run_are_left_alone(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), TOTAL, ("name",))
     table.replace(totals_of(spark, a=0))
