@@ -15,7 +15,7 @@ from event_refinery.operators.window_metrics import FIVE_MINUTES, Windowing
 from event_refinery.plans import curation, log_health, metrics, reservations, validation
 from event_refinery.schemas import BRONZE, EVENT, INVALID_ROW, QUARANTINE, TOPIC_RECORD, WINDOW_METRICS
 from event_refinery.session import session_builder
-from event_refinery.sources.tables import FORMATS, Table
+from event_refinery.sources.tables import FORMATS, TARGET_FILE_BYTES, Table
 from event_refinery.sources.topics import FileTopic, KafkaTopic
 from event_refinery.streaming import derived
 from event_refinery.streaming.curation_job import CurationJob, redrive
@@ -124,8 +124,12 @@ class Commands:
 
     def copy(self) -> None:
         """Copy a table to a new folder, merging its small files. Stop its writer first."""
-        schema = self.spark.read.format(self.given.format).load(self.given.source).schema
-        self._table(self.given.source, schema).copy_to(self.given.table)
+        self._existing_table(self.given.source).copy_to(self.given.table)
+
+    def compact(self) -> None:
+        """Merge a table's small files for batch reads, while its writer and streams go on."""
+        table = self._existing_table(self.given.table)
+        print(f"Merged {table.compact(self.given.target_mb * 2**20, self.given.order_by)} files")
 
     def report(self) -> None:
         """Run a report over a dataset folder, such as the root of a deployment."""
@@ -139,6 +143,9 @@ class Commands:
     def _table(self, path: str, schema: StructType) -> Table:
         return Table(self.spark, path, schema, self.given.format)
 
+    def _existing_table(self, path: str) -> Table:
+        return self._table(path, self.spark.read.format(self.given.format).load(path).schema)
+
     def _topic(self) -> KafkaTopic | FileTopic:
         start = (self.given.topic, self.given.starting_offsets)
         if self.given.records:
@@ -205,6 +212,10 @@ def _parser() -> ArgumentParser:
 
     command(Commands.copy, "source", "table")
 
+    compact = command(Commands.compact, "table")
+    compact.add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES // 2**20, help="the size of a merged file")
+    compact.add_argument("--order-by", nargs="+", default=["offset"], metavar="COLUMN", help="how to sort the rows")
+
     report = command(Commands.report, "dataset")
     report.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="one of: %(choices)s")
     report.add_argument("--cut", type=utc_midnight, metavar="DATE", help="the first day that a model predicts")

@@ -1,6 +1,8 @@
 """The few file system questions that Spark's readers do not answer."""
 
 import re
+from collections.abc import Iterable, Iterator
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -34,13 +36,16 @@ class Location:
 
     def has_visible_entry(self) -> bool:
         """Whether anything is here that Spark would read; it skips names starting with _ or a dot."""
-        if not self.exists():
-            return False
-        entries = self._files.listStatusIterator(self._path)
-        while entries.hasNext():
-            if not entries.next().getPath().getName().startswith(("_", ".")):
-                return True
-        return False
+        return self.exists() and any(self._visible_entries())
+
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each file in this folder that Spark would read, by name."""
+        return {name: entry.getLen() for name, entry in self._visible_entries() if entry.isFile()}
+
+    def relative_names(self, uris: Iterable[str]) -> set[str]:
+        """The paths within this folder of files that Spark has listed here."""
+        prefix = self._files.makeQualified(self._path).toUri().getPath().rstrip("/")
+        return {unquote(urlsplit(uri).path).removeprefix(f"{prefix}/") for uri in uris}
 
     def numbers_after(self, prefix: str) -> list[int]:
         """The numbers that follow ``prefix`` in the names of this folder's entries."""
@@ -64,3 +69,10 @@ class Location:
         if self._created:
             self._files.delete(self._path, True)
             self._created = False
+
+    def _visible_entries(self) -> Iterator[tuple]:
+        entries = self._files.listStatusIterator(self._path)
+        while entries.hasNext():
+            entry = entries.next()
+            if not (name := entry.getPath().getName()).startswith(("_", ".")):
+                yield name, entry

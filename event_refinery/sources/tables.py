@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from event_refinery.lineage import materialize, temporary_checkpoints
 from event_refinery.operators.joins import likely_matches
+from event_refinery.sources.compaction import Layout
 from event_refinery.sources.locations import Location
 
 # Delta needs the Delta Lake package in the session.
@@ -21,6 +22,7 @@ FORMATS = ("parquet", "orc", "delta")
 _SINK_LOG = "_spark_metadata"
 _DELTA_LOG = "_delta_log"
 
+TARGET_FILE_BYTES = 128 * 2**20
 _MIN_ROWS_PER_FILE = 20_000
 
 # By default a file stream ignores files that were modified a week before its newest, such as a late export.
@@ -71,7 +73,8 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored at this moment; later writes do not show in the returned DataFrame."""
-        return self._load(self.spark.read, self.path)
+        appended, layout = self._load(self.spark.read, self.path), Layout.of(self.spark, self.path)
+        return self._load(self.spark.read, layout.files(appended.inputFiles())) if layout.merged else appended
 
     def read_or_empty(self) -> DataFrame:
         """Like :meth:`read`, but a table that was never written has no rows.
@@ -141,12 +144,35 @@ class Table:
                 self.insert_new(absent, keys, count)
             return count
 
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES, order_by: Sequence[str] = ("offset",)) -> int:
+        """Merge the files of under half ``target_bytes`` for :meth:`read`, and return how many they were.
+
+        Writers and streams may go on meanwhile, and a call that failed can simply be repeated. The merged files
+        are sorted by ``order_by``, so that a lookup by a range of it still skips most of them. No file is
+        removed; see :mod:`~event_refinery.sources.compaction`.
+        """
+        if self.format == "delta":
+            raise ValueError("A Delta table is compacted by its own OPTIMIZE command")
+        location = Location(self.spark, self.path)
+        if location.is_file() or not self.is_committed():
+            return 0
+        appended, layout = self._load(self.spark.read, self.path).inputFiles(), Layout.of(self.spark, self.path)
+        if any("/" in name for name in location.relative_names(appended)):
+            raise ValueError(f"{self.path} has subfolders, whose names may hold the values of a column")
+        small = {file: size for file, size in layout.sizes(appended).items() if size < target_bytes / 2}
+        if len(small) < 2:
+            return 0
+        count = math.ceil(sum(small.values()) / target_bytes)
+        rows = self._load(self.spark.read, list(small)).repartitionByRange(count, *order_by)
+        layout.substitute(small, rows.sortWithinPartitions(*order_by).write.format(self.format))
+        return len(small)
+
     def copy_to(self, path: str) -> "Table":
         """A new table with the same rows in few large files and no tie to any stream's checkpoint."""
         self.read().hint("rebalance").write.format(self.format).save(path)
         return replace(self, path=path)
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
         # Delta tables carry their own schema and refuse another.
         if self.format != "delta":
             reader = reader.schema(self.schema)

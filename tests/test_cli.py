@@ -2,7 +2,7 @@ import pytest
 
 from event_refinery.cli import main
 from event_refinery.contract.reservations import HOLD_CREATED
-from event_refinery.schemas import TOPIC_RECORD
+from event_refinery.schemas import EVENT, TOPIC_RECORD
 from event_refinery.sources.tables import Table
 from tests.builders import at, commit, iso, message, record, rows_of
 
@@ -37,6 +37,10 @@ def test_the_jobs_run_one_by_one(spark, workspace, run):
     run("copy --source @events --table @compact --format orc")
     assert (rows("compact"), len(spark.read.orc(workspace.path("compact")).inputFiles())) == (3, 1)
 
+    run("compact --table @events --target-mb 64 --format orc")
+    compacted = Table(spark, workspace.path("events"), EVENT, "orc").read()
+    assert (compacted.count(), len(compacted.inputFiles())) == (3, 1)
+
 
 def test_reports_read_what_a_deployment_wrote(spark, workspace, run, capsys):
     pace = "--max-from-topic 1 --max-per-trigger 1 --batch-minutes 1"
