@@ -4,10 +4,12 @@ Each unit vector's offset from a common centre is rotated at random, and the sig
 With three scalars, the code gives an unbiased estimate of the cosine with any query, and a bound on the error.
 Exact cosines are computed only for vectors whose estimate plus bound could still be among a query's best.
 
-Blocks of queries meet blocks of the index in tiles, so neither is broadcast and no tile outgrows a task.
+Blocks of queries meet blocks of the index in tiles, so neither is broadcast and no tile outgrows a task. Each side
+is shuffled once per block of the other, so blocks are large, and their codes stay packed but for a strip at a time.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,11 +29,19 @@ MIN_CODE_BITS = 256
 CENTRE_SAMPLE = 4096
 # The error bound in standard deviations: a true neighbour is passed over about once in a thousand at worst.
 CONFIDENCE = 3.0
-# Vectors times code bits in one block of a tile.
-BLOCK_CELLS = 2**22
+# The bounds on a block of a tile: rows, for the time that a task takes, and components, for its memory.
+BLOCK_ROWS = 2**17
+_BLOCK_COMPONENTS = 2**23
 
 _CELLS_AT_ONCE = 2**20
-_CODES = "vec_id long, vector array<double>, code binary, scale float, shift float, error float"
+_QUERIES_AT_ONCE = 256
+# Estimates are in single precision, and get the benefit of this much doubt.
+_ROUNDING = 1e-5
+_CODES = "code binary, scale float, shift float, error float"
+
+# Queries, the ids found for them, and the scores of those pairs.
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+_NO_ENTRIES = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
 
 
 @dataclass(frozen=True)
@@ -102,10 +112,10 @@ class BitIndex:
                     coded = quantizer.encode(_units(_matrix(rows, dimensions)))
                     yield pa.record_batch({"vec_id": rows["vec_id"], "vector": rows["vector"], **coded})
 
-        return cls(quantizer, stored(map_batches(usable, encode, _CODES), "bit-index"))
+        return cls(quantizer, stored(map_batches(usable, encode, f"{usable.schema.toDDL()}, {_CODES}"), "bit-index"))
 
     def search(
-        self, queries: DataFrame, k: int, confidence: float = CONFIDENCE, block_cells: int = BLOCK_CELLS
+        self, queries: DataFrame, k: int, confidence: float = CONFIDENCE, block_rows: int = BLOCK_ROWS
     ) -> DataFrame:
         """Each query's ``k`` nearest vectors, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -113,11 +123,14 @@ class BitIndex:
         The score is the exact cosine in double precision, and ties go to the smaller ``vec_id``. An id that
         comes in several rows is listed once, with its best score.
         """
-        spark, (dimensions, bits) = queries.sparkSession, self.quantizer.rotation.shape
+        if k < 1:
+            raise ValueError("k must be positive")
+        spark, dimensions = queries.sparkSession, len(self.quantizer.centre)
         supply_code(spark)
         queries = _usable(queries).filter(F.size("vector") == dimensions)
-        index_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(self.codes.count() * bits / block_cells))
-        sides = {"query_block": max(1, math.ceil(queries.count() * bits / block_cells)), "index_block": index_blocks}
+        block_rows = min(block_rows, _BLOCK_COMPONENTS / dimensions)
+        index_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(self.codes.count() / block_rows))
+        sides = {"query_block": max(1, math.ceil(queries.count() / block_rows)), "index_block": index_blocks}
 
         def tiles(rows: DataFrame, own: str, other: str):
             dealt = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(sides[own])))
@@ -134,7 +147,10 @@ class BitIndex:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    # Single precision is widened only in the tasks, as that loses nothing and halves what is stored and shuffled.
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    rows = vectors.select(F.col("vec_id").cast("long"), vector.alias("vector"))
     # Spark orders NaN above infinity.
     largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
     complete = F.size(F.array_compact("vector")) == F.size("vector")
@@ -143,7 +159,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
     """The vectors, each scaled by a power of two: that changes no cosine, and no square can overflow."""
-    matrix = np.asarray(pc.list_flatten(rows["vector"])).reshape(-1, dimensions)
+    matrix = np.asarray(pc.list_flatten(rows["vector"]), float).reshape(-1, dimensions)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
@@ -161,43 +177,87 @@ def _cosines(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.
     return scores
 
 
+@dataclass(frozen=True)
+class _Strip:
+    """Some rows of the index, unpacked."""
+
+    codes: pa.Table
+    ids: np.ndarray
+    vectors: np.ndarray
+    decoded: np.ndarray
+
+
+def _strips(quantizer: Quantizer, codes: pa.Table, k: int) -> Iterator[_Strip]:
+    """The rows that can be among a query's ``k`` nearest, in order of id whatever order they came in.
+
+    Equal vectors tie, so only their ``k`` smallest ids can be, and one more in case the query is among them.
+    """
+    dimensions, bits = quantizer.rotation.shape
+    ids, vectors = codes["vec_id"].to_numpy(), np.asarray(pc.list_flatten(codes["vector"])).reshape(-1, dimensions)
+    content = matrix_column(vectors).dictionary_encode().indices.to_numpy()
+    rows = np.lexsort((ids, content))
+    rows = rows[run_heads(content[rows], ids[rows])]
+    rows = rows[_places_in_runs(content[rows]) <= k]
+    rows = rows[np.argsort(ids[rows])]
+    for start in range(0, len(rows), step := max(1, _CELLS_AT_ONCE // bits)):
+        some = codes.take(rows[start : start + step])
+        yield _Strip(some, some["vec_id"].to_numpy(), _matrix(some, dimensions), quantizer.decode(some))
+
+
+class _Shortlists:
+    """Some queries, each with the ``k`` nearest vectors so far. The last one's score is the bar for any other."""
+
+    def __init__(self, quantizer: Quantizer, k: int, queries: pa.Table):
+        self._quantizer, self._k = quantizer, k
+        self._ids, self._vectors = queries["vec_id"].to_numpy(), _matrix(queries, len(quantizer.centre))
+        self._bars = np.full((len(queries), 1), -np.inf, np.float32)
+        self._entries = _NO_ENTRIES
+
+    def meet(self, strip: _Strip, confidence: float) -> None:
+        """Rerank those vectors of ``strip`` whose estimate is within its error bound of a query's bar."""
+        estimates, deviations = self._quantizer.estimate(_units(self._vectors), strip.codes, strip.decoded)
+        if np.isinf(self._bars).any():
+            # The best estimates set the first bars. One of them may be the query itself.
+            count = min(self._k + 1, len(strip.ids))
+            best = np.argpartition(estimates, -count, axis=1)[:, -count:]
+            self._rerank(strip, np.repeat(np.arange(len(best)), count), best.ravel())
+        estimates += np.multiply(deviations, confidence, out=deviations)
+        self._rerank(strip, *np.divmod(np.flatnonzero(estimates >= self._bars - _ROUNDING), len(strip.ids)))
+
+    def entries(self) -> Entries:
+        """The shortlists, under the ids of their queries."""
+        rows, vec_ids, scores = self._entries
+        return self._ids[rows], vec_ids, scores
+
+    def _rerank(self, strip: _Strip, rows: np.ndarray, columns: np.ndarray) -> None:
+        is_other = self._ids[rows] != strip.ids[columns]
+        rows, columns = rows[is_other], columns[is_other]
+        scored = rows, strip.ids[columns], _cosines(self._vectors, rows, strip.vectors, columns)
+        rows, _, scores = self._entries = _best(self._k, self._entries, scored)
+        is_last = _places_in_runs(rows) == self._k - 1
+        self._bars[rows[is_last], 0] = scores[is_last]
+
+
 def _search_tile(quantizer: Quantizer, k: int, confidence: float, queries: pa.Table, codes: pa.Table) -> pa.Table:
-    found = [_best(k, np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if not len(queries) or not len(codes):
-        return found[0]
-    dimensions = len(quantizer.centre)
-    vectors, vec_ids, decoded = _matrix(codes, dimensions), codes["vec_id"].to_numpy(), quantizer.decode(codes)
-    is_repeat = np.ones(len(codes), bool)
-    is_repeat[np.unique(vec_ids, return_index=True)[1]] = False
-    for start in range(0, len(queries), step := max(1, _CELLS_AT_ONCE // len(codes))):
-        some = queries.slice(start, step)
-        asking, query_ids = _matrix(some, dimensions), some["vec_id"].to_numpy()
-        estimates, deviations = quantizer.estimate(_units(asking), codes, decoded)
-        is_other = query_ids[:, None] != vec_ids
-
-        # The k best estimates, scored exactly, set the bar that any other vector must be able to reach.
-        ranked = np.where(is_other & ~is_repeat, -estimates, np.inf)
-        best = np.argpartition(ranked, min(k, len(codes)) - 1, axis=1)[:, :k]
-        rows = np.repeat(np.arange(len(some)), best.shape[1])
-        scores = np.where(np.isinf(ranked[rows, best.ravel()]), -np.inf, _cosines(asking, rows, vectors, best.ravel()))
-        # The margin covers rounding in single precision.
-        bar = scores.reshape(best.shape).min(axis=1, keepdims=True) - 1e-5
-
-        rows, columns = np.nonzero(is_other & (estimates + confidence * deviations >= bar) | _marked(best, is_other))
-        found.append(_best(k, query_ids[rows], vec_ids[columns], _cosines(asking, rows, vectors, columns)))
-    return _best(k, *(column.to_numpy() for column in pa.concat_tables(found).columns))
-
-
-def _marked(columns: np.ndarray, allowed: np.ndarray) -> np.ndarray:
-    marks = np.zeros_like(allowed)
-    np.put_along_axis(marks, columns, True, axis=1)
-    return marks & allowed
-
-
-def _best(k: int, query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray) -> pa.Table:
-    """Each query's ``k`` highest-scoring distinct ids."""
-    order = np.lexsort((-scores, vec_ids, query_ids))
-    order = order[run_heads(query_ids[order], vec_ids[order])]
-    order = order[np.lexsort((-scores[order], query_ids[order]))]
-    order = order[np.arange(len(order)) - head_of_run(run_heads(query_ids[order])) < k]
-    return pa.table({"query_id": query_ids[order], "vec_id": vec_ids[order], "score": scores[order]})
+    queries, starts = queries.sort_by("vec_id"), range(0, len(queries), _QUERIES_AT_ONCE)
+    shortlists = [_Shortlists(quantizer, k, queries.slice(start, _QUERIES_AT_ONCE)) for start in starts]
+    if shortlists and len(codes):
+        for strip in _strips(quantizer, codes.combine_chunks(), k):
+            for some in shortlists:
+                some.meet(strip, confidence)
+    found = _best(k, _NO_ENTRIES, *(some.entries() for some in shortlists))
+    return pa.table(list(found), ["query_id", "vec_id", "score"])
+
+
+def _places_in_runs(values: np.ndarray) -> np.ndarray:
+    return np.arange(len(values)) - head_of_run(run_heads(values))
+
+
+def _best(k: int, *parts: Entries) -> Entries:
+    """Each query's ``k`` highest-scoring distinct ids, in that order."""
+    queries, vec_ids, scores = map(np.concatenate, zip(*parts))
+    order = np.lexsort((-scores, vec_ids, queries))
+    order = order[run_heads(queries[order], vec_ids[order])]
+    order = order[np.lexsort((-scores[order], queries[order]))]
+    order = order[_places_in_runs(queries[order]) < k]
+    return queries[order], vec_ids[order], scores[order]
