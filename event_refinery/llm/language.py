@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from event_refinery.llm.storable import Storable
 from event_refinery.llm.tasks import ids_and_texts, map_blocks, spread
 from event_refinery.llm.texts import Texts
 from event_refinery.llm.training import collect_features, labelled_sample, root_frequencies, term_counts
@@ -56,7 +57,7 @@ def codewords(count: int) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageModel(Storable):
     """``codes`` and ``reliability`` have a row per language; they, ``weights`` and ``bias`` a column per bit."""
 
     languages: np.ndarray

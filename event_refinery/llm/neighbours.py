@@ -16,10 +16,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from event_refinery.llm.arrays import head_of_run, run_heads
+from event_refinery.llm.storable import Storable
 from event_refinery.llm.tasks import Batches, map_batches, matrix_column, stored, supply_code
 from event_refinery.llm.texts import Texts
 
@@ -45,7 +46,7 @@ _NO_ENTRIES = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
 
 
 @dataclass(frozen=True)
-class Quantizer:
+class Quantizer(Storable):
     """A ``centre``, and a ``rotation`` with orthonormal rows: one per dimension, with a column per bit."""
 
     centre: np.ndarray
@@ -114,6 +115,16 @@ class BitIndex:
 
         return cls(quantizer, stored(map_batches(usable, encode, f"{usable.schema.toDDL()}, {_CODES}"), "bit-index"))
 
+    def save(self, path: str) -> None:
+        """Store the index in a new folder. The quantizer comes last, so that half an index cannot be loaded."""
+        self.codes.write.parquet(f"{path}/codes")
+        self.quantizer.save(self.codes.sparkSession, f"{path}/quantizer")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "BitIndex":
+        """The index that was saved at ``path``."""
+        return cls(Quantizer.load(spark, f"{path}/quantizer"), spark.read.parquet(f"{path}/codes"))
+
     def search(
         self, queries: DataFrame, k: int, confidence: float = CONFIDENCE, block_rows: int = BLOCK_ROWS
     ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from event_refinery.llm.arrays import bounds_of
+from event_refinery.llm.storable import Storable
 from event_refinery.llm.tasks import blocks, ids_and_texts, spread, supply_code
 from event_refinery.llm.texts import NOT_SPACE, Texts, count_distinct
 from event_refinery.llm.training import collect_features, labelled_sample, root_frequencies, term_counts
@@ -59,7 +60,7 @@ def term_vectors(texts: Texts) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class QualityModel:
+class QualityModel(Storable):
     """The latent space (``centre`` and ``basis``), and the unit vectors and labels of the examples in it."""
 
     centre: np.ndarray

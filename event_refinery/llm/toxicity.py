@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from event_refinery.llm.arrays import GOLDEN, eight_bytes_at, owners
 from event_refinery.llm.ordinal import SparseRows, fit_ordinal, logistic
+from event_refinery.llm.storable import Storable
 from event_refinery.llm.tasks import Batches, blocks, ids_and_texts, lists, map_batches, spread
 from event_refinery.llm.texts import LETTERS_AND_DIGITS, Texts, Words
 from event_refinery.llm.training import labelled_sample
@@ -115,7 +116,7 @@ def _graded_flags(rows: SparseRows, flagged: np.ndarray, evidence: np.ndarray, l
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(Storable):
     """One of ``weights`` for each of ``terms``, and one of ``thresholds`` between each two of ``grades``."""
 
     terms: np.ndarray
