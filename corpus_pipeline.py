@@ -16,8 +16,13 @@ from event_refinery.llm.packing import assemble_sequences, pack_pieces
 from event_refinery.llm.repeated_windows import without_repeated_windows
 from event_refinery.llm.reports import quality_model, read_table, token_pieces
 from event_refinery.session import session_builder
+from event_refinery.sources.locations import Location
 from event_refinery.sources.workspace import Workspace
 
+_ATTEMPT = "attempt-"
+# Made in an attempt's folder once all its rows are there. Spark skips the name.
+_COMPLETE = "_complete"
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose nearest labelled neighbours are mostly junk."""
@@ -68,14 +73,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, stages_folder: str) -> DataFrame:
+    """Like :func:`run`, but keep every stage's result in ``stages_folder``, and start after the last one there.
+
+    So a run that was cut off loses only the stage that it was in, and what each stage removed can be looked at
+    afterwards. Each try at a stage has a folder of its own. Changed tables need a new ``stages_folder``.
+    """
+    docs, remaining = read_table(spark, sf_dir, "documents"), STAGES
+    for done, (name, _) in enumerate(STAGES, start=1):
+        for attempt in _attempts(spark, f"{stages_folder}/{name}")[:-1]:
+            if Location(spark, f"{attempt}/{_COMPLETE}").exists():
+                docs, remaining = spark.read.parquet(attempt), STAGES[done:]
+    for name, stage in remaining:
+        attempt = _attempts(spark, f"{stages_folder}/{name}")[-1]
+        stage(spark, docs, sf_dir).write.parquet(attempt)
+        Location(spark, f"{attempt}/{_COMPLETE}").create_folder()
+        docs = spark.read.parquet(attempt)
+    return docs
+
+
+def _attempts(spark: SparkSession, folder: str) -> list[str]:
+    """The folders of all tries at a stage so far, and then that of the next."""
+    numbers = sorted(Location(spark, folder).numbers_after(_ATTEMPT))
+    return [f"{folder}/{_ATTEMPT}{number}" for number in (*numbers, max(numbers, default=0) + 1)]
+
+
 def main(command_line: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the pipeline from the command line, and store one row per training sequence."""
     parser = ArgumentParser(description=main.__doc__)
     parser.add_argument("--dataset", required=True, metavar="PATH", help="the folder with the tables")
     parser.add_argument("--output", required=True, metavar="PATH", help="a new table for the sequences")
+    parser.add_argument("--stages", metavar="PATH", help="keep each stage's result here, and resume from there")
     given = parser.parse_args(command_line)
     spark = spark or session_builder("corpus-pipeline").getOrCreate()
-    assemble_sequences(run(spark, given.dataset)).write.parquet(given.output)
+    packed = resume(spark, given.dataset, given.stages) if given.stages else run(spark, given.dataset)
+    assemble_sequences(packed).write.parquet(given.output)
 
 
 if __name__ == "__main__":
