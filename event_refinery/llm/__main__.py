@@ -30,9 +30,13 @@ def main(command_line: Sequence[str] | None = None, spark: SparkSession | None =
     parser.add_argument("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s")
     parser.add_argument("--dataset", required=True, metavar="PATH", help="the folder with the tables")
     parser.add_argument("--output", required=True, metavar="PATH", help="a new table")
+    parser.add_argument("--cache", metavar="PATH", help="for token_counts: the table that keeps counts between runs")
     given = parser.parse_args(command_line)
+    if given.cache and REPORTS[given.name] is not reports.token_counts:
+        parser.error(f"{given.name} takes no --cache")
+    options = {"cache_path": given.cache} if given.cache else {}
     spark = spark or session_builder(f"event-refinery {given.name}").getOrCreate()
-    REPORTS[given.name](spark, given.dataset).write.parquet(given.output)
+    REPORTS[given.name](spark, given.dataset, **options).write.parquet(given.output)
 
 
 if __name__ == "__main__":

@@ -8,7 +8,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
 from event_refinery.llm.tasks import ids_and_texts, map_blocks, narrow_side, spread, stored
 from event_refinery.llm.tokenization import ENCODING_BLOCK_BYTES, TokenizerFile
-from event_refinery.operators.joins import salt
+from event_refinery.operators.joins import likely_matches, salt
 from event_refinery.sources.tables import Table
 from event_refinery.sources.workspace import Workspace
 
@@ -51,6 +51,9 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_path: str) ->
             )
         )
         known = cache.read_or_empty().filter(F.col("tokenizer") == tokenizer.digest)
+        if cache.is_committed():
+            # A small delivery does not make a large cache shuffle.
+            known = likely_matches(known, rows, ["content"])
         contents = scratch.stage(
             rows.groupBy("content")
             .agg(F.min(F.struct("doc_id", "text_hash")).alias("copy"), F.collect_set("salt").alias("salts"))

@@ -48,14 +48,46 @@ def test_odd_texts_and_repeated_rows_pass_through_all_stages(spark, workspace):
     assert sorted(row.doc_id for row in packed) == sorted([*expected] * 2)
 
 
-def test_the_command_line_stores_whole_sequences(spark, workspace, library_ids):
+@pytest.mark.parametrize("resumable", [False, True])
+def test_the_command_line_stores_whole_sequences(spark, workspace, library_ids, resumable):
     store_tables(workspace, frame(spark, {1: "one two three", 2: "four"}), {}, "nothing")
-    corpus_pipeline.main(["--dataset", workspace.root, "--output", workspace.path("sequences")], spark)
+    stages = ["--stages", workspace.path("stages")] if resumable else []
+    corpus_pipeline.main(["--dataset", workspace.root, "--output", workspace.path("sequences"), *stages], spark)
     (sequence,) = spark.read.parquet(workspace.path("sequences")).collect()
     ids = [*library_ids("one two three"), 0, *library_ids("four"), 0]
     assert sequence[1:] == (np.array(ids, "<u4").tobytes(), [1, 2], [0, 4])
 
 
+def test_a_run_that_was_cut_off_resumes_in_the_stage_that_failed(spark, workspace, monkeypatch):
+    store_tables(workspace, frame(spark, {1: "a", 2: "b", 3: "c"}), {}, "nothing")
+    calls, failures = [], [F.raise_error("injected failure").cast("boolean")]
+
+    def first(spark, docs, folder):
+        calls.append("first")
+        return docs.filter("doc_id > 1")
+
+    def second(spark, docs, folder):
+        calls.append("second")
+        return docs.filter(failures.pop() if failures else "doc_id < 3")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="injected failure"):
+        corpus_pipeline.resume(spark, workspace.root, workspace.path("stages"))
+    for _ in range(2):
+        assert by_id(corpus_pipeline.resume(spark, workspace.root, workspace.path("stages")), "text") == {2: "b"}
+    assert calls == ["first", "second", "second"]
+
+
+def test_the_command_line_keeps_token_counts_between_runs(spark, workspace, library_ids):
+    texts = {1: "one two three", 2: None}
+    store_tables(workspace, frame(spark, texts), {}, "nothing")
+    cache = workspace.path("cache")
+    for output in map(workspace.path, ("first", "second")):
+        main(["token_counts", "--dataset", workspace.root, "--cache", cache, "--output", output], spark)
+        assert by_id(spark.read.parquet(output), "n_tokens") == {n: len(library_ids(text)) for n, text in texts.items()}
+        assert spark.read.parquet(cache).count() == 2
+
+
 def test_a_report_runs_from_the_command_line(spark, sample_data, sample_texts, workspace):
     main(["benchmark_contamination", "--dataset", sample_data, "--output", workspace.path("report")], spark)
     assert spark.read.parquet(workspace.path("report")).count() == len(sample_texts)
