@@ -19,6 +19,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +42,9 @@ from event_refinery.llm.texts import NOT_SPACE, Texts
 # A bucket stands for this many bytes of text, divided by the number of hash functions.
 _HASHED_TEXT_PER_BUCKET = 224 * 2**20
 
+# Subsequences with about this many shingles in all are compared at once with as many others.
+_STRIP_SHINGLES = 2**13
+
 # Multiplying positions by this odd number, modulo 2**32, scatters them; multiplying by the second restores them.
 _SCATTER = 0x9E3779B1
 _RESTORE = pow(_SCATTER, -1, 2**32)
@@ -295,10 +299,25 @@ def similar_passages(
 ) -> Iterator[tuple[slice, slice, float]]:
     """Stretches of ``own`` shingles, ``shortest`` or longer, each with a similar one of ``other``.
 
-    Each stretch is a union of short subsequences that have enough of their shingles in ``other``. If a union as
-    a whole is not similar enough, its unbroken parts are tried.
+    Long stretches are tried first. Whatever they leave is compared in full: each subsequence of ``shortest``
+    shingles that begins and ends with a shared one is covered if any as long in ``other`` is similar enough.
     """
-    shared = _among(own, other)
+    shared, covered = _among(own, other), np.zeros(len(own), bool)
+    for here, there, similarity in _long_passages(own, other, shared, shortest, threshold):
+        covered[here] = True
+        yield here, there, similarity
+    starts = np.flatnonzero(_moving_sums(~covered, shortest))
+    starts = starts[shared[starts] & shared[starts + shortest - 1]]
+    if len(starts):
+        starts = starts[_may_reach(own, shared, starts, shortest, threshold)]
+        places = _closest(own, starts, other, shortest, threshold)
+        yield from _joined(own, other, starts[places >= 0], places[places >= 0], shortest, threshold)
+
+
+def _long_passages(
+    own: np.ndarray, other: np.ndarray, shared: np.ndarray, shortest: int, threshold: float
+) -> Iterator[tuple[slice, slice, float]]:
+    """The unions of subsequences with enough ``shared`` shingles that are similar, or else their unbroken parts."""
     for loose in _stretches(shared, shortest, 2 * threshold / (1 + threshold) * shortest):
         there, similarity = _counterpart(own[loose], other)
         if similarity >= threshold:
@@ -311,6 +330,85 @@ def similar_passages(
                 yield unbroken, there, similarity
 
 
+def _as_sets(shingles: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted shingles of the subsequence at each of ``starts``, and which of them are no repeat in their row."""
+    rows = np.sort(shingles[starts[:, None] + np.arange(length)], axis=1)
+    distinct = np.ones(rows.shape, bool)
+    distinct[:, 1:] = rows[:, 1:] != rows[:, :-1]
+    return rows, distinct
+
+
+def _strips(count: int, length: int) -> Iterator[slice]:
+    step = 1 + _STRIP_SHINGLES // length
+    return (slice(start, start + step) for start in range(0, count, step))
+
+
+def _may_reach(own: np.ndarray, shared: np.ndarray, starts: np.ndarray, length: int, threshold: float) -> np.ndarray:
+    """Whether ``threshold`` of the distinct shingles of each subsequence are ``shared``, as similarity requires."""
+    common, sizes = _distinct_counts(own, shared, length)
+    return common[starts] / sizes[starts] >= threshold
+
+
+def _distinct_counts(shingles: np.ndarray, marked: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many distinct ``marked`` shingles, and how many in all, lie within ``length`` places from each place."""
+    places, order = np.arange(len(shingles)), np.argsort(shingles, kind="stable")
+    again = np.flatnonzero(~arrays.run_heads(shingles[order]))
+    # A shingle counts for the subsequences that reach it and begin after its previous occurrence.
+    since = np.maximum(places - length + 1, 0)
+    since[order[again]] = np.maximum(since[order[again]], order[again - 1] + 1)
+    return tuple(
+        np.cumsum(np.bincount(since[which], minlength=len(places))) - arrays.bounds_of(which)[:-1]
+        for which in (marked, np.ones(len(places), bool))
+    )
+
+
+def _closest(own: np.ndarray, starts: np.ndarray, other: np.ndarray, length: int, threshold: float) -> np.ndarray:
+    """For the subsequence at each of ``starts``, where the most similar one of ``other`` begins; -1 if none is."""
+    places, best = np.full(len(starts), -1), np.zeros(len(starts))
+    for strip in _strips(len(starts), length):
+        mine, distinct = _as_sets(own, starts[strip], length)
+        sizes = distinct.sum(axis=1)
+        rivals = np.flatnonzero(_moving_sums(_among(other, mine.ravel()), length) / sizes.min() >= threshold)
+        for some in _strips(len(rivals), length):
+            theirs = sliding_window_view(other, length)[rivals[some]]
+            known, numbers = np.unique(theirs, return_inverse=True)
+            # Which rivals hold each shingle. The last row stands for those that are not to count.
+            holds = np.zeros((len(known) + 1, len(theirs)), np.uint16)
+            holds[numbers.reshape(theirs.shape), np.arange(len(theirs))[:, None]] = 1
+            row = known.searchsorted(mine)
+            row[~distinct | (known.take(row, mode="clip") != mine)] = len(known)
+            common = holds[row.T].sum(axis=0, dtype=np.uint16)
+            similarity = common / (sizes[:, None] + np.count_nonzero(holds, axis=0) - common)
+            highest = similarity.max(axis=1)
+            places[strip] = np.where(highest > best[strip], rivals[some][similarity.argmax(axis=1)], places[strip])
+            best[strip] = np.maximum(best[strip], highest)
+    return np.where(best >= threshold, places, -1)
+
+
+def _joined(
+    own: np.ndarray, other: np.ndarray, starts: np.ndarray, places: np.ndarray, length: int, threshold: float
+) -> Iterator[tuple[slice, slice, float]]:
+    """Passages that cover the similar subsequences at ``starts``, whose counterparts are at ``places``.
+
+    They part at gaps and where the offset into ``other`` jumps, and are halved until they are similar enough.
+    """
+    parts = np.flatnonzero((np.diff(starts) > length) | (np.abs(np.diff(places - starts)) > length)) + 1
+    pending = np.split(np.arange(len(starts)), parts)[::-1] if len(starts) else []
+    while pending:
+        chain = pending.pop()
+        here = slice(starts[chain[0]], starts[chain[-1]] + length)
+        there = slice(places[chain].min(), places[chain].max() + length)
+        if (similarity := _jaccard(own[here], other[there])) >= threshold:
+            yield here, there, similarity
+        else:
+            pending += np.array_split(chain, 2)[::-1]
+
+
+def _moving_sums(marks: np.ndarray, length: int) -> np.ndarray:
+    totals = arrays.bounds_of(marks)
+    return totals[length:] - totals[:-length]
+
+
 def _among(values: np.ndarray, pool: np.ndarray) -> np.ndarray:
     pool = np.sort(pool)
     return pool.take(pool.searchsorted(values), mode="clip") == values
@@ -318,8 +416,7 @@ def _among(values: np.ndarray, pool: np.ndarray) -> np.ndarray:
 
 def _stretches(shared: np.ndarray, length: int, needed: float) -> Iterator[slice]:
     """The unions of all ``length`` consecutive places of which ``needed`` are shared, without unshared ends."""
-    totals = arrays.bounds_of(shared)
-    starts = np.flatnonzero(totals[length:] - totals[:-length] >= needed)
+    starts = np.flatnonzero(_moving_sums(shared, length) >= needed)
     for chain in np.split(starts, np.flatnonzero(np.diff(starts) > length) + 1) if len(starts) else ():
         inside = chain[0] + np.flatnonzero(shared[chain[0] : chain[-1] + length])
         if inside[-1] + 1 - inside[0] >= length:

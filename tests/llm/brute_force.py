@@ -77,6 +77,27 @@ def exactly_repeated_words(texts: dict, length: int) -> dict[int, set[int]]:
     return result
 
 
+def nearly_repeated_words(texts: dict, length: int) -> dict[int, set[int]]:
+    """The places of each document's words in ``length`` consecutive ones that resemble as many of an earlier one.
+
+    Those have a similarity of 0.75 or more with them, and hold their first and their last shingle.
+    """
+    holders, result = defaultdict(set), {}
+    for doc_id in sorted(texts):
+        words = tuple(encoded(texts[doc_id]).lower().split())
+        own = [hash(words[start : start + 5]) for start in range(len(words) - 4)]
+        windows = [frozenset(own[start : start + length - 4]) for start in range(len(words) - length + 1)]
+        result[doc_id] = set()
+        for start, window in enumerate(windows):
+            others = holders[own[start]] & holders[own[start + length - 5]]
+            if any(len(window & other) / len(window | other) >= 0.75 for other in others):
+                result[doc_id].update(range(start, start + length))
+        for window in set(windows):
+            for shingle in window:
+                holders[shingle].add(window)
+    return result
+
+
 def best_fit_bins(lengths: list[int], capacity: int) -> list[int]:
     """How full the bins get when each item, longest first, goes to the fullest one that it fits."""
     bins = []

@@ -1,4 +1,5 @@
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -6,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from event_refinery.llm import reports
-from event_refinery.llm.passages import PassageRule, compact_windows, remove_repeated_passages
+from event_refinery.llm.passages import PassageRule, compact_windows, remove_repeated_passages, similar_passages
 from tests.llm import brute_force
 from tests.llm.corpora import awkward_frame, by_id, edited, frame, odd_texts, prose
 
@@ -32,6 +33,23 @@ def assert_sound_and_complete(texts, docs):
     assert missed <= 0.001 * sum(map(len, exact.values()))
 
 
+def assert_near_repeats_are_found(texts, docs):
+    """Every passage is as similar as it claims, and no word of a near repeat is missed. Returns the counts."""
+    near = brute_force.nearly_repeated_words(texts, 50)
+    result = by_id(remove_repeated_passages(docs), "n_repeated_words", "passages")
+    for doc_id, (_, passages) in result.items():
+        raw = brute_force.encoded(texts[doc_id])
+        for passage in passages:
+            own = brute_force.shingles(raw[passage.start : passage.end])
+            other = brute_force.shingles(texts[passage.source_id].encode()[passage.source_start : passage.source_end])
+            assert passage.similarity == len(own & other) / len(own | other) >= 0.75
+            assert passage.source_id < doc_id and len(raw[passage.start : passage.end].split()) >= 50
+        words = enumerate(re.finditer(rb"\S+", raw))
+        covered = {n for n, word in words if any(p.start <= word.start() < p.end for p in passages)}
+        assert len(near[doc_id] & covered) == len(near[doc_id])
+    return {doc_id: count for doc_id, (count, _) in result.items()}
+
+
 @given(st.permutations(range(40)), st.integers(0, 40), st.integers(1, 9))
 def test_each_long_subsequence_lies_in_the_one_window_of_its_minimum(values, split, width):
     nodes = list(zip(*compact_windows(np.array(values, np.uint64) << 32, np.array([0, split, 40]), width)))
@@ -65,6 +83,33 @@ def test_edited_passages_are_found_and_short_or_distant_ones_are_not(spark):
     assert counts == {0: 0, 1: 150, 2: 50, 3: 0, 4: 0, 5: 0}
 
 
+def test_similar_parts_are_found_in_a_copy_that_is_too_different_as_a_whole(spark):
+    # A made-up text, with made-up edits.
+    texts = {1: prose("whole", 300), 2: edited(prose("whole", 300), range(30, 300, 30))}
+    assert assert_near_repeats_are_found(texts, frame(spark, texts)) == {1: 0, 2: 300}
+
+
+def test_edited_passages_from_distant_places_of_one_source_are_found_side_by_side(spark):
+    # A made-up text, with made-up edits.
+    words = prose("distant", 1000).split()
+    parts = [edited(" ".join(words[start : start + 150]), range(20, 150, 45)) for start in (700, 100)]
+    texts = {1: " ".join(words), 2: " ".join(parts)}
+    assert assert_near_repeats_are_found(texts, frame(spark, texts)) == {1: 0, 2: 300}
+
+
+@given(*[st.lists(st.integers(0, 14), min_size=8, max_size=60)] * 2)
+def test_each_similar_subsequence_is_covered_even_if_shingles_recur(own, other):
+    covered = set()
+    for here, there, similarity in similar_passages(np.array(own, np.uint64), np.array(other, np.uint64), 8, 0.75):
+        mine, theirs = set(own[here]), set(other[there])
+        assert similarity == len(mine & theirs) / len(mine | theirs) >= 0.75
+        covered.update(range(here.start, here.stop))
+    for start, place in product(range(len(own) - 7), range(len(other) - 7)):
+        mine, theirs = set(own[start : start + 8]), set(other[place : place + 8])
+        if {own[start], own[start + 7]} <= set(other) and len(mine & theirs) / len(mine | theirs) >= 0.75:
+            assert covered >= set(range(start, start + 8))
+
+
 def test_a_repetitive_passage_is_found_although_its_source_has_its_words_twice(spark):
     passage = "ha " * 45 + "ho " * 40
     texts = {1: f"{'ho ' * 8}{passage}{'hi ' * 20}", 2: f"ha ha ha {passage}{'hu ' * 20}"}
