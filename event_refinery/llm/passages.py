@@ -5,13 +5,16 @@ Under one hash function, all subsequences that contain a shingle and no lower on
 They form a *compact window*, which is a node of the text's Cartesian tree. Only about 2n/t nodes are t or more
 shingles wide, so they stand for all long subsequences in little space (Peng, Wang and Deng, 2023).
 
-1. Under each hash function, windows with the same min-hash are matched across documents. Wherever they meet,
-   a window is tied to the first and the latest earlier document among them, rather than to all.
-2. A document's matched windows are intersected. Where enough hash functions agree, it has a candidate.
-3. Each candidate is compared, shingle by shingle, with every document that it was tied to.
+1. A window stops travelling only where an earlier document has one of the very same shingles. It is then an
+   exact repeat, and the earlier one can stand in for it as a source.
+2. Each remaining window is tied to all those of earlier documents with the same min-hash. A document's ties to
+   each source are intersected, and where enough hash functions agree, it has a candidate.
+3. Many windows with one min-hash are a *crowd*, whose pairs are too many to list. Their texts are brought together
+   in tiles, where each subsequence tries one earlier window after another until one is similar or none is left.
+4. Each candidate is compared with its source, shingle by shingle.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from operator import itemgetter
@@ -20,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from event_refinery.llm import arrays
@@ -34,6 +37,7 @@ from event_refinery.llm.tasks import (
     ids_and_texts,
     map_batches,
     map_blocks,
+    map_groups,
     spread,
     text_bytes,
 )
@@ -42,6 +46,11 @@ from event_refinery.llm.texts import NOT_SPACE, Texts
 # A bucket stands for this many bytes of text, divided by the number of hash functions.
 _HASHED_TEXT_PER_BUCKET = 224 * 2**20
 
+# More windows than this with one min-hash are a crowd, which is cut into parts; any two parts make a tile.
+# Both numbers decide only where windows are compared.
+_CROWD_WINDOWS = 16
+_PART_WINDOWS = 1024
+
 # Subsequences with about this many shingles in all are compared at once with as many others.
 _STRIP_SHINGLES = 2**13
 
@@ -49,8 +58,12 @@ _STRIP_SHINGLES = 2**13
 _SCATTER = 0x9E3779B1
 _RESTORE = pow(_SCATTER, -1, 2**32)
 
+_BASE = int(arrays.GOLDEN)
+_INVERSE = pow(_BASE, -1, 2**64)
+
 # A window is held as the ``extent`` shingles from ``start`` that its shortest subsequences cover.
-_WINDOW = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("start", "<u4"), ("extent", "<u2")])
+_WINDOW = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("start", "<u4"), ("extent", "<u2"), ("digest", "<u4")])
+# A window in a crowd is matched with itself. It has the crowd's key, its own ``part`` and the number of ``parts``.
 _MATCH = np.dtype(
     [
         ("doc_id", "<i8"),
@@ -59,11 +72,15 @@ _MATCH = np.dtype(
         ("source_id", "<i8"),
         ("source_start", "<u4"),
         ("source_extent", "<u2"),
-        ("votes", "u1"),
+        ("is_exact", "u1"),
+        ("crowd", "<i8"),
+        ("part", "<u4"),
+        ("parts", "<u4"),
     ]
 )
 
-_CANDIDATE = "doc_id long, start long, end long, source_id long, source_start long, source_end long"
+_SEAT = "crowd long, part long, parts long"
+_CANDIDATE = f"doc_id long, start long, end long, source_id long, source_start long, source_end long, {_SEAT}"
 _EXCERPT = "doc_id long, source_id long, start long, end long, offset long, excerpt binary"
 _PASSAGES = (
     "array<struct<start: long, end: long, source_id: long, source_start: long, source_end: long, similarity: double>>"
@@ -78,7 +95,7 @@ _PASSAGE = pa.struct(
 class PassageRule:
     """Passages of ``min_words`` or more count as repeats from a similarity of ``threshold``.
 
-    A passage is examined if ``min_votes`` of its ``hashes`` min-hashes occur in earlier documents. With the
+    A passage is examined if ``min_votes`` of its ``hashes`` min-hashes occur in one earlier document. With the
     defaults, that is certain for an exact repeat, and has a chance of 99.2% at the threshold.
     """
 
@@ -111,14 +128,27 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     """
     texts = ids_and_texts(docs)
     search = RepeatSearch(
-        _WINDOW, _MATCH, partial(_windows, rule), _match_windows, partial(_candidates, rule), _CANDIDATE, key_bits=30
+        _WINDOW,
+        _MATCH,
+        partial(_windows, rule),
+        _settle_copies,
+        partial(_candidates, rule),
+        _CANDIDATE,
+        key_bits=30,
+        conclude=_match_windows,
     )
     candidates = find_repeats(spread(texts), search, text_bytes(texts) * rule.hashes // _HASHED_TEXT_PER_BUCKET)
 
-    # A source is named only by windows that met its own in one task, so no passage makes this list long.
-    request = F.struct("doc_id", "start", "end", "source_start", "source_end")
+    # A window is named only by copies that met it in one task and by a few others, so this list is never long.
+    request = F.struct("doc_id", "start", "end", "source_start", "source_end", "crowd", "part", "parts")
     requests = candidates.groupBy("source_id").agg(F.collect_list(request)).toDF("doc_id", "requests")
-    excerpts = map_batches(texts.join(requests.hint("merge"), "doc_id"), partial(_excerpts, rule), _EXCERPT)
+
+    def answered(wanted: Callable[[Column], Column]) -> DataFrame:
+        some = requests.withColumn("requests", F.filter("requests", wanted)).filter(F.size("requests") > 0)
+        return map_batches(texts.join(some.hint("merge"), "doc_id"), partial(_excerpts, rule), f"{_EXCERPT}, {_SEAT}")
+
+    tied = answered(lambda asked: asked["parts"] == 0).drop("crowd", "part", "parts")
+    excerpts = tied.unionByName(_search_crowds(rule, answered(lambda asked: asked["parts"] > 0)))
 
     excerpt = F.struct("source_id", "start", "end", "offset", "excerpt")
     to_verify = excerpts.groupBy("doc_id").agg(F.sort_array(F.collect_list(excerpt)).alias("candidates"))
@@ -155,6 +185,9 @@ def _windows(rule: PassageRule, batches: Batches) -> Iterator[np.ndarray]:
     for block in blocks(batches):
         shingles, bounds = Texts.of(block["text"]).lower().words(NOT_SPACE).shingles(rule.shingle_words)
         text_of = arrays.owners(bounds)
+        # A digest is a polynomial of the shingles in their order, scaled back to where its window starts.
+        powers, inverses = (np.cumprod(np.full(len(shingles), base, np.uint64)) for base in (_BASE, _INVERSE))
+        totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles * powers)])
         for multiplier in arrays.mix(np.arange(rule.hashes)) | 1:
             hashes = shingles * multiplier
             left, lowest, right = compact_windows(hashes, bounds, shortest)
@@ -167,23 +200,19 @@ def _windows(rule: PassageRule, batches: Batches) -> Iterator[np.ndarray]:
                 doc_id=block["doc_id"].to_numpy()[text],
                 start=start - bounds[text],
                 extent=end - start,
+                digest=(totals[end] - totals[start]) * inverses[start] >> 32,
             )
 
 
-def _match_windows(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tie windows to the first and the latest earlier document with their key; the first one's travel on."""
-    order = np.argsort(windows["key"].copy())
-    order = order[arrays.in_longer_run(arrays.run_heads(windows["key"][order]))]
-    order = order[np.lexsort([windows[name][order] for name in ("start", "doc_id", "key")])]
-    shared = windows.take(order)
-    first = arrays.head_of_run(arrays.run_heads(shared["key"]))
-    own = arrays.head_of_run(arrays.run_heads(shared["key"], shared["doc_id"]))
-    later = np.flatnonzero(own > first)
-    beyond_second = later[own[own[later] - 1] > first[later]]
+def _in_groups(windows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The places of the windows that share their label, in order of label, document and start."""
+    order = np.argsort(labels)
+    order = order[arrays.in_longer_run(arrays.run_heads(labels[order]))]
+    return order[np.lexsort([windows["start"][order], windows["doc_id"][order], labels[order]])]
+
 
-    tied = shared.take(np.concatenate([later, beyond_second]))
-    sources = shared.take(np.concatenate([first[later], own[own[beyond_second] - 1]]))
-    matches = records(
+def _ties(tied: np.ndarray, sources: np.ndarray, **fields: np.ndarray | bool) -> np.ndarray:
+    return records(
         _MATCH,
         doc_id=tied["doc_id"],
         start=tied["start"],
@@ -191,32 +220,88 @@ def _match_windows(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         source_id=sources["doc_id"],
         source_start=sources["start"],
         source_extent=sources["extent"],
-        votes=np.arange(len(tied)) < len(later),
+        **fields,
     )
+
+
+def _settle_copies(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tie windows to one of the same shingles in an earlier document; all others travel on."""
+    order = _in_groups(windows, windows["key"] ^ arrays.mix(windows["digest"]))
+    shared = windows.take(order)
+    heads = arrays.run_heads(shared["key"], shared["digest"], shared["extent"])
+    first = arrays.head_of_run(heads)
+    later = np.flatnonzero(shared["doc_id"] > shared["doc_id"][first])
     travels = np.ones(len(windows), bool)
     travels[order[later]] = False
-    return windows.compress(travels), matches
+    return windows.compress(travels), _ties(shared.take(later), shared.take(first[later]), is_exact=True)
+
+
+def _match_windows(windows: np.ndarray) -> np.ndarray:
+    """Tie each window to all those of earlier documents with its key, or else give it its place in their crowd."""
+    shared = windows.take(_in_groups(windows, windows["key"].copy()))
+    bounds = arrays.run_bounds(arrays.run_heads(shared["key"]))
+    group = arrays.owners(bounds)
+    first, size = bounds[group], np.diff(bounds)[group]
+    own = arrays.head_of_run(arrays.run_heads(shared["key"], shared["doc_id"]))
+    earlier = np.where(size > _CROWD_WINDOWS, 0, own - first)
+    pairs = _ties(shared.repeat(earlier), shared.take(arrays.ranges(first, earlier)))
+
+    crowded = np.flatnonzero((size > _CROWD_WINDOWS) & (own[first + size - 1] > first))
+    members, parts = shared.take(crowded), -(-size[crowded] // _PART_WINDOWS)
+    part = (crowded - first[crowded]) * parts // size[crowded]
+    return np.concatenate([pairs, _ties(members, members, crowd=members["key"], part=part, parts=parts)])
 
 
-def _with_enough_votes(rule: PassageRule, matches: np.ndarray) -> np.ndarray:
-    """The interval join: those matches that share a subsequence with enough windows of other hash functions."""
-    document = np.unique(matches["doc_id"], return_inverse=True)[1]
-    opens = document << 32 | matches["start"]
-    closes = opens + matches["extent"] - rule.min_shingles + 1
-    points, place = np.unique(np.concatenate([opens, closes]), return_inverse=True)
-    opened, closed = np.split(place, 2)
-    change = np.bincount(opened, matches["votes"], len(points)) - np.bincount(closed, matches["votes"], len(points))
-    agreed_before = arrays.bounds_of(np.cumsum(change) >= rule.min_votes)
-    return matches.compress(agreed_before[closed] > agreed_before[opened])
+def _subsequences(rule: PassageRule, groups: np.ndarray, matches: np.ndarray) -> np.ndarray:
+    """For each match, the interval in which its shortest subsequences begin. Those of two groups never meet."""
+    opens = groups << 32 | matches["start"]
+    return np.column_stack([opens, opens + matches["extent"] - rule.min_shingles + 1])
+
+
+def _most_votes(voters: np.ndarray, intervals: np.ndarray) -> np.ndarray:
+    """The interval join: the most ``voters`` that hold one point of each of the ``intervals``."""
+    points, place = np.unique(np.concatenate([voters, intervals]).ravel(), return_inverse=True)
+    opened, closed = place[: voters.size].reshape(-1, 2).T
+    votes = np.cumsum(np.bincount(opened, minlength=len(points)) - np.bincount(closed, minlength=len(points)))
+    return np.maximum.reduceat(votes, place[voters.size :])[::2]
+
+
+def _needed_in_crowds(rule: PassageRule, members: np.ndarray, intervals: np.ndarray) -> np.ndarray:
+    """Enough of the ``members`` that any two subsequences with ``min_votes`` crowds in common meet in one.
+
+    Crowds are in one order everywhere, and on both sides the first common one has all the others after it.
+    """
+    order = np.flatnonzero(_most_votes(intervals, intervals) >= rule.min_votes)
+    order = order[np.lexsort((members["crowd"][order], members["parts"][order]))]
+    opens, closes = intervals[order].T
+    points = arrays.ranges(opens, closes - opens)
+    by_point = np.argsort(points, kind="stable")
+    points, member = points[by_point], np.repeat(order, closes - opens)[by_point]
+    ahead = points[rule.min_votes - 1 :]
+    return members.take(np.unique(member[: len(ahead)][points[: len(ahead)] == ahead]))
 
 
 def _candidates(rule: PassageRule, matches: np.ndarray) -> dict:
-    """Join a document's overlapping matches with one source into a range of shingles in each of the two."""
-    matches = _with_enough_votes(rule, matches)
+    """Join a document's overlapping matches with one source into a range of shingles in each of the two.
+
+    The windows that are to be compared in crowds follow, each as a range of its own.
+    """
     matches = matches.take(np.lexsort((matches["start"], matches["source_id"], matches["doc_id"])))
+    in_document = _subsequences(rule, np.cumsum(arrays.run_heads(matches["doc_id"])), matches)
+    crowded = matches["parts"] > 0
+    members = _needed_in_crowds(rule, matches.compress(crowded), in_document[crowded])
+
+    matches = matches.compress(~crowded)
     pair = np.cumsum(arrays.run_heads(matches["doc_id"], matches["source_id"]))
+    in_pair = _subsequences(rule, pair, matches)
+    # Any source may be in a crowd, so a window in one votes for them all.
+    votes = _most_votes(in_pair, in_pair) + _most_votes(in_document[crowded], in_document[~crowded])
+    agreed = (votes >= rule.min_votes) | (matches["is_exact"] > 0)
+
+    matches = np.concatenate([matches.compress(agreed), members])
+    groups = np.concatenate([pair[agreed], -np.arange(len(members))])
     starts, source_starts = matches["start"].astype(np.int64), matches["source_start"].astype(np.int64)
-    firsts, ends = arrays.merge_intervals(pair, starts, starts + matches["extent"])
+    firsts, ends = arrays.merge_intervals(groups, starts, starts + matches["extent"])
     return {
         "doc_id": matches["doc_id"][firsts],
         "start": starts[firsts],
@@ -224,7 +309,74 @@ def _candidates(rule: PassageRule, matches: np.ndarray) -> dict:
         "source_id": matches["source_id"][firsts],
         "source_start": np.minimum.reduceat(source_starts, firsts),
         "source_end": np.maximum.reduceat(source_starts + matches["source_extent"], firsts),
-    }
+    } | {name: matches[name][firsts].astype(np.int64) for name in ("crowd", "part", "parts")}
+
+
+def _search_crowds(rule: PassageRule, members: DataFrame) -> DataFrame:
+    """From the excerpts of the windows in crowds to those of their sources. Each part meets every earlier one."""
+    seats = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tiles = seats.withColumns({"earlier": F.least("part", "other"), "later": F.greatest("part", "other")})
+    keys = ["crowd", "earlier", "later"]
+    numbered = tiles.withColumn("tile", F.pmod(F.xxhash64(*keys), F.lit(2**31)))
+    needed = numbered.select("tile", *keys, "part", "doc_id", "start", "offset", "excerpt")
+    return map_groups(needed, ["tile", *keys], partial(_search_tile, rule), _EXCERPT)
+
+
+def _search_tile(rule: PassageRule, tile: pa.Table) -> pa.Table:
+    """For each subsequence in the tile's later part, the first window of its earlier part with a similar one."""
+    tile = tile.sort_by([(name, "ascending") for name in ("doc_id", "start", "offset", "excerpt")])
+    length, doc_ids, part = rule.min_shingles, tile["doc_id"].to_numpy(), tile["part"].to_numpy()
+    is_source, is_sought = (part == tile[name][0].as_py() for name in ("earlier", "later"))
+    hashes, bounds = Texts.of(tile["excerpt"]).lower().words(NOT_SPACE).shingles(rule.shingle_words)
+    known, shingles = np.unique(hashes, return_inverse=True)
+    window = arrays.owners(bounds)
+    starts = arrays.ranges(bounds[:-1], np.diff(bounds) - length + 1)
+
+    # A subsequence needs no search if all earlier sources together have too little of it.
+    first_holder = np.full(len(known), len(tile))
+    np.minimum.at(first_holder, shingles[is_source[window]], window[is_source[window]])
+    seen = first_holder[shingles] < doc_ids.searchsorted(doc_ids)[window]
+    common, sizes = _distinct_counts(window << 32 | shingles, seen, length)
+    smallest = sizes[starts].min()
+
+    def suffices(count: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return count / (size + np.maximum(smallest - count, 0)) >= rule.threshold
+
+    starts = starts[is_sought[window[starts]] & seen[starts] & seen[starts + length - 1]]
+    starts = starts[suffices(common[starts], sizes[starts])]
+
+    source_of, held_by = np.full(len(shingles), -1), np.full(len(known), -1, np.int32)
+    for source in np.flatnonzero(is_source):
+        starts = starts[starts.searchsorted(bounds[doc_ids.searchsorted(doc_ids[source], "right")]) :]
+        if not len(starts):
+            break
+        other = shingles[bounds[source] : bounds[source + 1]]
+        held_by[other] = source
+        tried = starts[(held_by[shingles[starts]] == source) & (held_by[shingles[starts + length - 1]] == source)]
+        if not len(tried):
+            continue
+        # Overlapping subsequences share the places that are looked up.
+        steps = np.minimum(np.diff(tried, append=tried[-1] + length), length)
+        held = _moving_sums(held_by[shingles[arrays.ranges(tried, steps)]] == source, length)
+        tried = tried[suffices(np.minimum(held[arrays.bounds_of(steps)[:-1]], sizes[tried]), sizes[tried])]
+        source_of[tried[_closest(shingles, tried, other, length, rule.threshold) >= 0]] = source
+        starts = starts[source_of[starts] < 0]
+
+    found = np.flatnonzero(source_of >= 0)
+    found = found[np.argsort(source_of[found], kind="stable")]
+    runs = arrays.run_bounds(arrays.run_heads(source_of[found], window[found]))
+    first, last = found[runs[:-1]], found[runs[1:] - 1]
+    sources, shift = tile.take(source_of[first]), (tile["start"].to_numpy() - bounds[:-1])[window[first]]
+    return pa.table(
+        {
+            "doc_id": doc_ids[window[first]],
+            "source_id": sources["doc_id"],
+            "start": first + shift,
+            "end": last + shift + length,
+            "offset": sources["offset"],
+            "excerpt": sources["excerpt"],
+        }
+    )
 
 
 def _excerpts(rule: PassageRule, batches: Batches) -> Batches:
@@ -239,14 +391,14 @@ def _excerpts(rule: PassageRule, batches: Batches) -> Batches:
         present = past_last <= words.bounds[source + 1]
         starts, ends = words.starts[first[present]], words.ends[past_last[present] - 1]
         answers = (
-            requests.select(["doc_id", "start", "end"])
+            requests.select(["doc_id", "start", "end", "crowd", "part", "parts"])
             .add_column(1, "source_id", block["doc_id"].take(source))
             .filter(present)
-            .append_column("offset", pa.array(starts - texts.bounds[source[present]]))
+            .add_column(4, "offset", pa.array(starts - texts.bounds[source[present]]))
         )
         for rows in cuts(ends - starts, BLOCK_BYTES):
             excerpts = [texts.raw[start:end] for start, end in zip(starts[rows], ends[rows])]
-            yield answers[rows].append_column("excerpt", pa.array(excerpts, pa.binary()))
+            yield answers[rows].add_column(5, "excerpt", pa.array(excerpts, pa.binary()))
 
 
 def _verify(rule: PassageRule, block: pa.RecordBatch) -> dict:

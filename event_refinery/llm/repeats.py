@@ -7,6 +7,8 @@ Sightings are *settled* wherever they meet, starting in the task that made them:
 become *findings*, and only one document's sightings of each key travel on. A key that a third of the corpus
 has therefore makes no bucket large. Parcels are always opened in the same order, so a task that Spark runs
 again makes the very same parcels.
+
+A search may instead let differing sightings of one key travel on, and *conclude* from them once all have met.
 """
 
 import math
@@ -54,6 +56,8 @@ class RepeatSearch:
     schema: str
     # How many bits of a key are kept beyond those that name its bucket. Few do if equality is verified later.
     key_bits: int = 64
+    # From all the sightings of some keys that are left after the last meeting to further findings.
+    conclude: Callable[[np.ndarray], np.ndarray] | None = None
 
 
 def records(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
@@ -78,6 +82,8 @@ def find_repeats(rows: DataFrame, search: RepeatSearch, buckets: int) -> DataFra
             findings.append(found)
             if next_hop is not None:
                 survivors.append(travelling)
+            elif search.conclude:
+                findings.append(search.conclude(travelling))
         onward = [_pack(np.concatenate(survivors), False, next_hop)] if survivors else []
         return pa.Table.from_batches([*onward, _pack(np.concatenate(findings), True, hops[0])])
 

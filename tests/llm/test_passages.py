@@ -122,6 +122,36 @@ def test_a_passage_in_a_third_of_the_corpus_stays_once(spark):
     assert counts == {n: 60 if n and n % 3 == 0 else 0 for n in texts}
 
 
+@pytest.mark.parametrize(("count", "edits"), [(12, []), (600, []), (600, [30])])
+def test_a_repeat_made_of_frequent_lines_is_found_across_partitions(spark, count, edits):
+    # Made-up lines. Every shingle of the passage also occurs in texts that hold too little of it.
+    words = prose("lines", 60).split()
+    lines = [" ".join(words[:34]), " ".join(words[26:])]
+    texts = {n: f"{prose(n, 20)} x{n} {lines[n % 2]} y{n} {prose(-n - 1, 20)}" for n in range(count)}
+    source, copy = count // 2 + count // 20, count - 1
+    texts[source] = f"{prose('before', 30)} {' '.join(words)} {prose('after', 30)}"
+    texts[copy] = f"{prose('ahead', 30)} {edited(' '.join(words), edits)} {prose('behind', 30)}"
+    counts = assert_near_repeats_are_found(texts, frame(spark, texts, partitions=8))
+    assert counts == {n: 60 if n == copy else 0 for n in texts}
+
+
+def test_a_crowd_of_edited_copies_loses_no_near_repeat(spark):
+    # Made-up edits, which recur, so that often only one earlier copy is close enough.
+    places = np.random.default_rng(0).integers(0, 120, (300, 4)).tolist()
+    texts = {n: edited(prose("crowd", 120), edits) for n, edits in enumerate(places)}
+    assert_near_repeats_are_found(texts, frame(spark, texts, partitions=8))
+
+
+def test_a_source_is_found_in_another_part_of_a_large_crowd(spark):
+    # Made-up lines, each in thousands of texts that hold too little of the passage.
+    words = prose("parts", 50).split()
+    lines = [" ".join(words[:40]), " ".join(words[10:])]
+    texts = {n: f"{prose(n, 5)} x{n} {lines[n % 2]} y{n} {prose(-n - 1, 5)}" for n in range(5000)}
+    texts |= {1700: " ".join(words), 4900: edited(" ".join(words), [25])}
+    counts = by_id(remove_repeated_passages(frame(spark, texts, partitions=8)), "n_repeated_words")
+    assert {n: count for n, count in counts.items() if count} == {4900: 50}
+
+
 def test_a_repeated_id_is_no_repeat(spark):
     rows = [(1, prose(1, 80)), (1, prose(1, 80)), (1, None), (2, prose(1, 80)), (2, "short")]
     result = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
