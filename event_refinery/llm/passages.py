@@ -33,10 +33,11 @@ from event_refinery.llm.tasks import (
     BLOCK_BYTES,
     Batches,
     blocks,
+    compressed,
     cuts,
+    decompressed_blocks,
     ids_and_texts,
     map_batches,
-    map_blocks,
     map_groups,
     spread,
     text_bytes,
@@ -142,19 +143,20 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     # A window is named only by copies that met it in one task and by a few others, so this list is never long.
     request = F.struct("doc_id", "start", "end", "source_start", "source_end", "crowd", "part", "parts")
     requests = candidates.groupBy("source_id").agg(F.collect_list(request)).toDF("doc_id", "requests")
+    packed = compressed(texts)
 
     def answered(wanted: Callable[[Column], Column]) -> DataFrame:
         some = requests.withColumn("requests", F.filter("requests", wanted)).filter(F.size("requests") > 0)
-        return map_batches(texts.join(some.hint("merge"), "doc_id"), partial(_excerpts, rule), f"{_EXCERPT}, {_SEAT}")
+        return map_batches(packed.join(some.hint("merge"), "doc_id"), partial(_excerpts, rule), f"{_EXCERPT}, {_SEAT}")
 
     tied = answered(lambda asked: asked["parts"] == 0).drop("crowd", "part", "parts")
     excerpts = tied.unionByName(_search_crowds(rule, answered(lambda asked: asked["parts"] > 0)))
 
     excerpt = F.struct("source_id", "start", "end", "offset", "excerpt")
     to_verify = excerpts.groupBy("doc_id").agg(F.sort_array(F.collect_list(excerpt)).alias("candidates"))
-    return map_blocks(
-        texts.join(to_verify.hint("merge"), "doc_id", "left"),
-        partial(_verify, rule),
+    return map_batches(
+        packed.join(to_verify.hint("merge"), "doc_id", "left"),
+        lambda batches: (pa.record_batch(_verify(rule, block)) for block in decompressed_blocks(batches)),
         f"doc_id long, n_words long, n_repeated_words long, passages {_PASSAGES}, kept_text binary",
     ).withColumn("kept_text", F.col("kept_text").cast("string"))
 
@@ -233,7 +235,10 @@ def _settle_copies(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     later = np.flatnonzero(shared["doc_id"] > shared["doc_id"][first])
     travels = np.ones(len(windows), bool)
     travels[order[later]] = False
-    return windows.compress(travels), _ties(shared.take(later), shared.take(first[later]), is_exact=True)
+    onward = np.flatnonzero(travels)
+    # In order of document and start, those two fields take less room in a parcel.
+    onward = onward[np.argsort((windows["doc_id"] << 32 | windows["start"])[onward], kind="stable")]
+    return windows.take(onward), _ties(shared.take(later), shared.take(first[later]), is_exact=True)
 
 
 def _match_windows(windows: np.ndarray) -> np.ndarray:
@@ -381,7 +386,7 @@ def _search_tile(rule: PassageRule, tile: pa.Table) -> pa.Table:
 
 def _excerpts(rule: PassageRule, batches: Batches) -> Batches:
     """Cut from each source the parts that candidates are to be compared with."""
-    for block in blocks(batches):
+    for block in decompressed_blocks(batches):
         texts = Texts.of(block["text"])
         words = texts.words(NOT_SPACE)
         requests = pa.RecordBatch.from_struct_array(block["requests"].flatten())

@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,6 +117,30 @@ def map_blocks(
     return map_batches(rows, over_partition, schema)
 
 
+def compressed(texts: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with its ``text`` compressed, and the ``size`` that it had, for :func:`decompressed_blocks`.
+
+    Prose is shuffled in a third less room this way than under Spark's default codec alone.
+    """
+
+    def compress(block: pa.RecordBatch) -> dict:
+        compressor, whole = zstandard.ZstdCompressor(level=1), block["text"].cast(pa.large_binary())
+        packed = [compressor.compress(text) for text in whole.to_pylist()]
+        return {"doc_id": block["doc_id"], "text": pa.array(packed, pa.binary()), "size": pc.binary_length(whole)}
+
+    # An inner join would add this filter and an outer one would not, and then they could not share one shuffle.
+    return map_blocks(texts, compress, "doc_id long, text binary, size long").filter(F.col("doc_id").isNotNull())
+
+
+def decompressed_blocks(batches: Batches) -> Batches:
+    """The :func:`blocks` of rows that were :func:`compressed`, with the bytes of their texts restored."""
+    decompressor = zstandard.ZstdDecompressor()
+    for batch in batches:
+        for rows in cuts(batch["size"].to_numpy() + _ROW_BYTES, BLOCK_BYTES):
+            whole = [decompressor.decompress(text) for text in batch["text"][rows].to_pylist()]
+            yield batch[rows].drop_columns(["text", "size"]).append_column("text", pa.array(whole, pa.binary()))
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str, count: int = 2**31
 ) -> DataFrame:

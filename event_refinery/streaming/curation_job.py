@@ -18,6 +18,7 @@ from event_refinery.sources.workspace import Workspace
 from event_refinery.streaming.curation_batch import Batch, Verdicts
 from event_refinery.streaming.event_index import EventIndex
 from event_refinery.streaming.job import BatchwiseJob
+from event_refinery.streaming.settings import DENSE_FILES
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +37,8 @@ class CurationJob(BatchwiseJob):
     quarantine: Table
     contract: EventContract = RESERVATIONS
 
+    settings = DENSE_FILES
+
     @property
     def index(self) -> EventIndex:
         return EventIndex(source=self.events, checkpoint=f"{self.checkpoint}/index")
@@ -55,10 +58,9 @@ class CurationJob(BatchwiseJob):
             if added := verdicts.accepted_count:
                 self.events.insert_new(verdicts.accepted(), ["eventId"], staged.measures["rows"])
 
-            rejected = verdicts.rejected(self.quarantine.read_or_empty())
-            rejected, measures = scratch.stage_and_measure(rejected, rows=F.count("*"))
-            if quarantined := measures["rows"]:
-                self.quarantine.insert_new(rejected, ["quarantine_key"], quarantined)
+            rejected, quarantined = verdicts.rejected(self.quarantine.read_or_empty())
+            if quarantined:
+                self.quarantine.insert_new(rejected, ["quarantine_key"], staged.measures["rows"])
         logger.info("Batch %d added %d events and quarantined %d records", batch_id, added, quarantined)
 
     def inventory(self) -> DataFrame:

@@ -13,6 +13,7 @@ from event_refinery.sources.keyed import KeyedTable
 from event_refinery.sources.tables import Table
 from event_refinery.sources.upserts import UpsertTable, with_batch_id
 from event_refinery.streaming.curation_job import CurationJob
+from event_refinery.streaming.settings import DENSE_FILES
 from event_refinery.streaming.upsert_jobs import UpsertJob
 
 DAILY_FUNNEL = schema_of(
@@ -37,6 +38,7 @@ class DailyFunnelJob(UpsertJob):
     schema = DAILY_FUNNEL
     keys = ("resourceId", "day")
     is_live = "holds + rejections > 0"
+    settings = DENSE_FILES
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_checkpoints():

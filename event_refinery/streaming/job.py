@@ -40,6 +40,9 @@ class StreamJob(ABC):
     max_per_trigger: int | None = None
     batch_interval: timedelta = timedelta(0)
 
+    # What this kind of job prefers beyond the settings common to all.
+    settings: ClassVar[dict[str, str]] = {}
+
     @property
     def spark(self) -> SparkSession:
         return self.source.spark
@@ -70,7 +73,7 @@ class StreamJob(ABC):
         trigger = {"availableNow": True} if available_now else {"processingTime": interval(self.batch_interval)}
         queries = []
         try:
-            with defaults(self.spark, preferred_settings(self.spark, self.checkpoint)):
+            with defaults(self.spark, preferred_settings(self.spark, self.checkpoint) | self.settings):
                 for writer in writers:
                     queries.append(writer.trigger(**trigger).start())
             yield queries

@@ -10,6 +10,9 @@ from event_refinery.sources.locations import Location
 
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 
+# Spark's default codec cannot shorten hexadecimal digits, so ids take about twice the room with it.
+DENSE_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 # Jobs may be started from several threads, and each must see only its own settings.
 _CHANGING_SETTINGS = Lock()
 
