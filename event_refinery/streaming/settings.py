@@ -7,11 +7,11 @@ from threading import Lock
 from pyspark.sql import SparkSession
 
 from event_refinery.sources.locations import Location
+from event_refinery.sources.tables import DENSE_CODEC, PARQUET_CODEC
 
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 
-# Spark's default codec cannot shorten hexadecimal digits, so ids take about twice the room with it.
-DENSE_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+DENSE_FILES = {PARQUET_CODEC: DENSE_CODEC}
 
 # Jobs may be started from several threads, and each must see only its own settings.
 _CHANGING_SETTINGS = Lock()
