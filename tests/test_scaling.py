@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from event_refinery.operators import clusters, ordering
+from event_refinery.operators import clusters, joins, ordering
 from event_refinery.operators.basic_validation import countable_events
 from event_refinery.operators.joins import (
     BROADCAST_BYTES,
@@ -188,3 +188,15 @@ def test_lookups_by_position_skip_the_files_outside_their_offsets(spark, sample_
     assert "GreaterThanOrEqual(offset,0), LessThanOrEqual(offset,2)" in plan
     assert "GreaterThanOrEqual(timestamp," in plan_of(likely_matches(bronze, bronze_of(spark, "abc"), ["timestamp"]))
     assert "GreaterThanOrEqual(offset," in plan_of(log_health.landing_audit(spark, sample_data))
+
+
+def test_history_is_sifted_for_a_batch_whose_keys_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    history = spark.range(50_000).select(F.col("id").cast("string").alias("eventId"))
+    batch = spark.range(0, 50_000, 50).select(F.when(F.col("id") > 0, F.col("id").cast("string")).alias("eventId"))
+    passed = {int(row.eventId) for row in likely_matches(history, batch, ["eventId"]).collect()}
+    assert passed >= set(range(50, 50_000, 50))
+    assert len(passed) < 5_000
+
+    narrower = spark.range(1_000).select(F.col("id").cast("int"))
+    assert likely_matches(spark.range(50_000), narrower, ["id"]).count() == 1_000
