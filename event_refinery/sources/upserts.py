@@ -43,6 +43,10 @@ class UpsertTable:
         """The rows that the keys of ``touched``, which holds each once, had before a batch."""
         return self._newest(self._versions(touched).filter(F.col(BATCH_ID) < batch_id)).drop(BATCH_ID)
 
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows that a batch has stored, one per key."""
+        return self._newest(self.table.read().filter(F.col(BATCH_ID) == batch_id)).drop(BATCH_ID)
+
     def upsert(
         self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
     ) -> None:

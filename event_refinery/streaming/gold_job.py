@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
-from event_refinery.lineage import materialize, temporary_checkpoints
 from event_refinery.operators.holds import FUNNEL_COUNTS, add_funnels, funnel_entries, merge_holds, summarize_holds
 from event_refinery.schemas import schema_of
 from event_refinery.sources.keyed import KeyedTable
@@ -41,15 +40,17 @@ class DailyFunnelJob(UpsertJob):
     settings = DENSE_FILES
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with temporary_checkpoints():
-            news = materialize(summarize_holds(batch))
-            schema = with_batch_id(news.schema.toNullable())
-            holds = UpsertTable(KeyedTable(self.spark, f"{self.checkpoint}/holds", schema, ("holdId",)))
-            before = materialize(holds.before(batch_id, news))
-            taken_back = funnel_entries(before, batch.limit(0)).withColumns({n: -F.col(n) for n in FUNNEL_COUNTS})
-            changes = add_funnels(funnel_entries(merge_holds(before.union(news)), batch).union(taken_back))
-            self.table.upsert(changes.filter(F.greatest(*map(F.abs, FUNNEL_COUNTS)) > 0), batch_id, add_funnels)
-            holds.upsert(news, batch_id, merge_holds)
+        news = summarize_holds(batch)
+        schema = with_batch_id(news.schema.toNullable())
+        holds = UpsertTable(KeyedTable(self.spark, f"{self.checkpoint}/holds", schema, ("holdId",)))
+        holds.upsert(news, batch_id, merge_holds)
+        # The table keeps a hold's earlier version, so a replay reads the same two states back.
+        now = holds.written_by(batch_id)
+        before = holds.before(batch_id, now)
+        taken_back = funnel_entries(before, batch.limit(0)).withColumns({n: -F.col(n) for n in FUNNEL_COUNTS})
+        # Starting from the batch keeps the plan in its session, which has the job's settings.
+        changes = add_funnels(funnel_entries(news.limit(0).union(now), batch).union(taken_back))
+        self.table.upsert(changes.filter(F.greatest(*map(F.abs, FUNNEL_COUNTS)) > 0), batch_id, add_funnels)
 
 
 class GoldRefresh:

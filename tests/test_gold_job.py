@@ -1,6 +1,7 @@
 """The stored daily funnel under late events, replays and interruptions."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from event_refinery.contract.reservations import CONFIRMED, EXPIRED, HOLD_CREATED, REJECTED
 from event_refinery.schemas import BRONZE, EVENT, QUARANTINE
 from event_refinery.sources.keyed import KeyedTable
+from event_refinery.streaming import gold_job
 from event_refinery.streaming.gold_job import GoldRefresh
 from tests.builders import at, commit, forget_commit, iso, message, publication, rows_of
 
@@ -55,3 +57,24 @@ def test_a_refresh_that_dies_between_its_two_writes_counts_nothing_twice(gold, m
         patch.setattr(KeyedTable, "append", append_all_but_holds)
         refresh(gold, (2, CONFIRMED, 0), (3, REJECTED, 0))
     assert refresh(gold) == {10: (1, 1, 1, 0, 0, 1.0)}
+
+
+def test_holds_are_merged_once_and_count_once_if_the_days_then_fail_to_be_stored(gold, monkeypatch):
+    assert refresh(gold, (1, HOLD_CREATED, 0)) == {10: (1, 0, 0, 0, 1, 0.0)}
+    append, merges = KeyedTable.append, Mock(wraps=gold_job.merge_holds)
+
+    def append_all_but_days(table, rows):
+        if "day" in table.keys:
+            raise OSError("disk lost")
+        append(table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk lost"):
+        patch.setattr(KeyedTable, "append", append_all_but_days)
+        patch.setattr(gold_job, "merge_holds", merges)
+        refresh(gold, (2, CONFIRMED, 0), (3, REJECTED, 0))
+    assert merges.call_count == 1
+    assert refresh(gold) == {10: (1, 1, 1, 0, 0, 1.0)}
+
+    monkeypatch.setattr(gold_job, "merge_holds", merges)
+    assert refresh(gold, (4, EXPIRED, -1)) == {10: (1, 1, 0, 1, 0, 0.0)}
+    assert merges.call_count == 2
