@@ -33,11 +33,27 @@ _TEXTS = ("value", "canonical_json", "eventId", "holdId", "holderRef")
 # Up to this many rows, a copy of the batch costs less than planning its validation again.
 SMALL_BATCH_ROWS = 100_000
 
+# From this many distinct ids per valid row, it pays to settle those that come once in a pass of their own.
+_MOSTLY_SINGLE = 0.75
+
 
 def _numbered(rows: DataFrame) -> DataFrame:
     return rows.withColumn("row_number", F.monotonically_increasing_id())
 
 
+def _compared(rows: DataFrame, index: KeyedTable) -> DataFrame:
+    summaries = summarize_copies(rows, "id_digest", (*PUBLICATION_ORDER, "row_number"), F.col(SALT))
+    return with_ruling(index.look_up(summaries))
+
+
+def _rulings(compared: DataFrame) -> DataFrame:
+    is_new, contested = ~F.col("known"), F.col("mixed") | (F.col("kept") != F.col("first.content"))
+    return compared.filter(is_new | contested).select(
+        F.when(is_new, F.col("first.rank.row_number")).alias("winner"),
+        F.when(contested, F.struct("id_digest", SALT, "copies", "kept")).alias("contest"),
+    )
+
+
 class Batch:
     """Strictly validated rows, staged in ``scratch`` so that each pass reads only the columns that it needs."""
 
@@ -51,6 +67,7 @@ class Batch:
             numbered,
             rows=F.count("*"),
             valid=F.count_if("valid"),
+            ids=F.approx_count_distinct("id_digest"),
             lowest=F.min("offset"),
             highest=F.max("offset"),
             # Each task numbers its rows without gaps from the start of a block.
@@ -61,16 +78,7 @@ class Batch:
 
     def rulings(self, index: KeyedTable) -> DataFrame:
         """The ``winner`` of each id that ``index`` lacks, and a ``contest`` for each id that has conflicting rows."""
-        summaries = summarize_copies(self.rows, "id_digest", (*PUBLICATION_ORDER, "row_number"), F.col(SALT))
-        is_new, contested = ~F.col("known"), F.col("mixed") | (F.col("kept") != F.col("first.content"))
-        return (
-            with_ruling(index.look_up(summaries))
-            .filter(is_new | contested)
-            .select(
-                F.when(is_new, F.col("first.rank.row_number")).alias("winner"),
-                F.when(contested, F.struct("id_digest", SALT, "copies", "kept")).alias("contest"),
-            )
-        )
+        return _rulings(_compared(self.rows, index))
 
     def pick(self, numbers: DataFrame, count: int) -> DataFrame:
         """The validated rows whose ``row_number`` is among the ``count`` in ``numbers``."""
@@ -103,6 +111,26 @@ class LargeBatch(Batch):
         validated = with_digests(validate_strictly(self._records, contract))
         self.rows = self._stage(validated.select("row_number", *PUBLICATION_ORDER, "valid", "id_digest", "content"))
 
+    def rulings(self, index: KeyedTable) -> DataFrame:
+        """An id that comes once needs no order among its copies, so those are settled first, in half the bytes."""
+        # The estimate only chooses between two ways to the same rulings.
+        if self.measures["ids"] < _MOSTLY_SINGLE * self.measures["valid"]:
+            return super().rulings(index)
+        tallies = self.rows.filter(F.isnotnull("id_digest")).groupBy("id_digest").agg(
+            F.count("*").alias("copies"), F.min("row_number").alias("row_number"), F.min("content").alias("content")
+        )
+        is_single = F.col("copies") == 1
+        wins, repeats = is_single & F.isnull("stored"), is_single & F.col("stored").eqNullSafe(F.col("content"))
+        sifted = self.scratch.stage(
+            index.look_up(tallies)
+            .filter(~repeats)
+            .select(
+                F.when(wins, F.col("row_number")).alias("winner"), F.when(~wins, F.col("id_digest")).alias("id_digest")
+            )
+        )
+        others = _compared(self.likely_copies(sifted.select("id_digest").dropna()), index).filter(~wins)
+        return _rulings(others).unionByName(sifted.select("winner").dropna(), allowMissingColumns=True)
+
     def pick(self, numbers: DataFrame, count: int) -> DataFrame:
         return validate_strictly(self._among(self._records, numbers, count), self._contract)
 

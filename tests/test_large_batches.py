@@ -1,8 +1,10 @@
 """A large curation batch gives the tables of a small one, with less written and shuffled on the way."""
 
+from unittest.mock import Mock
+
 import pytest
 
-from event_refinery.contract.reservations import CONFIRMED
+from event_refinery.contract.reservations import CONFIRMED, RESERVATIONS
 from event_refinery.operators import joins
 from event_refinery.schemas import BRONZE, EVENT, QUARANTINE
 from event_refinery.sources.workspace import Workspace
@@ -50,3 +52,16 @@ def test_a_large_batch_and_its_replay_stage_no_message(spark, workspace, monkeyp
     assert tables(large) == tables(small)
     assert list(map(len, tables(large))) == [59, 4]
     assert "content" in staged and not staged & {"texts", "value", "canonical_json", "key"}
+
+
+def test_only_repeated_and_conflicting_ids_are_put_in_order(spark, workspace, monkeypatch):
+    job = job_with_history(workspace, "large")
+    job.index.catch_up()
+    records = bronze_of(spark, [*map(message, range(1, 60)), message(8), message(9, holderRef="bo")])
+    batch = curation_batch.LargeBatch(records, RESERVATIONS, workspace)
+    wanted = sorted(curation_batch.Batch.rulings(batch, job.index.table).collect(), key=str)
+
+    summarize = Mock(wraps=curation_batch.summarize_copies)
+    monkeypatch.setattr(curation_batch, "summarize_copies", summarize)
+    assert sorted(batch.rulings(job.index.table).collect(), key=str) == wanted
+    assert [row["offset"] for row in rows_of(summarize.call_args.args[0], "offset")] == [1, 7, 8, 59, 60]
