@@ -32,6 +32,7 @@ from event_refinery.llm.spans import cut
 from event_refinery.llm.tasks import (
     BLOCK_BYTES,
     Batches,
+    TextCodec,
     blocks,
     compressed,
     cuts,
@@ -138,25 +139,28 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
         key_bits=30,
         conclude=_match_windows,
     )
-    candidates = find_repeats(spread(texts), search, text_bytes(texts) * rule.hashes // _HASHED_TEXT_PER_BUCKET)
+    size = text_bytes(texts)
+    candidates = find_repeats(spread(texts), search, size * rule.hashes // _HASHED_TEXT_PER_BUCKET)
 
     # A window is named only by copies that met it in one task and by a few others, so this list is never long.
     request = F.struct("doc_id", "start", "end", "source_start", "source_end", "crowd", "part", "parts")
     requests = candidates.groupBy("source_id").agg(F.collect_list(request)).toDF("doc_id", "requests")
-    packed = compressed(texts)
+    # Texts and excerpts alike are shuffled compressed.
+    codec = TextCodec.fitted(texts, size)
+    packed, cut_out = compressed(texts, codec), partial(_excerpts, rule, codec)
 
     def answered(wanted: Callable[[Column], Column]) -> DataFrame:
         some = requests.withColumn("requests", F.filter("requests", wanted)).filter(F.size("requests") > 0)
-        return map_batches(packed.join(some.hint("merge"), "doc_id"), partial(_excerpts, rule), f"{_EXCERPT}, {_SEAT}")
+        return map_batches(packed.join(some.hint("merge"), "doc_id"), cut_out, f"{_EXCERPT}, {_SEAT}")
 
     tied = answered(lambda asked: asked["parts"] == 0).drop("crowd", "part", "parts")
-    excerpts = tied.unionByName(_search_crowds(rule, answered(lambda asked: asked["parts"] > 0)))
+    excerpts = tied.unionByName(_search_crowds(rule, codec, answered(lambda asked: asked["parts"] > 0)))
 
     excerpt = F.struct("source_id", "start", "end", "offset", "excerpt")
-    to_verify = excerpts.groupBy("doc_id").agg(F.sort_array(F.collect_list(excerpt)).alias("candidates"))
+    to_verify = excerpts.groupBy("doc_id").agg(F.collect_list(excerpt).alias("candidates"))
     return map_batches(
         packed.join(to_verify.hint("merge"), "doc_id", "left"),
-        lambda batches: (pa.record_batch(_verify(rule, block)) for block in decompressed_blocks(batches)),
+        partial(_verify_blocks, rule, codec),
         f"doc_id long, n_words long, n_repeated_words long, passages {_PASSAGES}, kept_text binary",
     ).withColumn("kept_text", F.col("kept_text").cast("string"))
 
@@ -317,22 +321,23 @@ def _candidates(rule: PassageRule, matches: np.ndarray) -> dict:
     } | {name: matches[name][firsts].astype(np.int64) for name in ("crowd", "part", "parts")}
 
 
-def _search_crowds(rule: PassageRule, members: DataFrame) -> DataFrame:
+def _search_crowds(rule: PassageRule, codec: TextCodec, members: DataFrame) -> DataFrame:
     """From the excerpts of the windows in crowds to those of their sources. Each part meets every earlier one."""
     seats = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tiles = seats.withColumns({"earlier": F.least("part", "other"), "later": F.greatest("part", "other")})
     keys = ["crowd", "earlier", "later"]
     numbered = tiles.withColumn("tile", F.pmod(F.xxhash64(*keys), F.lit(2**31)))
     needed = numbered.select("tile", *keys, "part", "doc_id", "start", "offset", "excerpt")
-    return map_groups(needed, ["tile", *keys], partial(_search_tile, rule), _EXCERPT)
+    return map_groups(needed, ["tile", *keys], partial(_search_tile, rule, codec), _EXCERPT)
 
 
-def _search_tile(rule: PassageRule, tile: pa.Table) -> pa.Table:
+def _search_tile(rule: PassageRule, codec: TextCodec, tile: pa.Table) -> pa.Table:
     """For each subsequence in the tile's later part, the first window of its earlier part with a similar one."""
-    tile = tile.sort_by([(name, "ascending") for name in ("doc_id", "start", "offset", "excerpt")])
+    tile = tile.append_column("text", codec.decompressor()(tile["excerpt"]))
+    tile = tile.sort_by([(name, "ascending") for name in ("doc_id", "start", "offset", "text")])
     length, doc_ids, part = rule.min_shingles, tile["doc_id"].to_numpy(), tile["part"].to_numpy()
     is_source, is_sought = (part == tile[name][0].as_py() for name in ("earlier", "later"))
-    hashes, bounds = Texts.of(tile["excerpt"]).lower().words(NOT_SPACE).shingles(rule.shingle_words)
+    hashes, bounds = Texts.of(tile["text"]).lower().words(NOT_SPACE).shingles(rule.shingle_words)
     known, shingles = np.unique(hashes, return_inverse=True)
     window = arrays.owners(bounds)
     starts = arrays.ranges(bounds[:-1], np.diff(bounds) - length + 1)
@@ -384,9 +389,10 @@ def _search_tile(rule: PassageRule, tile: pa.Table) -> pa.Table:
     )
 
 
-def _excerpts(rule: PassageRule, batches: Batches) -> Batches:
+def _excerpts(rule: PassageRule, codec: TextCodec, batches: Batches) -> Batches:
     """Cut from each source the parts that candidates are to be compared with."""
-    for block in decompressed_blocks(batches):
+    compress = codec.compressor()
+    for block in decompressed_blocks(batches, codec):
         texts = Texts.of(block["text"])
         words = texts.words(NOT_SPACE)
         requests = pa.RecordBatch.from_struct_array(block["requests"].flatten())
@@ -403,22 +409,33 @@ def _excerpts(rule: PassageRule, batches: Batches) -> Batches:
         )
         for rows in cuts(ends - starts, BLOCK_BYTES):
             excerpts = [texts.raw[start:end] for start, end in zip(starts[rows], ends[rows])]
-            yield answers[rows].add_column(5, "excerpt", pa.array(excerpts, pa.binary()))
+            yield answers[rows].add_column(5, "excerpt", compress(excerpts))
 
 
-def _verify(rule: PassageRule, block: pa.RecordBatch) -> dict:
+def _verify_blocks(rule: PassageRule, codec: TextCodec, batches: Batches) -> Batches:
+    decompress = codec.decompressor()
+    for block in decompressed_blocks(batches, codec):
+        listed = block["candidates"].flatten()
+        candidates = pa.record_batch(
+            {"owner": np.repeat(np.arange(len(block)), pc.list_value_length(block["candidates"]).fill_null(0))}
+            | {name: listed.field(name) for name in ("source_id", "start", "end", "offset")}
+            | {"excerpt": decompress(listed.field("excerpt"))}
+        )
+        in_order = candidates.sort_by([(name, "ascending") for name in candidates.column_names])
+        yield pa.record_batch(_verify(rule, block, in_order))
+
+
+def _verify(rule: PassageRule, block: pa.RecordBatch, candidates: pa.RecordBatch) -> dict:
     texts = Texts.of(block["text"])
     words = texts.lower().words(NOT_SPACE)
     shingles, bounds = words.shingles(rule.shingle_words)
-    candidates = block["candidates"].flatten()
-    theirs = Texts.of(candidates.field("excerpt")).lower().words(NOT_SPACE)
+    theirs = Texts.of(candidates["excerpt"]).lower().words(NOT_SPACE)
     their_shingles, their_bounds = theirs.shingles(rule.shingle_words)
-    owner = np.repeat(np.arange(len(block)), pc.list_value_length(block["candidates"]).fill_null(0))
-    fields = [candidates.field(name).to_pylist() for name in ("source_id", "start", "end", "offset")]
+    fields = [candidates[name].to_pylist() for name in ("owner", "source_id", "start", "end", "offset")]
 
     tail = rule.shingle_words - 1
     repeated, passages = np.zeros(len(words.starts), bool), [[] for _ in range(len(block))]
-    for number, (text, source_id, start, end, offset) in enumerate(zip(owner.tolist(), *fields)):
+    for number, (text, source_id, start, end, offset) in enumerate(zip(*fields)):
         own = shingles[bounds[text] : bounds[text + 1]][start:end]
         first_word, their_first_word = words.bounds[text] + start, theirs.bounds[number]
         if repeated[first_word : first_word + len(own) + tail].all():

@@ -4,6 +4,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +25,11 @@ BLOCK_BYTES = 2**20
 # Each row counts as this much more, which bounds the rows in a block of short texts.
 _ROW_BYTES = 512
 
+# A codec's dictionary is learnt from the first bytes of a bounded number of texts.
+_DICTIONARY_BYTES = 2**18
+_EXAMPLE_BYTES = 2**12
+_EXAMPLES = 2**12
+
 Batches = Iterable[pa.RecordBatch]
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -117,28 +123,58 @@ def map_blocks(
     return map_batches(rows, over_partition, schema)
 
 
-def compressed(texts: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class TextCodec:
+    """Compresses texts one by one. A ``dictionary`` of common phrases lets even short ones shrink."""
+
+    dictionary: bytes = b""
+
+    @classmethod
+    def fitted(cls, texts: DataFrame, size: int) -> "TextCodec":
+        """A codec for ``texts`` of ``size`` bytes in all. It restores any text exactly, whatever it was fitted on."""
+        share = min(1.0, _EXAMPLES * _EXAMPLE_BYTES / max(size, 1))
+        beginnings = texts.sample(share, seed=0).select(F.substring(F.col("text").cast("binary"), 1, _EXAMPLE_BYTES))
+        examples = [bytes(text) for (text,) in beginnings.take(_EXAMPLES) if text]
+        if sum(map(len, examples)) < _DICTIONARY_BYTES:
+            return cls()
+        try:
+            return cls(zstandard.train_dictionary(_DICTIONARY_BYTES, examples, k=256, d=8).as_bytes())
+        except zstandard.ZstdError:
+            return cls()
+
+    def compressor(self) -> Callable[[Iterable[bytes]], pa.BinaryArray]:
+        coder = zstandard.ZstdCompressor(level=3 if self.dictionary else 1, write_dict_id=False, **self._options())
+        return lambda texts: pa.array([coder.compress(text) for text in texts], pa.binary())
+
+    def decompressor(self) -> Callable[[pa.Array | pa.ChunkedArray], pa.BinaryArray]:
+        coder = zstandard.ZstdDecompressor(**self._options())
+        return lambda packed: pa.array([coder.decompress(text) for text in packed.to_pylist()], pa.binary())
+
+    def _options(self) -> dict:
+        return {"dict_data": zstandard.ZstdCompressionDict(self.dictionary)} if self.dictionary else {}
+
+
+def compressed(texts: DataFrame, codec: TextCodec = TextCodec()) -> DataFrame:
     """Each ``doc_id`` with its ``text`` compressed, and the ``size`` that it had, for :func:`decompressed_blocks`.
 
     Prose is shuffled in a third less room this way than under Spark's default codec alone.
     """
 
     def compress(block: pa.RecordBatch) -> dict:
-        compressor, whole = zstandard.ZstdCompressor(level=1), block["text"].cast(pa.large_binary())
-        packed = [compressor.compress(text) for text in whole.to_pylist()]
-        return {"doc_id": block["doc_id"], "text": pa.array(packed, pa.binary()), "size": pc.binary_length(whole)}
+        whole = block["text"].cast(pa.large_binary())
+        packed = codec.compressor()(whole.to_pylist())
+        return {"doc_id": block["doc_id"], "text": packed, "size": pc.binary_length(whole)}
 
     # An inner join would add this filter and an outer one would not, and then they could not share one shuffle.
     return map_blocks(texts, compress, "doc_id long, text binary, size long").filter(F.col("doc_id").isNotNull())
 
 
-def decompressed_blocks(batches: Batches) -> Batches:
+def decompressed_blocks(batches: Batches, codec: TextCodec = TextCodec()) -> Batches:
     """The :func:`blocks` of rows that were :func:`compressed`, with the bytes of their texts restored."""
-    decompressor = zstandard.ZstdDecompressor()
+    decompress = codec.decompressor()
     for batch in batches:
         for rows in cuts(batch["size"].to_numpy() + _ROW_BYTES, BLOCK_BYTES):
-            whole = [decompressor.decompress(text) for text in batch["text"][rows].to_pylist()]
-            yield batch[rows].drop_columns(["text", "size"]).append_column("text", pa.array(whole, pa.binary()))
+            yield batch[rows].drop_columns(["text", "size"]).append_column("text", decompress(batch["text"][rows]))
 
 
 def map_groups(
