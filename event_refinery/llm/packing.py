@@ -3,6 +3,8 @@
 Best fit needs to see all open sequences, which no task can. So pieces are dealt into groups, and each group is
 packed on its own, longest piece first. Sequences that come out nearly full are final. The others become the
 items of the next level, where fewer groups pack them again, and so on up a tree until one group is left.
+
+The pieces themselves are never shuffled. They are stored in *lots* of consecutive ones, and their places come to them.
 """
 
 import math
@@ -24,6 +26,8 @@ GROUP_ITEMS = 100_000
 NEARLY_FULL = 0.99
 # A level that passes on more than this share of its items is the last.
 _STALLED = 0.9
+# A lot has up to 2**12 pieces, whose places travel in one row.
+_LOT_BITS = 12
 
 
 def cut_into_pieces(
@@ -64,11 +68,14 @@ def pack_pieces(
     error, and a null length counts as none. Repeated rows are packed separately, and equal lengths in the order
     in which they were read. Only lengths take part in the packing, so the other columns may be large.
     """
+    spark, lot = pieces.sparkSession, F.shiftright("item", _LOT_BITS)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The numbers are only used as read back, so it does not matter that a retried task may give others.
     number = F.monotonically_increasing_id().alias("item")
-    numbered = stored(pieces.drop("sequence_id", "offset").select(number, F.struct("*").alias("row")), "pieces")
+    rows = pieces.drop("sequence_id", "offset").select(number, F.struct("*").alias("row"))
+    numbered = Workspace(spark, "pieces").stage_in_buckets(rows.withColumn("lot", lot), "lot", buckets)
     items = numbered.select("item", F.coalesce(F.col("row.length").cast("long"), F.lit(0)).alias("length"))
-    with Workspace(pieces.sparkSession, "packing") as scratch:
+    with Workspace(spark, "packing") as scratch:
         count, levels = items.count(), []
         while True:
             groups = max(1, math.ceil(count / group_items))
@@ -82,7 +89,12 @@ def pack_pieces(
             if groups == 1 or (count := items.count()) > _STALLED * previous:
                 break
         places = stored(reduce(_placed_within, (level.drop("filled") for level in reversed(levels))), "places")
-    return numbered.join(places, "item").select("row.*", "sequence_id", "offset")
+    in_order = F.sort_array(F.collect_list(F.struct("item", "sequence_id", "offset")))
+    lots = places.withColumn("lot", lot).repartition(buckets, "lot").groupBy("lot").agg(in_order.alias("places"))
+    # A task numbers its pieces without gaps from the start of a lot, so the low bits are the position in it.
+    place = F.col("places")[(F.col("item") % 2**_LOT_BITS).cast("int")]
+    placed = numbered.join(lots.hint("shuffle_hash"), "lot").withColumn("place", place)
+    return placed.select("row.*", "place.sequence_id", "place.offset")
 
 
 def _placed_within(outer: DataFrame, inner: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from event_refinery.llm import arrays
 from event_refinery.llm.repeats import RepeatSearch, find_repeats, records
-from event_refinery.llm.spans import SPANS, cut_documents, remaining_bytes
+from event_refinery.llm.spans import SPANS, cut_documents, remaining_bytes, with_text_apart
 from event_refinery.llm.tasks import Batches, binaries, blocks, ids_and_texts, lists, spread, text_bytes
 from event_refinery.llm.texts import Texts
 
@@ -48,9 +48,17 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     Documents without any have no row. Windows never cross documents, so a text shorter than ``window``, null
     included, has none. A repeat within one document, or in a repeated row, does not count.
     """
+    texts = ids_and_texts(docs)
+    return _find_spans(texts, texts, window)
+
+
+def _find_spans(texts: DataFrame, rows: DataFrame, window: int) -> DataFrame:
+    """The :func:`repeated_spans` of ``texts``. Segments are cut from ``rows``: the same texts, maybe with more columns.
+
+    A join of ``rows`` with the result needs no second shuffle of them.
+    """
     if window < 1:
         raise ValueError("A window has at least one byte")
-    texts = ids_and_texts(docs)
     buckets = text_bytes(texts) // _TEXT_PER_BUCKET
     shared_anchors = RepeatSearch(
         _ANCHOR,
@@ -71,7 +79,13 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
         key_bits=6,
     )
     suspects = find_repeats(spread(texts), shared_anchors, buckets)
-    return find_repeats(texts.join(suspects.hint("merge"), "doc_id"), equal_windows, buckets)
+    # Two joins share a shuffle only if they need the same columns. A branch that is never taken keeps the other
+    # columns from being pruned here, without sending them to Python.
+    never = F.col("shared_runs").isNull()
+    others = [F.when(never, F.col(name).cast("string")).alias(name) for name in rows.drop("doc_id", "text").columns]
+    joined = rows.join(suspects.hint("merge"), "doc_id")
+    suspect_texts = joined.select("doc_id", F.col("text").cast("string"), "shared_runs", *others)
+    return find_repeats(suspect_texts, equal_windows, buckets)
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
@@ -90,7 +104,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFr
 
 def without_repeated_windows(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """``docs`` with their :func:`repeated_spans` cut out in whole characters, less those left with nothing."""
-    return cut_documents(docs, repeated_spans(docs, window).hint("merge"))
+    spans = _find_spans(ids_and_texts(docs), with_text_apart(docs), window)
+    return cut_documents(docs, spans.hint("merge"))
 
 
 def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:

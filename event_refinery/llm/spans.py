@@ -44,6 +44,13 @@ def remaining_bytes(text: Column, spans: Column, whole_characters: bool = False)
     return cut_spans(text.cast("binary"), spans)
 
 
+def with_text_apart(docs: DataFrame) -> DataFrame:
+    """The rows that have an id, as :func:`cut_documents` joins them: ``doc_id``, ``text``, and the rest as ``row``."""
+    rest = F.struct("*").withField("text", F.lit(None).cast("string"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"), rest.alias("row"))
+    return rows.filter(F.col("doc_id").isNotNull())
+
+
 def cut_documents(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``docs`` without the characters that ``spans`` (``doc_id``, ``spans``) touch.
 
@@ -51,14 +58,13 @@ def cut_documents(docs: DataFrame, spans: DataFrame) -> DataFrame:
     is null or empty. No column but ``text`` changes.
     """
     supply_code(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
-    joined = rows.filter(F.col("doc_id").isNotNull()).join(spans, "doc_id", "left")
+    joined = with_text_apart(docs).join(spans.select("doc_id", "spans"), "doc_id", "left")
     # As the output of a generator, the remainder is not computed a second time for the filter below.
-    remainder = F.explode(F.array(remaining_bytes(F.col("row.text"), F.col("spans"), True))).alias("remainder")
+    remainder = F.explode(F.array(remaining_bytes(F.col("text"), F.col("spans"), True))).alias("remainder")
     untouched = F.col("spans").isNull()
-    text = F.when(untouched, F.col("row.text")).otherwise(F.col("remainder").cast("string"))
+    text = F.when(untouched, F.col("text")).otherwise(F.col("remainder").cast("string"))
     return (
-        joined.select("row", "spans", remainder)
+        joined.select("row", "text", "spans", remainder)
         .filter(untouched | (F.length("remainder") > 0))
         .select(F.col("row").withField("text", text).alias("row"))
         .select("row.*")

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from event_refinery.lineage import shared_folder
 from event_refinery.sources.locations import Location
-from event_refinery.sources.tables import Table
+from event_refinery.sources.tables import DENSE_CODEC, PARQUET_CODEC, Table
 
 
 class Workspace:
@@ -52,6 +52,21 @@ class Workspace:
         staged = self.stage(rows.observe(measured, *(column.alias(name) for name, column in aggregates.items())))
         return staged, measured.get
 
+    def stage_in_buckets(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Like :meth:`stage`, but a join on ``key`` shuffles only its other side.
+
+        Each task writes a file for every bucket that it has rows of, so it should have few different keys.
+        """
+        spark, name = rows.sparkSession, f"staged_{uuid.uuid4().hex}"
+        table, path = f"spark_catalog.default.{name}", Location(spark, self.path(name)).qualified
+        codec = spark.conf.get(PARQUET_CODEC, None) or DENSE_CODEC
+        rows.write.bucketBy(buckets, key).saveAsTable(table, "parquet", path=path, compression=codec)
+        try:
+            return spark.table(table)
+        finally:
+            # Only the catalog can tell Spark of the buckets. The table is external, so its files stay.
+            spark.sql(f"DROP TABLE {table}")
+
     def discard(self) -> None:
         """Remove the workspace with all that was written to it."""
         self._folder.remove_created_folder()

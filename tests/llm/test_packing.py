@@ -1,4 +1,5 @@
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -68,6 +69,21 @@ def test_pieces_that_never_fit_together_and_pieces_without_length(spark):
     assert pack_lengths(spark, [51] * 200 + [100, 0, None], group_items=20) == 201
 
 
+def test_pieces_stay_where_they_are_stored_and_nothing_is_broadcast(spark, capsys):
+    columns = "id", "1 + id * id % 97 AS length", "CAST(CAST(id AS string) AS binary) AS token_ids"
+    tables = spark.catalog.listTables()
+    packed = pack_pieces(spark.range(20_000, numPartitions=2).selectExpr(*columns), 100)
+    rows = packed.collect()
+    assert sorted(row[:3] for row in rows) == [(n, 1 + n * n % 97, str(n).encode()) for n in range(20_000)]
+    assert count_gapless_sequences(rows, 100) <= 1.03 * sum(row.length for row in rows) / 100
+    assert spark.catalog.listTables() == tables
+    packed.explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not any("row#" in columns for columns in shuffled)
+    assert "Broadcast" not in plan
+
+
 def test_odd_texts_and_repeated_rows_come_back_out_of_their_sequences(spark, library_ids):
     texts = odd_texts() | {100: "a " * 63, 101: "a " * 64}
     docs = awkward_frame(spark, texts)

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from event_refinery.llm import repeats, reports
 from event_refinery.llm.repeated_windows import remove_repeated_bytes, sort_suffixes, without_repeated_windows
@@ -71,3 +72,16 @@ def test_texts_are_shuffled_once(spark, workspace):
     result = remove_repeated_bytes(docs)
     result.collect()
     assert "ReusedExchange" in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_documents_are_shuffled_once_whatever_their_other_columns(spark, workspace, capsys):
+    texts = {n: prose(n % 50, 30) for n in range(200)}
+    docs = workspace.store("docs", awkward_frame(spark, texts).repartition(64)).read()
+    twins = F.lit(1).alias("twin"), F.lit(None).alias("twin")
+    docs = docs.select("*", F.create_map(F.lit("id"), "doc_id").alias("tags"), *twins)
+    cut = without_repeated_windows(docs)
+    assert cut.dtypes == docs.dtypes
+    kept = sorted((row.doc_id, row.text, row.tags) for row in cut.collect())
+    assert kept == [(n, texts[n], {"id": n}) for n in range(50)]
+    cut.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
